@@ -53,7 +53,8 @@ def decode_pages(responses: DataFrame) -> DataFrame:
         fields = (reduce(Column.getField, path.split("."), flight).alias(name) for name, path in FLIGHT_PATHS.items())
         return F.struct(index.alias("flight_index"), *fields)
 
-    return decode(responses, _PAYLOAD).withColumn("flights", F.transform("payload.data", flatten)).drop("payload")
+    decoded = decode(responses, _PAYLOAD)
+    return with_column_once(decoded, "flights", F.transform("payload.data", flatten)).drop("payload")
 
 
 def normalize_codes(flight: Column) -> Column:

@@ -32,7 +32,7 @@ def decode_snapshots(messages: DataFrame) -> DataFrame:
         return F.struct(*(F.get(vector, position).alias(name) for name, position in VECTOR_POSITIONS.items()))
 
     decoded = decode(messages, "states: array<array<string>>", rate_limited=True)
-    return decoded.withColumn("states", F.transform("payload.states", name_fields)).drop("payload")
+    return with_column_once(decoded, "states", F.transform("payload.states", name_fields)).drop("payload")
 
 
 def measure_violations(state: Column) -> dict[str, Column]:
@@ -52,7 +52,6 @@ def screen_snapshots(messages: DataFrame, require_code: bool) -> DataFrame:
     The fact table needs a usable transponder code in every state (``require_code``); the archive does not.
     """
     snapshots = decode_snapshots(messages)
-    snapshots = with_column_once(snapshots, "states", F.col("states"))
     fault = first_fault(F.col("states"), state_violations if require_code else measure_violations)
     return without_good_bodies(with_column_once(snapshots, "reason", F.coalesce("reason", fault)))
 

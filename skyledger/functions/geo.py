@@ -43,6 +43,19 @@ def great_circle_km(a: Column, b: Column) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
 
 
+def bearing(a: Column, b: Column) -> Column:
+    """Initial course from ``a`` to ``b`` in radians, clockwise from north."""
+    start, end = F.radians(a["latitude"]), F.radians(b["latitude"])
+    turn = F.radians(b["longitude"] - a["longitude"])
+    return F.atan2(F.sin(turn) * F.cos(end), F.cos(start) * F.sin(end) - F.sin(start) * F.cos(end) * F.cos(turn))
+
+
+def cross_track_km(point: Column, start: Column, end: Column) -> Column:
+    """How far ``point`` lies to the right of the great circle from ``start`` to ``end``; negative to the left."""
+    arc = great_circle_km(start, point) / EARTH_RADIUS_KM
+    return EARTH_RADIUS_KM * F.asin(F.sin(arc) * F.sin(bearing(start, point) - bearing(start, end)))
+
+
 def cartesian_km(point: Column) -> list[Column]:
     """The point's x, y and z from the Earth's centre. These have no seam at the poles or the 180th meridian."""
     latitude, longitude = F.radians(point["latitude"]), F.radians(point["longitude"])

@@ -32,6 +32,6 @@ def time_span(rows: DataFrame, column: str) -> tuple[Column, Column]:
     return F.lit(bounds[0]).cast("timestamp_ntz"), F.lit(bounds[1]).cast("timestamp_ntz")
 
 
-def within_span_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """The part of ``stored`` in the time span of ``rows``. Literal bounds let Parquet skip the rest."""
-    return stored.where(F.col(column).between(*time_span(rows, column)))
+def in_span_of(rows: DataFrame, column: str) -> Column:
+    """A filter for the time span of ``rows``. Its bounds are literals, so Parquet skips what lies outside."""
+    return F.col(column).between(*time_span(rows, column))

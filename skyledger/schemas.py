@@ -34,6 +34,10 @@ class TableSpec:
         declared = {**self.columns, **self.lineage}
         return {name: "string" if declared_width(kind) else kind for name, kind in declared.items()}
 
+    def pick(self, *names: str) -> dict[str, str]:
+        """The declarations of some columns, for a table that is derived from this one."""
+        return {name: self.columns[name] for name in names}
+
     def ddl(self, with_lineage: bool = True) -> str:
         """The schema as a Spark DDL string."""
         types = self.stored_types
@@ -219,7 +223,13 @@ FACT_FLIGHTS = TableSpec(
         "snapshot_time": "timestamp_ntz",
     },
     key="flight_key",
-    lineage={"staging_id": "bigint", "msg_id": "bigint", "state_index": "int", "copies_removed": "bigint"},
+    lineage={
+        "staging_id": "bigint",
+        "msg_id": "bigint",
+        "flight_index": "int",
+        "state_index": "int",
+        "copies_removed": "bigint",
+    },
 )
 
 LIVE_FLIGHTS = TableSpec(
@@ -233,14 +243,6 @@ LIVE_FLIGHTS = TableSpec(
     lineage={"msg_id": "bigint", "copies_removed": "bigint"},
 )
 
-WAREHOUSE_TABLES = (
-    STG_FLIGHTS,
-    STG_WEATHER,
-    DIM_AIRPORTS,
-    DIM_AIRLINES,
-    DIM_AIRCRAFT,
-    DIM_WEATHER,
-    DIM_DATE,
-    FACT_FLIGHTS,
-    LIVE_FLIGHTS,
-)
+# The cleaned weather table is the only one that can be rebuilt from the others.
+PRIMARY_TABLES = (STG_FLIGHTS, DIM_AIRPORTS, DIM_AIRLINES, DIM_AIRCRAFT, DIM_WEATHER, DIM_DATE, FACT_FLIGHTS, LIVE_FLIGHTS)
+WAREHOUSE_TABLES = (*PRIMARY_TABLES, STG_WEATHER)

@@ -18,11 +18,10 @@ import threading
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from skyledger.operators.keys import with_new_keys
-from skyledger.operators.lookup import within_span_of
 from skyledger.schemas import TableSpec
 from skyledger.sources.files import SharedPath
 
@@ -105,38 +104,33 @@ class Table:
             return 0
         return max(self.read().agg(F.max(self.spec.key)).first()[0] or 0, 0)
 
-    def append(self, rows: DataFrame, load: str | None = None, key_order: Sequence[str] = ()) -> int:
+    def append(
+        self, rows: DataFrame, load: str | None = None, key_order: Sequence[str] = (), keep_empty: bool = False
+    ) -> int:
         """Store ``rows`` as the load named ``load`` and return how many were added.
 
         Rows without the key column get keys above all stored ones, rising with ``key_order`` if it is given.
-        An empty load, or one that has been stored before, changes nothing.
+        A load that has been stored before changes nothing. Nor does an empty one, unless ``keep_empty`` is set.
         """
         with self._lock:
             if load in self.loads():
                 log.info("%s: load %s is already stored", self.spec.name, load)
                 return 0
-            return self._write(rows, load or new_load_name(), key_order=key_order)
+            return self._write(rows, load or new_load_name(), key_order, keep_empty=keep_empty)
 
     def insert_missing(
-        self,
-        candidates: DataFrame,
-        on: Sequence[str],
-        load: str | None = None,
-        key_order: Sequence[str] = (),
-        time_column: str | None = None,
+        self, candidates: DataFrame, on: Sequence[str], load: str | None = None, among: Column | None = None
     ) -> int:
         """Append the ``candidates`` whose values of ``on`` are not stored yet; the first write wins.
 
-        Candidates must be unique in ``on``. A null never matches, as in a SQL unique constraint. If one of
-        ``on`` is named as ``time_column``, only the stored rows in the candidates' time span are read.
+        Candidates must be unique in ``on``. A null never matches, as in a SQL unique constraint. ``among``
+        narrows the scan to the stored rows that could match, such as those of a time span.
         """
         with self._lock:
             if self._base or self.loads():
-                stored = self.read().select(*on)
-                if time_column:
-                    stored = within_span_of(stored, candidates, time_column)
-                candidates = candidates.join(stored, list(on), "left_anti")
-            return self.append(candidates, load, key_order)
+                stored = self.read() if among is None else self.read().where(among)
+                candidates = candidates.join(stored.select(*on), list(on), "left_anti")
+            return self.append(candidates, load)
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table and return their number. No rows leave the table as it is."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.dedupe import first_per_key
-from skyledger.operators.lookup import within_span_of
+from skyledger.operators.lookup import in_span_of
 from skyledger.sources.table import Table
 
 
@@ -22,15 +22,19 @@ class UpsertTable:
         self.table = table
         self.keys = list(keys)
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._current(self.table.read())
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The current row of every key.
+
+        ``where`` is applied in the scan, so once it holds for a key it must hold for all its later states.
+        """
+        stored = self.table.read()
+        return self._current(stored if where is None else stored.where(where))
 
     def read_matching(self, rows: DataFrame, time_column: str | None = None) -> DataFrame:
         """The current rows of the keys in ``rows``. ``time_column`` names a key that limits the files read."""
         stored = self.table.read()
-        if time_column and self.table.loads():
-            stored = within_span_of(stored, rows, time_column)
+        if time_column:
+            stored = stored.where(in_span_of(rows, time_column))
         return self._current(stored.join(rows.select(*self.keys).distinct(), self.keys, "left_semi"))
 
     def put(self, rows: DataFrame, load: str) -> int:
@@ -39,9 +43,9 @@ class UpsertTable:
 
     def merge(self, changes: DataFrame, combine: Sequence[Column], load: str, time_column: str | None = None) -> int:
         """Fold ``changes`` into the stored rows with the aggregates ``combine``, one per column besides the keys."""
-        columns = list(self.table.spec.columns)
-        both = changes.select(*columns).unionByName(self.read_matching(changes, time_column))
-        return self.put(both.groupBy(*self.keys).agg(*combine), load)
+        if self.table.loads():
+            changes = changes.unionByName(self.read_matching(changes, time_column), allowMissingColumns=True)
+        return self.put(changes.groupBy(*self.keys).agg(*combine), load)
 
     def compact(self) -> int:
         """Rewrite the table with one row per key and return their number."""

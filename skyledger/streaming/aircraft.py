@@ -1,0 +1,205 @@
+"""Live views of aircraft: latest state, takeoffs and landings, time in view, and corridor traffic."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from skyledger.feeds.states import MEASURES, screen_snapshots, state_rows
+from skyledger.functions.geo import CORRIDOR, BoundingBox
+from skyledger.functions.times import epoch_micros, floor_time, follows_within, interval
+from skyledger.operators.dedupe import first_per_key
+from skyledger.operators.lookup import time_span
+from skyledger.operators.reuse import cached
+from skyledger.operators.timeline import Timeline
+from skyledger.schemas import FACT_FLIGHTS, TableSpec
+from skyledger.sources.upsert import UpsertTable
+from skyledger.sources.warehouse import Warehouse
+from skyledger.streaming.consumer import start_consumer
+
+EVENT_GAP = timedelta(minutes=15)
+SESSION_GAP = timedelta(minutes=30)
+TRAFFIC_WINDOW = timedelta(minutes=15)
+
+LATEST_STATES = TableSpec(
+    "latest_aircraft_states",
+    {"icao24": "string", "snapshot_time": "timestamp_ntz", "callsign": "string", **FACT_FLIGHTS.pick(*MEASURES)},
+)
+CORRIDOR_TRAFFIC = TableSpec(
+    "corridor_traffic",
+    {"window_start": "timestamp_ntz", "aircraft": "bigint", "airborne": "bigint", "snapshots": "bigint"},
+)
+GROUND_EVENTS = TableSpec(
+    "ground_events",
+    {
+        "aircraft_key": "bigint",
+        "event_time": "timestamp_ntz",
+        "event_type": "string",
+        "previous_time": "timestamp_ntz",
+        "flight_key": "bigint",
+    },
+)
+_FIX = ("snapshot_time", "flight_key", "on_ground")
+_FIX_TYPE = "struct<snapshot_time: timestamp_ntz, flight_key: bigint, on_ground: boolean>"
+LAST_FIXES = TableSpec("ground_event_state", {"aircraft_key": "bigint", "last": _FIX_TYPE, "previous": _FIX_TYPE})
+SIGHTINGS = TableSpec("aircraft_sightings", {"icao24": "string", "snapshot_time": "timestamp_ntz"})
+SESSIONS = TableSpec(
+    "aircraft_sessions",
+    {"icao24": "string", "first_seen": "timestamp_ntz", "last_seen": "timestamp_ntz", "sightings": "bigint"},
+)
+
+
+def latest_states(warehouse: Warehouse) -> UpsertTable:
+    """One row per aircraft with its newest state."""
+    return UpsertTable(warehouse.table(LATEST_STATES), ["icao24"])
+
+
+def start_latest_states(warehouse: Warehouse, messages: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+    """Keep ``latest_states`` current. Spark holds one state per aircraft, so a late message never wins."""
+    state = F.struct("snapshot_time", "msg_id", "state_index", "callsign", *MEASURES)
+    states = state_rows(screen_snapshots(messages, require_code=True))
+    newest = states.groupBy(F.lower("icao24").alias("icao24")).agg(F.max(state).alias("state"))
+    updates = newest.select("icao24", "state.*")
+    return start_consumer(warehouse, LATEST_STATES.name, updates, latest_states(warehouse).put, every, "update")
+
+
+def corridor_traffic(warehouse: Warehouse) -> UpsertTable:
+    """Distinct aircraft, airborne aircraft and snapshots inside the corridor per window."""
+    return UpsertTable(warehouse.table(CORRIDOR_TRAFFIC), ["window_start"])
+
+
+def start_corridor_traffic(
+    warehouse: Warehouse,
+    documents: DataFrame,
+    box: BoundingBox = CORRIDOR,
+    width: timedelta = TRAFFIC_WINDOW,
+    max_lateness: timedelta | None = None,
+    every: timedelta | None = None,
+) -> StreamingQuery:
+    """Keep ``corridor_traffic`` current from a stream of archive documents.
+
+    Exact distinct counts are made by deduplicating what is counted and then counting it, so no state entry grows
+    with the traffic. ``max_lateness`` sets a watermark, which frees old state but ignores later documents.
+    """
+
+    def members(kind: str, values: Column) -> Column:
+        return F.transform(F.array_distinct(values), lambda value: F.struct(F.lit(kind).alias("kind"), value.alias("id")))
+
+    def codes(states: Column) -> Column:
+        return F.transform(states, lambda state: F.lower(state["icao24"]))
+
+    inside = F.filter("states", lambda state: state["icao24"].isNotNull() & box.contains(state))
+    visits = documents.select("snapshot_time", inside.alias("inside")).where(F.array_size("inside") > 0)
+    counted = F.concat(
+        members("aircraft", codes(F.col("inside"))),
+        members("airborne", codes(F.filter("inside", lambda state: ~state["on_ground"]))),
+        members("snapshots", F.array(F.col("snapshot_time").cast("string"))),
+    )
+    seen = visits.select(floor_time(F.col("snapshot_time"), width).alias("window_start"), F.inline(counted))
+    # Watermarks do not accept zoneless timestamps.
+    seen = seen.withColumn("closes", F.timestamp_micros(epoch_micros(F.col("window_start") + interval(width))))
+    if max_lateness is not None:
+        seen = seen.withWatermark("closes", f"{max_lateness // timedelta(seconds=1)} seconds")
+    counts = (F.count_if(F.col("kind") == kind).alias(kind) for kind in ("aircraft", "airborne", "snapshots"))
+    updates = seen.dropDuplicates().groupBy("window_start", "closes").agg(*counts)
+    return start_consumer(warehouse, CORRIDOR_TRAFFIC.name, updates, corridor_traffic(warehouse).put, every, "update")
+
+
+def _ground_event_table(warehouse: Warehouse) -> UpsertTable:
+    return UpsertTable(warehouse.table(GROUND_EVENTS), ["aircraft_key", "event_time"])
+
+
+def ground_events(warehouse: Warehouse) -> DataFrame:
+    """The takeoffs and landings detected so far."""
+    return _ground_event_table(warehouse).read().where(F.col("event_type").isNotNull())
+
+
+def start_ground_events(
+    warehouse: Warehouse, facts: DataFrame, max_gap: timedelta = EVENT_GAP, every: timedelta | None = None
+) -> StreamingQuery:
+    """Detect changes of ``on_ground`` in a stream of position facts that arrive in time order.
+
+    Each aircraft's last two positions are kept in a table and put in front of the next batch. That, unlike a
+    per-key state function, lets a busy aircraft's rows be spread over many tasks. The second one is for a batch
+    that brings a lower key for the last instant, whose event is then corrected or withdrawn. Positions older
+    than an aircraft's last one are out of order and raise no event.
+    """
+    events, memory = _ground_event_table(warehouse), UpsertTable(warehouse.table(LAST_FIXES), ["aircraft_key"])
+    time, before = F.col("snapshot_time"), F.col("previous")
+
+    def detect(batch: DataFrame, load: str) -> None:
+        known = memory.read_matching(batch)
+        fresh = batch.join(known.select("aircraft_key", F.col("last.snapshot_time").alias("until")), "aircraft_key", "left")
+        fresh = fresh.where(F.col("until").isNull() | (time >= F.col("until"))).withColumn("is_fresh", F.lit(True))
+        remembered = known.select("aircraft_key", F.inline(F.array_compact(F.array("previous", "last"))))
+        fixes = fresh.unionByName(remembered, allowMissingColumns=True)
+        fixes = first_per_key(fixes, ["aircraft_key", "snapshot_time"], ["flight_key"])
+
+        with cached(Timeline.by_time(["aircraft_key"], "snapshot_time").with_previous(fixes, *_FIX)) as track:
+            flipped = (F.col("on_ground") != before["on_ground"]) & follows_within(before["snapshot_time"], time, max_gap)
+            found = track.where(F.col("is_fresh") & (flipped | (time == F.col("until")))).select(
+                "aircraft_key",
+                time.alias("event_time"),
+                F.when(flipped, F.when(F.col("on_ground"), "landing").otherwise("takeoff")).alias("event_type"),
+                before["snapshot_time"].alias("previous_time"),
+                "flight_key",
+            )
+            events.put(found, load)
+            newest = F.max(F.struct(F.struct(*_FIX).alias("last"), "previous")).alias("newest")
+            memory.put(track.groupBy("aircraft_key").agg(newest).select("aircraft_key", "newest.*"), load)
+
+    return start_consumer(warehouse, GROUND_EVENTS.name, facts.select("aircraft_key", *_FIX).dropna(), detect, every)
+
+
+def _session_table(warehouse: Warehouse) -> UpsertTable:
+    return UpsertTable(warehouse.table(SESSIONS), ["icao24", "first_seen"])
+
+
+def aircraft_sessions(warehouse: Warehouse) -> DataFrame:
+    """The periods in which each aircraft was continuously in view, open ones included."""
+    return _session_table(warehouse).read().where(F.col("sightings") > 0)
+
+
+def _extend_sessions(stored: DataFrame, sightings: DataFrame, gap: timedelta) -> DataFrame:
+    """The sessions that new sightings create or change, and with 0 sightings the stored ones that they absorb."""
+    # Sightings within one gap-wide slot always share a session. Reducing them first bounds the window below by
+    # the length of time covered, however often an aircraft was seen.
+    slots = sightings.groupBy("icao24", floor_time(F.col("snapshot_time"), gap)).agg(
+        F.min("snapshot_time").alias("first_seen"), F.max("snapshot_time").alias("last_seen"), F.count("*").alias("sightings")
+    )
+    spans = slots.select(*SESSIONS.columns, F.lit(True).alias("is_new")).unionByName(stored.withColumn("is_new", F.lit(False)))
+
+    in_order = Window.partitionBy("icao24").orderBy("first_seen")
+    reach = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + interval(gap)
+    spans = spans.withColumn("opens", F.coalesce(F.col("first_seen") > reach, F.lit(True)))
+    spans = spans.withColumn("start", F.max(F.when(F.col("opens"), F.col("first_seen"))).over(in_order))
+
+    merged = spans.groupBy("icao24", F.col("start").alias("first_seen")).agg(
+        F.max("last_seen").alias("last_seen"), F.sum("sightings").alias("sightings"), F.bool_or("is_new").alias("changed")
+    )
+    absorbed = spans.where(~F.col("is_new") & ~F.col("opens")).withColumn("sightings", F.lit(0))
+    return merged.where("changed").select(*SESSIONS.columns).unionByName(absorbed.select(*SESSIONS.columns))
+
+
+def start_aircraft_sessions(
+    warehouse: Warehouse, documents: DataFrame, gap: timedelta = SESSION_GAP, every: timedelta | None = None
+) -> StreamingQuery:
+    """Keep ``aircraft_sessions`` current from a stream of archive documents, in any order.
+
+    A session ends when the next sighting is more than ``gap`` later. ``session_window`` would need a watermark,
+    and with it lose the late document that joins two sessions, so sessions are merged in their table instead.
+    """
+    sessions, seen = _session_table(warehouse), warehouse.table(SIGHTINGS)
+
+    def extend(batch: DataFrame, load: str) -> None:
+        first, last = time_span(batch, "snapshot_time")
+        seen.insert_missing(batch.distinct(), list(SIGHTINGS.columns), load, F.col("snapshot_time").between(first, last))
+        in_reach = (F.col("last_seen") >= first - interval(gap)) & (F.col("first_seen") <= last + interval(gap))
+        stored = sessions.read(in_reach).where(F.col("sightings") > 0)
+        sessions.put(_extend_sessions(stored, seen.read_loaded(load), gap), load)
+
+    states = documents.select("snapshot_time", F.explode("states.icao24").alias("icao24")).dropna()
+    return start_consumer(warehouse, SESSIONS.name, states.withColumn("icao24", F.lower("icao24")), extend, every)
