@@ -17,13 +17,14 @@ from skyledger.queries import (
     recovery,
     reports,
     routes,
+    steps,
     streams,
     upkeep,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (loads, streams, recovery, live, upkeep, checks, enrichments, operations, reports, routes, predictions)
+_MODULES = (loads, streams, recovery, live, upkeep, checks, enrichments, operations, reports, routes, predictions, steps)
 
 
 def all_queries() -> dict[str, Query]:
