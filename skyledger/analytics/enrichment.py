@@ -22,29 +22,27 @@ REPORT_VALIDITY = timedelta(hours=3)
 AIRPORT_RADIUS_KM = 50.0
 
 
-def schedule_details(staging: DataFrame, aircraft: DataFrame, dates: DataFrame) -> DataFrame:
-    """Aircraft key, date, date key, arrival delay and duration of every staging row."""
-    minutes = minutes_between(F.col("actual_departure"), F.col("actual_arrival"))
-    rows = staging.withColumn("flight_date", F.coalesce("flight_date", F.col("scheduled_departure").cast("date")))
+def with_schedule_details(staging: DataFrame, aircraft: DataFrame, dates: DataFrame) -> DataFrame:
+    """Add the fact columns for aircraft, date, arrival delay and duration to staging rows."""
+    departed, arrived = F.col("actual_departure"), F.col("actual_arrival")
+    rows = staging.withColumns(
+        {
+            "flight_date": F.coalesce("flight_date", F.col("scheduled_departure").cast("date")),
+            "arrival_delay_min": F.col("arrival_delay"),
+            "flight_duration_min": F.when(arrived >= departed, minutes_between(departed, arrived)).try_cast("int"),
+        }
+    )
     aircraft, dates = by_code(aircraft, "icao24", "aircraft_key"), by_code(dates, "full_date", "date_key")
     rows = lookup(rows, F.lower("aircraft_icao24"), aircraft, "icao24", {"aircraft_key": "aircraft_key"})
-    return lookup(rows, F.col("flight_date"), dates, "full_date", {"date_key": "date_key"}).select(
-        F.col("id").alias("staging_id"),
-        "aircraft_key",
-        "flight_date",
-        "date_key",
-        F.col("arrival_delay").alias("arrival_delay_min"),
-        F.when(minutes >= 0, minutes).try_cast("int").alias("flight_duration_min"),
-    )
+    return lookup(rows, F.col("flight_date"), dates, "full_date", {"date_key": "date_key"})
 
 
-def route_distances(facts: DataFrame, airports: DataFrame, co2_kg_per_km: float = CO2_KG_PER_KM) -> DataFrame:
-    """Great-circle distance and CO2 of every schedule fact. Without a distance, the flat estimate stays."""
+def with_route_distance(facts: DataFrame, airports: DataFrame, co2_kg_per_km: float = CO2_KG_PER_KM) -> DataFrame:
+    """Set the great-circle distance and the CO2 of schedule facts. Without a distance, the flat estimate stays."""
     sites = airports.where(GLOBE.contains(row_point())).select("airport_key", row_point().alias("point"))
-    rows = facts.where(F.col("snapshot_time").isNull())
     for side in SIDES:
-        rows = lookup(rows, F.col(f"{side}_airport_key"), sites, "airport_key", {side: "point"})
-    measured = rows.select("flight_key", great_circle_km(F.col("departure"), F.col("arrival")).alias("distance_km"))
+        facts = lookup(facts, F.col(f"{side}_airport_key"), sites, "airport_key", {side: "point"})
+    measured = facts.withColumn("distance_km", great_circle_km(F.col("departure"), F.col("arrival"))).drop(*SIDES)
     assumed = F.coalesce("distance_km", F.lit(DEFAULT_DISTANCE_KM))
     return measured.withColumn("estimated_co2_kg", estimated_co2_kg(assumed, co2_kg_per_km))
 
@@ -83,23 +81,23 @@ def with_weather(
     return matched.drop(*(name for probe in probes.values() for name in probe))
 
 
-def flight_weather_keys(staging: DataFrame, airports: DataFrame, weather: DataFrame) -> DataFrame:
-    """Key and time of the reports in force at the scheduled departure and arrival of every staging row."""
-    names = {"weather_key": "weather_key", "time": "observed"}
-    found = (F.col(f"{side}_weather.{field}").alias(f"{side}_{name}") for side in SIDES for field, name in names.items())
-    return with_weather(staging, airports, weather, ["weather_key"]).select(F.col("id").alias("staging_id"), *found)
+def with_weather_keys(staging: DataFrame, airports: DataFrame, weather: DataFrame) -> DataFrame:
+    """Add ``<side>_weather_key`` and ``<side>_observed`` for the scheduled departure and arrival."""
+    rows = with_weather(staging, airports, weather, ["weather_key"])
+    for side in SIDES:
+        report = F.col(f"{side}_weather")
+        rows = rows.withColumns({f"{side}_weather_key": report["weather_key"], f"{side}_observed": report["time"]})
+    return rows.drop(*(f"{side}_weather" for side in SIDES))
 
 
-def weather_details(weather: DataFrame, airports: DataFrame) -> DataFrame:
-    """Airport key, cloud cover and humidity of every stored report."""
+def with_report_details(weather: DataFrame, airports: DataFrame) -> DataFrame:
+    """Set the airport key of stored reports, and the cloud cover and humidity that their text gives."""
     stations = by_code(airports, "icao_code", "airport_key")
-    reports = weather.select("weather_key", "airport_icao", metar.observed_part(F.col("metar")).alias("observed"))
-    return lookup(reports, F.col("airport_icao"), stations, "icao_code", {"airport_key": "airport_key"}).select(
-        "weather_key",
-        "airport_key",
-        metar.cloud_cover(F.col("observed")).alias("cloud_cover"),
-        metar.relative_humidity(F.col("observed")).alias("humidity"),
-    )
+    reports = weather.drop("airport_key").withColumn("observed", metar.observed_part(F.col("metar")))
+    located = lookup(reports, F.col("airport_icao"), stations, "icao_code", {"airport_key": "airport_key"})
+    observed = F.col("observed")
+    decoded = {"cloud_cover": metar.cloud_cover(observed), "humidity": metar.relative_humidity(observed)}
+    return located.withColumns(decoded).drop("observed")
 
 
 def position_flights(facts: DataFrame, aircraft: DataFrame, staging: DataFrame) -> DataFrame:

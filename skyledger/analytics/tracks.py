@@ -78,11 +78,13 @@ def close_pairs(facts: DataFrame, within_km: float = 10.0, within_altitude_m: fl
     Only aircraft in the same cell of space and altitude are compared, never all those of a snapshot.
     """
     airborne = track_points(facts).where(~F.col("on_ground") & F.col("altitude").isNotNull())
-    grid = Grid.on_earth(within_km, (F.col("altitude"), within_altitude_m))
-    aircraft = F.struct("aircraft_key", "latitude", "longitude", "altitude")
-    left = grid.own_cell(airborne).select("snapshot_time", "cell", aircraft.alias("a"))
-    right = grid.reachable_cells(airborne).select("snapshot_time", "cell", aircraft.alias("b"))
-    pairs = left.join(right, ["snapshot_time", "cell"]).where(F.col("a.aircraft_key") < F.col("b.aircraft_key")).select(
+    grid = Grid.on_earth(within_km, 6, (F.col("altitude"), within_altitude_m))
+    aircraft, place = F.struct("aircraft_key", "latitude", "longitude", "altitude"), ["snapshot_time", *grid.cell]
+    left = grid.own_cell(airborne).select(*place, aircraft.alias("a"))
+    # Spark's size estimate overlooks the copies, so without the hint it could broadcast this side.
+    right = grid.reachable_cells(airborne).select(*place, aircraft.alias("b")).hint("merge")
+    candidates = left.join(right, place).where(F.col("a.aircraft_key") < F.col("b.aircraft_key"))
+    pairs = candidates.select(
         "snapshot_time",
         F.col("a.aircraft_key").alias("aircraft_a"),
         F.col("b.aircraft_key").alias("aircraft_b"),

@@ -12,11 +12,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROSECOND = timedelta(microseconds=1)
+SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 _EPOCH = date(1970, 1, 1)
+# Spans are counted from the first day of the calendar, so that cutting off a fraction always rounds down.
+_ORIGIN = date.min
 
 
 def wall_clock(moment: date) -> Column:
@@ -31,7 +34,10 @@ def interval(span: timedelta) -> Column:
 
 def micros_between(start: Column, end: Column) -> Column:
     """Exact microseconds from ``start`` to ``end``."""
-    return ((end - start).cast("decimal(18,6)") * 1_000_000).cast("bigint")
+    # Casting an interval keeps whole seconds only, and the way through a decimal is several times slower.
+    seconds = (end - start).cast("bigint")
+    fraction = (end - start) - seconds.cast("interval second")
+    return seconds * 1_000_000 + (fraction * 1_000_000).cast("bigint")
 
 
 def epoch_micros(time: Column) -> Column:
@@ -39,13 +45,9 @@ def epoch_micros(time: Column) -> Column:
     return micros_between(wall_clock(_EPOCH), time)
 
 
-def _floor_div(value: Column, divisor: int) -> Column:
-    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
-
-
 def minutes_between(start: Column, end: Column) -> Column:
-    """Whole minutes from ``start`` to ``end``, rounded down."""
-    return _floor_div(micros_between(start, end), MINUTE // MICROSECOND)
+    """Whole minutes from ``start`` to a later ``end``, rounded down."""
+    return F.call_function("div", (end - start).cast("bigint"), F.lit(60))
 
 
 def follows_within(start: Column, end: Column, span: timedelta) -> Column:
@@ -54,10 +56,10 @@ def follows_within(start: Column, end: Column, span: timedelta) -> Column:
 
 
 def time_bucket(time: Column, width: timedelta) -> Column:
-    """Number of the span of ``width`` that holds ``time``, counted from 1970."""
-    return _floor_div(epoch_micros(time), width // MICROSECOND)
+    """Number of the span that holds ``time``. The ``width`` of a span is a whole number of seconds."""
+    return F.call_function("div", (time - wall_clock(_ORIGIN)).cast("bigint"), F.lit(width // SECOND))
 
 
 def floor_time(time: Column, width: timedelta) -> Column:
     """Start of the span of ``width`` that holds ``time``, such as its clock hour."""
-    return wall_clock(_EPOCH) + interval(width) * time_bucket(time, width)
+    return wall_clock(_ORIGIN) + interval(width) * time_bucket(time, width)

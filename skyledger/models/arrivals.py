@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from skyledger.analytics.views import operated_flights
 from skyledger.operators.reuse import materialize
 
+_OUTAGE_SHARE = 0.2
+
 
 def daily_arrivals(staging: DataFrame) -> DataFrame:
     """Operated flights per arrival ``airport`` and scheduled ``day``."""
@@ -19,6 +21,14 @@ def daily_arrivals(staging: DataFrame) -> DataFrame:
     return flights.dropna().groupBy("airport", "day").agg(F.count("*").alias("arrivals"))
 
 
+def _covered_days(counts: DataFrame) -> DataFrame:
+    """The network's ``total`` per day. A day far below the usual is an outage of the feed, not an observation."""
+    days, total = counts.groupBy("day").agg(F.sum("arrivals").cast("double").alias("total")), F.col("total")
+    # Weighting by traffic keeps any number of stray days from lowering the usual total.
+    usual = days.agg(F.sum(total * total) / F.sum(total)).scalar()
+    return materialize(days.where(total >= usual * _OUTAGE_SHARE).withColumn("weekday", F.weekday("day")))
+
+
 def forecast_arrivals(
     staging: DataFrame, start: date, days: int = 7, history_days: int = 56, prior_flights: float = 200.0
 ) -> DataFrame:
@@ -29,16 +39,15 @@ def forecast_arrivals(
     ``prior_flights`` flights of evidence. Nothing from ``start`` on is used.
     """
     counts, day = materialize(daily_arrivals(staging)), F.col("day")
-    age = F.datediff(F.lit(start), day)
-    past = counts.where(age > 0).select(
-        "airport", "day", F.weekday(day).alias("weekday"), F.when(age <= history_days, F.col("arrivals")).alias("recent")
-    )
-    # Days without any flight in the whole network are outages of the feed, not observations.
-    network = past.groupBy("weekday").agg(
-        F.sum("recent").alias("network_flights"), F.count_distinct(F.when(F.col("recent") > 0, day)).alias("observed_days")
+    past = counts.where(day < F.lit(start))
+    covered = _covered_days(past.where(day >= F.date_sub(F.lit(start), history_days)))
+    network = covered.groupBy("weekday").agg(
+        F.sum("total").alias("network_flights"), F.count("*").alias("observed_days")
     )
-    own = past.groupBy("airport", "weekday").agg(F.sum("recent").alias("own_flights"))
-    airports = past.groupBy("airport").agg(F.sum("recent").alias("flights")).select(
+    evidence = past.join(covered, "day", "left").withColumn("flights", F.when(F.col("total") > 0, F.col("arrivals")))
+    own = evidence.groupBy("airport", "weekday").agg(F.sum("flights").alias("own_flights"))
+    totals = own.groupBy("airport").agg(F.sum("own_flights").alias("flights"))
+    airports = totals.select(
         "airport",
         F.try_divide("flights", network.agg(F.sum("network_flights")).scalar()).alias("share"),
         F.try_divide("flights", network.agg(F.sum("observed_days")).scalar()).alias("daily_mean"),

@@ -24,8 +24,8 @@ from skyledger.functions.times import wall_clock
 from skyledger.functions.units import is_late
 from skyledger.models.features import (
     SCHEDULE_FEATURES,
-    WEATHER_FEATURES,
     clamp,
+    weather_features,
     with_schedule_features,
     with_weather_features,
 )
@@ -44,17 +44,19 @@ PREDICTIONS = TableSpec(
     },
 )
 
-_HASHED_FEATURES = 1 << 15
-# An airline or airport needs about this many flights before half of its own effect is believed.
-_PRIOR_FLIGHTS = 20
+_HASHED_FEATURES = 1 << 13
+_SOLVER = {"standardization": False, "maxIter": 40, "tol": 1e-4}
+# Labels are in tens of minutes, the scale that the robust loss starts from.
+_LABEL_MINUTES = 10
 
 
-def _regression(rows: int) -> Estimator:
-    return LinearRegression(regParam=_PRIOR_FLIGHTS * 15 / rows, standardization=False, maxIter=30, tol=1e-4)
+def _regression(penalty: float) -> Estimator:
+    """Delays have a long tail that nothing known beforehand explains. Huber's loss aims at the typical one."""
+    return LinearRegression(loss="huber", epsilon=1.2, regParam=penalty, **_SOLVER)
 
 
-def _classifier(rows: int) -> Estimator:
-    return LogisticRegression(family="binomial", regParam=_PRIOR_FLIGHTS / 5 / rows, standardization=False, maxIter=30, tol=1e-4)
+def _classifier(penalty: float) -> Estimator:
+    return LogisticRegression(family="binomial", regParam=penalty, **_SOLVER)
 
 
 def _whole_minutes(minutes: Column) -> Column:
@@ -85,45 +87,49 @@ class DelayModel:
     """What a model predicts and from what.
 
     ``label`` derives the training target from the staging column ``outcome``, and ``prediction`` turns the
-    estimator's output into a column of the predictions table.
+    estimator's output into a column of the predictions table. ``prior`` says how much evidence an airline or
+    airport needs before its own effect is believed; divided by the training rows it is the estimator's penalty.
     """
 
     name: str
     outcome: str
     features: Sequence[str]
     label: Callable[[], Column]
-    estimator: Callable[[int], Estimator]
+    estimator: Callable[[float], Estimator]
+    prior: float
     prediction: Callable[[], Column]
     evaluate: Callable[[DataFrame, DataFrame, str], dict[str, float | None]]
 
 
-# Delays have a long tail that nothing known beforehand explains. Clamping the label aims at the typical delay.
 DEPARTURE_DELAY = DelayModel(
-    name="departure-delay-ridge",
+    name="departure-delay-huber",
     outcome="departure_delay",
-    features=(*SCHEDULE_FEATURES, *WEATHER_FEATURES),
-    label=lambda: clamp(F.col("departure_delay"), -30, 60),
+    features=("airline", "origin", "weekday", "time_of_day", *weather_features("departure")),
+    label=lambda: F.col("departure_delay") / _LABEL_MINUTES,
     estimator=_regression,
-    prediction=lambda: _whole_minutes(F.col("prediction")),
+    prior=10,
+    prediction=lambda: _whole_minutes(F.col("prediction") * _LABEL_MINUTES),
     evaluate=absolute_errors,
 )
 LATE_ARRIVAL = DelayModel(
     name="late-arrival-logistic",
     outcome="arrival_delay",
-    features=(*SCHEDULE_FEATURES, *WEATHER_FEATURES),
+    features=(*SCHEDULE_FEATURES, *weather_features("departure"), *weather_features("arrival")),
     label=lambda: is_late(F.col("arrival_delay")),
     estimator=_classifier,
+    prior=4,
     prediction=lambda: vector_to_array(F.col("probability"))[1].cast("decimal(5,2)").alias("prediction_probability"),
     evaluate=area_under_curve,
 )
 # Once a flight has left, only the minutes that it gains or loses on the way remain to be learnt.
 ARRIVAL_DELAY = DelayModel(
-    name="arrival-delay-ridge",
+    name="arrival-delay-huber",
     outcome="arrival_delay",
     features=SCHEDULE_FEATURES,
-    label=lambda: clamp(F.col("arrival_delay").cast("double") - F.col("departure_delay"), -30, 30),
+    label=lambda: (F.col("arrival_delay").cast("double") - F.col("departure_delay")) / _LABEL_MINUTES,
     estimator=_regression,
-    prediction=lambda: _whole_minutes(F.col("departure_delay") + F.col("prediction")),
+    prior=500,
+    prediction=lambda: _whole_minutes(F.col("departure_delay") + F.col("prediction") * _LABEL_MINUTES),
     evaluate=absolute_errors,
 )
 
@@ -133,9 +139,10 @@ def train(warehouse: Warehouse, model: DelayModel, flights: DataFrame) -> int:
     labelled = flights.where(F.col(model.outcome).isNotNull())
     examples = labelled.select(*model.features, model.label().cast("double").alias("label"))
     if not (rows := examples.count()):
-        raise ValueError(f"{model.name} cannot be trained: no flight has {model.outcome}")
+        log.warning("%s: no flight has %s yet, so this version predicts no delay", model.name, model.outcome)
+        examples = examples.agg(*(F.first(name).alias(name) for name in examples.columns)).fillna(0).fillna("")
     hasher = FeatureHasher(inputCols=list(model.features), outputCol="features", numFeatures=_HASHED_FEATURES)
-    fitted = Pipeline(stages=[hasher, model.estimator(rows)]).fit(examples)
+    fitted = Pipeline(stages=[hasher, model.estimator(model.prior / max(rows, 1))]).fit(examples)
 
     folder = warehouse.model_folder(model.name)
     version = _newest_version(warehouse, model) + 1

@@ -12,13 +12,17 @@ from skyledger.functions.codes import iata_code
 from skyledger.functions.times import HOUR, minutes_between
 
 WEATHER_LEAD = HOUR
-WEATHER_VALIDITY = timedelta(hours=6)
+WEATHER_VALIDITY = timedelta(hours=12)
 
 # The age, in minutes, at which a report counts half.
-_WEATHER_HALF_LIFE = 240
+_WEATHER_HALF_LIFE = 480
 
 SCHEDULE_FEATURES = ("airline", "origin", "destination", "weekday", "time_of_day", "planned_hours")
-WEATHER_FEATURES = tuple(f"{side}_{name}" for side in SIDES for name in ("reported", "haze", "fog", "wind", "gale"))
+
+
+def weather_features(side: str) -> list[str]:
+    """Names of the features for the weather at the 'departure' or 'arrival' airport."""
+    return [f"{side}_{name}" for name in ("reported", "haze", "fog", "wind", "gale")]
 
 
 def clamp(value: Column, low: float, high: float) -> Column:
@@ -44,7 +48,7 @@ def with_schedule_features(flights: DataFrame) -> DataFrame:
 
 
 def with_weather_features(flights: DataFrame, airports: DataFrame, weather: DataFrame) -> DataFrame:
-    """Add ``WEATHER_FEATURES`` from both airports' last reports before the lead time, fading with their age."""
+    """Add ``weather_features`` from both airports' last reports before the lead time, fading with their age."""
     readings = ["visibility", "wind_speed"]
     known = with_weather(flights, airports, weather, readings, before_departure=WEATHER_LEAD, validity=WEATHER_VALIDITY)
     features = {}

@@ -15,38 +15,44 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.geo import GLOBE, cartesian_km, great_circle_km, row_point
 
-# Cells are this many radii wide. Wider cells copy fewer rows and compare more pairs.
-_RADII_PER_CELL = 3
 _SAFETY_MARGIN = 1 + 1e-9
 
 
 @dataclass(frozen=True)
 class Grid:
-    """A grid over ``axes``, each a coordinate and the greatest difference in it that two partners can have."""
+    """A grid over ``axes``, each a coordinate and the greatest difference in it that two partners can have.
+
+    Cells are ``radii_per_cell`` such differences wide. Wider cells copy fewer rows and compare more pairs.
+    """
 
     axes: Sequence[tuple[Column, float]]
+    radii_per_cell: float
 
     @classmethod
-    def on_earth(cls, radius_km: float, *other_axes: tuple[Column, float]) -> Grid:
+    def on_earth(cls, radius_km: float, radii_per_cell: float, *other_axes: tuple[Column, float]) -> Grid:
         """A grid for rows whose ``latitude`` and ``longitude`` are within ``radius_km`` of each other."""
-        return cls([*((axis, radius_km) for axis in cartesian_km(row_point())), *other_axes])
+        return cls([*((axis, radius_km) for axis in cartesian_km(row_point())), *other_axes], radii_per_cell)
+
+    @property
+    def cell(self) -> list[str]:
+        """The columns that number a cell, one per axis."""
+        return [f"_cell{axis}" for axis in range(len(self.axes))]
 
     def own_cell(self, rows: DataFrame) -> DataFrame:
-        """Add the ``cell`` that each row lies in."""
-        return rows.withColumn("cell", F.array(*(_cell_number(value, radius) for value, radius in self.axes)))
+        """Add the cell that each row lies in."""
+        return rows.withColumns({name: F.floor(value) for name, value in self._scaled().items()})
 
     def reachable_cells(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row for every ``cell`` in which it can have a partner: at most two per axis."""
-        names = [f"_axis{number}" for number in range(len(self.axes))]
-        for name, (value, radius) in zip(names, self.axes, strict=True):
-            reach = radius * _SAFETY_MARGIN
-            numbers = F.sequence(_cell_number(value - reach, radius), _cell_number(value + reach, radius))
-            rows = rows.withColumn(name, F.explode(numbers))
-        return rows.withColumn("cell", F.array(*names)).drop(*names)
-
+        """Repeat each row for every cell in which it can have a partner."""
+        reach = _SAFETY_MARGIN / self.radii_per_cell
+        rows = rows.withColumns(self._scaled())
+        for name in self.cell:
+            rows = rows.withColumn(name, F.explode(F.sequence(F.floor(F.col(name) - reach), F.floor(F.col(name) + reach))))
+        return rows
 
-def _cell_number(value: Column, radius: float) -> Column:
-    return F.floor(value / (radius * _RADII_PER_CELL))
+    def _scaled(self) -> dict[str, Column]:
+        in_cells = (value / (radius * self.radii_per_cell) for value, radius in self.axes)
+        return dict(zip(self.cell, in_cells, strict=True))
 
 
 def with_nearest_airport(rows: DataFrame, airports: DataFrame, radius_km: float) -> DataFrame:
@@ -55,15 +61,18 @@ def with_nearest_airport(rows: DataFrame, airports: DataFrame, radius_km: float)
     Each cell carries the list of airport sites that reach it, which geography keeps short. The minimum is
     taken within the row, so the rows themselves are never regrouped. Equal distances take the lowest key.
     """
-    grid = Grid.on_earth(radius_km)
+    grid = Grid.on_earth(radius_km, radii_per_cell=2)
     located = airports.where(GLOBE.contains(row_point()))
     sites = located.groupBy("latitude", "longitude").agg(F.min("airport_key").alias("airport_key"))
-    by_cell = grid.reachable_cells(sites).groupBy("cell").agg(F.collect_list(F.struct(*sites.columns)).alias("_sites"))
+    site_list = F.collect_list(F.struct(*sites.columns)).alias("_sites")
+    by_cell = grid.reachable_cells(sites).groupBy(*grid.cell).agg(site_list)
 
     def measure(site: Column) -> Column:
         distance = great_circle_km(row_point(), site)
-        return F.struct(distance.alias("distance_km"), site["airport_key"].alias("airport_key"))
+        # Comparing whole micrometres keeps floating-point noise from breaking a tie.
+        rank = F.rint(distance * 1e9).alias("rank")
+        return F.struct(rank, site["airport_key"].alias("airport_key"), distance.alias("distance_km"))
 
     in_reach = F.filter(F.transform("_sites", measure), lambda site: site["distance_km"] <= radius_km)
-    candidates = grid.own_cell(rows).join(by_cell, "cell", "left")
-    return candidates.withColumn("nearest", F.array_min(in_reach)).drop("cell", "_sites")
+    candidates = grid.own_cell(rows).join(by_cell, grid.cell, "left")
+    return candidates.withColumn("nearest", F.array_min(in_reach)).drop(*grid.cell, "_sites")

@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import MICROSECOND, epoch_micros, follows_within, interval, time_bucket
+from skyledger.functions.times import MICROSECOND, epoch_micros, interval, time_bucket
 from skyledger.operators.timeline import SLICE_WIDTH, Timeline
 
 
@@ -37,10 +37,11 @@ def as_of_join(
     asked = rows.select(F.inline(questions)).dropna().distinct()
 
     merged = asked.unionByName(entries, allowMissingColumns=True)
-    answers = Timeline.by_time(["key"], "time").running_max(merged, "_found", F.col("_entry"))
+    if tolerance is None:
+        answers = Timeline.by_time(["key"], "time").running_max(merged, "_found", F.col("_entry"))
+    else:
+        answers = _latest_within(merged, tolerance)
     answers = answers.where(F.col("_entry").isNull() & F.col("_found").isNotNull())
-    if tolerance is not None:
-        answers = answers.where(follows_within(F.col("_found.time"), F.col("time"), tolerance))
 
     for name, (key, at) in probes.items():
         side = answers.select(F.col("key").alias(key), F.col("time").alias(at), F.col("_found").alias(name))
@@ -48,6 +49,20 @@ def as_of_join(
     return rows
 
 
+def _latest_within(merged: DataFrame, tolerance: timedelta) -> DataFrame:
+    """With a tolerance, slices need not know of each other: an entry is copied to the next one if it reaches it."""
+    time, width = F.col("time"), max(SLICE_WIDTH, 2 * tolerance)
+    reaches = F.when(F.col("_entry").isNull(), time).otherwise(time + interval(tolerance))
+    sliced = merged.withColumn("_slice", F.explode(_slices(time, reaches, width)))
+    in_slice = Window.partitionBy("_slice", "key").orderBy("time", F.col("_entry").isNull())
+    latest = F.last("_entry", ignorenulls=True).over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
+    return sliced.withColumn("_found", latest).where(time - F.col("_found.time") <= interval(tolerance))
+
+
+def _slices(start: Column, end: Column, width: timedelta) -> Column:
+    return F.sequence(time_bucket(start, width), time_bucket(end, width))
+
+
 def count_following(
     rows: DataFrame,
     events: DataFrame,
@@ -63,7 +78,7 @@ def count_following(
     """
     at, width = F.col(time), max(SLICE_WIDTH, latest - earliest)
     # An event goes to the one or two slices whose rows can see it.
-    seen_from = F.sequence(time_bucket(at - interval(latest), width), time_bucket(at - interval(earliest), width))
+    seen_from = _slices(at - interval(latest), at - interval(earliest), width)
 
     result = rows
     for name, keys in scopes.items():
@@ -72,7 +87,7 @@ def count_following(
         asked = rows.select(*on).dropna().distinct().withColumns({"count": F.lit(0), "_slice": time_bucket(at, width)})
         merged = asked.unionByName(counted).withColumn("_micros", epoch_micros(at))
 
-        window = Window.partitionBy(*keys, "_slice").orderBy("_micros")
+        window = Window.partitionBy("_slice", *keys).orderBy("_micros")
         up_to_latest = F.sum("count").over(window.rangeBetween(Window.unboundedPreceding, latest // MICROSECOND))
         too_early = F.sum("count").over(window.rangeBetween(Window.unboundedPreceding, earliest // MICROSECOND - 1))
         answers = merged.withColumn(name, up_to_latest - F.coalesce(too_early, F.lit(0))).where("count = 0")

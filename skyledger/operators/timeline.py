@@ -111,7 +111,8 @@ class Timeline:
 
     def _running(self, rows: DataFrame, name: str, value: Column, total: Aggregate, add: PairFunction) -> DataFrame:
         slice_keys = [*self.keys, "_slice"]
-        rows = rows.withColumns({"_slice": self.slice, "_value": value})
+        # With a slice that cannot be null, the join adds no filter to either side, so both reuse the same shuffles.
+        rows = rows.withColumns({"_slice": F.coalesce(self.slice, F.lit(0)), "_value": value})
         earlier = Window.partitionBy(*self.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
         per_slice = rows.groupBy(*slice_keys).agg(total("_value").alias("_value"))
         carried = per_slice.select(*slice_keys, total("_value").over(earlier).alias("_carried"))

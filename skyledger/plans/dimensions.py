@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.dedupe import first_per_key
-from skyledger.operators.reuse import cached
+from skyledger.operators.reuse import materialize_measuring
 from skyledger.operators.together import run_together
 from skyledger.schemas import DIM_AIRCRAFT, DIM_AIRLINES, DIM_AIRPORTS, STG_FLIGHTS, TableSpec
 from skyledger.sources.warehouse import Warehouse
@@ -79,10 +79,9 @@ def build_dimensions(
     source = warehouse.read(STG_FLIGHTS) if staging is None else staging
 
     def extend(dimension: StagedDimension) -> tuple[str, MemberCounts]:
-        with cached(dimension.candidates(source)) as candidates:
-            proposed = candidates.count()
-            inserted = warehouse.table(dimension.spec).insert_missing(candidates, [dimension.code])
-        return dimension.spec.name, MemberCounts(proposed, inserted)
+        candidates, measured = materialize_measuring(dimension.candidates(source), members=F.count("*"))
+        inserted = warehouse.table(dimension.spec).insert_missing(candidates, [dimension.code])
+        return dimension.spec.name, MemberCounts(measured["members"], inserted)
 
     return dict(run_together(warehouse.spark, *(partial(extend, dimension) for dimension in dimensions)))
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from skyledger.feeds.flights import FLIGHT_IDENTITY, FLIGHT_PATHS, flight_violations, normalize_codes, typed_flight
 from skyledger.functions.convert import fault
 from skyledger.operators.reuse import cached
-from skyledger.operators.together import run_together
 from skyledger.plans.staging import LoadReport
 from skyledger.schemas import STG_FLIGHTS
 from skyledger.sources.table import new_load_name
@@ -58,11 +57,8 @@ def import_flight_history(warehouse: Warehouse, records: DataFrame, load: str |
     """
     load = load or new_load_name("import")
     with cached(records):
+        rejected = warehouse.quarantine(IMPORT_JOB, records, load)
         flights = records.where(F.col("reason").isNull()).select(*typed_flight(F.col("flight"))).distinct()
         stamped = flights.withColumn("ingestion_date", F.localtimestamp())
-        staged, rejected = run_together(
-            warehouse.spark,
-            lambda: warehouse.table(STG_FLIGHTS).insert_missing(stamped, FLIGHT_IDENTITY, load),
-            lambda: warehouse.quarantine(IMPORT_JOB, records, load),
-        )
+        staged = warehouse.table(STG_FLIGHTS).insert_missing(stamped, FLIGHT_IDENTITY, load)
     return LoadReport(staged, rejected)

@@ -12,9 +12,11 @@ from skyledger.sources.warehouse import Warehouse
 def without_schedule_copies(facts: DataFrame) -> DataFrame:
     """Keep the lowest key of each set of equal schedule rows, with ``copies_removed``. Positions all stay."""
     content = [name for name in FACT_FLIGHTS.columns if name != "flight_key"]
-    schedules = facts.where(F.col("snapshot_time").isNull()).groupBy(*content).agg(
+    origin = [name for name in FACT_FLIGHTS.lineage if name != "copies_removed"]
+    copies = facts.where(F.col("snapshot_time").isNull()).groupBy(*content)
+    schedules = copies.agg(
         F.min("flight_key").alias("flight_key"),
-        F.min_by("staging_id", "flight_key").alias("staging_id"),
+        *(F.min_by(name, "flight_key").alias(name) for name in origin),
         (F.count("*") - 1).alias("copies_removed"),
     )
     positions = facts.where(F.col("snapshot_time").isNotNull()).withColumn("copies_removed", F.lit(0))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -36,8 +37,9 @@ def schedule_facts(
     airlines: DataFrame,
     distance_km: float = DEFAULT_DISTANCE_KM,
     co2_kg_per_km: float = CO2_KG_PER_KM,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """One fact per staging row, still without its ``flight_key``."""
+    """One fact per staging row, still without its ``flight_key``. ``keep`` names further columns to carry over."""
     keyed = with_airport_key(with_airport_key(staging, airports, "departure"), airports, "arrival")
     return with_airline_key(keyed, airlines).select(
         F.col("id").alias("staging_id"),
@@ -51,6 +53,7 @@ def schedule_facts(
         "actual_departure",
         F.col("departure_delay").alias("departure_delay_min"),
         estimated_co2_kg(F.lit(distance_km), co2_kg_per_km).alias("estimated_co2_kg"),
+        *keep,
     )
 
 

@@ -13,7 +13,6 @@ from skyledger.operators.dedupe import first_per_key
 from skyledger.operators.keys import with_row_numbers
 from skyledger.operators.lookup import in_span_of
 from skyledger.operators.reuse import cached
-from skyledger.operators.together import run_together
 from skyledger.plans.staging import LoadReport
 from skyledger.schemas import DIM_WEATHER, STG_WEATHER, TableSpec
 from skyledger.sources.table import new_load_name
@@ -63,20 +62,13 @@ def load_weather(warehouse: Warehouse, messages: DataFrame, load: str | None = N
     Only the part of it in the time span of the load is read.
     """
     load, dimension = load or new_load_name(), warehouse.table(DIM_WEATHER)
-
-    def insert(reports: DataFrame) -> int:
+    with cached(screen_reports(messages)) as screened:
+        rejected = warehouse.quarantine(WEATHER_JOB, screened, load)
+        reports = screened.where(F.col("reason").isNull())
         in_span = in_span_of(reports, "observation_time")
-        count = dimension.insert_missing(first_reports(reports), REPORT_IDENTITY, load, among=in_span)
+        stored = dimension.insert_missing(first_reports(reports), REPORT_IDENTITY, load, among=in_span)
         outcomes = report_outcomes(reports, dimension.read_loaded(load), dimension.read().where(in_span))
         warehouse.table(WEATHER_OUTCOMES).append(outcomes, load)
-        return count
-
-    with cached(screen_reports(messages)) as screened:
-        stored, rejected = run_together(
-            warehouse.spark,
-            lambda: insert(screened.where(F.col("reason").isNull())),
-            lambda: warehouse.quarantine(WEATHER_JOB, screened, load),
-        )
     return LoadReport(stored, rejected)
 
 

@@ -118,12 +118,13 @@ def identity_collisions(staging: DataFrame) -> DataFrame:
     """The flight numbers and departure times that several airlines share, which deduplication would merge."""
     identity = list(FLIGHT_IDENTITY)
     rows = with_normal_codes(staging).dropna(subset=identity)
-    # Reducing to distinct variants first leaves sets that are bounded by the code lists, not by the fetches.
-    variants = rows.groupBy(*identity, "airline_iata", "departure_iata", "arrival_iata").count()
     has_route = F.col("departure_iata").isNotNull() & F.col("arrival_iata").isNotNull()
-    flights = variants.groupBy(*identity).agg(
+    # The sets are bounded by the code lists, not by the fetches, and each task reduces them before the shuffle.
+    flights = rows.groupBy(*identity).agg(
         F.sort_array(F.collect_set("airline_iata")).alias("airlines"),
-        F.count_distinct(F.when(has_route, F.struct("departure_iata", "arrival_iata"))).alias("routes"),
-        F.sum("count").alias("staged_rows"),
+        F.collect_set(F.when(has_route, F.struct("departure_iata", "arrival_iata"))).alias("routes"),
+        F.count("*").alias("staged_rows"),
+    )
+    return flights.where(F.array_size("airlines") > 1).withColumns(
+        {"airlines": F.array_join("airlines", ","), "routes": F.array_size("routes").cast("bigint")}
     )
-    return flights.where(F.array_size("airlines") > 1).withColumn("airlines", F.array_join("airlines", ","))

@@ -14,6 +14,7 @@ from skyledger.feeds.routing import Feeds
 from skyledger.feeds.states import decode_snapshots, state_violations
 from skyledger.feeds.weather import METRIC_MEASURES, REPORT_IDENTITY, decode_reports, overflows, report_violations
 from skyledger.functions.convert import to_number, to_wall_clock
+from skyledger.operators.reuse import with_column_once
 from skyledger.plans.dates import calendar_days
 from skyledger.plans.dimensions import airport_codes
 from skyledger.schemas import (
@@ -81,11 +82,14 @@ def repeated_primary_keys(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, (repeats(spec) for spec in WAREHOUSE_TABLES if spec.key))
 
 
-def colliding_keys(stored: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The keys that would occur more than once if ``candidates`` were appended. Keys with a null are exempt."""
-    keys = candidates.columns
-    pool = stored.select(*keys, F.lit(True).alias("is_stored")).union(candidates.withColumn("is_stored", F.lit(False)))
-    counts = pool.dropna().groupBy(*keys).agg(
+def colliding_keys(stored: DataFrame, candidates: DataFrame, key_text: Column) -> DataFrame:
+    """The keys that would occur more than once if ``candidates`` were appended. A null key is exempt."""
+
+    def keys(rows: DataFrame, is_stored: bool) -> DataFrame:
+        return rows.select(key_text.alias("key_text"), F.lit(is_stored).alias("is_stored"))
+
+    pool = keys(stored, True).unionByName(keys(candidates, False)).dropna()
+    counts = pool.groupBy("key_text").agg(
         F.count_if("is_stored").alias("stored_rows"), F.count_if(~F.col("is_stored")).alias("candidate_rows")
     )
     return counts.where(F.col("stored_rows") + F.col("candidate_rows") > 1)
@@ -93,23 +97,21 @@ def colliding_keys(stored: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def natural_key_collisions(warehouse: Warehouse, weather_messages: DataFrame) -> DataFrame:
     """The natural keys that a plain append of staging, the calendar and ``weather_messages`` would duplicate."""
-    staging = warehouse.read(STG_FLIGHTS)
+    staging, time = warehouse.read(STG_FLIGHTS), F.col("observation_time")
     airports = airport_codes(staging).distinct().select(F.upper("iata_code").alias("iata_code"))
     airlines = staging.select("airline_iata").distinct().select(F.upper("airline_iata").alias("iata_code"))
     aircraft = staging.select("aircraft_icao24").distinct().select(F.lower("aircraft_icao24").alias("icao24"))
-    reports = decode_reports(weather_messages).withColumn("observation_time", to_wall_clock(F.col("observation_time")))
-    whole_seconds = F.substring_index(F.col("observation_time").cast("string"), ".", 1)
+    reports = with_column_once(decode_reports(weather_messages), "observation_time", to_wall_clock(time))
+    station_and_second = F.concat("airport_icao", F.lit(" "), F.substring_index(time.cast("string"), ".", 1))
     pools = [
         (DIM_AIRPORTS, airports, F.col("iata_code")),
         (DIM_AIRLINES, airlines, F.col("iata_code")),
         (DIM_AIRCRAFT, aircraft, F.col("icao24")),
-        (DIM_DATE, calendar_days(warehouse.spark).select("full_date"), F.col("full_date").cast("string")),
-        (DIM_WEATHER, reports.select(*REPORT_IDENTITY), F.concat_ws(" ", "airport_icao", whole_seconds)),
+        (DIM_DATE, calendar_days(warehouse.spark), F.col("full_date").cast("string")),
+        (DIM_WEATHER, reports, station_and_second),
     ]
     found = (
-        colliding_keys(warehouse.read(spec), candidates).select(
-            F.lit(spec.name).alias("table_name"), text.alias("key_text"), "stored_rows", "candidate_rows"
-        )
+        colliding_keys(warehouse.read(spec), candidates, text).select(F.lit(spec.name).alias("table_name"), "*")
         for spec, candidates, text in pools
     )
     return reduce(DataFrame.unionByName, found)

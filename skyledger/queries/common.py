@@ -12,14 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.feeds.routing import Feeds
 from skyledger.functions.times import wall_clock
-from skyledger.schemas import FLIGHT_RESPONSES, STATE_MESSAGES, WEATHER_MESSAGES, TableSpec
+from skyledger.schemas import FEED_TABLES, TableSpec
 from skyledger.sources.dataset import read_table
 from skyledger.sources.files import scratch_folder
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.replay import Recording, replay
 
-FEED_TABLES = (FLIGHT_RESPONSES, STATE_MESSAGES, WEATHER_MESSAGES)
-
 
 def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
     """Several tables of ``data_dir``."""

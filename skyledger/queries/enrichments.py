@@ -3,15 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.analytics import enrichment
-from skyledger.queries.common import CURRENT_FLIGHTS_SQL, DISTINCT_REPORTS_SQL, VALID_POINT_SQL, distance_sql, read_tables
-from skyledger.schemas import DIM_AIRCRAFT, DIM_AIRPORTS, DIM_DATE, DIM_WEATHER, FACT_FLIGHTS, STG_FLIGHTS
+from skyledger.plans import completion
+from skyledger.queries.common import (
+    CURRENT_FLIGHTS_SQL,
+    DISTINCT_REPORTS_SQL,
+    SCHEDULE_FACTS_SQL,
+    VALID_POINT_SQL,
+    distance_sql,
+    read_tables,
+    scratch_warehouse,
+)
+from skyledger.schemas import (
+    DIM_AIRCRAFT,
+    DIM_AIRPORTS,
+    DIM_DATE,
+    DIM_WEATHER,
+    FACT_FLIGHTS,
+    PRIMARY_TABLES,
+    STG_FLIGHTS,
+)
 
 
 def complete_schedule_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aircraft, date, arrival delay and duration for every staging row."""
-    return enrichment.schedule_details(*read_tables(spark, data_dir, STG_FLIGHTS, DIM_AIRCRAFT, DIM_DATE))
+    rows = enrichment.with_schedule_details(*read_tables(spark, data_dir, STG_FLIGHTS, DIM_AIRCRAFT, DIM_DATE))
+    details = "aircraft_key", "flight_date", "date_key", "arrival_delay_min", "flight_duration_min"
+    return rows.select(F.col("id").alias("staging_id"), *details)
 
 
 COMPLETE_SCHEDULE_FACTS_SQL = """
@@ -26,7 +46,9 @@ LEFT JOIN dim_date ON full_date = coalesce(flight_date, scheduled_departure::DAT
 
 def flight_distance_co2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every schedule fact's real distance and the CO2 estimate that follows from it."""
-    return enrichment.route_distances(*read_tables(spark, data_dir, FACT_FLIGHTS, DIM_AIRPORTS))
+    facts, airports = read_tables(spark, data_dir, FACT_FLIGHTS, DIM_AIRPORTS)
+    measured = enrichment.with_route_distance(facts.where(F.col("snapshot_time").isNull()), airports)
+    return measured.select("flight_key", "distance_km", "estimated_co2_kg")
 
 
 FLIGHT_DISTANCE_CO2_SQL = f"""WITH sites AS (SELECT * FROM dim_airports WHERE {VALID_POINT_SQL}),
@@ -41,7 +63,9 @@ SELECT *, (coalesce(distance_km, 400) * 0.15)::DECIMAL(10, 2) AS estimated_co2_k
 
 def match_flight_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather reports in force at every staging row's departure and arrival."""
-    return enrichment.flight_weather_keys(*read_tables(spark, data_dir, STG_FLIGHTS, DIM_AIRPORTS, DIM_WEATHER))
+    rows = enrichment.with_weather_keys(*read_tables(spark, data_dir, STG_FLIGHTS, DIM_AIRPORTS, DIM_WEATHER))
+    reports = "departure_weather_key", "departure_observed", "arrival_weather_key", "arrival_observed"
+    return rows.select(F.col("id").alias("staging_id"), *reports)
 
 
 MATCH_FLIGHT_WEATHER_SQL = f"""WITH {DISTINCT_REPORTS_SQL},
@@ -60,9 +84,30 @@ LEFT JOIN matched d ON d.id = s.id AND d.departs
 LEFT JOIN matched a ON a.id = s.id AND NOT a.departs"""
 
 
+def build_complete_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append schedule facts with all their keys, real distance and CO2; return what a basic build leaves out."""
+    warehouse = scratch_warehouse(spark, data_dir, *PRIMARY_TABLES)
+    completion.build_complete_facts(warehouse)
+    facts = warehouse.table(FACT_FLIGHTS).read_loaded()
+    return facts.select("staging_id", *completion.LOOKED_UP_COLUMNS, "distance_km", "estimated_co2_kg")
+
+
+BUILD_COMPLETE_FACTS_SQL = f"""WITH {SCHEDULE_FACTS_SQL},
+sites AS (SELECT * FROM dim_airports WHERE {VALID_POINT_SQL})
+SELECT staging_id, aircraft_key, flight_date, date_key, arrival_delay_min, flight_duration_min,
+    departure_weather_key, arrival_weather_key, {distance_sql("d", "a")} AS distance_km,
+    (coalesce(distance_km, 400) * 0.15)::DECIMAL(10, 2) AS estimated_co2_kg
+FROM schedule_facts
+JOIN ({COMPLETE_SCHEDULE_FACTS_SQL}) USING (staging_id)
+JOIN ({MATCH_FLIGHT_WEATHER_SQL}) USING (staging_id)
+LEFT JOIN sites d ON d.airport_key = departure_airport_key
+LEFT JOIN sites a ON a.airport_key = arrival_airport_key"""
+
+
 def complete_weather_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airport key, cloud cover and humidity for every stored report."""
-    return enrichment.weather_details(*read_tables(spark, data_dir, DIM_WEATHER, DIM_AIRPORTS))
+    reports = enrichment.with_report_details(*read_tables(spark, data_dir, DIM_WEATHER, DIM_AIRPORTS))
+    return reports.select("weather_key", "airport_key", "cloud_cover", "humidity")
 
 
 COMPLETE_WEATHER_DIMENSION_SQL = r"""WITH tokens AS (

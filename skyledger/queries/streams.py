@@ -18,7 +18,6 @@ from skyledger.plans.staging import PAGE_OUTCOMES
 from skyledger.plans.weather import WEATHER_JOB, clean_weather
 from skyledger.quality.audits import row_counts
 from skyledger.queries.common import (
-    FEED_TABLES,
     METRIC_WEATHER_SQL,
     SENT_REPORTS_SQL,
     SENT_STATES_SQL,
@@ -32,6 +31,7 @@ from skyledger.schemas import (
     DIM_DATE,
     DIM_WEATHER,
     FACT_FLIGHTS,
+    FEED_TABLES,
     FLIGHT_RESPONSES,
     LIVE_FLIGHTS,
     PRIMARY_TABLES,

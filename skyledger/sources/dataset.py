@@ -15,3 +15,10 @@ def table_path(data_dir: str, spec: TableSpec) -> str:
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Read a table with its declared schema, which saves the job that would infer it."""
     return spark.read.schema(spec.ddl(with_lineage=False)).parquet(table_path(data_dir, spec))
+
+
+def stream_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """Read a table as a stream that picks up the files added to it. The table need not exist yet."""
+    # As a pattern, the path may be a single file or absent, neither of which a file stream accepts otherwise.
+    pattern = f"{data_dir.rstrip('/')}/{{{spec.name}.parquet}}"
+    return spark.readStream.schema(spec.ddl(with_lineage=False)).parquet(pattern)

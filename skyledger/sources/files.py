@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -23,12 +24,15 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.uri}/{name}")
 
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
-    def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+    def _path(self) -> JavaObject:
+        return self._java("org.apache.hadoop.fs.Path")(self.uri)
 
     @cached_property
-    def _system(self):
+    def _system(self) -> JavaObject:
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -43,8 +47,11 @@ class SharedPath:
         """Sorted names in this folder that start with ``prefix``; none if the folder is absent."""
         if not self.exists():
             return []
-        found = (status.getPath().getName() for status in self._system.listStatus(self._path))
-        return sorted(name for name in found if name.startswith(prefix))
+        # One string, "{path,path}", rather than a JVM call per entry: a stream stores thousands of loads.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._path))
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        entries = listing.split(f"{self._system.makeQualified(self._path)}/")[1:]
+        return sorted(entry[:-1] for entry in entries if entry.startswith(prefix))
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
@@ -85,6 +92,11 @@ class SharedPath:
         return folder
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def scratch_folder(spark: SparkSession, label: str) -> SharedPath:
     """A new folder in the shared space that ``spark.checkpoint.dir`` names.
 
@@ -94,7 +106,7 @@ def scratch_folder(spark: SparkSession, label: str) -> SharedPath:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
         root = context.getCheckpointDir()

@@ -14,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.feeds.weather import REPORT_PATHS, screen_reports
 from skyledger.operators.reuse import cached
-from skyledger.operators.together import run_together
 from skyledger.plans.positions import ARCHIVE_JOB, POSITIONS_JOB, StepListener, archive_snapshots, load_positions
 from skyledger.plans.staging import STAGING_JOB, stage_flights
 from skyledger.plans.weather import WEATHER_JOB, load_weather
@@ -64,10 +63,7 @@ def start_weather_screening(warehouse: Warehouse, messages: DataFrame, every: ti
 
     def split(batch: DataFrame, load: str) -> None:
         with cached(batch) as reports:
-            run_together(
-                warehouse.spark,
-                lambda: warehouse.table(SCREENED_REPORTS).append(reports.where(F.col("reason").isNull()), load),
-                lambda: warehouse.quarantine(SCREENING_JOB, reports, load),
-            )
+            warehouse.quarantine(SCREENING_JOB, reports, load)
+            warehouse.table(SCREENED_REPORTS).append(reports.where(F.col("reason").isNull()), load)
 
     return start_consumer(warehouse, SCREENING_JOB, screen_reports(messages), split, every)

@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.feeds.states import decode_snapshots
 from skyledger.feeds.weather import POLLED_STATIONS, decode_reports, from_stations
 from skyledger.operators.reuse import cached
-from skyledger.operators.together import run_together
 from skyledger.schemas import ENVELOPE
 from skyledger.sources.table import new_load_name
 from skyledger.sources.topic import Topic
@@ -28,11 +27,8 @@ WEATHER_INTERVAL = timedelta(seconds=300)
 def _publish(warehouse: Warehouse, job: str, decoded: DataFrame, wanted: Column, topic: Topic, load: str | None) -> None:
     load, usable = load or new_load_name(), F.col("reason").isNull()
     with cached(decoded.where(wanted | ~usable).select(*ENVELOPE, "reason")) as responses:
-        run_together(
-            warehouse.spark,
-            lambda: topic.publish(responses.where(usable), load),
-            lambda: warehouse.quarantine(job, responses, load),
-        )
+        warehouse.quarantine(job, responses, load)
+        topic.publish(responses.where(usable), load)
 
 
 def publish_states(warehouse: Warehouse, responses: DataFrame, topic: Topic, load: str | None = None) -> None:
