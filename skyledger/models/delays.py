@@ -11,9 +11,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -44,19 +44,19 @@ PREDICTIONS = TableSpec(
     },
 )
 
-_HASHED_FEATURES = 1 << 13
-_SOLVER = {"standardization": False, "maxIter": 40, "tol": 1e-4}
-# Labels are in tens of minutes, the scale that the robust loss starts from.
-_LABEL_MINUTES = 10
+_HASHED_FEATURES = 1 << 15
+_SOLVER = {"standardization": False, "maxIter": 30, "tol": 1e-4}
 
 
-def _regression(penalty: float) -> Estimator:
-    """Delays have a long tail that nothing known beforehand explains. Huber's loss aims at the typical one."""
-    return LinearRegression(loss="huber", epsilon=1.2, regParam=penalty, **_SOLVER)
+def _fit_regression(examples: DataFrame, penalty: float) -> list[Transformer]:
+    """Ridge regression, shifted from the mean to the median: delays are skewed, and the typical one is wanted."""
+    ridge = LinearRegression(regParam=penalty, predictionCol="mean", **_SOLVER).fit(examples)
+    shift = ridge.transform(examples).agg(F.percentile_approx(F.col("label") - F.col("mean"), 0.5)).first()[0]
+    return [ridge, SQLTransformer(statement=f"SELECT *, mean + {shift:.1f} AS prediction FROM __THIS__")]
 
 
-def _classifier(penalty: float) -> Estimator:
-    return LogisticRegression(family="binomial", regParam=penalty, **_SOLVER)
+def _fit_classifier(examples: DataFrame, penalty: float) -> list[Transformer]:
+    return [LogisticRegression(family="binomial", regParam=penalty, **_SOLVER).fit(examples)]
 
 
 def _whole_minutes(minutes: Column) -> Column:
@@ -86,29 +86,30 @@ def area_under_curve(scored: DataFrame, _training: DataFrame, outcome: str) -> d
 class DelayModel:
     """What a model predicts and from what.
 
-    ``label`` derives the training target from the staging column ``outcome``, and ``prediction`` turns the
-    estimator's output into a column of the predictions table. ``prior`` says how much evidence an airline or
-    airport needs before its own effect is believed; divided by the training rows it is the estimator's penalty.
+    ``label`` derives the training target from the staging column ``outcome``, and ``prediction`` turns the output
+    of the stages from ``fit`` into a column of the predictions table. ``prior`` says how much evidence an airline or
+    airport needs before its own effect is believed; divided by the training rows it is the penalty of the fit.
     """
 
     name: str
     outcome: str
     features: Sequence[str]
     label: Callable[[], Column]
-    estimator: Callable[[float], Estimator]
+    fit: Callable[[DataFrame, float], list[Transformer]]
     prior: float
     prediction: Callable[[], Column]
     evaluate: Callable[[DataFrame, DataFrame, str], dict[str, float | None]]
 
 
+# Labels are clamped because delays have a long tail that nothing known beforehand explains.
 DEPARTURE_DELAY = DelayModel(
-    name="departure-delay-huber",
+    name="departure-delay-ridge",
     outcome="departure_delay",
     features=("airline", "origin", "weekday", "time_of_day", *weather_features("departure")),
-    label=lambda: F.col("departure_delay") / _LABEL_MINUTES,
-    estimator=_regression,
-    prior=10,
-    prediction=lambda: _whole_minutes(F.col("prediction") * _LABEL_MINUTES),
+    label=lambda: clamp(F.col("departure_delay"), -30, 45),
+    fit=_fit_regression,
+    prior=150,
+    prediction=lambda: _whole_minutes(F.col("prediction")),
     evaluate=absolute_errors,
 )
 LATE_ARRIVAL = DelayModel(
@@ -116,20 +117,20 @@ LATE_ARRIVAL = DelayModel(
     outcome="arrival_delay",
     features=(*SCHEDULE_FEATURES, *weather_features("departure"), *weather_features("arrival")),
     label=lambda: is_late(F.col("arrival_delay")),
-    estimator=_classifier,
+    fit=_fit_classifier,
     prior=4,
     prediction=lambda: vector_to_array(F.col("probability"))[1].cast("decimal(5,2)").alias("prediction_probability"),
     evaluate=area_under_curve,
 )
 # Once a flight has left, only the minutes that it gains or loses on the way remain to be learnt.
 ARRIVAL_DELAY = DelayModel(
-    name="arrival-delay-huber",
+    name="arrival-delay-ridge",
     outcome="arrival_delay",
     features=SCHEDULE_FEATURES,
-    label=lambda: (F.col("arrival_delay").cast("double") - F.col("departure_delay")) / _LABEL_MINUTES,
-    estimator=_regression,
-    prior=500,
-    prediction=lambda: _whole_minutes(F.col("departure_delay") + F.col("prediction") * _LABEL_MINUTES),
+    label=lambda: clamp(F.col("arrival_delay").cast("double") - F.col("departure_delay"), -30, 30),
+    fit=_fit_regression,
+    prior=3000,
+    prediction=lambda: _whole_minutes(F.col("departure_delay") + F.col("prediction")),
     evaluate=absolute_errors,
 )
 
@@ -142,7 +143,7 @@ def train(warehouse: Warehouse, model: DelayModel, flights: DataFrame) -> int:
         log.warning("%s: no flight has %s yet, so this version predicts no delay", model.name, model.outcome)
         examples = examples.agg(*(F.first(name).alias(name) for name in examples.columns)).fillna(0).fillna("")
     hasher = FeatureHasher(inputCols=list(model.features), outputCol="features", numFeatures=_HASHED_FEATURES)
-    fitted = Pipeline(stages=[hasher, model.estimator(model.prior / max(rows, 1))]).fit(examples)
+    fitted = PipelineModel([hasher, *model.fit(hasher.transform(examples), model.prior / max(rows, 1))])
 
     folder = warehouse.model_folder(model.name)
     version = _newest_version(warehouse, model) + 1

@@ -27,7 +27,7 @@ def create_warehouse(spark: SparkSession, location: str, contents: Mapping[str,
         if spec.name in contents:
             if "takeover" not in table.loads() and table.loads().keys() - {"create"}:
                 raise ValueError(f"{spec.name} already holds rows, whose keys could clash with those taken over")
-            table.append(contents[spec.name], "takeover")
+            table.append(contents[spec.name], "takeover", keep_empty=True)
         table.create()
 
     run_together(spark, *(partial(set_up, spec) for spec in WAREHOUSE_TABLES))

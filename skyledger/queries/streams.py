@@ -35,7 +35,6 @@ from skyledger.schemas import (
     FLIGHT_RESPONSES,
     LIVE_FLIGHTS,
     PRIMARY_TABLES,
-    REJECTED_MESSAGES,
     STATE_MESSAGES,
     STG_FLIGHTS,
     STG_WEATHER,
@@ -124,7 +123,7 @@ def stream_weather_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
     warehouse = scratch_warehouse(spark, data_dir)
     replay_table(warehouse, data_dir, WEATHER_MESSAGES, "msg_id", screen)
-    return warehouse.read(REJECTED_MESSAGES).select("msg_id", "received_at", "reason", "value")
+    return warehouse.rejects(loaders.SCREENING_JOB).read().select("msg_id", "received_at", "reason", "value")
 
 
 STREAM_WEATHER_REJECTS_SQL = f"""WITH {SENT_REPORTS_SQL},

@@ -59,7 +59,7 @@ STATE_MESSAGES = TableSpec("state_messages", ENVELOPE)
 WEATHER_MESSAGES = TableSpec("weather_messages", ENVELOPE)
 FEED_TABLES = (FLIGHT_RESPONSES, STATE_MESSAGES, WEATHER_MESSAGES)
 
-REJECTED_MESSAGES = TableSpec("rejected_messages", {"job": "string", "reason": "string", **ENVELOPE})
+REJECTED_MESSAGES = TableSpec("rejected_messages", {"reason": "string", **ENVELOPE})
 
 STG_FLIGHTS = TableSpec(
     "stg_flights",

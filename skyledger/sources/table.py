@@ -16,7 +16,8 @@ import logging
 import re
 import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ log = logging.getLogger(__name__)
 _DIGITS = 8
 _FIRST_VERSION = f"v{0:0{_DIGITS}d}"
 _HIGHEST_KEY_FILE = "_highest_key"
-_writer_locks: dict[str, threading.RLock] = {}
+_writer_locks: dict[str, threading.Lock] = {}
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -54,13 +55,12 @@ class Table:
         self.folder = folder
         self.spark = folder.spark
         self._base = base
-        self._lock = _writer_locks.setdefault(folder.uri, threading.RLock())
 
     def create(self) -> None:
         """Create the table, empty but with its schema, unless it exists."""
-        with self._lock:
-            if not self._base and not self.loads():
-                self._write(self._empty(), "create", keep_empty=True)
+        with self._writing() as earlier:
+            if not self._base and not earlier:
+                self._add(self._empty(), "create", earlier, keep_empty=True)
 
     def data_folder(self) -> SharedPath:
         """The folder with the current loads, which any Parquet reader can open."""
@@ -112,11 +112,8 @@ class Table:
         Rows without the key column get keys above all stored ones, rising with ``key_order`` if it is given.
         A load that has been stored before changes nothing. Nor does an empty one, unless ``keep_empty`` is set.
         """
-        with self._lock:
-            if load in self.loads():
-                log.info("%s: load %s is already stored", self.spec.name, load)
-                return 0
-            return self._write(rows, load or new_load_name(), key_order, keep_empty=keep_empty)
+        with self._writing() as earlier:
+            return self._add(rows, load or new_load_name(), earlier, key_order, keep_empty)
 
     def insert_missing(
         self, candidates: DataFrame, on: Sequence[str], load: str | None = None, among: Column | None = None
@@ -126,21 +123,27 @@ class Table:
         Candidates must be unique in ``on``. A null never matches, as in a SQL unique constraint. ``among``
         narrows the scan to the stored rows that could match, such as those of a time span.
         """
-        with self._lock:
-            if self._base or self.loads():
+        with self._writing() as earlier:
+            if self._base or earlier:
                 stored = self.read() if among is None else self.read().where(among)
                 candidates = candidates.join(stored.select(*on), list(on), "left_anti")
-            return self.append(candidates, load)
+            return self._add(candidates, load or new_load_name(), earlier)
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table and return their number. No rows leave the table as it is."""
-        with self._lock:
-            return self._write(rows, new_load_name("rewrite"), replace=True)
+        return self.rewrite(lambda _: rows)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> int:
-        """Replace the table with ``change`` applied to its rows, letting no load slip in between."""
-        with self._lock:
-            return self.replace(change(self.read()))
+        """``replace`` the table with ``change`` applied to its rows, letting no load slip in between."""
+        with self._writing() as earlier, self.folder.draft() as draft:
+            version = self.folder / f"v{int(self._version()[1:]) + 1:0{_DIGITS}d}"
+            entry = _next_load_folder(earlier, new_load_name("rewrite"))
+            if count := self._write(change(self.read()), draft / entry):
+                # Empty folders keep the names of earlier loads, so that their replays are still skipped.
+                for name, number in earlier.items():
+                    (draft / _load_folder(number, name)).make_folder()
+                self._publish(draft, version, earlier, count)
+            return count
 
     def _version(self) -> str:
         return max(self.folder.names("v"), default=_FIRST_VERSION)
@@ -148,37 +151,47 @@ class Table:
     def _empty(self) -> DataFrame:
         return self.spec.conform(self.spark.range(0).select()).limit(0)
 
-    def _write(
-        self, rows: DataFrame, load: str, key_order: Sequence[str] = (), replace: bool = False, keep_empty: bool = False
+    @contextmanager
+    def _writing(self) -> Iterator[dict[str, int]]:
+        """Wait for this application's other writers, and give the loads that the write builds on."""
+        with _writer_locks.setdefault(self.folder.uri, threading.Lock()):
+            yield self.loads()
+
+    def _add(
+        self, rows: DataFrame, load: str, earlier: dict[str, int], key_order: Sequence[str] = (), keep_empty: bool = False
     ) -> int:
-        if not re.fullmatch(r"[A-Za-z0-9_.-]+", load):
-            raise ValueError(f"a load name may hold only letters, digits, '_', '.' and '-': {load!r}")
-        key, earlier = self.spec.key, self.loads()
+        if load in earlier:
+            log.info("%s: load %s is already stored", self.spec.name, load)
+            return 0
+        entry = _next_load_folder(earlier, load)
+        with self.folder.draft() as draft:
+            count = self._write(rows, draft, key_order)
+            if count or keep_empty:
+                self._publish(draft, self.data_folder() / entry, earlier, count)
+        return count
+
+    def _write(self, rows: DataFrame, target: SharedPath, key_order: Sequence[str] = ()) -> int:
+        key, written = self.spec.key, Observation()
         highest = self.highest_key() if key else 0
         if key and key not in rows.columns:
             rows = with_new_keys(rows, key, after=highest, order_by=key_order)
-        entry = _load_folder(max(earlier.values(), default=0) + 1, load)
-
-        with self.folder.draft() as draft:
-            written = Observation()
-            metrics = F.count("*").alias("rows"), F.max(key or F.lit(0)).alias("highest")
-            self.spec.conform(rows).observe(written, *metrics).write.parquet((draft / entry).uri)
-            count, highest_written = written.get["rows"], written.get["highest"]
-            if not count and not keep_empty:
-                return 0
-            if key:
-                (draft / entry / _HIGHEST_KEY_FILE).write_text(str(max(highest, highest_written or 0)))
-            if (key or replace) and self.loads() != earlier:
-                raise ConcurrentWriteError(f"{self.folder.uri} changed while load {load} was written")
-            if replace:
-                # Empty folders keep the names of earlier loads, so that their replays are still skipped.
-                for name, number in earlier.items():
-                    (draft / _load_folder(number, name)).make_folder()
-                draft.move_to(self.folder / f"v{int(self._version()[1:]) + 1:0{_DIGITS}d}")
-            else:
-                (draft / entry).move_to(self.data_folder() / entry)
-        log.info("%s: load %s stored %d rows", self.spec.name, load, count)
-        return count
+        metrics = F.count("*").alias("rows"), F.max(key or F.lit(0)).alias("highest")
+        self.spec.conform(rows).observe(written, *metrics).write.parquet(target.uri)
+        if key:
+            (target / _HIGHEST_KEY_FILE).write_text(str(max(highest, written.get["highest"] or 0)))
+        return written.get["rows"]
+
+    def _publish(self, draft: SharedPath, target: SharedPath, earlier: dict[str, int], count: int) -> None:
+        if self.loads() != earlier:
+            raise ConcurrentWriteError(f"{self.folder.uri} was changed while {target.uri} was being written")
+        draft.move_to(target)
+        log.info("%s: stored %d rows in %s", self.spec.name, count, target.uri)
+
+
+def _next_load_folder(earlier: dict[str, int], name: str) -> str:
+    if not re.fullmatch(r"[A-Za-z0-9_.-]+", name):
+        raise ValueError(f"a load name may hold only letters, digits, '_', '.' and '-': {name!r}")
+    return _load_folder(max(earlier.values(), default=0) + 1, name)
 
 
 def _load_folder(number: int, name: str) -> str:

@@ -62,7 +62,10 @@ class Warehouse:
         """The folder with the saved versions of a model."""
         return self.folder / "_models" / name
 
+    def rejects(self, job: str) -> Table:
+        """The messages that ``job`` set aside. Each job has its own table, so that none waits for another."""
+        return Table(REJECTED_MESSAGES, self.folder / REJECTED_MESSAGES.name / job)
+
     def quarantine(self, job: str, messages: DataFrame, load: str) -> int:
-        """Store the ``messages`` that have a ``reason`` in the rejects table and return their number."""
-        rejected = messages.where(F.col("reason").isNotNull()).withColumn("job", F.lit(job))
-        return self.table(REJECTED_MESSAGES).append(rejected, f"{job}.{load}")
+        """Store the ``messages`` that have a ``reason`` among the job's rejects and return their number."""
+        return self.rejects(job).append(messages.where(F.col("reason").isNotNull()), load)

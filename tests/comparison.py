@@ -1,4 +1,4 @@
-"""Comparing a Spark result with DuckDB SQL over the same tables."""
+"""Independent answers to compare Spark results with."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 
 
@@ -37,3 +38,15 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         assert all(map(_same, found, wanted)), f"{found} instead of {wanted}"
+
+
+def exact_pagerank(edges: list[tuple], damping: float = 0.85) -> dict:
+    """PageRank by solving its linear system."""
+    nodes = sorted({node for source, target, _ in edges for node in (source, target)})
+    weights = np.zeros((len(nodes), len(nodes)))
+    for source, target, weight in edges:
+        weights[nodes.index(source), nodes.index(target)] += weight
+    weights[weights.sum(axis=1) == 0] = 1
+    moves = weights / weights.sum(axis=1, keepdims=True)
+    scores = np.linalg.solve(np.eye(len(nodes)) - damping * moves.T, np.full(len(nodes), (1 - damping) / len(nodes)))
+    return dict(zip(nodes, scores, strict=True))

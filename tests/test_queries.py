@@ -48,7 +48,7 @@ def results(request, spark, data_dirs):
 @pytest.mark.parametrize("data", ["sample", "odd"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_sql(name, data, results, data_dirs):
-    expected = connect(data_dirs[data]).execute(equivalent_sql(QUERIES[name])).to_arrow_table()
+    expected = connect(data_dirs[data]).sql(equivalent_sql(QUERIES[name])).to_arrow_table()
     actual = results[name, data].result()
     assert expected.num_rows > 0
     assert_same_table(actual.drop_columns(FREE_COLUMNS.get(name, [])), expected)
