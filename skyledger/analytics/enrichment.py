@@ -57,12 +57,12 @@ def with_weather(
     flights: DataFrame,
     airports: DataFrame,
     weather: DataFrame,
-    columns: Sequence[str],
+    columns: Sequence[str] = (),
     sides: Sequence[str] = SIDES,
     before_departure: timedelta | None = None,
     validity: timedelta = REPORT_VALIDITY,
 ) -> DataFrame:
-    """Add ``<side>_weather``: ``time`` and ``columns`` of the report in force at that side's scheduled time.
+    """Add ``<side>_weather``: key, ``time`` and ``columns`` of the report in force at that side's scheduled time.
 
     That is the station's latest report up to then, if it is at most ``validity`` old. A later one is never used.
     With ``before_departure``, all sides are instead taken as they were known that long before the flight.
@@ -74,7 +74,7 @@ def with_weather(
             asked_at = F.col("scheduled_departure") - interval(before_departure)
         flights = with_station(flights, airports, side).withColumn(f"{side}_asked_at", asked_at)
     reports = weather.select(
-        F.col("airport_icao").alias("key"), F.col("observation_time").alias("time"), *dict.fromkeys(["weather_key", *columns])
+        F.col("airport_icao").alias("key"), F.col("observation_time").alias("time"), "weather_key", *columns
     )
     probes = {f"{side}_weather": (f"{side}_station", f"{side}_asked_at") for side in sides}
     matched = as_of_join(flights, reports, probes, prefer=-F.col("weather_key"), tolerance=validity)
@@ -83,7 +83,7 @@ def with_weather(
 
 def with_weather_keys(staging: DataFrame, airports: DataFrame, weather: DataFrame) -> DataFrame:
     """Add ``<side>_weather_key`` and ``<side>_observed`` for the scheduled departure and arrival."""
-    rows = with_weather(staging, airports, weather, ["weather_key"])
+    rows = with_weather(staging, airports, weather)
     for side in SIDES:
         report = F.col(f"{side}_weather")
         rows = rows.withColumns({f"{side}_weather_key": report["weather_key"], f"{side}_observed": report["time"]})
@@ -113,7 +113,7 @@ def position_flights(facts: DataFrame, aircraft: DataFrame, staging: DataFrame)
     positions = lookup(positions, F.col("aircraft_key"), aircraft, "aircraft_key", {"icao24": "icao24"})
     matched = as_of_join(positions, flights, {"flight": ("icao24", "snapshot_time")}, prefer=F.col("id"))
     flight = F.when(F.col("snapshot_time") <= F.col("flight.arrival"), F.col("flight"))
-    return matched.select("flight_key", flight["id"].alias("staging_id"), flight["flight_number"].alias("flight_number"))
+    return matched.select("flight_key", flight["id"].alias("staging_id"), flight.flight_number.alias("flight_number"))
 
 
 def nearest_airports(facts: DataFrame, airports: DataFrame, radius_km: float = AIRPORT_RADIUS_KM) -> DataFrame:

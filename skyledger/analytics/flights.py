@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.analytics.views import current_flights, operated_flights
 from skyledger.feeds.flights import FLIGHT_IDENTITY
 from skyledger.functions.times import interval
+from skyledger.operators.lookup import join_unique
 from skyledger.operators.reuse import materialize
 from skyledger.operators.skew import HOT_KEY_ROWS, split_hot_keys
 from skyledger.operators.time_joins import count_following
@@ -79,11 +80,13 @@ def codeshares(staging: DataFrame) -> DataFrame:
     groups = flights.groupBy(*service).agg(
         F.coalesce(F.min(with_aircraft), F.min("id")).alias("operating_id"), F.count("*").alias("group_size")
     )
-    members = flights.join(groups.where(F.col("group_size") > 1), service)
+    members = join_unique(flights, groups.where(F.col("group_size") > 1), service)
     return members.select(F.col("id").alias("staging_id"), "flight_number", "operating_id", "group_size")
 
 
-def connections(staging: DataFrame, shortest: timedelta = MIN_CONNECTION, longest: timedelta = MAX_CONNECTION) -> DataFrame:
+def connections(
+    staging: DataFrame, shortest: timedelta = MIN_CONNECTION, longest: timedelta = MAX_CONNECTION
+) -> DataFrame:
     """For every arrival, the other departures that a passenger could catch: all, and the same airline's."""
     columns = "id", "airline_iata", "departure_iata", "arrival_iata", "scheduled_departure", "scheduled_arrival"
     flights = materialize(operated_flights(staging).select(*columns))
@@ -92,7 +95,8 @@ def connections(staging: DataFrame, shortest: timedelta = MIN_CONNECTION, longes
     )
     # A faulty schedule can put a flight's own departure after its arrival at the same airport.
     own_wait = F.col("scheduled_departure") - F.col("scheduled_arrival")
-    meets_itself = (F.col("departure_iata") == F.col("arrival_iata")) & own_wait.between(interval(shortest), interval(longest))
+    in_time = own_wait.between(interval(shortest), interval(longest))
+    meets_itself = (F.col("departure_iata") == F.col("arrival_iata")) & in_time
     arrivals = flights.select(
         F.col("id").alias("staging_id"),
         "airline_iata",

@@ -12,6 +12,7 @@ from skyledger.analytics.views import operated_flights
 from skyledger.functions.codes import HUB_AIRPORT
 from skyledger.functions.times import interval
 from skyledger.operators.graph import connected_components, lowest_costs, pagerank
+from skyledger.operators.lookup import join_unique
 from skyledger.operators.reuse import materialize
 
 JOURNEY_HORIZON = timedelta(hours=48)
@@ -35,7 +36,7 @@ def airline_components(staging: DataFrame) -> DataFrame:
     flights = flight_edges(staging).where(F.col("airline_iata").isNotNull())
     airports = connected_components(flights, ["airline_iata"])
     sizes = airports.groupBy("airline_iata", "component").agg(F.count("*").alias("component_size"))
-    sized = airports.join(sizes, ["airline_iata", "component"])
+    sized = join_unique(airports, sizes, ["airline_iata", "component"])
     return sized.select("airline_iata", F.col("node").alias("airport"), "component", "component_size")
 
 
@@ -46,7 +47,7 @@ def legs_to_hub(staging: DataFrame, hub: str = HUB_AIRPORT) -> DataFrame:
     airports = routes.select("service_date", F.explode(F.array("source", "airport")).alias("airport"))
 
     def one_leg_earlier(reached: DataFrame) -> DataFrame:
-        feeders = reached.join(routes, ["service_date", "airport"])
+        feeders = join_unique(routes, reached, ["service_date", "airport"])
         return feeders.select("service_date", F.col("source").alias("airport"), (F.col("legs") + 1).alias("legs"))
 
     legs = lowest_costs(airports.where(F.col("airport") == hub).withColumn("legs", F.lit(0)), "legs", one_leg_earlier)
@@ -54,7 +55,10 @@ def legs_to_hub(staging: DataFrame, hub: str = HUB_AIRPORT) -> DataFrame:
 
 
 def earliest_arrivals(
-    staging: DataFrame, hub: str = HUB_AIRPORT, connection: timedelta = MIN_CONNECTION, horizon: timedelta = JOURNEY_HORIZON
+    staging: DataFrame,
+    hub: str = HUB_AIRPORT,
+    connection: timedelta = MIN_CONNECTION,
+    horizon: timedelta = JOURNEY_HORIZON,
 ) -> DataFrame:
     """For every day, how early a traveller who leaves ``hub`` that day can be at each other airport.
 
@@ -63,14 +67,15 @@ def earliest_arrivals(
     """
     leaves, lands, start_date = F.col("scheduled_departure"), F.col("scheduled_arrival"), F.col("start_date")
     flights = flight_edges(staging).where(lands > leaves)
-    services = flights.groupBy(F.col("source").alias("airport"), "target", leaves).agg(F.min(lands).alias("scheduled_arrival"))
+    fastest = F.min(lands).alias("scheduled_arrival")
+    services = flights.groupBy(F.col("source").alias("airport"), "target", leaves).agg(fastest)
     start_dates = F.array(*(F.date_sub(leaves.cast("date"), days) for days in range(horizon.days + 1)))
     usable = services.withColumn("start_date", F.explode(start_dates))
     timetable = materialize(usable.where(lands < start_date.cast("timestamp_ntz") + interval(horizon)))
     arrival = [start_date, F.col("target").alias("airport"), lands.alias("earliest_arrival")]
 
     def one_flight_further(reached: DataFrame) -> DataFrame:
-        onward = reached.join(timetable, ["start_date", "airport"])
+        onward = join_unique(timetable, reached, ["start_date", "airport"])
         return onward.where(leaves >= F.col("earliest_arrival") + interval(connection)).select(*arrival)
 
     first_flights = timetable.where((F.col("airport") == hub) & (leaves.cast("date") == start_date)).select(*arrival)

@@ -32,13 +32,15 @@ def worst_routes(staging: DataFrame, places: int = 3, min_flights: int = 5) -> D
     than its number of different delays.
     """
     route = ["arrival_iata", "departure_iata"]
-    histogram = current_flights(staging).select(*route, "arrival_delay").dropna().groupBy(*route, "arrival_delay").count()
+    delays = current_flights(staging).select(*route, "arrival_delay").dropna()
+    histogram = delays.groupBy(*route, "arrival_delay").count()
     routes = histogram.groupBy(*route).agg(
         F.sum("count").alias("flights"),
         (F.sum(F.col("arrival_delay") * F.col("count")) / F.sum("count")).alias("mean_delay_min"),
         F.percentile("arrival_delay", 0.5, F.col("count")).alias("median_delay_min"),
     )
-    worst_first = Window.partitionBy("arrival_iata").orderBy(F.desc("mean_delay_min"), F.desc("flights"), "departure_iata")
+    airport = Window.partitionBy("arrival_iata")
+    worst_first = airport.orderBy(F.desc("mean_delay_min"), F.desc("flights"), "departure_iata")
     ranked = routes.where(F.col("flights") >= min_flights).withColumn("place", F.row_number().over(worst_first))
     return ranked.where(F.col("place") <= places).select(
         "arrival_iata", "place", "departure_iata", "flights", "mean_delay_min", "median_delay_min"
@@ -49,7 +51,9 @@ def delay_trend(staging: DataFrame) -> DataFrame:
     """Each airline's mean departure delay per day, and over that day and the six before it."""
     day = F.col("scheduled_departure").cast("date").alias("departure_date")
     flights = current_flights(staging).dropna(subset=["airline_iata", "departure_delay"])
-    days = flights.groupBy("airline_iata", day).agg(F.count("*").alias("flights"), F.sum("departure_delay").alias("total"))
+    days = flights.groupBy("airline_iata", day).agg(
+        F.count("*").alias("flights"), F.sum("departure_delay").alias("total")
+    )
     week = Window.partitionBy("airline_iata").orderBy(F.unix_date("departure_date")).rangeBetween(-6, 0)
     return days.select(
         "airline_iata",

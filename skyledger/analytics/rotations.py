@@ -27,7 +27,8 @@ def rotations(staging: DataFrame, *previous: str) -> DataFrame:
     """Each aircraft's operated flights, one per departure time, with the ``previous`` flight's given columns."""
     flights = operated_flights(staging).withColumn("icao24", transponder_code("aircraft_icao24"))
     assigned = flights.where(F.col("icao24").isNotNull())
-    return _rotation_order().with_previous(first_per_key(assigned, ["icao24", "scheduled_departure"], [F.desc("id")]), *previous)
+    without_codeshares = first_per_key(assigned, ["icao24", "scheduled_departure"], [F.desc("id")])
+    return _rotation_order().with_previous(without_codeshares, *previous)
 
 
 def turnarounds(staging: DataFrame, max_ground_time: timedelta = MAX_GROUND_TIME) -> DataFrame:
@@ -55,7 +56,8 @@ def delay_chains(staging: DataFrame, reach: timedelta = KNOCK_ON_REACH) -> DataF
     tight = follows_within(inbound["scheduled_arrival"], F.col("scheduled_departure"), reach)
     flights = rotations(staging, "scheduled_arrival", "arrival_delay").where(late | is_late(F.col("arrival_delay")))
     inherits = F.coalesce(late & is_late(inbound["arrival_delay"]) & tight, F.lit(False))
-    links = materialize(flights.select("icao24", "scheduled_departure", "id", late.alias("late"), inherits.alias("inherits")))
+    marked = flights.withColumns({"late": late, "inherits": inherits})
+    links = materialize(marked.select("icao24", "scheduled_departure", "id", "late", "inherits"))
 
     order = _rotation_order()
     root = F.when(~F.col("inherits"), F.struct("place", "id"))

@@ -42,11 +42,14 @@ def airborne_runs(
         return (before["on_ground"] == point["on_ground"]) & in_time
 
     known = points.where(F.col("on_ground").isNotNull())
-    runs = track_order().runs(known, ["on_ground", "latitude", "longitude", *columns], continues, {"altitude": F.max}, steps)
+    fields = ["on_ground", "latitude", "longitude", *columns]
+    runs = track_order().runs(known, fields, continues, totals={"altitude": F.max}, steps=steps)
     return runs.where(~F.col("first.on_ground"))
 
 
-def flown_legs(facts: DataFrame, max_gap: timedelta = MAX_POSITION_GAP, co2_kg_per_km: float = CO2_KG_PER_KM) -> DataFrame:
+def flown_legs(
+    facts: DataFrame, max_gap: timedelta = MAX_POSITION_GAP, co2_kg_per_km: float = CO2_KG_PER_KM
+) -> DataFrame:
     """Cut tracks into legs, which end on the ground or at a gap in coverage, and measure each."""
     return airborne_runs(track_points(facts), max_gap, {"distance_km": great_circle_km}).select(
         "aircraft_key",

@@ -73,11 +73,12 @@ def daily_fleet_sketches(staging: DataFrame) -> DataFrame:
     visits = staging.select(
         iata_code("arrival_iata").alias("airport"), "flight_date", transponder_code("aircraft_icao24").alias("icao24")
     )
-    return visits.dropna().groupBy("airport", "flight_date").agg(F.hll_sketch_agg("icao24", _SKETCH_BITS).alias("sketch"))
+    sketch = F.hll_sketch_agg("icao24", _SKETCH_BITS).alias("sketch")
+    return visits.dropna().groupBy("airport", "flight_date").agg(sketch)
 
 
 def fleet_sizes(sketches: DataFrame) -> DataFrame:
-    """Estimated distinct aircraft per airport and day or week. Sketches of several loads merge without double counts."""
+    """Estimated distinct aircraft per airport and day or week. An aircraft in several sketches counts once."""
     day = F.col("flight_date")
     periods = F.create_map(F.lit("day"), day, F.lit("week"), F.trunc(day, "week"))
     spread = sketches.select("airport", F.explode(periods).alias("period", "period_start"), "sketch")

@@ -54,7 +54,9 @@ def report_gaps(weather: DataFrame, longer_than: timedelta = MAX_REPORT_GAP) ->
     )
 
 
-def fog_episodes(weather: DataFrame, below_m: float = LOW_VISIBILITY_M, max_gap: timedelta = MAX_REPORT_GAP) -> DataFrame:
+def fog_episodes(
+    weather: DataFrame, below_m: float = LOW_VISIBILITY_M, max_gap: timedelta = MAX_REPORT_GAP
+) -> DataFrame:
     """Each station's unbroken runs of reports with visibility under ``below_m``."""
 
     def continues(before: Column, report: Column) -> Column:
@@ -82,7 +84,8 @@ def with_departures(episodes: DataFrame, staging: DataFrame, airports: DataFrame
     starts = episodes.select(F.col("airport_icao").alias("key"), F.col("started").alias("time"), "ended")
     matched = as_of_join(moments, starts, {"episode": ("airport_icao", "scheduled_departure")}, prefer=F.col("ended"))
     during = matched.where(F.col("scheduled_departure") <= F.col("episode.ended"))
-    counts = during.groupBy("airport_icao", F.col("episode.time").alias("started")).agg(F.sum("count").alias("departures"))
+    by_episode = during.groupBy("airport_icao", F.col("episode.time").alias("started"))
+    counts = by_episode.agg(F.sum("count").alias("departures"))
     return episodes.join(counts, ["airport_icao", "started"], "left").fillna(0, ["departures"])
 
 

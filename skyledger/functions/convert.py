@@ -65,7 +65,8 @@ def violation(text: Column, sql_type: str, required: bool = False) -> Column:
 
 def fault(violations: Mapping[str, Column]) -> Column:
     """The first of a record's violations by column, as in 'bad_type:latitude'. Null if there is none."""
-    return F.coalesce(*(F.concat(rule, F.lit(f":{name}")) for name, rule in violations.items()))
+    named = (F.when(rule.isNotNull(), F.concat(rule, F.lit(f":{name}"))) for name, rule in violations.items())
+    return F.coalesce(*named)
 
 
 def first_fault(records: Column, violations: Callable[[Column], Mapping[str, Column]]) -> Column:

@@ -16,7 +16,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.analytics.views import latest_fetches
@@ -36,13 +36,8 @@ from skyledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-PREDICTIONS = TableSpec(
-    "predictions",
-    {
-        "staging_id": "bigint",
-        **FACT_FLIGHTS.pick("predicted_delay_min", "prediction_probability", "prediction_model", "prediction_timestamp"),
-    },
-)
+_PREDICTION_COLUMNS = ("predicted_delay_min", "prediction_probability", "prediction_model", "prediction_timestamp")
+PREDICTIONS = TableSpec("predictions", {"staging_id": "bigint", **FACT_FLIGHTS.pick(*_PREDICTION_COLUMNS)})
 
 _HASHED_FEATURES = 1 << 15
 _SOLVER = {"standardization": False, "maxIter": 30, "tol": 1e-4}
@@ -74,12 +69,17 @@ def absolute_errors(scored: DataFrame, training: DataFrame, outcome: str) -> dic
 
 
 def area_under_curve(scored: DataFrame, _training: DataFrame, outcome: str) -> dict[str, float | None]:
-    """Exact area under the ROC curve, ties counting half. Probabilities have two decimals, so 101 rows are sorted."""
+    """Area under the ROC curve, ties counting half; None until there are both late and punctual flights."""
     late = is_late(F.col(outcome))
-    levels = scored.groupBy("prediction_probability").agg(F.count_if(late).alias("late"), F.count_if(~late).alias("on_time"))
-    beaten = F.sum("on_time").over(Window.orderBy("prediction_probability")) - F.col("on_time") / 2
-    area = F.try_divide(F.sum(F.col("late") * F.col("beaten")), F.sum("late").cast("double") * F.sum("on_time"))
-    return levels.withColumn("beaten", beaten).agg(area.alias("area_under_curve")).first().asDict()
+    # Probabilities have two decimals, so this is a histogram of at most 101 rows.
+    levels = scored.groupBy("prediction_probability").agg(F.count_if(late), F.count_if(~late)).collect()
+    won = all_late = all_punctual = 0
+    for _, late_flights, punctual_flights in sorted(levels):
+        won += late_flights * (all_punctual + punctual_flights / 2)
+        all_late += late_flights
+        all_punctual += punctual_flights
+    pairs = all_late * all_punctual
+    return {"area_under_curve": won / pairs if pairs else None}
 
 
 @dataclass(frozen=True)
@@ -182,7 +182,12 @@ class PredictionRun:
 
 
 def train_and_predict(
-    warehouse: Warehouse, model: DelayModel, staging: DataFrame, airports: DataFrame, weather: DataFrame, cutoff: datetime
+    warehouse: Warehouse,
+    model: DelayModel,
+    staging: DataFrame,
+    airports: DataFrame,
+    weather: DataFrame,
+    cutoff: datetime,
 ) -> PredictionRun:
     """Train on the flights scheduled before ``cutoff``, and store a prediction for every later one."""
     columns = "id", "airline_iata", "departure_iata", "arrival_iata", "scheduled_departure", "scheduled_arrival"

@@ -79,7 +79,8 @@ def _whole_flights(points: DataFrame, airports: DataFrame, rules: PathRules) ->
     for end, side in (("first", "departure"), ("last", "arrival")):
         at_end = legs.withColumns({name: F.col(f"{end}.{name}") for name in ("latitude", "longitude")})
         located = with_nearest_airport(at_end, airports, AIRPORT_RADIUS_KM)
-        legs = lookup(located, F.col("nearest.airport_key"), sites, "airport_key", {f"{side}_iata": "iata_code", side: "site"})
+        names = {f"{side}_iata": "iata_code", side: "site"}
+        legs = lookup(located, F.col("nearest.airport_key"), sites, "airport_key", names)
     return legs.where(F.col("departure_iata") != F.col("arrival_iata")).select(
         "aircraft_key",
         F.col("first.snapshot_time").alias("started"),
@@ -95,7 +96,7 @@ def _whole_flights(points: DataFrame, airports: DataFrame, rules: PathRules) ->
 
 def _with_shapes(flights: DataFrame, points: DataFrame, cell_km: float) -> DataFrame:
     """Add ``max_offset_km`` and the grid ``cell`` of each flight's shape."""
-    starts = flights.select(F.col("aircraft_key").alias("key"), F.col("started").alias("time"), "ended", "departure", "arrival")
+    starts = flights.selectExpr("aircraft_key AS key", "started AS time", "ended", "departure", "arrival")
     matched = as_of_join(points, starts, {"leg": ("aircraft_key", "snapshot_time")}, prefer=F.col("ended"))
     here, origin, destination = row_point(), F.col("leg.departure"), F.col("leg.arrival")
     progress = great_circle_km(origin, here) / (great_circle_km(origin, here) + great_circle_km(here, destination))
@@ -105,7 +106,8 @@ def _with_shapes(flights: DataFrame, points: DataFrame, cell_km: float) -> DataF
         F.least(F.floor(progress * _PARTS), F.lit(_PARTS - 1)).alias("part"),
         cross_track_km(here, origin, destination).alias("offset"),
     )
-    means = (F.coalesce(F.avg(F.when(F.col("part") == part, F.col("offset"))), F.avg("offset")) for part in range(_PARTS))
+    in_parts = (F.when(F.col("part") == part, F.col("offset")) for part in range(_PARTS))
+    means = (F.coalesce(F.avg(in_part), F.avg("offset")) for in_part in in_parts)
     shapes = offsets.groupBy(*_LEG).agg(
         F.array(*(F.round(mean / cell_km).cast("int") for mean in means)).alias("cell"),
         F.max(F.abs("offset")).alias("max_offset_km"),

@@ -1,8 +1,8 @@
 """Iterative graph algorithms on DataFrames.
 
 Every pass is written to the shared checkpoint folder, which bounds the plan and makes a lost executor cost one pass
-at most. The test for convergence is measured during that write. Neighbours are only ever aggregated or joined, never
-collected, so hubs need no special care.
+at most. The test for convergence is measured during that write. Neighbours are only ever aggregated or joined,
+never collected, so a hub's edges stay spread over many tasks.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from collections.abc import Callable, Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.lookup import join_unique
 from skyledger.operators.reuse import materialize, materialize_measuring
 
 _RANK_STEPS_PER_PASS = 8
@@ -27,42 +28,49 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -
 
     The iteration is ``x = 1 + damping * P'x``, whose solution is proportional to PageRank and needs no total of
     the dangling nodes. If no residual exceeds ``e``, no value is off by more than the fraction ``e``. After each
-    pass the iterates are blended to minimise the residual (reduced rank extrapolation), which about halves the steps.
+    pass its iterates are blended to minimise the residual (reduced rank extrapolation), which about halves the steps.
     """
-    edges = materialize(edges)
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = edges.join(outgoing, "source").select("source", "target", (F.col("weight") / F.col("total")).alias("share"))
-    # A link from each node to itself, without a share, carries its earlier iterates through the aggregation.
-    links = materialize(shares.union(nodes.select("node", "node", F.lit(None))))
-    ranks = links.where(F.col("share").isNull()).select(F.col("source").alias("node"), F.lit(1 / (1 - damping)).alias("x0"))
+    links, steps = _rank_links(edges), range(_RANK_STEPS_PER_PASS)
+    nodes = links.where(F.col("share").isNull()).select(F.col("source").alias("node"))
+    ranks = nodes.withColumn("x0", F.lit(1 / (1 - damping)))
 
-    steps = range(_RANK_STEPS_PER_PASS)
+    totals = {f"total_{i}": F.sum(f"x{i + 1}") for i in steps}
     products = {
-        f"{i},{j}": F.expr(f"sum((x{i + 1} - x{i}) * (x{j + 1} - x{j}))")
+        f"product_{i}_{j}": F.expr(f"sum((x{i + 1} - x{i}) * (x{j + 1} - x{j}))")
         for i, j in combinations_with_replacement(steps, 2)
     }
-    totals = {str(i): F.sum(f"x{i + 1}") for i in steps}
-    best = np.inf
-    while True:
+    # Dividing by the total, which has the same error, can double it.
+    allowed, best = tolerance / (2 + tolerance), np.inf
+    while best > allowed:
         for step in steps:
-            kept = (F.expr(f"max(IF(share IS NULL, x{i}, NULL)) AS x{i}") for i in range(step + 1))
-            received = 1 + damping * F.coalesce(F.sum(F.col("share") * F.col(f"x{step}")), F.lit(0.0))
-            sent = ranks.withColumnRenamed("node", "source").join(links, "source")
-            ranks = sent.groupBy(F.col("target").alias("node")).agg(*kept, received.alias(f"x{step + 1}"))
-        ranks, sums = materialize_measuring(ranks, **products, **totals)
-
-        gram = np.array([[sums[f"{min(i, j)},{max(i, j)}"] or 0.0 for j in steps] for i in steps])
+            ranks = _with_next_iterate(ranks, links, step, damping)
+        ranks, sums = materialize_measuring(ranks, **totals, **products)
+        gram = np.array([[sums[f"product_{min(i, j)}_{max(i, j)}"] or 0.0 for j in steps] for i in steps])
         weights, residual = _blend(gram, to_beat=best / 2)
+        ranks = ranks.select("node", sum(F.col(f"x{i + 1}") * weights[i] for i in steps).alias("x0"))
+        total = sum((sums[f"total_{i}"] or 0.0) * weights[i] for i in steps)
         best = min(best, residual)
-        ranks = ranks.select("node", sum(F.col(f"x{i + 1}") * float(weights[i]) for i in steps).alias("x0"))
-        # Dividing by the total, which has the same error, can double it.
-        if residual <= tolerance / (2 + tolerance):
-            total = sum((sums[str(i)] or 1.0) * weights[i] for i in steps)
-            return ranks.select("node", (F.col("x0") / float(total)).alias("score"))
+    return ranks.select("node", (F.col("x0") / total).alias("score"))
 
 
-def _blend(gram: np.ndarray, to_beat: float) -> tuple[np.ndarray, float]:
+def _rank_links(edges: DataFrame) -> DataFrame:
+    """Edges with their ``share`` of the source's weight, and a link without a share from each node to itself."""
+    edges = materialize(edges)
+    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("total"))
+    shares = join_unique(edges, outgoing, ["source"]).selectExpr("source", "target", "weight / total AS share")
+    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    return materialize(shares.union(nodes.select("node", "node", F.lit(None))))
+
+
+def _with_next_iterate(ranks: DataFrame, links: DataFrame, step: int, damping: float) -> DataFrame:
+    """Add the column after ``x<step>``. A node's link to itself carries the earlier ones through the aggregation."""
+    earlier = (F.expr(f"max(IF(share IS NULL, x{i}, NULL)) AS x{i}") for i in range(step + 1))
+    received = F.coalesce(F.sum(F.col("share") * F.col(f"x{step}")), F.lit(0.0))
+    sent = join_unique(links, ranks.withColumnRenamed("node", "source"), ["source"])
+    return sent.groupBy(F.col("target").alias("node")).agg(*earlier, (1 + damping * received).alias(f"x{step + 1}"))
+
+
+def _blend(gram: np.ndarray, to_beat: float) -> tuple[list[float], float]:
     """Weights for the iterates with the residual products ``gram``, and the length of the blended residual.
 
     A blend that does not get below ``to_beat`` gives way to the last iterate, as plain iteration always converges.
@@ -74,7 +82,7 @@ def _blend(gram: np.ndarray, to_beat: float) -> tuple[np.ndarray, float]:
     weights /= weights.sum()
     if not weights @ padded @ weights < to_beat**2:
         weights = np.eye(size)[-1]
-    return weights, float(np.sqrt(weights @ padded @ weights))
+    return weights.tolist(), float(np.sqrt(weights @ padded @ weights))
 
 
 def connected_components(edges: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -83,21 +91,25 @@ def connected_components(edges: DataFrame, group: Sequence[str]) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014), so a chain takes a logarithmic number of passes rather than one per link.
     """
-    edges = materialize(edges.select(*group, F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")).distinct())
     high, low, lowest = F.col("high"), F.col("low"), F.col("lowest")
+    ends = F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
+    edges = materialize(edges.select(*group, *ends).distinct())
+
+    def with_lowest_neighbour(links: DataFrame, of: str, how: str) -> DataFrame:
+        neighbours = links.groupBy(*group, high.alias(of)).agg(F.min("low").alias("lowest"))
+        return join_unique(links, neighbours, [*group, of], how)
 
-    def lowest_neighbours(links: DataFrame, of: str) -> DataFrame:
-        return links.groupBy(*group, high.alias(of)).agg(F.min("low").alias("lowest"))
+    def relink(links: DataFrame, new_high: Column, new_low: Column, moved: Column) -> DataFrame:
+        return links.groupBy(*group, new_high.alias("high"), new_low.alias("low")).agg(F.bool_or(moved).alias("moved"))
 
     links, moving = edges.where(high != low), True
     while moving:
         # Large star: a node hands its higher neighbours over to its lowest one.
-        links = links.join(lowest_neighbours(links, "low"), [*group, "low"], "left")
-        links = links.groupBy(*group, "high", F.coalesce(lowest, low).alias("low")).agg(F.bool_or(lowest.isNotNull()).alias("moved"))
+        links = with_lowest_neighbour(links, "low", "left")
+        links = relink(links, high, F.coalesce(lowest, low), moved=lowest.isNotNull())
         # Small star: a node hands itself and its other lower neighbours over to its lowest one.
-        links = links.join(lowest_neighbours(links, "high"), [*group, "high"])
-        links = links.groupBy(*group, F.when(low == lowest, high).otherwise(low).alias("high"), lowest.alias("low"))
-        links = links.agg(F.bool_or(F.col("moved") | (low != lowest)).alias("moved"))
+        links = with_lowest_neighbour(links, "high", "inner")
+        links = relink(links, F.when(low == lowest, high).otherwise(low), lowest, F.col("moved") | (low != lowest))
         links, measured = materialize_measuring(links, moved=F.count_if("moved"))
         moving = measured["moved"] > 0
 
@@ -110,7 +122,7 @@ def lowest_costs(start: DataFrame, cost: str, advance: Callable[[DataFrame], Dat
     """The lowest ``cost`` of every state that can be reached from ``start``, after any number of steps.
 
     The other columns of ``start`` identify a state. ``advance`` gives the states one step further with their
-    costs, and must not give a better one for a worse state. Only states that have just improved are advanced.
+    costs, and must not give a better one for a worse state. A pass starts only from states that have just improved.
     """
     state = [name for name in start.columns if name != cost]
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_NUMBERING_BUCKETS = 1 << 16
+_BUCKETS_PER_PARTITION = 16
 
 
 def with_new_keys(rows: DataFrame, key: str, after: int, order_by: Sequence[str] = ()) -> DataFrame:
@@ -22,14 +24,15 @@ def with_new_keys(rows: DataFrame, key: str, after: int, order_by: Sequence[str]
 
 
 def with_row_numbers(rows: DataFrame, name: str, unique_column: str) -> DataFrame:
-    """Number the rows from 1 without gaps, in an order that is arbitrary but the same on every run.
+    """Number the rows from 1 without gaps, in an order that is arbitrary but the same when a task is retried.
 
-    Rows are hashed into a fixed number of buckets and numbered within each. Only the bucket sizes meet in
-    one task, and only their running totals are broadcast.
+    Rows are hashed into a few buckets per shuffle partition and numbered within each. Only the sizes of the
+    buckets are collected, to give each its first number.
     """
-    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(unique_column), F.lit(_NUMBERING_BUCKETS)))
-    rows_before = F.sum("count").over(Window.orderBy("_bucket")) - F.col("count")
-    offsets = bucketed.groupBy("_bucket").count().select("_bucket", rows_before.alias("_offset"))
-    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(unique_column))
-    numbered = bucketed.join(F.broadcast(offsets), "_bucket").withColumn(name, F.col("_offset") + place)
-    return numbered.drop("_bucket", "_offset")
+    buckets = _BUCKETS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(unique_column), F.lit(buckets)).cast("int")
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    rows_before = list(accumulate((sizes.get(number, 0) for number in range(buckets)), initial=0))
+    offsets = F.from_json(F.lit(json.dumps(rows_before)), "array<bigint>")
+    place = F.row_number().over(Window.partitionBy(bucket).orderBy(unique_column))
+    return rows.withColumn(name, F.get(offsets, bucket) + place)

@@ -2,20 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def join_unique(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which a key may be hot, to a ``side`` that holds each key once.
+
+    There is no broadcast hint because sides grow. Spark broadcasts one while its size is under the threshold, and
+    beyond that shuffles both and splits the partitions of hot keys.
+    """
+    return rows.join(_with_own_shuffle(side, on), list(on), how)
+
+
+def _with_own_shuffle(side: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # Spark splits a skewed join only if both its inputs come straight from a shuffle. A side that was just grouped
+    # by the join keys would reuse that partitioning instead, unless an expression hides that the keys are the same.
+    return side.withColumns({key: F.least(key, key) for key in keys})
+
+
 def lookup(rows: DataFrame, value: Column, members: DataFrame, on: str, take: Mapping[str, str]) -> DataFrame:
     """Add columns of the member whose ``on`` equals ``value``, or nulls. ``take`` maps new names to theirs.
 
-    ``members`` must be unique in ``on``. There is no broadcast hint because dimensions grow: Spark broadcasts
-    one while its measured size is under the threshold, and beyond that shuffles and splits hot keys.
+    ``members`` must be unique in ``on``. The join scales like ``join_unique``.
     """
     side = members.selectExpr(f"`{on}` AS _member", *(f"`{source}` AS `{name}`" for name, source in take.items()))
-    return rows.join(side, value == F.col("_member"), "left").drop("_member")
+    return rows.join(_with_own_shuffle(side, ["_member"]), value == F.col("_member"), "left").drop("_member")
 
 
 def by_code(members: DataFrame, code: str, key: str, *attributes: str) -> DataFrame:

@@ -47,7 +47,8 @@ class Grid:
         reach = _SAFETY_MARGIN / self.radii_per_cell
         rows = rows.withColumns(self._scaled())
         for name in self.cell:
-            rows = rows.withColumn(name, F.explode(F.sequence(F.floor(F.col(name) - reach), F.floor(F.col(name) + reach))))
+            first, last = F.floor(F.col(name) - reach), F.floor(F.col(name) + reach)
+            rows = rows.withColumn(name, F.explode(F.sequence(first, last)))
         return rows
 
     def _scaled(self) -> dict[str, Column]:

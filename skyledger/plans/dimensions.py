@@ -17,7 +17,11 @@ from skyledger.sources.warehouse import Warehouse
 
 # What a member known only from a schedule shows until someone curates it.
 AIRPORT_PLACEHOLDERS = {"airport_name": "Unknown Airport", "city": "Unknown City", "country": "Unknown Country"}
-AIRCRAFT_PLACEHOLDERS = {"model": "Unknown Model", "manufacturer": "Unknown Manufacturer", "registration": "Unknown Reg"}
+AIRCRAFT_PLACEHOLDERS = {
+    "model": "Unknown Model",
+    "manufacturer": "Unknown Manufacturer",
+    "registration": "Unknown Reg",
+}
 
 
 def airport_codes(staging: DataFrame) -> DataFrame:

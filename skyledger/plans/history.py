@@ -42,11 +42,11 @@ def read_flight_csv(
     ]
     lines = spark.read.options(**options).schema(schema.add("_broken_line", "string")).csv(path)
     flight, broken = F.col("flight"), F.col("_broken_line")
+    # Asking for the whole line also makes Spark parse every column, and so notice lines of the wrong length.
+    records = lines.select(normalize_codes(F.struct(*fields)).alias("flight"), broken, F.struct("*").alias("line"))
     reason = F.when(broken.isNotNull(), "malformed").otherwise(fault(flight_violations(flight)))
-    # Keeping the whole line for rejects also makes Spark parse every column, and so notice lines of the wrong length.
-    as_read = F.coalesce(broken, F.to_json(F.struct("*"))).alias("as_read")
-    records = lines.select(normalize_codes(F.struct(*fields)).alias("flight"), broken, as_read).withColumn("reason", reason)
-    return records.select("flight", "reason", F.when(F.col("reason").isNotNull(), F.col("as_read")).alias("value"))
+    as_read = F.when(F.col("reason").isNotNull(), F.coalesce(broken, F.to_json("line")))
+    return records.withColumn("reason", reason).select("flight", "reason", as_read.alias("value"))
 
 
 def import_flight_history(warehouse: Warehouse, records: DataFrame, load: str | None = None) -> LoadReport:

@@ -69,7 +69,8 @@ class LookupLayout:
             store(rows, self.facts_path, ["date_key", "aircraft_key", "_curve", "flight_key"], SCHEDULE_LOOKUPS)
 
         def store_weather() -> None:
-            rows = weather.select(*DIM_WEATHER.columns, F.col("observation_time").cast("date").alias("observation_date"))
+            day = F.col("observation_time").cast("date").alias("observation_date")
+            rows = weather.select(*DIM_WEATHER.columns, day)
             store(rows, self.weather_path, ["observation_date", "airport_icao", "observation_time", "weather_key"], [])
 
         run_together(self.spark, store_facts, store_weather)
@@ -88,5 +89,5 @@ class LookupLayout:
         """A station's reports from ``start`` up to but excluding ``end``."""
         time = F.col("observation_time")
         on_days = self.weather().where(F.col("observation_date").between(start.date(), end.date()))
-        found = on_days.where((F.col("airport_icao") == station) & (time >= wall_clock(start)) & (time < wall_clock(end)))
-        return found.drop("observation_date")
+        in_span = (time >= wall_clock(start)) & (time < wall_clock(end))
+        return on_days.where((F.col("airport_icao") == station) & in_span).drop("observation_date")

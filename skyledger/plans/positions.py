@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.feeds.states import screen_snapshots, snapshot_documents, state_rows
-from skyledger.operators.lookup import by_code, lookup
+from skyledger.operators.lookup import by_code, join_unique, lookup
 from skyledger.operators.reuse import cached
 from skyledger.operators.together import run_together
 from skyledger.plans.dates import add_snapshot_dates
@@ -81,7 +81,7 @@ def load_positions(
 def missed_states(archive: DataFrame, facts: DataFrame) -> DataFrame:
     """The coded states of archived snapshots that have no fact. Identical documents count once."""
     loaded = facts.select("snapshot_time").dropna().distinct()
-    documents = archive.select(*LIVE_FLIGHTS.columns).join(loaded, "snapshot_time", "left_anti").distinct()
+    documents = join_unique(archive.select(*LIVE_FLIGHTS.columns), loaded, ["snapshot_time"], "left_anti").distinct()
     states = documents.select("snapshot_time", F.posexplode("states").alias("state_index", "state"))
     flat = states.select(F.lit(None).cast("bigint").alias("msg_id"), "snapshot_time", "state_index", "state.*")
     return flat.where(F.col("icao24").isNotNull()).withColumnRenamed("baro_altitude", "altitude")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.feeds.weather import METRIC_MEASURES, REPORT_IDENTITY, metric_value, overflows, screen_reports
 from skyledger.operators.dedupe import first_per_key
 from skyledger.operators.keys import with_row_numbers
-from skyledger.operators.lookup import in_span_of
+from skyledger.operators.lookup import in_span_of, join_unique
 from skyledger.operators.reuse import cached
 from skyledger.plans.staging import LoadReport
 from skyledger.schemas import DIM_WEATHER, STG_WEATHER, TableSpec
@@ -45,14 +45,16 @@ def first_reports(reports: DataFrame) -> DataFrame:
     return first.unionByName(reports.where(~_identified()))
 
 
-def report_outcomes(reports: DataFrame, inserted: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each report's key, given the rows that its load ``inserted`` and all that are ``stored`` afterwards."""
-    keys = stored.groupBy(*REPORT_IDENTITY).agg(F.min("weather_key").alias("weather_key"))
-    ignored = reports.join(inserted.select("msg_id"), "msg_id", "left_anti").join(keys, list(REPORT_IDENTITY))
-    columns = "msg_id", *REPORT_IDENTITY, "weather_key"
-    return inserted.select(*columns, F.lit("inserted").alias("outcome")).unionByName(
-        ignored.select(*columns, F.lit("ignored").alias("outcome"))
+def report_outcomes(reports: DataFrame, stored: DataFrame, load: str) -> DataFrame:
+    """Each report's outcome and key, given the rows that are ``stored`` once its ``load`` has been inserted."""
+    from_this_load = F.col("load_name") == load
+    keys = stored.where(_identified()).groupBy(*REPORT_IDENTITY).agg(
+        F.min("weather_key").alias("weather_key"), F.min(F.when(from_this_load, F.col("msg_id"))).alias("inserted_by")
     )
+    resolved = join_unique(reports.select("msg_id", *REPORT_IDENTITY), keys, REPORT_IDENTITY)
+    unidentified = stored.where(from_this_load & ~_identified()).withColumn("inserted_by", F.col("msg_id"))
+    outcome = F.when(F.col("inserted_by") == F.col("msg_id"), "inserted").otherwise("ignored")
+    return resolved.unionByName(unidentified.select(*resolved.columns)).withColumn("outcome", outcome)
 
 
 def load_weather(warehouse: Warehouse, messages: DataFrame, load: str | None = None) -> LoadReport:
@@ -67,8 +69,8 @@ def load_weather(warehouse: Warehouse, messages: DataFrame, load: str | None = N
         reports = screened.where(F.col("reason").isNull())
         in_span = in_span_of(reports, "observation_time")
         stored = dimension.insert_missing(first_reports(reports), REPORT_IDENTITY, load, among=in_span)
-        outcomes = report_outcomes(reports, dimension.read_loaded(load), dimension.read().where(in_span))
-        warehouse.table(WEATHER_OUTCOMES).append(outcomes, load)
+        candidates = dimension.read().where(in_span | F.col("observation_time").isNull())
+        warehouse.table(WEATHER_OUTCOMES).append(report_outcomes(reports, candidates, load), load)
     return LoadReport(stored, rejected)
 
 
@@ -83,7 +85,8 @@ class CleaningReport:
 
 def metric_weather(weather: DataFrame) -> DataFrame:
     """Replace the readings with two-decimal values in Celsius, km/h and km."""
-    return weather.withColumns({column: metric_value(name, F.col(name)) for name, (column, _) in METRIC_MEASURES.items()})
+    metric = {column: metric_value(name, F.col(name)) for name, (column, _) in METRIC_MEASURES.items()}
+    return weather.withColumns(metric)
 
 
 def clean_weather(warehouse: Warehouse) -> CleaningReport:

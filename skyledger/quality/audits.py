@@ -22,15 +22,17 @@ def row_counts(tables: Mapping[str, DataFrame], label: str = "table_name") -> Da
     return reduce(DataFrame.unionByName, counts)
 
 
-def step_row_counts(responses: DataFrame, state_messages: DataFrame, staging: DataFrame, weather: DataFrame) -> DataFrame:
+def step_row_counts(
+    responses: DataFrame, state_messages: DataFrame, staging: DataFrame, weather: DataFrame
+) -> DataFrame:
     """How many rows each load step handles. Candidates are counted as spelled, whether or not they are stored."""
 
-    def total_lengths(messages: DataFrame, **arrays) -> DataFrame:
+    def total_lengths(messages: DataFrame, **arrays: Column) -> DataFrame:
         totals = (F.coalesce(F.sum(F.array_size(array)), F.lit(0)).alias(step) for step, array in arrays.items())
         return messages.agg(*totals).unpivot([], list(arrays), "step", "row_count")
 
-    flights = F.col("flights")
-    received = total_lengths(decode_pages(responses), flights_received=flights, flights_deduplicated=without_repeats(flights))
+    pages, flights = decode_pages(responses), F.col("flights")
+    received = total_lengths(pages, flights_received=flights, flights_deduplicated=without_repeats(flights))
     handled = {
         "airport_candidates": airport_codes(staging).dropna().distinct(),
         "airline_candidates": staging.select("airline_iata", "airline_name").dropna().select("airline_iata").distinct(),
@@ -38,7 +40,7 @@ def step_row_counts(responses: DataFrame, state_messages: DataFrame, staging: Da
         "schedule_facts": staging,
         "weather_read": weather,
     }
-    states = total_lengths(decode_snapshots(state_messages), states_received="states")
+    states = total_lengths(decode_snapshots(state_messages), states_received=F.col("states"))
     return received.unionByName(states).unionByName(row_counts(handled, "step"))
 
 
@@ -89,7 +91,8 @@ def unmatched_codes(staging: DataFrame, airports: DataFrame, airlines: DataFrame
     }
     uses = (F.struct(F.lit(role).alias("role"), code.alias("code")) for role, (code, _, _) in roles.items())
     known = (
-        members.select(F.lit(role).alias("role"), F.col(code).alias("code")) for role, (_, members, code) in roles.items()
+        members.select(F.lit(role).alias("role"), F.col(code).alias("code"))
+        for role, (_, members, code) in roles.items()
     )
     used = _usage(staging.select("ingestion_date", F.inline(F.array(*uses))), "role", "code")
     return used.join(reduce(DataFrame.unionByName, known), ["role", "code"], "left_anti")
@@ -100,7 +103,8 @@ def ignored_airline_names(staging: DataFrame, airlines: DataFrame) -> DataFrame:
     names = staging.select(
         F.upper("airline_iata").alias("iata_code"), F.col("airline_name").alias("staged_name"), "ingestion_date"
     )
-    stored = by_code(airlines, "iata_code", "airline_key", "airline_name").withColumnRenamed("airline_name", "stored_name")
+    members = airlines.withColumnRenamed("airline_name", "stored_name")
+    stored = by_code(members, "iata_code", "airline_key", "stored_name")
     pairs = _usage(names, "iata_code", "staged_name").join(stored, "iata_code")
     same_words = F.upper(F.trim("staged_name")) == F.upper(F.trim("stored_name"))
     return pairs.where(F.col("staged_name") != F.col("stored_name")).select(

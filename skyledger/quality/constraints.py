@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.feeds.flights import decode_pages, flight_violations
 from skyledger.feeds.routing import Feeds
 from skyledger.feeds.states import decode_snapshots, state_violations
-from skyledger.feeds.weather import METRIC_MEASURES, REPORT_IDENTITY, decode_reports, overflows, report_violations
+from skyledger.feeds.weather import METRIC_MEASURES, decode_reports, overflows, report_violations
 from skyledger.functions.convert import to_number, to_wall_clock
 from skyledger.operators.reuse import with_column_once
 from skyledger.plans.dates import calendar_days
@@ -132,9 +132,11 @@ def domain_violations(feeds: Feeds) -> DataFrame:
     weather_rules = report_violations()
     for name in METRIC_MEASURES:
         weather_rules[name] = weather_rules[name].when(overflows(name, to_number(F.col(name))), "overflow")
-    found = [
-        _violating_values("flights", records(decode_pages(feeds.flights), "flights"), flight_violations(F.col("record"))),
-        _violating_values("states", records(decode_snapshots(feeds.states), "states"), state_violations(F.col("record"))),
-        _violating_values("weather", decode_reports(feeds.weather).withColumn("record_index", F.lit(0)), weather_rules),
-    ]
-    return reduce(DataFrame.unionByName, found)
+    flights = records(decode_pages(feeds.flights), "flights")
+    states = records(decode_snapshots(feeds.states), "states")
+    reports = decode_reports(feeds.weather).withColumn("record_index", F.lit(0))
+    return (
+        _violating_values("flights", flights, flight_violations(F.col("record")))
+        .unionByName(_violating_values("states", states, state_violations(F.col("record"))))
+        .unionByName(_violating_values("weather", reports, weather_rules))
+    )

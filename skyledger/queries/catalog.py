@@ -2,36 +2,27 @@
 
 from __future__ import annotations
 
+import importlib
 import inspect
+import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.queries import (
-    checks,
-    enrichments,
-    live,
-    loads,
-    operations,
-    predictions,
-    recovery,
-    reports,
-    routes,
-    steps,
-    streams,
-    upkeep,
-)
+from skyledger import queries
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (loads, streams, recovery, live, upkeep, checks, enrichments, operations, reports, routes, predictions, steps)
+_NOT_QUERIES = ("catalog", "common")
 
 
 def all_queries() -> dict[str, Query]:
-    """Every public function of the query modules, by name."""
+    """Every public function of this package's query modules, by name."""
+    names = (found.name for found in pkgutil.iter_modules(queries.__path__) if found.name not in _NOT_QUERIES)
+    modules = (importlib.import_module(f"{queries.__name__}.{name}") for name in names)
     return {
         name: value
-        for module in _MODULES
+        for module in modules
         for name, value in vars(module).items()
         if inspect.isfunction(value) and value.__module__ == module.__name__ and not name.startswith("_")
     }

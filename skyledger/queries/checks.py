@@ -48,9 +48,12 @@ pool(table_name, key_text, is_stored) AS (
     UNION ALL SELECT 'dim_aircraft', lower(aircraft_icao24), false FROM stg_flights GROUP BY aircraft_icao24
     UNION ALL SELECT 'dim_date', full_date::VARCHAR, true FROM dim_date
     UNION ALL SELECT 'dim_date', full_date::VARCHAR, false FROM calendar
-    UNION ALL SELECT 'dim_weather', airport_icao || strftime(observation_time, ' %Y-%m-%d %H:%M:%S'), true FROM dim_weather
-    UNION ALL SELECT 'dim_weather', airport_icao || strftime(observation_time, ' %Y-%m-%d %H:%M:%S'), false FROM sent_reports)
-SELECT table_name, key_text, count(*) FILTER (is_stored) AS stored_rows, count(*) FILTER (NOT is_stored) AS candidate_rows
+    UNION ALL SELECT 'dim_weather', airport_icao || strftime(observation_time, ' %Y-%m-%d %H:%M:%S'), true
+        FROM dim_weather
+    UNION ALL SELECT 'dim_weather', airport_icao || strftime(observation_time, ' %Y-%m-%d %H:%M:%S'), false
+        FROM sent_reports)
+SELECT table_name, key_text, count(*) FILTER (is_stored) AS stored_rows,
+    count(*) FILTER (NOT is_stored) AS candidate_rows
 FROM pool WHERE key_text NOTNULL GROUP BY ALL HAVING count(*) > 1"""
 
 
@@ -84,7 +87,8 @@ CHECK_COLUMN_DOMAINS_SQL = f"""WITH {SENT_FLIGHTS_SQL}, {SENT_STATES_SQL}, {SENT
 SELECT 'flights' AS feed, msg_id, flight_index AS record_index, column_name, rule FROM flight_faults
 UNION ALL SELECT 'states', msg_id, state_index, column_name, rule FROM state_faults
 UNION ALL SELECT 'weather', msg_id, 0, column_name, rule FROM report_faults
-UNION ALL SELECT 'weather', msg_id, 0, 'temperature', 'overflow' FROM sent_reports WHERE abs(round(temperature, 2)) >= 1000
+UNION ALL SELECT 'weather', msg_id, 0, 'temperature', 'overflow'
+    FROM sent_reports WHERE abs(round(temperature, 2)) >= 1000
 UNION ALL SELECT 'weather', msg_id, 0, 'wind_speed', 'overflow' FROM sent_reports
     WHERE abs(round(wind_speed * 1.852, 2)) >= 10000
 UNION ALL SELECT 'weather', msg_id, 0, 'visibility', 'overflow' FROM sent_reports
@@ -93,7 +97,8 @@ UNION ALL SELECT 'weather', msg_id, 0, 'visibility', 'overflow' FROM sent_report
 
 def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each load step handles."""
-    return audits.step_row_counts(*read_tables(spark, data_dir, FLIGHT_RESPONSES, STATE_MESSAGES, STG_FLIGHTS, DIM_WEATHER))
+    tables = read_tables(spark, data_dir, FLIGHT_RESPONSES, STATE_MESSAGES, STG_FLIGHTS, DIM_WEATHER)
+    return audits.step_row_counts(*tables)
 
 
 LOAD_ROW_COUNTS_SQL = f"""WITH {SENT_FLIGHTS_SQL}, {SENT_STATES_SQL}

@@ -18,6 +18,9 @@ from skyledger.sources.files import scratch_folder
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.replay import Recording, replay
 
+# Where the queries that load staging step by step cut it into three loads.
+LOAD_CUTS = (datetime(2026, 12, 10), datetime(2026, 12, 20))
+
 
 def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
     """Several tables of ``data_dir``."""
@@ -35,7 +38,11 @@ def scratch_warehouse(spark: SparkSession, data_dir: str, *specs: TableSpec) ->
 
 
 def replay_table(
-    warehouse: Warehouse, data_dir: str, spec: TableSpec, order: str, start: Callable[[Warehouse, DataFrame], StreamingQuery]
+    warehouse: Warehouse,
+    data_dir: str,
+    spec: TableSpec,
+    order: str,
+    start: Callable[[Warehouse, DataFrame], StreamingQuery],
 ) -> None:
     """Stream a whole table of ``data_dir`` through a job, which is stopped and resumed halfway."""
     rows = read_table(warehouse.spark, data_dir, spec)
@@ -67,7 +74,8 @@ def callsign_sql(text: str) -> str:
 def distance_sql(a: str, b: str) -> str:
     """An expression for the great-circle km between two relations or structs with coordinates."""
     return f"""2 * 6371 * asin(sqrt(pow(sin(radians({b}.latitude - {a}.latitude) / 2), 2)
-        + cos(radians({a}.latitude)) * cos(radians({b}.latitude)) * pow(sin(radians({b}.longitude - {a}.longitude) / 2), 2)))"""
+        + cos(radians({a}.latitude)) * cos(radians({b}.latitude))
+            * pow(sin(radians({b}.longitude - {a}.longitude) / 2), 2)))"""
 
 
 SENT_FLIGHTS_SQL = f"""sent_flights AS (
@@ -126,7 +134,8 @@ SENT_STATES_SQL = f"""sent_states AS (
     SELECT msg_id, (place - 1)::INT AS state_index, received_at AS snapshot_time, flights_count, v,
         v ->> 0 AS icao24, {callsign_sql("v ->> 1")} AS callsign,
         try_cast(v ->> 5 AS DOUBLE) AS longitude, try_cast(v ->> 6 AS DOUBLE) AS latitude,
-        try_cast(v ->> 7 AS DOUBLE) AS altitude, CASE v ->> 8 WHEN 'true' THEN true WHEN 'false' THEN false END AS on_ground,
+        try_cast(v ->> 7 AS DOUBLE) AS altitude,
+        CASE v ->> 8 WHEN 'true' THEN true WHEN 'false' THEN false END AS on_ground,
         try_cast(v ->> 9 AS DOUBLE) AS velocity
     FROM (SELECT msg_id, received_at, len(items)::INT AS flights_count, unnest(items) AS v,
             generate_subscripts(items, 1) AS place
@@ -143,7 +152,8 @@ state_faults AS (
 archived_states AS (
     SELECT * FROM sent_states WHERE msg_id NOT IN (SELECT msg_id FROM state_faults WHERE rule = 'bad_type')),
 loaded_states AS (
-    SELECT * REPLACE (lower(icao24) AS icao24) FROM sent_states WHERE msg_id NOT IN (SELECT msg_id FROM state_faults))"""
+    SELECT * REPLACE (lower(icao24) AS icao24)
+    FROM sent_states WHERE msg_id NOT IN (SELECT msg_id FROM state_faults))"""
 
 SENT_REPORTS_SQL = f"""sent_reports AS (
     SELECT msg_id, received_at, body, body ->> '$.station' AS airport_icao,
@@ -172,7 +182,8 @@ first_reports AS (
         OR row_number() OVER (PARTITION BY airport_icao, observation_time ORDER BY msg_id) = 1)"""
 
 CODED_FLIGHTS_SQL = """coded_flights AS (
-    SELECT * REPLACE (upper(nullif(airline_iata, '')) AS airline_iata, upper(nullif(departure_iata, '')) AS departure_iata,
+    SELECT * REPLACE (upper(nullif(airline_iata, '')) AS airline_iata,
+        upper(nullif(departure_iata, '')) AS departure_iata,
         upper(nullif(arrival_iata, '')) AS arrival_iata)
     FROM stg_flights)"""
 

@@ -114,7 +114,8 @@ COMPLETE_WEATHER_DIMENSION_SQL = r"""WITH tokens AS (
     SELECT weather_key, unnest(words) AS token, generate_subscripts(words, 1) AS place
     FROM (SELECT weather_key, regexp_split_to_array(metar, '[[:space:]]+') AS words FROM dim_weather)),
 observed AS (
-    SELECT * FROM tokens QUALIFY NOT bool_or(token IN ('TEMPO', 'BECMG', 'RMK')) OVER (PARTITION BY weather_key ORDER BY place)),
+    SELECT * FROM tokens QUALIFY NOT bool_or(token IN ('TEMPO', 'BECMG',
+        'RMK')) OVER (PARTITION BY weather_key ORDER BY place)),
 decoded AS (
     SELECT weather_key,
         arg_max(token[:3], list_position(['FEW', 'SCT', 'BKN', 'OVC'], token[:3]))
@@ -138,7 +139,8 @@ latest AS (
     LEFT JOIN current_flights c ON lower(aircraft_icao24) = icao24 AND c.actual_departure <= snapshot_time
     WHERE snapshot_time NOTNULL
     QUALIFY row_number() OVER (PARTITION BY flight_key ORDER BY c.actual_departure DESC, id DESC) = 1)
-SELECT flight_key, if(under_way, id, NULL) AS staging_id, if(under_way, flight_number, NULL) AS flight_number FROM latest"""
+SELECT flight_key, if(under_way, id, NULL) AS staging_id, if(under_way, flight_number, NULL) AS flight_number
+FROM latest"""
 
 
 def nearest_airport(spark: SparkSession, data_dir: str) -> DataFrame:

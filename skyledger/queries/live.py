@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.queries.common import CODED_FLIGHTS_SQL, SENT_STATES_SQL, read_tables, replay_table, scratch_warehouse
 from skyledger.schemas import DIM_AIRPORTS, DIM_WEATHER, FACT_FLIGHTS, LIVE_FLIGHTS, STATE_MESSAGES, STG_FLIGHTS
 from skyledger.sources.dataset import read_table
-from skyledger.streaming import aircraft, airports
+from skyledger.streaming import airports, sessions, takeoffs, traffic
 from skyledger.streaming.consumer import drain
 from skyledger.streaming.replay import Recording, arrivals, replay
 
@@ -17,8 +17,8 @@ _ARCHIVED_STATES_SQL = "(SELECT snapshot_time, unnest(states, recursive := true)
 def stream_latest_aircraft_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every aircraft's newest state, upserted from the state feed."""
     warehouse = scratch_warehouse(spark, data_dir)
-    replay_table(warehouse, data_dir, STATE_MESSAGES, "msg_id", aircraft.start_latest_states)
-    return aircraft.latest_states(warehouse).read()
+    replay_table(warehouse, data_dir, STATE_MESSAGES, "msg_id", traffic.start_latest_states)
+    return traffic.latest_states(warehouse).read()
 
 
 STREAM_LATEST_AIRCRAFT_STATE_SQL = f"""WITH {SENT_STATES_SQL}
@@ -29,8 +29,8 @@ QUALIFY row_number() OVER (PARTITION BY icao24 ORDER BY snapshot_time DESC, msg_
 def stream_corridor_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aircraft inside the corridor of interest per quarter of an hour."""
     warehouse = scratch_warehouse(spark, data_dir)
-    replay_table(warehouse, data_dir, LIVE_FLIGHTS, "snapshot_time", aircraft.start_corridor_traffic)
-    return aircraft.corridor_traffic(warehouse).read()
+    replay_table(warehouse, data_dir, LIVE_FLIGHTS, "snapshot_time", traffic.start_corridor_traffic)
+    return traffic.corridor_traffic(warehouse).read()
 
 
 STREAM_CORRIDOR_TRAFFIC_SQL = f"""
@@ -45,8 +45,8 @@ def stream_takeoffs_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark, data_dir)
     positions = read_table(spark, data_dir, FACT_FLIGHTS).dropna(subset="snapshot_time")
     recording = Recording(positions, "snapshot_time", warehouse.topic(FACT_FLIGHTS))
-    replay(recording, lambda facts: aircraft.start_ground_events(warehouse, facts))
-    return aircraft.ground_events(warehouse)
+    replay(recording, lambda facts: takeoffs.start_ground_events(warehouse, facts))
+    return takeoffs.ground_events(warehouse)
 
 
 STREAM_TAKEOFFS_LANDINGS_SQL = """WITH fixes AS (
@@ -61,15 +61,16 @@ QUALIFY on_ground <> lag(on_ground) OVER track AND snapshot_time <= previous_tim
 def stream_aircraft_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each aircraft was continuously in view."""
     warehouse = scratch_warehouse(spark, data_dir)
-    replay_table(warehouse, data_dir, LIVE_FLIGHTS, "snapshot_time", aircraft.start_aircraft_sessions)
-    return aircraft.aircraft_sessions(warehouse)
+    replay_table(warehouse, data_dir, LIVE_FLIGHTS, "snapshot_time", sessions.start_aircraft_sessions)
+    return sessions.aircraft_sessions(warehouse)
 
 
 STREAM_AIRCRAFT_SESSIONS_SQL = f"""WITH sightings AS (
     SELECT DISTINCT lower(icao24) AS icao24, snapshot_time AS t FROM {_ARCHIVED_STATES_SQL} WHERE icao24 NOTNULL),
 marked AS (SELECT *, t > lag(t) OVER (PARTITION BY icao24 ORDER BY t) + INTERVAL 30 MINUTE AS opens FROM sightings),
 numbered AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY icao24 ORDER BY t) AS session_no FROM marked)
-SELECT icao24, min(t) AS first_seen, max(t) AS last_seen, count(*) AS sightings FROM numbered GROUP BY icao24, session_no"""
+SELECT icao24, min(t) AS first_seen, max(t) AS last_seen, count(*) AS sightings
+FROM numbered GROUP BY icao24, session_no"""
 
 
 def stream_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +111,8 @@ delays AS (
         avg(departure_delay) AS mean_delay_min
     FROM counted JOIN dim_airports ON iata_code = upper(departure_iata) GROUP BY ALL),
 conditions AS (
-    SELECT a.airport_key, date_trunc('hour', observation_time) AS hour_start, count(DISTINCT observation_time) AS reports,
+    SELECT a.airport_key, date_trunc('hour', observation_time) AS hour_start,
+        count(DISTINCT observation_time) AS reports,
         min(visibility) AS min_visibility_m, max(wind_speed) AS max_wind_knots
     FROM dim_weather JOIN dim_airports a ON icao_code = airport_icao GROUP BY ALL)
 SELECT * REPLACE (coalesce(reports, 0) AS reports) FROM delays LEFT JOIN conditions USING (airport_key, hour_start)"""

@@ -17,6 +17,7 @@ from skyledger.plans.export import export_warehouse
 from skyledger.quality.audits import fact_column_profile, row_counts
 from skyledger.queries.common import (
     CALENDAR_SQL,
+    LOAD_CUTS,
     METRIC_WEATHER_SQL,
     SCHEDULE_FACTS_SQL,
     SENT_REPORTS_SQL,
@@ -58,8 +59,18 @@ def flights_to_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark, data_dir)
     schedules.load_flights(warehouse, read_table(spark, data_dir, FLIGHT_RESPONSES))
     return _facts_with_codes(warehouse).select(
-        *("msg_id", "flight_index", "flight_number", "flight_status", "departure_iata", "arrival_iata", "airline_iata"),
-        *("airline_name", "scheduled_departure", "actual_departure", "departure_delay_min", "estimated_co2_kg"),
+        "msg_id",
+        "flight_index",
+        "flight_number",
+        "flight_status",
+        "departure_iata",
+        "arrival_iata",
+        "airline_iata",
+        "airline_name",
+        "scheduled_departure",
+        "actual_departure",
+        "departure_delay_min",
+        "estimated_co2_kg",
     )
 
 
@@ -124,8 +135,17 @@ def build_schedule_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark, data_dir, STG_FLIGHTS, DIM_AIRPORTS, DIM_AIRLINES, FACT_FLIGHTS)
     schedules.build_schedule_facts(warehouse)
     return warehouse.table(FACT_FLIGHTS).read_loaded().select(
-        *("staging_id", "flight_key", "flight_number", "flight_status", "departure_airport_key", "arrival_airport_key"),
-        *("airline_key", "scheduled_departure", "actual_departure", "departure_delay_min", "estimated_co2_kg"),
+        "staging_id",
+        "flight_key",
+        "flight_number",
+        "flight_status",
+        "departure_airport_key",
+        "arrival_airport_key",
+        "airline_key",
+        "scheduled_departure",
+        "actual_departure",
+        "departure_delay_min",
+        "estimated_co2_kg",
     )
 
 
@@ -135,7 +155,7 @@ BUILD_SCHEDULE_FACTS_SQL = f"WITH {SCHEDULE_FACTS_SQL} SELECT * FROM schedule_fa
 def incremental_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let staging arrive in three loads and bring the star schema up to date after each; return the facts."""
     warehouse = scratch_warehouse(spark, data_dir)
-    for rows in split_by_ingestion(read_table(spark, data_dir, STG_FLIGHTS), datetime(2026, 12, 10), datetime(2026, 12, 20)):
+    for rows in split_by_ingestion(read_table(spark, data_dir, STG_FLIGHTS), *LOAD_CUTS):
         warehouse.table(STG_FLIGHTS).append(rows, keep_empty=True)
         schedules.load_new_staging(warehouse)
     staging_load = F.substring_index("load_name", "-", -1).cast("int").alias("load_no")
@@ -145,7 +165,8 @@ def incremental_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INCREMENTAL_STAR_LOAD_SQL = """WITH staged AS (
-    SELECT *, 1 + (ingestion_date >= '2026-12-10')::INT + (ingestion_date >= '2026-12-20')::INT AS load_no FROM stg_flights),
+    SELECT *, 1 + (ingestion_date >= '2026-12-10')::INT + (ingestion_date >= '2026-12-20')::INT AS load_no
+    FROM stg_flights),
 airlines AS (
     SELECT upper(airline_iata) AS code, min(load_no) AS created, first(airline_name ORDER BY load_no, id) AS name
     FROM staged WHERE airline_name NOTNULL GROUP BY ALL)
@@ -192,8 +213,17 @@ def seed_date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark, data_dir, DIM_DATE)
     dates.seed_calendar(warehouse)
     return warehouse.read(DIM_DATE).select(
-        *("full_date", "date_key", "day", "month", "year", "quarter"),
-        *("weekday_number", "is_weekend", "month_name", "week", "weekday_name"),
+        "full_date",
+        "date_key",
+        "day",
+        "month",
+        "year",
+        "quarter",
+        "weekday_number",
+        "is_weekend",
+        "month_name",
+        "week",
+        "weekday_name",
     )
 
 
@@ -201,7 +231,8 @@ SEED_DATE_DIMENSION_SQL = f"""WITH {CALENDAR_SQL}
 SELECT full_date, date_key, day, month, year, quarter, weekday_number, is_weekend, month_name, week, weekday_name
 FROM dim_date
 UNION ALL
-SELECT full_date, strftime(full_date, '%Y%m%d')::BIGINT, day(full_date)::INT, month(full_date)::INT, year(full_date)::INT,
+SELECT full_date, strftime(full_date, '%Y%m%d')::BIGINT, day(full_date)::INT, month(full_date)::INT,
+    year(full_date)::INT,
     quarter(full_date)::INT, isodow(full_date)::INT, isodow(full_date) > 5, monthname(full_date), NULL, NULL
 FROM calendar ANTI JOIN dim_date USING (full_date)"""
 
@@ -226,7 +257,8 @@ def resolve_aircraft_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RESOLVE_AIRCRAFT_KEYS_SQL = f"""WITH {SENT_STATES_SQL},
-sighted AS (SELECT * FROM loaded_states QUALIFY row_number() OVER (PARTITION BY icao24 ORDER BY msg_id, state_index) = 1)
+sighted AS (
+    SELECT * FROM loaded_states QUALIFY row_number() OVER (PARTITION BY icao24 ORDER BY msg_id, state_index) = 1)
 SELECT icao24, aircraft_key ISNULL AS is_new, if(is_new, s.callsign, a.callsign) AS callsign,
     if(is_new, snapshot_time, first_seen) AS first_seen, model
 FROM sighted s LEFT JOIN dim_aircraft a USING (icao24)"""
@@ -239,8 +271,19 @@ def resolve_date_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     dates.add_snapshot_dates(warehouse, answered.withColumnRenamed("received_at", "snapshot_time"))
     asked = answered.select(F.col("received_at").cast("date").alias("full_date")).distinct()
     return warehouse.read(DIM_DATE).join(asked, "full_date", "left_semi").select(
-        *("full_date", "date_key", "year", "quarter", "month", "month_name", "week", "day", "weekday_name"),
-        *("hour", "minute", "is_weekend", (F.col("load_no") > 0).alias("is_new")),
+        "full_date",
+        "date_key",
+        "year",
+        "quarter",
+        "month",
+        "month_name",
+        "week",
+        "day",
+        "weekday_name",
+        "hour",
+        "minute",
+        "is_weekend",
+        (F.col("load_no") > 0).alias("is_new"),
     )
 
 
@@ -251,7 +294,8 @@ SELECT full_date, date_key, year, quarter, month, month_name, week, day, weekday
     false AS is_new
 FROM dim_date SEMI JOIN asked USING (full_date)
 UNION ALL
-SELECT full_date, strftime(t, '%Y%m%d')::BIGINT, year(t)::INT, quarter(t)::INT, month(t)::INT, monthname(t), week(t)::INT,
+SELECT full_date, strftime(t, '%Y%m%d')::BIGINT, year(t)::INT, quarter(t)::INT, month(t)::INT, monthname(t),
+    week(t)::INT,
     day(t)::INT, dayname(t), hour(t)::INT, minute(t)::INT, isodow(t) > 5, true
 FROM asked ANTI JOIN dim_date USING (full_date)"""
 
@@ -266,7 +310,8 @@ def resolve_weather_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RESOLVE_WEATHER_KEYS_SQL = f"""WITH {SENT_REPORTS_SQL},
-stored AS (SELECT * FROM dim_weather QUALIFY weather_key = min(weather_key) OVER (PARTITION BY airport_icao, observation_time))
+stored AS (
+    SELECT * FROM dim_weather QUALIFY weather_key = min(weather_key) OVER (PARTITION BY airport_icao, observation_time))
 SELECT r.msg_id, airport_icao, observation_time,
     if(weather_key NOTNULL OR f.msg_id < r.msg_id, 'ignored', 'inserted') AS outcome,
     CASE WHEN weather_key NOTNULL THEN s.temperature WHEN f.msg_id NOTNULL THEN f.temperature ELSE r.temperature END
@@ -341,4 +386,5 @@ def export_warehouse_to_database(spark: SparkSession, data_dir: str) -> DataFram
     url = spark.conf.get(EXPORT_URL_SETTING, None)
     database = Database(url) if url else embedded_database(spark, (warehouse.folder / "_database").uri)
     deliveries = export_warehouse(warehouse, database, DocumentFiles((warehouse.folder / "_documents").uri))
-    return spark.createDataFrame(deliveries, "table_name string, store string, warehouse_rows bigint, delivered_rows bigint")
+    schema = "table_name string, store string, warehouse_rows bigint, delivered_rows bigint"
+    return spark.createDataFrame(deliveries, schema)

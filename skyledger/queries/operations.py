@@ -13,7 +13,8 @@ _ROTATIONS_SQL = f"""{CURRENT_FLIGHTS_SQL},
 assigned AS (
     SELECT *, lower(aircraft_icao24) AS icao24 FROM operated_flights WHERE aircraft_icao24 <> ''
     QUALIFY id = max(id) OVER (PARTITION BY icao24, scheduled_departure)),
-rotations AS (SELECT *, lag(assigned) OVER (PARTITION BY icao24 ORDER BY scheduled_departure) AS inbound FROM assigned)"""
+rotations AS (
+    SELECT *, lag(assigned) OVER (PARTITION BY icao24 ORDER BY scheduled_departure) AS inbound FROM assigned)"""
 
 _TRACK_POINTS_SQL = f"""points AS (
     SELECT flight_key, aircraft_key, snapshot_time, latitude, longitude, altitude, on_ground
@@ -31,7 +32,9 @@ FLIGHT_STATUS_HISTORY_SQL = """WITH marked AS (
     FROM stg_flights WHERE flight_number NOTNULL AND scheduled_departure NOTNULL
     WINDOW flight AS (PARTITION BY flight_number, scheduled_departure ORDER BY ingestion_date, id)),
 numbered AS (
-    SELECT *, sum(opens::INT) OVER (PARTITION BY flight_number, scheduled_departure ORDER BY ingestion_date, id)::INT AS period_no
+    SELECT *,
+        sum(opens::INT) OVER (PARTITION BY flight_number, scheduled_departure ORDER BY ingestion_date,
+        id)::INT AS period_no
     FROM marked)
 SELECT flight_number, scheduled_departure, period_no, status, min(ingestion_date) AS valid_from,
     lead(valid_from) OVER (PARTITION BY flight_number, scheduled_departure ORDER BY period_no) AS valid_to,
@@ -62,7 +65,8 @@ ONWARD_CONNECTIONS_SQL = f"""WITH {CURRENT_FLIGHTS_SQL}
 SELECT a.id AS staging_id, a.arrival_iata AS airport, count(d.id) AS connections,
     count(*) FILTER (d.airline_iata = a.airline_iata) AS same_airline
 FROM operated_flights a LEFT JOIN operated_flights d ON d.departure_iata = a.arrival_iata AND d.id <> a.id
-    AND d.scheduled_departure BETWEEN a.scheduled_arrival + INTERVAL 45 MINUTE AND a.scheduled_arrival + INTERVAL 180 MINUTE
+    AND d.scheduled_departure BETWEEN a.scheduled_arrival + INTERVAL 45 MINUTE
+        AND a.scheduled_arrival + INTERVAL 180 MINUTE
 WHERE a.arrival_iata NOTNULL AND a.scheduled_arrival NOTNULL GROUP BY ALL"""
 
 
@@ -103,12 +107,15 @@ def segment_flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SEGMENT_FLIGHT_LEGS_SQL = f"""WITH {_TRACK_POINTS_SQL},
 paired AS (
-    SELECT *, lag(points) OVER (PARTITION BY aircraft_key ORDER BY snapshot_time) AS prior FROM points WHERE on_ground NOTNULL),
+    SELECT *, lag(points) OVER (PARTITION BY aircraft_key ORDER BY snapshot_time) AS prior
+    FROM points WHERE on_ground NOTNULL),
 steps AS (
     SELECT *, CASE WHEN NOT prior.on_ground AND snapshot_time <= prior.snapshot_time + INTERVAL 15 MINUTE
         THEN {distance_sql("prior", "paired")} END AS step_km
     FROM paired WHERE NOT on_ground),
-numbered AS (SELECT *, count(*) FILTER (step_km ISNULL) OVER (PARTITION BY aircraft_key ORDER BY snapshot_time) AS leg FROM steps)
+numbered AS (
+    SELECT *, count(*) FILTER (step_km ISNULL) OVER (PARTITION BY aircraft_key ORDER BY snapshot_time) AS leg
+    FROM steps)
 SELECT aircraft_key, min(snapshot_time) AS started, max(snapshot_time) AS ended, count(*) AS positions,
     max(altitude) AS max_altitude, coalesce(sum(step_km), 0) AS distance_km, distance_km * 0.15 AS co2_kg
 FROM numbered GROUP BY aircraft_key, leg"""
@@ -132,7 +139,8 @@ def close_aircraft_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLOSE_AIRCRAFT_PAIRS_SQL = f"""WITH {_TRACK_POINTS_SQL}
-SELECT snapshot_time, a.aircraft_key AS aircraft_a, b.aircraft_key AS aircraft_b, {distance_sql("a", "b")} AS distance_km,
+SELECT snapshot_time, a.aircraft_key AS aircraft_a, b.aircraft_key AS aircraft_b,
+    {distance_sql("a", "b")} AS distance_km,
     abs(a.altitude - b.altitude) AS altitude_gap_m
 FROM points a JOIN points b USING (snapshot_time)
 WHERE aircraft_a < aircraft_b AND NOT a.on_ground AND NOT b.on_ground AND distance_km < 10 AND altitude_gap_m < 300"""

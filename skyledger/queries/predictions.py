@@ -39,7 +39,8 @@ def stream_delay_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark, data_dir)
     past, live = split_by_ingestion(read_table(spark, data_dir, STG_FLIGHTS), CUTOFF)
     version = train_arrival_model(warehouse, past)
-    replay(Recording(live, "id", warehouse.topic(STG_FLIGHTS)), lambda rows: start_delay_scoring(warehouse, rows, version))
+    recording = Recording(live, "id", warehouse.topic(STG_FLIGHTS))
+    replay(recording, lambda rows: start_delay_scoring(warehouse, rows, version))
     return warehouse.read(delays.PREDICTIONS).select("staging_id", "predicted_delay_min", "prediction_model")
 
 

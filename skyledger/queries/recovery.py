@@ -72,7 +72,8 @@ def restart_position_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark, data_dir)
     topic = warehouse.topic(STATE_TOPIC)
     fatal_steps = ("members", "facts")
-    for batch in arrivals(Recording(read_table(spark, data_dir, STATE_MESSAGES), "msg_id", topic), count=len(fatal_steps)):
+    recording = Recording(read_table(spark, data_dir, STATE_MESSAGES), "msg_id", topic)
+    for batch in arrivals(recording, count=len(fatal_steps)):
         with _surviving_planned_failure():
             drain(start_position_facts(warehouse, topic.stream(), on_step=_fail_after(fatal_steps[batch])))
         drain(start_position_facts(warehouse, topic.stream()))

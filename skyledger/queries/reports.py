@@ -44,7 +44,8 @@ routes AS (
         median(arrival_delay) AS median_delay_min
     FROM current_flights WHERE arrival_iata NOTNULL AND departure_iata NOTNULL GROUP BY ALL HAVING flights >= 5)
 SELECT arrival_iata,
-    row_number() OVER (PARTITION BY arrival_iata ORDER BY mean_delay_min DESC, flights DESC, departure_iata)::INT AS place,
+    row_number() OVER (PARTITION BY arrival_iata ORDER BY mean_delay_min DESC, flights DESC, departure_iata)::INT
+        AS place,
     departure_iata, flights, mean_delay_min, median_delay_min
 FROM routes QUALIFY place <= 3"""
 
@@ -75,9 +76,11 @@ def co2_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CO2_ROLLUP_SQL = f"""WITH {_CURRENT_FACTS_SQL},
 flights AS (
-    SELECT coalesce(p.country, 'unknown') AS c, coalesce(p.iata_code, 'unknown') AS p, coalesce(l.iata_code, 'unknown') AS l,
+    SELECT coalesce(p.country, 'unknown') AS c, coalesce(p.iata_code, 'unknown') AS p,
+        coalesce(l.iata_code, 'unknown') AS l,
         coalesce(estimated_co2_kg, 0) AS kg
-    FROM current_facts LEFT JOIN dim_airports p ON airport_key = departure_airport_key LEFT JOIN dim_airlines l USING (airline_key)
+    FROM current_facts LEFT JOIN dim_airports p ON airport_key = departure_airport_key
+    LEFT JOIN dim_airlines l USING (airline_key)
     WHERE flight_status IS DISTINCT FROM 'cancelled')
 SELECT CASE WHEN c ISNULL THEN 'total' WHEN p ISNULL THEN 'country' WHEN l ISNULL THEN 'airport' ELSE 'airline' END AS level,
     coalesce(c, 'all') AS country, coalesce(p, 'all') AS airport, coalesce(l, 'all') AS airline, count(*) AS flights,
@@ -92,7 +95,8 @@ def airport_hourly_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 AIRPORT_HOURLY_MOVEMENTS_SQL = f"""WITH {CURRENT_FLIGHTS_SQL},
 movements AS (
-    SELECT departure_iata AS airport, coalesce(actual_departure, scheduled_departure) AS t, true AS departs FROM operated_flights
+    SELECT departure_iata AS airport, coalesce(actual_departure, scheduled_departure) AS t, true AS departs
+    FROM operated_flights
     UNION ALL SELECT arrival_iata, coalesce(actual_arrival, scheduled_arrival), false FROM operated_flights)
 SELECT airport, date_trunc('hour', t) AS hour_start, count(*) FILTER (departs) AS departures,
     count(*) FILTER (NOT departs) AS arrivals,
@@ -124,7 +128,8 @@ def traffic_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TRAFFIC_DENSITY_GRID_SQL = f"""
-SELECT snapshot_time::DATE AS snapshot_date, floor(2 * latitude)::INT AS cell_row, floor(2 * longitude)::INT AS cell_column,
+SELECT snapshot_time::DATE AS snapshot_date, floor(2 * latitude)::INT AS cell_row,
+    floor(2 * longitude)::INT AS cell_column,
     count(*) AS positions, count(DISTINCT lower(icao24)) AS aircraft, max(baro_altitude) AS max_altitude
 FROM (SELECT snapshot_time, unnest(states, recursive := true) FROM (SELECT DISTINCT * FROM live_flights))
 WHERE NOT on_ground AND {VALID_POINT_SQL} GROUP BY ALL"""
@@ -141,7 +146,8 @@ counted AS (
         count(wind_direction) OVER (PARTITION BY airport_icao, observation_date, wind_direction) AS alike
     FROM distinct_reports)
 SELECT airport_icao, observation_date, count(*) AS reports, min(temperature) AS min_temperature,
-    max(temperature) AS max_temperature, avg(wind_speed) * 1.852 AS mean_wind_kmh, min(visibility) / 1000 AS min_visibility_km,
+    max(temperature) AS max_temperature, avg(wind_speed) * 1.852 AS mean_wind_kmh,
+    min(visibility) / 1000 AS min_visibility_km,
     first(wind_direction ORDER BY alike DESC, wind_direction) AS prevailing_direction
 FROM counted GROUP BY ALL"""
 
@@ -170,7 +176,8 @@ foggy AS (
     FROM distinct_reports WHERE visibility NOTNULL
     WINDOW station AS (PARTITION BY airport_icao ORDER BY observation_time) QUALIFY visibility < 1000),
 numbered AS (
-    SELECT *, count(*) FILTER (goes_on IS NOT TRUE) OVER (PARTITION BY airport_icao ORDER BY observation_time) AS episode
+    SELECT *,
+        count(*) FILTER (goes_on IS NOT TRUE) OVER (PARTITION BY airport_icao ORDER BY observation_time) AS episode
     FROM foggy),
 episodes AS (
     SELECT airport_icao, min(observation_time) AS started, max(observation_time) AS ended, count(*) AS reports,

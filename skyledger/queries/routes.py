@@ -25,7 +25,8 @@ def route_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ROUTE_NETWORK_COMPONENTS_SQL = f"""WITH RECURSIVE {_FLIGHT_EDGES_SQL},
 links AS (
-    SELECT DISTINCT airline_iata, unnest([departure_iata, arrival_iata]) AS here, unnest([arrival_iata, departure_iata]) AS there
+    SELECT DISTINCT airline_iata, unnest([departure_iata, arrival_iata]) AS here,
+        unnest([arrival_iata, departure_iata]) AS there
     FROM edges WHERE airline_iata NOTNULL),
 reach AS (
     SELECT airline_iata, here AS airport, here FROM links

@@ -42,7 +42,9 @@ def _decoded(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("reason").isNull())
 
 
-def _sent_flights(spark: SparkSession, data_dir: str, step: Callable[[Column], Column] = lambda page: page) -> DataFrame:
+def _sent_flights(
+    spark: SparkSession, data_dir: str, step: Callable[[Column], Column] = lambda page: page
+) -> DataFrame:
     pages = flights.decode_pages(read_table(spark, data_dir, FLIGHT_RESPONSES))
     return pages.select("msg_id", F.inline(step(F.col("flights"))))
 
@@ -235,7 +237,8 @@ _DAY_ATTRIBUTES_SQL = """strftime(t, '%Y%m%d')::BIGINT AS date_key, t::DATE AS f
     isodow(t) > 5 AS is_weekend"""
 
 CALENDAR_ATTRIBUTES_SQL = f"""
-SELECT id, {_DAY_ATTRIBUTES_SQL}, isodow(t)::INT AS weekday_number FROM (SELECT id, flight_date AS t FROM stg_flights)"""
+SELECT id, {_DAY_ATTRIBUTES_SQL}, isodow(t)::INT AS weekday_number
+FROM (SELECT id, flight_date AS t FROM stg_flights)"""
 
 
 def timestamp_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,7 +358,8 @@ def insert_new_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INSERT_NEW_WEATHER_SQL = f"""WITH {SENT_REPORTS_SQL}
-SELECT msg_id, if(msg_id IN (SELECT msg_id FROM first_reports), 'inserted', 'ignored') AS outcome FROM accepted_reports"""
+SELECT msg_id, if(msg_id IN (SELECT msg_id FROM first_reports), 'inserted', 'ignored') AS outcome
+FROM accepted_reports"""
 
 
 def knots_to_kmh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -365,7 +369,8 @@ def knots_to_kmh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 KNOTS_TO_KMH_SQL = """
-SELECT weather_key, wind_speed, round_even(wind_speed * 1.852::DOUBLE * 100, 0) / 100 AS wind_speed_kmh FROM dim_weather"""
+SELECT weather_key, wind_speed, round_even(wind_speed * 1.852::DOUBLE * 100, 0) / 100 AS wind_speed_kmh
+FROM dim_weather"""
 
 
 def metres_to_km(spark: SparkSession, data_dir: str) -> DataFrame:

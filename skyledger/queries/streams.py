@@ -77,7 +77,8 @@ def stream_snapshot_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the state feed as nested documents; return the new documents, one row per state."""
     warehouse = scratch_warehouse(spark, data_dir, LIVE_FLIGHTS)
     replay_table(warehouse, data_dir, STATE_MESSAGES, "msg_id", loaders.start_snapshot_archive)
-    states = warehouse.table(LIVE_FLIGHTS).read_loaded().select("*", F.posexplode("states").alias("state_index", "state"))
+    documents = warehouse.table(LIVE_FLIGHTS).read_loaded()
+    states = documents.select("*", F.posexplode("states").alias("state_index", "state"))
     return states.select("msg_id", "state_index", "snapshot_time", "flights_count", "state.*")
 
 
@@ -161,9 +162,9 @@ def publish_weather_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the polled stations' responses as they land; return the topic's messages."""
     warehouse = scratch_warehouse(spark, data_dir)
     replay_table(warehouse, data_dir, WEATHER_MESSAGES, "msg_id", _publish_new_weather)
-    return decode_reports(warehouse.topic(WEATHER_TOPIC).read()).select(
-        "msg_id", "received_at", F.col("airport_icao").alias("station"), F.col("observation_time").alias("time_text"), "metar"
-    )
+    reports = decode_reports(warehouse.topic(WEATHER_TOPIC).read())
+    named = reports.withColumnsRenamed({"airport_icao": "station", "observation_time": "time_text"})
+    return named.select("msg_id", "received_at", "station", "time_text", "metar")
 
 
 PUBLISH_WEATHER_TOPIC_SQL = f"""WITH {SENT_REPORTS_SQL}
@@ -228,7 +229,8 @@ def stream_positions_from_latest(spark: SparkSession, data_dir: str) -> DataFram
     def catch_up() -> None:
         drain(loaders.start_position_facts(warehouse, topic.subscribe(warehouse.progress(POSITIONS_JOB), "latest")))
 
-    first_live = messages.where(F.col("received_at") >= wall_clock(datetime(2027, 1, 1))).agg(F.min("msg_id")).first()[0]
+    in_new_year = messages.where(F.col("received_at") >= wall_clock(datetime(2027, 1, 1)))
+    first_live = in_new_year.agg(F.min("msg_id")).first()[0]
     is_live = F.lit(False) if first_live is None else F.col("msg_id") >= first_live
     topic.publish(messages.where(~is_live))
     catch_up()
@@ -262,15 +264,18 @@ growth(table_name, rows_before, added) AS (VALUES
     ('stg_flights', (SELECT count(*) FROM stg_flights), (SELECT count(*) FROM staged)),
     ('stg_weather', 0, (SELECT count(*) FROM dim_weather) + (SELECT count(*) FROM reports)),
     ('dim_airports', (SELECT count(*) FROM dim_airports), (SELECT count(code) FROM (
-        SELECT upper(unnest([departure_iata, arrival_iata])) AS code FROM flights EXCEPT SELECT iata_code FROM dim_airports))),
+        SELECT upper(unnest([departure_iata, arrival_iata])) AS code
+        FROM flights EXCEPT SELECT iata_code FROM dim_airports))),
     ('dim_airlines', (SELECT count(*) FROM dim_airlines), (SELECT count(code) FROM (
-        SELECT upper(airline_iata) AS code FROM flights WHERE airline_name NOTNULL EXCEPT SELECT iata_code FROM dim_airlines))),
+        SELECT upper(airline_iata) AS code
+        FROM flights WHERE airline_name NOTNULL EXCEPT SELECT iata_code FROM dim_airlines))),
     ('dim_aircraft', (SELECT count(*) FROM dim_aircraft), (SELECT count(code) FROM (
         SELECT lower(aircraft_icao24) AS code FROM flights UNION SELECT icao24 FROM loaded_states
         EXCEPT SELECT icao24 FROM dim_aircraft))),
     ('dim_weather', (SELECT count(*) FROM dim_weather), (SELECT count(*) FROM reports)),
     ('dim_date', (SELECT count(*) FROM dim_date), (SELECT count(*) FROM (
         SELECT snapshot_time::DATE FROM loaded_states EXCEPT SELECT full_date FROM dim_date))),
-    ('fact_flights', (SELECT count(*) FROM fact_flights), (SELECT count(*) FROM flights) + (SELECT count(*) FROM loaded_states)),
+    ('fact_flights', (SELECT count(*) FROM fact_flights),
+        (SELECT count(*) FROM flights) + (SELECT count(*) FROM loaded_states)),
     ('live_flights', (SELECT count(*) FROM live_flights), (SELECT count(DISTINCT msg_id) FROM archived_states)))
 SELECT table_name, rows_before, rows_before + added AS rows_after FROM growth"""

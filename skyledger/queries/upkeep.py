@@ -12,7 +12,7 @@ from skyledger.analytics.views import fact_grain
 from skyledger.operators.dedupe import first_per_key
 from skyledger.plans import current_flights, maintenance, positions
 from skyledger.plans.layout import FACT_LOOKUPS, LookupLayout
-from skyledger.queries.common import read_tables, scratch_warehouse, split_by_ingestion
+from skyledger.queries.common import LOAD_CUTS, read_tables, scratch_warehouse, split_by_ingestion
 from skyledger.schemas import DIM_AIRCRAFT, DIM_DATE, DIM_WEATHER, FACT_FLIGHTS, LIVE_FLIGHTS, STG_FLIGHTS
 from skyledger.sources.dataset import read_table
 from skyledger.sources.files import scratch_folder
@@ -21,7 +21,7 @@ from skyledger.sources.files import scratch_folder
 def merge_current_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert staging in three loads into the table of each flight's latest version, and return that."""
     warehouse = scratch_warehouse(spark, data_dir)
-    loads = split_by_ingestion(read_table(spark, data_dir, STG_FLIGHTS), datetime(2026, 12, 10), datetime(2026, 12, 20))
+    loads = split_by_ingestion(read_table(spark, data_dir, STG_FLIGHTS), *LOAD_CUTS)
     for number, rows in enumerate(loads, start=1):
         current_flights.merge_current_flights(warehouse, rows, f"fetches-{number}")
     return current_flights.current_flights_table(warehouse).read()
@@ -71,7 +71,8 @@ def update_aircraft_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.select("aircraft_key", "icao24", "last_seen", changed.alias("changed"))
 
 
-UPDATE_AIRCRAFT_LAST_SEEN_SQL = """WITH archived AS (SELECT snapshot_time, unnest(states).icao24 AS code FROM live_flights),
+UPDATE_AIRCRAFT_LAST_SEEN_SQL = """
+WITH archived AS (SELECT snapshot_time, unnest(states).icao24 AS code FROM live_flights),
 latest AS (
     SELECT *, greatest(last_seen, (SELECT max(snapshot_time) FROM fact_flights f WHERE f.aircraft_key = a.aircraft_key),
         (SELECT max(snapshot_time) FROM archived WHERE lower(code) = icao24)) AS seen
@@ -85,11 +86,20 @@ def backfill_positions_from_archive(spark: SparkSession, data_dir: str) -> DataF
     positions.backfill_positions(warehouse)
     facts = warehouse.table(FACT_FLIGHTS).read_loaded()
     return positions.with_aircraft_and_date(facts, warehouse.read(DIM_AIRCRAFT), warehouse.read(DIM_DATE)).select(
-        "snapshot_time", "state_index", "icao24", "full_date", "latitude", "longitude", "altitude", "velocity", "on_ground"
+        "snapshot_time",
+        "state_index",
+        "icao24",
+        "full_date",
+        "latitude",
+        "longitude",
+        "altitude",
+        "velocity",
+        "on_ground",
     )
 
 
-BACKFILL_POSITIONS_FROM_ARCHIVE_SQL = """WITH missed AS (SELECT DISTINCT * FROM live_flights ANTI JOIN fact_flights USING (snapshot_time))
+BACKFILL_POSITIONS_FROM_ARCHIVE_SQL = """
+WITH missed AS (SELECT DISTINCT * FROM live_flights ANTI JOIN fact_flights USING (snapshot_time))
 SELECT snapshot_time, (place - 1)::INT AS state_index, lower(s.icao24) AS icao24, snapshot_time::DATE AS full_date,
     s.latitude, s.longitude, s.baro_altitude AS altitude, s.velocity, s.on_ground
 FROM (SELECT snapshot_time, unnest(states) AS s, generate_subscripts(states, 1) AS place FROM missed)
@@ -97,7 +107,7 @@ WHERE s.icao24 NOTNULL"""
 
 
 def layout_for_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rearrange facts and weather for lookups; return the rows of each column's busiest key and a week at one station."""
+    """Rearrange facts and weather for lookups; look up each column's busiest key and a week at one station."""
     layout = LookupLayout(spark, scratch_folder(spark, "layout").uri)
     layout.write(*read_tables(spark, data_dir, FACT_FLIGHTS, DIM_WEATHER))
 

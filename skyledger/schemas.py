@@ -244,6 +244,7 @@ LIVE_FLIGHTS = TableSpec(
     lineage={"msg_id": "bigint", "copies_removed": "bigint"},
 )
 
-# The cleaned weather table is the only one that can be rebuilt from the others.
-PRIMARY_TABLES = (STG_FLIGHTS, DIM_AIRPORTS, DIM_AIRLINES, DIM_AIRCRAFT, DIM_WEATHER, DIM_DATE, FACT_FLIGHTS, LIVE_FLIGHTS)
+DIMENSIONS = (DIM_AIRPORTS, DIM_AIRLINES, DIM_AIRCRAFT, DIM_WEATHER, DIM_DATE)
+# All but the cleaned weather table, which is rebuilt from its dimension.
+PRIMARY_TABLES = (STG_FLIGHTS, *DIMENSIONS, FACT_FLIGHTS, LIVE_FLIGHTS)
 WAREHOUSE_TABLES = (*PRIMARY_TABLES, STG_WEATHER)

@@ -16,6 +16,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression dominates the planning time of a micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The streams together run more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Java's own case mapping folds codes just as well, and saves the seconds that ICU takes to load.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 

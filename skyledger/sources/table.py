@@ -126,7 +126,7 @@ class Table:
         with self._writing() as earlier:
             if self._base or earlier:
                 stored = self.read() if among is None else self.read().where(among)
-                candidates = candidates.join(stored.select(*on), list(on), "left_anti")
+                candidates = candidates.join(stored.select(*on).distinct(), list(on), "left_anti")
             return self._add(candidates, load or new_load_name(), earlier)
 
     def replace(self, rows: DataFrame) -> int:
@@ -158,7 +158,12 @@ class Table:
             yield self.loads()
 
     def _add(
-        self, rows: DataFrame, load: str, earlier: dict[str, int], key_order: Sequence[str] = (), keep_empty: bool = False
+        self,
+        rows: DataFrame,
+        load: str,
+        earlier: dict[str, int],
+        key_order: Sequence[str] = (),
+        keep_empty: bool = False,
     ) -> int:
         if load in earlier:
             log.info("%s: load %s is already stored", self.spec.name, load)

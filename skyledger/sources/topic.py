@@ -83,6 +83,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": start,
             "includeHeaders": "true",
+            "minPartitions": self.spark.sparkContext.defaultParallelism,
         }
         return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
 

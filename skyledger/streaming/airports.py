@@ -29,7 +29,8 @@ from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.consumer import start_consumer
 
 COUNTED_ARRIVALS = TableSpec(
-    "delay_alert_flights", {**STG_FLIGHTS.pick(*FLIGHT_IDENTITY, "scheduled_arrival", "arrival_delay"), "airport": "string"}
+    "delay_alert_flights",
+    {**STG_FLIGHTS.pick(*FLIGHT_IDENTITY, "scheduled_arrival", "arrival_delay"), "airport": "string"},
 )
 ARRIVAL_WINDOWS = TableSpec(
     "delay_alerts",
@@ -143,9 +144,9 @@ def start_airport_board(
 
     def hourly_departures(fetches: DataFrame, load: str) -> DataFrame:
         flights = _uncounted_flights(warehouse.table(COUNTED_DEPARTURES), fetches, load)
-        located = with_airport_key(flights, airports, "departure").withColumnRenamed("departure_airport_key", "airport_key")
+        located = with_airport_key(flights, airports, "departure").dropna(subset="departure_airport_key")
         hour = floor_time(F.col("scheduled_departure"), HOUR).alias("hour_start")
-        hours = located.dropna(subset="airport_key").groupBy("airport_key", hour)
+        hours = located.groupBy(F.col("departure_airport_key").alias("airport_key"), hour)
         return hours.agg(F.count("*").alias("departures"), F.sum("departure_delay").alias("total_delay_min"))
 
     def hourly_weather(reports: DataFrame, load: str) -> DataFrame:

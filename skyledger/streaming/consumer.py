@@ -32,7 +32,7 @@ def start_consumer(
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, f"{name}-{query_id[:8]}-{batch_id}")
 
-    trigger = {"processingTime": f"{every // timedelta(milliseconds=1)} milliseconds"} if every else {"availableNow": True}
+    trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
     return (
         stream.writeStream.queryName(f"{name} at {warehouse.folder.uri}")
         .outputMode(output_mode)

@@ -48,7 +48,8 @@ def start_position_facts(
     warehouse: Warehouse, messages: DataFrame, every: timedelta | None = None, on_step: StepListener | None = None
 ) -> StreamingQuery:
     """Load aircraft positions into the fact table as they arrive."""
-    return start_consumer(warehouse, POSITIONS_JOB, messages, partial(load_positions, warehouse, on_step=on_step), every)
+    load = partial(load_positions, warehouse, on_step=on_step)
+    return start_consumer(warehouse, POSITIONS_JOB, messages, load, every)
 
 
 def start_weather_observations(
@@ -58,7 +59,9 @@ def start_weather_observations(
     return start_consumer(warehouse, WEATHER_JOB, messages, partial(load_weather, warehouse), every)
 
 
-def start_weather_screening(warehouse: Warehouse, messages: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+def start_weather_screening(
+    warehouse: Warehouse, messages: DataFrame, every: timedelta | None = None
+) -> StreamingQuery:
     """Split weather messages into typed reports, repeats included, and rejects with a reason."""
 
     def split(batch: DataFrame, load: str) -> None:

@@ -24,7 +24,9 @@ WEATHER_PRODUCER = "weather_producer"
 WEATHER_INTERVAL = timedelta(seconds=300)
 
 
-def _publish(warehouse: Warehouse, job: str, decoded: DataFrame, wanted: Column, topic: Topic, load: str | None) -> None:
+def _publish(
+    warehouse: Warehouse, job: str, decoded: DataFrame, wanted: Column, topic: Topic, load: str | None
+) -> None:
     load, usable = load or new_load_name(), F.col("reason").isNull()
     with cached(decoded.where(wanted | ~usable).select(*ENVELOPE, "reason")) as responses:
         warehouse.quarantine(job, responses, load)

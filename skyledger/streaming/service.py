@@ -71,7 +71,9 @@ class FeedService:
         warehouse, feeds = self.warehouse, self.feeds
         yield loaders.start_flight_staging(warehouse, feeds.flights, self.arrival_airport, every)
         yield producers.start_state_producer(warehouse, feeds.states, self.state_topic, every)
-        yield producers.start_weather_producer(warehouse, feeds.weather, self.weather_topic, self.stations, weather_every)
+        yield producers.start_weather_producer(
+            warehouse, feeds.weather, self.weather_topic, self.stations, weather_every
+        )
 
     def _start_subscribers(self, every: timedelta | None) -> Iterator[StreamingQuery]:
         warehouse, progress = self.warehouse, self.warehouse.progress

@@ -34,7 +34,8 @@ def _same(left: object, right: object) -> bool:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Assert equal names, types and rows in any order. Doubles may differ in their last digits."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         assert all(map(_same, found, wanted)), f"{found} instead of {wanted}"

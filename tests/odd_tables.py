@@ -79,7 +79,8 @@ class _Generator(random.Random):
 
     def position(self) -> dict:
         latitude, longitude = self.choice(POINTS)
-        altitude, on_ground = self.choice([None, 1700.0, 1999.9, 2000.0]), self.choice([False, False, False, True, None])
+        altitude = self.choice([None, 1700.0, 1999.9, 2000.0])
+        on_ground = self.choice([False, False, False, True, None])
         return {"latitude": latitude, "longitude": longitude, "altitude": altitude, "on_ground": on_ground}
 
     def fact_flights(self) -> dict:
@@ -143,19 +144,15 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
     """The rows of every table by its name."""
     draw = _Generator(seed)
     sites = [("GVA", "LSGG", 46.2, 6.1), ("CDG", "LFPG", 49.0, 2.55), ("ORY", "LFPG", 49.0, 2.55)]
-    sites += [("NPL", None, 89.9, 100.0), ("EAS", "EGLL", 0.1, 179.9), ("WES", "XWES", 0.3, -179.8), ("BAD", None, 95.0, 0.0)]
-    columns = "iata_code", "icao_code", "latitude", "longitude"
+    sites += [("NPL", None, 89.9, 100.0), ("EAS", "EGLL", 0.1, 179.9), ("WES", "XWES", 0.3, -179.8)]
+    sites += [("BAD", None, 95.0, 0.0)]
+    airports = [dict(zip(("iata_code", "icao_code", "latitude", "longitude"), site, strict=True)) for site in sites]
+    names = {"QA": "Quartz Air", "QB": None, "ÉA": "Étoile"}
+    last_seen = {"000000": None, "ab0001": FEED_DAYS[2], "ab0002": FEED_DAYS[0], "": None, "x": None}
     rows = {
-        "dim_airports": [
-            {**dict(zip(columns, site, strict=True)), "country": draw.choice(["North", "South", None])} for site in sites
-        ],
-        "dim_airlines": [
-            {"iata_code": code, "airline_name": name} for code, name in [("QA", "Quartz Air"), ("QB", None), ("ÉA", "Étoile")]
-        ],
-        "dim_aircraft": [
-            {"icao24": code, "last_seen": seen}
-            for code, seen in [("000000", None), ("ab0001", FEED_DAYS[2]), ("ab0002", FEED_DAYS[0]), ("", None), ("x", None)]
-        ],
+        "dim_airports": [airport | {"country": draw.choice(["North", "South", None])} for airport in airports],
+        "dim_airlines": [{"iata_code": code, "airline_name": name} for code, name in names.items()],
+        "dim_aircraft": [{"icao24": code, "last_seen": seen} for code, seen in last_seen.items()],
         "dim_date": [{"date_key": 20261200 + day, "full_date": date(2026, 12, day)} for day in (9, 31)],
     }
     for name, count in {"stg_flights": 900, "dim_weather": 200, "fact_flights": 900, "live_flights": 150}.items():

@@ -90,7 +90,8 @@ def test_loading_flights_covers_each_staged_row_once(spark, warehouse):
 def test_both_kinds_of_fact_share_sound_keys(spark, warehouse):
     positions.load_positions(warehouse, messages(spark, snapshot(state("ab0001", None)), snapshot(state("AB0001"))))
     schedules.load_flights(warehouse, messages(spark, page(flight())))
-    assert values(warehouse.read(DIM_AIRCRAFT), "icao24", "callsign", "first_seen", "model") == [("ab0001", None, at(1), None)]
+    members = values(warehouse.read(DIM_AIRCRAFT), "icao24", "callsign", "first_seen", "model")
+    assert members == [("ab0001", None, at(1), None)]
     assert warehouse.read(FACT_FLIGHTS).count() == 3
     assert orphaned_rows(warehouse).isEmpty() and repeated_primary_keys(warehouse).isEmpty()
 
@@ -106,7 +107,8 @@ def test_reports_resolve_to_the_lowest_stored_key_or_a_new_one(spark, warehouse)
     feed = messages(spark, report(), report("EGLL"), report("EGLL", temperature=9), report(None), report(None))
     assert [weather.load_weather(warehouse, feed, "same").stored for _ in range(2)] == [3, 0]
 
-    _, outcomes, keys = zip(*values(warehouse.read(weather.WEATHER_OUTCOMES), "msg_id", "outcome", "weather_key"), strict=True)
+    resolved = values(warehouse.read(weather.WEATHER_OUTCOMES), "msg_id", "outcome", "weather_key")
+    _, outcomes, keys = zip(*resolved, strict=True)
     assert outcomes == ("ignored", "inserted", "ignored", "inserted", "inserted")
     assert keys[0] == 50 and keys[1] == keys[2] and len(set(keys)) == 4 and min(keys[1:]) > 51
 
@@ -147,7 +149,7 @@ def test_a_new_warehouse_has_every_table_with_its_schema(spark, tmp_path):
     for spec in WAREHOUSE_TABLES:
         inferred = spark.read.parquet(warehouse.table(spec).data_folder().uri).drop("load")
         assert inferred.dtypes == spark.createDataFrame([], spec.ddl()).dtypes
-    assert warehouse.read(DIM_DATE).groupBy("is_weekend").count().orderBy("count").collect() == [(True, 522), (False, 1304)]
+    assert values(warehouse.read(DIM_DATE).groupBy("is_weekend").count()) == [(False, 1304), (True, 522)]
     with pytest.raises(ValueError, match="already holds rows"):
         create_warehouse(spark, str(tmp_path), {"dim_date": table(spark, DIM_DATE, [{}])})
 
@@ -167,7 +169,8 @@ def test_maintenance_changes_nothing_the_second_time(warehouse):
 
     def run():
         counts = [job(warehouse) for job in (*jobs, maintenance.update_last_seen)]
-        return counts, [values(warehouse.read(spec), *spec.columns) for spec in (LIVE_FLIGHTS, FACT_FLIGHTS, DIM_AIRCRAFT)]
+        changed = LIVE_FLIGHTS, FACT_FLIGHTS, DIM_AIRCRAFT
+        return counts, [values(warehouse.read(spec), *spec.columns) for spec in changed]
 
     counts, tables = run()
     assert counts == [2, 1, 3, 1]
@@ -203,11 +206,14 @@ def test_history_import(spark, warehouse, tmp_path):
 
 
 def test_an_export_reads_back_exactly(spark, warehouse, tmp_path):
-    snapshots = envelopes(spark, message(1, snapshot(state(), ["ab0002"]), received_at=datetime(2026, 3, 29, 2, 30, 0, 250000)))
-    schedules.load_flights(warehouse, messages(spark, page(flight(airline=("QA", "Étoile 航空")), flight(None, None, None))))
+    received_at = datetime(2026, 3, 29, 2, 30, 0, 250000)
+    snapshots = envelopes(spark, message(1, snapshot(state(), ["ab0002"]), received_at=received_at))
+    flights = page(flight(airline=("QA", "Étoile 航空")), flight(None, None, None))
+    schedules.load_flights(warehouse, messages(spark, flights))
     positions.load_positions(warehouse, snapshots)
     positions.archive_snapshots(warehouse, snapshots)
-    database, documents = embedded_database(spark, str(tmp_path / "database")), DocumentFiles(str(tmp_path / "documents"))
+    database = embedded_database(spark, str(tmp_path / "database"))
+    documents = DocumentFiles(str(tmp_path / "documents"))
 
     deliveries = export_warehouse(warehouse, database, documents)
     assert len(deliveries) == 9 and all(one.warehouse_rows == one.delivered_rows for one in deliveries)

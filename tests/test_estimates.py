@@ -44,7 +44,8 @@ def with_predictions(rows, predicted):
 
 
 def error_ratio(scored, training, outcome):
-    return (scored[outcome] - scored.predicted_delay_min).abs().mean() / (scored[outcome] - training[outcome].median()).abs().mean()
+    baseline_error = (scored[outcome] - training[outcome].median()).abs().mean()
+    return (scored[outcome] - scored.predicted_delay_min).abs().mean() / baseline_error
 
 
 def test_airport_ranks_match_the_linear_system(spark, data_dir, flights):
@@ -77,11 +78,14 @@ def test_fleet_sizes_of_the_sample(spark, data_dir, staging):
 
 def test_large_fleets_have_small_sketches_that_merge(spark):
     visits = spark.range(140_000).selectExpr(
-        "'GVA' AS arrival_iata", "date_add(DATE '2026-12-07', int(id % 7)) AS flight_date", "hex(id % 50000) AS aircraft_icao24"
+        "'GVA' AS arrival_iata",
+        "date_add(DATE '2026-12-07', int(id % 7)) AS flight_date",
+        "hex(id % 50000) AS aircraft_icao24",
     )
     sketches = traffic.daily_fleet_sketches(visits)
     assert sketches.agg(F.max(F.length("sketch"))).first()[0] < 10_000
-    assert values(traffic.fleet_sizes(sketches.union(sketches)), "aircraft") == pytest.approx([20_000] * 7 + [50_000], rel=0.05)
+    estimates = values(traffic.fleet_sizes(sketches.union(sketches)), "aircraft")
+    assert estimates == pytest.approx([20_000] * 7 + [50_000], rel=0.05)
 
 
 def test_departure_delays_beat_the_median(spark, data_dir, flights):
@@ -110,7 +114,8 @@ def test_forecasts_beat_repeating_last_week(spark, data_dir, flights):
     found = values(predictions.forecast_airport_arrivals(spark, data_dir))
     known = sorted({airport for airport, day in counts if day < date(2026, 12, 22)})
     days = [date(2026, 12, day) for day in range(22, 29)]
-    assert [row[:3] for row in found] == [(airport, day, counts.get((airport, day), 0)) for airport in known for day in days]
+    expected = [(airport, day, counts.get((airport, day), 0)) for airport in known for day in days]
+    assert [row[:3] for row in found] == expected
     naive = sum(abs(actual - counts.get((airport, day - timedelta(7)), 0)) for airport, day, actual, _ in found)
     assert sum(abs(actual - predicted) for *_, actual, predicted in found) < 0.9 * naive
 
@@ -118,7 +123,8 @@ def test_forecasts_beat_repeating_last_week(spark, data_dir, flights):
 def test_forecasts_ignore_outages_and_the_days_they_predict(spark):
     per_day = {day: 10 + day % 7 for day in range(21)} | {-7: 1, 8: 1, 21: 99}
     flights = [
-        {"flight_number": str(n), "scheduled_departure": at(1440 * day), "scheduled_arrival": at(1440 * day), "arrival_iata": "GVA"}
+        {"flight_number": str(n), "arrival_iata": "GVA"}
+        | dict.fromkeys(["scheduled_departure", "scheduled_arrival"], START + timedelta(day))
         for day, count in per_day.items()
         for n in range(count)
     ]
@@ -127,7 +133,8 @@ def test_forecasts_ignore_outages_and_the_days_they_predict(spark):
 
 
 def test_features_know_nothing_from_the_last_hour_and_are_never_null(spark):
-    flights = table(spark, STG_FLIGHTS, [{"departure_iata": "cdg", "scheduled_departure": at(minutes)} for minutes in (59, 60)] + [{}])
+    departures = [{"departure_iata": "cdg", "scheduled_departure": at(minutes)} for minutes in (59, 60)]
+    flights = table(spark, STG_FLIGHTS, [*departures, {}])
     airports = table(spark, DIM_AIRPORTS, [{"iata_code": "CDG", "icao_code": "LFPG"}])
     fog = table(spark, DIM_WEATHER, [{"airport_icao": "LFPG", "observation_time": at(0), "visibility": 100.0}])
     features = with_schedule_features(with_weather_features(flights, airports, fog))
@@ -136,35 +143,40 @@ def test_features_know_nothing_from_the_last_hour_and_are_never_null(spark):
 
 
 @pytest.mark.parametrize(
-    ("model", "column"), [(delays.DEPARTURE_DELAY, "predicted_delay_min"), (delays.LATE_ARRIVAL, "prediction_probability")]
+    ("model", "column"),
+    [(delays.DEPARTURE_DELAY, "predicted_delay_min"), (delays.LATE_ARRIVAL, "prediction_probability")],
 )
 def test_without_history_no_delay_is_predicted(spark, warehouse, model, column):
     flights = table(spark, STG_FLIGHTS, [{"flight_number": "1", "scheduled_departure": at(5)}])
-    run = delays.train_and_predict(warehouse, model, flights, warehouse.read(DIM_AIRPORTS), warehouse.read(DIM_WEATHER), START)
+    airports, weather = warehouse.read(DIM_AIRPORTS), warehouse.read(DIM_WEATHER)
+    run = delays.train_and_predict(warehouse, model, flights, airports, weather, START)
     assert values(run.predictions, column) == [0]
     assert run.predictions.first().prediction_timestamp is not None
     assert set(run.quality.values()) == {None}
 
 
 def test_ties_count_half_in_the_area_under_the_curve(spark):
-    scored = frame(spark, "prediction_probability double, delay int", [(0.1, 0), (0.5, 0), (0.5, 20), (0.9, 20), (0.9, None)])
+    rows = [(0.1, 0), (0.5, 0), (0.5, 20), (0.9, 20), (0.9, None)]
+    scored = frame(spark, "prediction_probability double, delay int", rows)
     assert delays.area_under_curve(scored, scored, "delay") == {"area_under_curve": 0.875}
 
 
 def test_paths_are_learnt_and_odd_flights_flagged(spark):
     def track(aircraft, bow_degrees, circuits=0, bad_fix=False):
         points = [(bow_degrees * math.sin(math.pi * step / 20), step / 5) for step in range(21)]
-        circle = [(0.1 * math.sin(turn * math.pi / 3), 3.1 - 0.1 * math.cos(turn * math.pi / 3)) for turn in range(1, 7)]
+        angles = [turn * math.pi / 3 for turn in range(1, 7)]
+        circle = [(0.1 * math.sin(angle), 3.1 - 0.1 * math.cos(angle)) for angle in angles]
         points[16:16] = circle * circuits + [(40.0, 40.0)] * bad_fix
         return [
-            {"aircraft_key": aircraft, "snapshot_time": at(150 + 3 * step), "latitude": y, "longitude": x, "on_ground": False}
+            {"aircraft_key": aircraft, "snapshot_time": at(150 + 3 * step), "on_ground": False}
+            | {"latitude": y, "longitude": x}
             for step, (y, x) in enumerate(points)
         ]
 
     direct = [track(1, 0.0), track(2, 0.03), track(3, -0.03, bad_fix=True), track(4, 0.0, circuits=2)]
     northern, detour = [track(5, 0.5), track(6, 0.53)], [track(7, -1.5)]
     facts = table(spark, FACT_FLIGHTS, sum([*direct, *northern, *detour], []))
-    sites = [{"iata_code": "AAA", "latitude": 0.0, "longitude": 0.0}, {"iata_code": "BBB", "latitude": 0.0, "longitude": 4.0}]
+    sites = [{"iata_code": code, "latitude": 0.0, "longitude": x} for code, x in [("AAA", 0.0), ("BBB", 4.0)]]
     found = cluster_paths(facts, table(spark, DIM_AIRPORTS, sites))
     assert values(found, "aircraft_key", "path_no", "is_usual_path", "is_detour", "is_holding") == [
         *[(aircraft, 1, True, False, False) for aircraft in (1, 2, 3)],

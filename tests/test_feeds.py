@@ -58,13 +58,16 @@ def test_only_a_kept_flight_can_reject_its_response(spark):
 def test_state_vectors_are_read_by_position(spark):
     body = snapshot(state("AB0001", " QA1 ", longitude=4.25, latitude=47), ["ab0002"], None)
     rows = values(states.state_rows(states.decode_snapshots(messages(spark, body))).drop("msg_id", "snapshot_time"))
-    assert rows == [(0, "AB0001", "QA1", 4.25, 47.0, 9000.5, False, 230.0), (1, "ab0002", *[None] * 6), (2, *[None] * 7)]
+    assert rows[0] == (0, "AB0001", "QA1", 4.25, 47.0, 9000.5, False, 230.0)
+    assert rows[1:] == [(1, "ab0002", *[None] * 6), (2, *[None] * 7)]
 
 
 def test_only_the_fact_table_needs_a_transponder_code(spark):
-    feed = messages(spark, snapshot(state(None)), snapshot(state("c" * 21)), snapshot(state(), state(on_ground="maybe")))
+    bodies = snapshot(state(None)), snapshot(state("c" * 21)), snapshot(state(), state(on_ground="maybe"))
+    feed = messages(spark, *bodies)
     for_facts, for_archive = (states.screen_snapshots(feed, require_code) for require_code in (True, False))
-    assert values(for_facts, "msg_id", "reason") == [(1, "not_null:icao24"), (2, "too_long:icao24"), (3, "bad_type:on_ground")]
+    reasons = ["not_null:icao24", "too_long:icao24", "bad_type:on_ground"]
+    assert values(for_facts, "msg_id", "reason") == list(enumerate(reasons, 1))
     assert values(for_archive, "msg_id", "reason") == [(1, None), (2, None), (3, "bad_type:on_ground")]
 
 

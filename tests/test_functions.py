@@ -42,7 +42,11 @@ TEN = datetime(2026, 3, 1, 10)
         (units.metres_to_km, "double", {125.0: 0.12, 545.0: 0.55, 575.0: 0.57, 1225.0: 1.23, 9999.0: 10.0}),
         (units.estimated_co2_kg, "double", {400.0: Decimal("60.00"), 1000.0: Decimal("150.00")}),
         (dates.season, "date", {date(2026, 12, 1): "Winter", date(2027, 2, 28): "Winter", date(2027, 3, 1): "Spring"}),
-        (lambda day: dates.season(day, southern=True), "date", {date(2027, 1, 1): "Summer", date(2027, 5, 1): "Autumn"}),
+        (
+            lambda day: dates.season(day, southern=True),
+            "date",
+            {date(2027, 1, 1): "Summer", date(2027, 5, 1): "Autumn"},
+        ),
     ],
 )
 def test_scalar_function(apply, function, sql_type, expected):
@@ -65,7 +69,8 @@ def test_times_keep_their_wall_clock(apply):
 
 def test_violations_name_the_broken_rule(apply):
     expected = {"éé": None, "abc": "too_long", None: "not_null"}
-    assert apply(lambda text: convert.violation(text, "varchar(2)", required=True), "string", list(expected)) == expected
+    found = apply(lambda text: convert.violation(text, "varchar(2)", required=True), "string", list(expected))
+    assert found == expected
     expected = {"1": None, "one": "bad_type", None: None}
     assert apply(lambda text: convert.violation(text, "int"), "string", list(expected)) == expected
 

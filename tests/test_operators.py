@@ -74,7 +74,8 @@ def test_runs_are_joined_across_slices(events, tracks, width):
     for key, rows in tracks.items():
         for _, run in groupby(rows, lambda row: row[1] > 0):
             times, numbers = zip(*run, strict=True)
-            expected.append((key, times[0], times[-1], len(times), max(numbers), sum(a * b for a, b in pairwise(numbers))))
+            products = sum(a * b for a, b in pairwise(numbers))
+            expected.append((key, times[0], times[-1], len(times), max(numbers), products))
     assert values(found, "key", "first.time", "last.time", "rows", "value", "products") == sorted(expected)
 
 
@@ -92,7 +93,8 @@ def test_as_of_join(spark, tolerance):
 
     def latest(key, time):
         earlier = [(t, value) for k, t, value in history if key and time and t and k == key and t <= time]
-        return max((entry for entry in earlier if tolerance is None or time - entry[0] <= tolerance), default=(0, None))[1]
+        recent = [entry for entry in earlier if tolerance is None or time - entry[0] <= tolerance]
+        return max(recent)[1] if recent else None
 
     assert values(found, "value", "entry.value") == [(number, latest(key, time)) for key, time, number in asking]
 
@@ -100,7 +102,8 @@ def test_as_of_join(spark, tolerance):
 def test_count_following(spark):
     asking, others = _scattered(1, 200, step=15), _scattered(2, 400, step=15)
     earliest, latest = 45 * MINUTE, 180 * MINUTE
-    found = count_following(frame(spark, EVENTS, asking), frame(spark, EVENTS, others), {"n": ["key"]}, "time", earliest, latest)
+    frames = frame(spark, EVENTS, asking), frame(spark, EVENTS, others)
+    found = count_following(*frames, {"n": ["key"]}, "time", earliest, latest)
     expected = [
         (number, sum(1 for k, t, _ in others if key and time and t and k == key and earliest <= t - time <= latest))
         for key, time, number in asking
@@ -123,9 +126,11 @@ def test_row_numbers_have_no_gaps_and_ignore_the_partitioning(spark):
 
 
 def test_a_repeated_code_does_not_multiply_the_rows_that_look_it_up(spark):
-    members = by_code(frame(spark, "code string, key int, name string", [("A", 2, "b"), ("A", 1, "a")]), "code", "key", "name")
+    stored = frame(spark, "code string, key int, name string", [("A", 2, "b"), ("A", 1, "a")])
+    members = by_code(stored, "code", "key", "name")
     rows = frame(spark, "wanted string", [("A",), ("B",), (None,)])
-    assert values(lookup(rows, F.col("wanted"), members, "code", {"found": "name"})) == [(None, None), ("A", "a"), ("B", None)]
+    found = lookup(rows, F.col("wanted"), members, "code", {"found": "name"})
+    assert values(found) == [(None, None), ("A", "a"), ("B", None)]
 
 
 def test_hot_keys_are_set_apart_without_losing_a_row(events):
@@ -150,7 +155,8 @@ def test_components_of_a_long_shuffled_chain(spark):
     chain = random.Random(7).sample(range(200), 200)
     edges = [("x", a, b) for a, b in pairwise(chain)] + [("x", 500, 500), ("y", 9, 8), ("y", 8, 9), ("y", 3, 4)]
     found = graph.connected_components(frame(spark, "g string, source int, target int", edges), ["g"])
-    expected = [("x", node, 0) for node in range(200)] + [("x", 500, 500), ("y", 3, 3), ("y", 4, 3), ("y", 8, 8), ("y", 9, 8)]
+    expected = [("x", node, 0) for node in range(200)]
+    expected += [("x", 500, 500), ("y", 3, 3), ("y", 4, 3), ("y", 8, 8), ("y", 9, 8)]
     assert values(found, "g", "node", "component") == expected
 
 

@@ -29,7 +29,8 @@ FREE_COLUMNS = {
 
 @pytest.fixture(scope="module")
 def data_dirs(spark, sample_data, tmp_path_factory):
-    return {"sample": str(sample_data / "sf0.01"), "odd": write_tables(tmp_path_factory.mktemp("odd"), odd_rows(seed=1))}
+    odd = write_tables(tmp_path_factory.mktemp("odd"), odd_rows(seed=1))
+    return {"sample": str(sample_data / "sf0.01"), "odd": odd}
 
 
 @pytest.fixture(scope="module")

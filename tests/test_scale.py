@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from skyledger.analytics import enrichment, flights, tracks, views
 from skyledger.feeds.flights import screen_pages, staging_rows
 from skyledger.plans.layout import SCHEDULE_LOOKUPS, LookupLayout
+from skyledger.plans.positions import position_facts
 from skyledger.queries import checks, enrichments, operations, reports
 from skyledger.queries.catalog import all_queries
-from skyledger.schemas import DIM_AIRPORTS, DIM_WEATHER, FACT_FLIGHTS, FLIGHT_RESPONSES, STG_FLIGHTS
+from skyledger.schemas import DIM_AIRPORTS, DIM_DATE, DIM_WEATHER, FACT_FLIGHTS, FLIGHT_RESPONSES, STG_FLIGHTS
 from skyledger.sources.dataset import read_table
 from tests.builders import at, table
 from tests.comparison import assert_same_table
@@ -94,7 +95,7 @@ def test_grid_joins_miss_nothing_at_cell_borders_poles_or_the_date_line(spark):
         return {"latitude": draw.uniform(*latitudes), "longitude": (draw.uniform(*longitudes) + 180) % 360 - 180}
 
     airborne = {"snapshot_time": at(0), "on_ground": False}
-    positions = [point() | airborne | {"aircraft_key": key, "altitude": draw.uniform(1200, 2400)} for key in range(1500)]
+    positions = [point() | airborne | {"aircraft_key": n, "altitude": draw.uniform(1200, 2400)} for n in range(1500)]
     facts, airports = table(spark, FACT_FLIGHTS, positions), table(spark, DIM_AIRPORTS, [point() for _ in range(15)])
     database = duckdb.connect().register("fact_flights", facts.toArrow()).register("dim_airports", airports.toArrow())
     for found, sql in [
@@ -117,7 +118,8 @@ def test_lookups_can_skip_most_files(spark, tmp_path, plan):
     layout.write(facts, reports_stored, rows_per_file=400)
 
     def share_of_files_to_read(column, value):
-        files = (pq.ParquetFile(file).read([column])[0].drop_null() for file in Path(layout.facts_path).rglob("*.parquet"))
+        paths = Path(layout.facts_path).rglob("*.parquet")
+        files = (pq.ParquetFile(path).read([column])[0].drop_null() for path in paths)
         ranges = [(min(keys), max(keys)) for file in files if (keys := file.to_pylist())]
         return sum(low <= value <= high for low, high in ranges) / len(ranges)
 
@@ -127,3 +129,18 @@ def test_lookups_can_skip_most_files(spark, tmp_path, plan):
     assert re.search(r"PartitionFilters: .*date_key#\d+L = 20261202", plan(layout.facts().where("date_key = 20261202")))
     week = plan(layout.reports("LFPG", datetime(2026, 12, 1), datetime(2026, 12, 8)))
     assert re.search("PartitionFilters: .*observation_date", week) and "EqualTo(airport_icao,LFPG)" in week
+
+
+def test_a_hot_key_is_split_when_its_dimension_is_too_large_to_broadcast(spark, plan):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.shuffle.partitions", 64)
+    states = session.range(60_000).selectExpr(
+        "xxhash64(id) AS msg_id", "IF(id % 3 = 0, '0', string(id % 999)) AS icao24", "localtimestamp() AS snapshot_time"
+    )
+    aircraft = session.range(999).selectExpr("id AS aircraft_key", "string(id) AS icao24")
+    facts = position_facts(states, aircraft, table(session, DIM_DATE, []))
+    assert len(facts.collect()) == 60_000
+    assert "skew=true" in plan(facts)

@@ -32,10 +32,12 @@ def test_an_unwritten_table_is_empty_but_has_its_schema(warehouse):
 
 def test_a_load_counts_once_and_later_keys_are_higher(spark, warehouse):
     stored = warehouse.table(NOTES)
-    counts = [stored.append(notes(spark, *texts), load) for load, texts in [("z", "ab"), ("z", "ab"), ("e", ""), ("a", "c")]]
+    loads = [("z", "ab"), ("z", "ab"), ("e", ""), ("a", "c")]
+    counts = [stored.append(notes(spark, *texts), load) for load, texts in loads]
     assert counts == [2, 0, 0, 1]
     assert stored.loads() == {"z": 1, "a": 2}
-    assert [row[1:] for row in values(stored.read(), "key", "text", "load_name")] == [("a", "z"), ("b", "z"), ("c", "a")]
+    by_key = values(stored.read(), "key", "text", "load_name")
+    assert [row[1:] for row in by_key] == [("a", "z"), ("b", "z"), ("c", "a")]
 
 
 def test_a_table_is_plain_parquet(spark, warehouse):

@@ -25,7 +25,7 @@ from skyledger.schemas import (
 )
 from skyledger.sources.table import Table
 from skyledger.sources.topic import STATE_TOPIC
-from skyledger.streaming import aircraft, airports, loaders, producers
+from skyledger.streaming import airports, loaders, producers, sessions, takeoffs, traffic
 from skyledger.streaming.consumer import drain
 from skyledger.streaming.replay import instalments
 from skyledger.streaming.service import FeedService
@@ -61,7 +61,8 @@ def test_positions_survive_a_crash(warehouse, fatal_step, facts_after_crash):
             raise OSError("simulated crash")
 
     deliver(warehouse, STATE_MESSAGES, loaders.start_position_facts, message(1, snapshot(state("a"))))
-    batch = message(3, snapshot(state("b"))), message(2, snapshot(state("A"))), message(4, snapshot(state("c"), state(None)))
+    faulty = message(4, snapshot(state("c"), state(None)))
+    batch = message(3, snapshot(state("b"))), message(2, snapshot(state("A"))), faulty
     with pytest.raises(StreamingQueryException, match="simulated crash"):
         deliver(warehouse, STATE_MESSAGES, loaders.start_position_facts, *batch, on_step=crash)
     members = values(warehouse.read(DIM_AIRCRAFT), "icao24", "aircraft_key")
@@ -98,9 +99,11 @@ def test_the_start_position_is_fixed_by_the_first_start(spark, warehouse):
 
 def test_a_producer_singles_out_rate_limits_and_leaves_bodies_alone(spark, warehouse):
     body, topic = '{ "states": [[1, "é", null]], "unknown": {} }', warehouse.topic(STATE_TOPIC)
-    producers.publish_states(warehouse, envelopes(spark, message(1, body), message(2, body, 429), message(3, body, 500)), topic)
+    responses = envelopes(spark, message(1, body), message(2, body, 429), message(3, body, 500))
+    producers.publish_states(warehouse, responses, topic)
     assert values(topic.read(), "value") == [body]
-    assert values(warehouse.rejects(producers.STATE_PRODUCER).read(), "msg_id", "reason") == [(2, "rate_limited"), (3, "http_error")]
+    rejects = warehouse.rejects(producers.STATE_PRODUCER).read()
+    assert values(rejects, "msg_id", "reason") == [(2, "rate_limited"), (3, "http_error")]
 
 
 def test_the_service_runs_at_intervals_until_it_is_left(spark, warehouse):
@@ -108,7 +111,8 @@ def test_the_service_runs_at_intervals_until_it_is_left(spark, warehouse):
     service = FeedService(warehouse, Feeds(*(topic.stream() for topic in landing)), stations=["EGLL"])
     interval = timedelta(milliseconds=300)
     with service.running(interval, weather_every=interval) as queries:
-        for topic, bodies in zip(landing, [[page(flight())], [snapshot(state())], [report(), report("EGLL")]], strict=True):
+        sent = [page(flight())], [snapshot(state())], [report(), report("EGLL")]
+        for topic, bodies in zip(landing, sent, strict=True):
             topic.publish(messages(spark, *bodies))
         for query in [*reversed(queries)] * 3:
             query.processAllAvailable()
@@ -122,10 +126,10 @@ def test_instalments_are_whole_and_in_order(spark):
 
 
 def test_a_late_message_never_replaces_a_newer_state(warehouse):
-    deliver(warehouse, STATE_MESSAGES, aircraft.start_latest_states, message(10, snapshot(state("a"), state("b"))))
+    deliver(warehouse, STATE_MESSAGES, traffic.start_latest_states, message(10, snapshot(state("a"), state("b"))))
     late, newer = message(11, snapshot(state("A", "LATE")), received_at=at(9)), message(12, snapshot(["B"]))
-    deliver(warehouse, STATE_MESSAGES, aircraft.start_latest_states, late, newer)
-    found = values(aircraft.latest_states(warehouse).read(), "icao24", "snapshot_time", "callsign")
+    deliver(warehouse, STATE_MESSAGES, traffic.start_latest_states, late, newer)
+    found = values(traffic.latest_states(warehouse).read(), "icao24", "snapshot_time", "callsign")
     assert found == [("a", at(10), "QA1"), ("b", at(12), None)]
 
 
@@ -137,19 +141,19 @@ def document(minutes, *codes):
 @pytest.mark.parametrize(("max_lateness", "first_window"), [(None, (2, 2, 2)), (timedelta(hours=1), (1, 1, 1))])
 def test_late_documents_count_unless_a_limit_is_set(warehouse, max_lateness, first_window):
     for batch in [(document(0, "a"), document(600, "a")), (document(0, "a"), document(14, "A", "b"))]:
-        deliver(warehouse, LIVE_FLIGHTS, aircraft.start_corridor_traffic, *batch, max_lateness=max_lateness)
-    assert values(aircraft.corridor_traffic(warehouse).read()) == [(at(0), *first_window), (at(600), 1, 1, 1)]
+        deliver(warehouse, LIVE_FLIGHTS, traffic.start_corridor_traffic, *batch, max_lateness=max_lateness)
+    assert values(traffic.corridor_traffic(warehouse).read()) == [(at(0), *first_window), (at(600), 1, 1, 1)]
 
 
 def test_a_late_document_joins_two_sessions_even_after_a_crash(warehouse, crash_once_at):
-    start = aircraft.start_aircraft_sessions
+    start = sessions.start_aircraft_sessions
     deliver(warehouse, LIVE_FLIGHTS, start, document(30, "a", "b"), document(90, "a"), document(500, "a"))
-    crash_once_at(aircraft.SESSIONS)
+    crash_once_at(sessions.SESSIONS)
     with pytest.raises(StreamingQueryException):
         deliver(warehouse, LIVE_FLIGHTS, start, document(60, "A", "a"), document(90, "a"), document(60.5, "b"))
     deliver(warehouse, LIVE_FLIGHTS, start, document(0, "a"))
     deliver(warehouse, LIVE_FLIGHTS, start, document(120, "a"))
-    assert values(aircraft.aircraft_sessions(warehouse)) == [
+    assert values(sessions.aircraft_sessions(warehouse)) == [
         ("a", at(0), at(120), 5),
         ("a", at(500), at(500), 1),
         ("b", at(30), at(30), 1),
@@ -162,8 +166,8 @@ def test_a_lower_key_in_the_next_batch_corrects_the_last_event(warehouse):
         return {"flight_key": key, "aircraft_key": 1, "snapshot_time": at(minutes), "on_ground": on_ground}
 
     def events_after(*fixes):
-        deliver(warehouse, FACT_FLIGHTS, aircraft.start_ground_events, *fixes)
-        return values(aircraft.ground_events(warehouse), "event_time", "event_type", "previous_time", "flight_key")
+        deliver(warehouse, FACT_FLIGHTS, takeoffs.start_ground_events, *fixes)
+        return values(takeoffs.ground_events(warehouse), "event_time", "event_type", "previous_time", "flight_key")
 
     assert events_after(fix(1, 0, True), fix(9, 5, False)) == [(at(5), "takeoff", at(0), 9)]
     assert events_after(fix(8, 5, True)) == []
@@ -171,7 +175,8 @@ def test_a_lower_key_in_the_next_batch_corrects_the_last_event(warehouse):
 
 
 def fetch(staging_id, number, delay):
-    times = {"scheduled_departure": at(10), "scheduled_arrival": at(200), "departure_delay": delay, "arrival_delay": delay}
+    times = {"scheduled_departure": at(10), "scheduled_arrival": at(200)}
+    times |= {"departure_delay": delay, "arrival_delay": delay}
     return {"id": staging_id, "flight_number": number, "departure_iata": "cdg", "arrival_iata": "GVA", **times}
 
 
@@ -183,13 +188,14 @@ def test_punctual_flights_lift_an_alert_and_repeats_do_not(warehouse, crash_once
     crash_once_at(airports.ARRIVAL_WINDOWS)
     with pytest.raises(StreamingQueryException):
         alerts_after(fetch(1, "a", 15), fetch(2, "b", 40), fetch(3, "c", 14))
-    assert alerts_after(fetch(4, "a", 0), fetch(5, "d", 0)) == [("GVA", at(start), 4, 2, 40) for start in (60, 120, 180)]
+    raised = [("GVA", at(start), 4, 2, 40) for start in (60, 120, 180)]
+    assert alerts_after(fetch(4, "a", 0), fetch(5, "d", 0)) == raised
     assert alerts_after(fetch(6, "e", 0)) == []
 
 
 @pytest.mark.parametrize("order", [(0, 1), (1, 0)])
 def test_the_board_does_not_care_which_stream_is_ahead(spark, warehouse, order):
-    members = table(spark, DIM_AIRPORTS, [{"iata_code": "CDG", "icao_code": "LFPG"}, {"iata_code": "LBG", "icao_code": "LFPG"}])
+    members = table(spark, DIM_AIRPORTS, [{"iata_code": code, "icao_code": "LFPG"} for code in ("CDG", "LBG")])
     readings = [{"airport_icao": "LFPG", "observation_time": at(30), "visibility": metres} for metres in (900.0, 300.0)]
     batches = table(spark, STG_FLIGHTS, [fetch(1, "a", 10), fetch(2, "b", 5)]), table(spark, DIM_WEATHER, readings)
     topics = warehouse.topic(STG_FLIGHTS), warehouse.topic(DIM_WEATHER)
