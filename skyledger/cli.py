@@ -213,11 +213,12 @@ def run(warehouse: Warehouse, args: Namespace) -> object:
 
 @_job()
 def maintain(warehouse: Warehouse, _: Namespace) -> object:
-    """Remove repeated facts and documents, backfill missed positions, and update when aircraft were last seen."""
+    """Compact archive, facts and weather, backfill missed positions, and update when aircraft were last seen."""
     return {
         "documents_left": maintenance.compact_snapshot_archive(warehouse),
         "positions_backfilled": positions.backfill_positions(warehouse),
         "facts_left": maintenance.compact_schedule_facts(warehouse),
+        "reports": maintenance.compact_weather(warehouse),
         "aircraft": maintenance.update_last_seen(warehouse),
     }
 

@@ -45,6 +45,21 @@ def epoch_micros(time: Column) -> Column:
     return micros_between(wall_clock(_EPOCH), time)
 
 
+def utc_wall_clock(instant: Column) -> Column:
+    """What a clock in UTC shows at the zoned timestamp ``instant``."""
+    return wall_clock(_EPOCH) + interval(MICROSECOND) * F.unix_micros(instant)
+
+
+def utc_instant(time: Column) -> Column:
+    """The zoned timestamp at which a clock in UTC shows ``time``."""
+    return F.timestamp_micros(epoch_micros(time))
+
+
+def load_time() -> Column:
+    """The time in UTC at which the job or micro-batch started."""
+    return utc_wall_clock(F.current_timestamp())
+
+
 def minutes_between(start: Column, end: Column) -> Column:
     """Whole minutes from ``start`` to a later ``end``, rounded down."""
     return F.call_function("div", (end - start).cast("bigint"), F.lit(60))

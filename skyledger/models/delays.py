@@ -19,8 +19,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.analytics.enrichment import SIDES
 from skyledger.analytics.views import latest_fetches
-from skyledger.functions.times import wall_clock
+from skyledger.functions.times import load_time, wall_clock
 from skyledger.functions.units import is_late
 from skyledger.models.features import (
     SCHEDULE_FEATURES,
@@ -169,7 +170,7 @@ def score(warehouse: Warehouse, model: DelayModel, flights: DataFrame, version:
         F.col("id").alias("staging_id"),
         model.prediction(),
         F.lit(f"{model.name}-v{version}").alias("prediction_model"),
-        F.localtimestamp().alias("prediction_timestamp"),
+        load_time().alias("prediction_timestamp"),
     )
 
 
@@ -192,7 +193,8 @@ def train_and_predict(
     """Train on the flights scheduled before ``cutoff``, and store a prediction for every later one."""
     columns = "id", "airline_iata", "departure_iata", "arrival_iata", "scheduled_departure", "scheduled_arrival"
     current = materialize(latest_fetches(staging).select(*columns, "departure_delay", "arrival_delay"))
-    flights = materialize(with_schedule_features(with_weather_features(current, airports, weather)))
+    sides = [side for side in SIDES if set(weather_features(side)) & set(model.features)]
+    flights = materialize(with_schedule_features(with_weather_features(current, airports, weather, sides)))
     is_past = F.col("scheduled_departure") < wall_clock(cutoff)
 
     scored = score(warehouse, model, flights.where(~is_past), train(warehouse, model, flights.where(is_past)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -47,12 +48,14 @@ def with_schedule_features(flights: DataFrame) -> DataFrame:
     )
 
 
-def with_weather_features(flights: DataFrame, airports: DataFrame, weather: DataFrame) -> DataFrame:
-    """Add ``weather_features`` from both airports' last reports before the lead time, fading with their age."""
+def with_weather_features(
+    flights: DataFrame, airports: DataFrame, weather: DataFrame, sides: Sequence[str] = SIDES
+) -> DataFrame:
+    """Add ``weather_features`` from the airports' last reports before the lead time, fading with their age."""
     readings = ["visibility", "wind_speed"]
-    known = with_weather(flights, airports, weather, readings, before_departure=WEATHER_LEAD, validity=WEATHER_VALIDITY)
+    known = with_weather(flights, airports, weather, readings, sides, WEATHER_LEAD, WEATHER_VALIDITY)
     features = {}
-    for side in SIDES:
+    for side in sides:
         report = F.col(f"{side}_weather")
         age = minutes_between(report["time"], F.col("scheduled_departure"))
         trust = F.coalesce(F.pow(0.5, age / _WEATHER_HALF_LIFE), F.lit(0.0))
@@ -64,4 +67,4 @@ def with_weather_features(flights: DataFrame, airports: DataFrame, weather: Data
             "gale": clamp((report["wind_speed"] - 18) / 5, 0, 8),
         }
         features |= {f"{side}_{name}": trust * value for name, value in severity.items()}
-    return known.withColumns(features).drop(*(f"{side}_weather" for side in SIDES))
+    return known.withColumns(features).drop(*(f"{side}_weather" for side in sides))

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from skyledger.sources.files import scratch_folder
+from skyledger.sources.files import SharedPath, checkpoint_root, scratch_folder
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -36,7 +36,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and tells the planner the true size of the result.
     """
-    target = (scratch_folder(rows.sparkSession, "step") / "rows").uri
+    return _through(scratch_folder(rows.sparkSession, "step"), rows)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a stream does not fill the checkpoint folder.
+
+    Prefer it to ``cached`` after a shuffle: a cache keeps every shuffle partition, however small the load.
+    """
+    with checkpoint_root(rows.sparkSession).draft() as folder:
+        yield _through(folder, rows)
+
+
+def _through(folder: SharedPath, rows: DataFrame) -> DataFrame:
+    target = (folder / "rows").uri
     rows.write.parquet(target)
     return rows.sparkSession.read.schema(rows.schema).parquet(target)
 

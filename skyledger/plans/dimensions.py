@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -9,12 +10,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.times import load_time
 from skyledger.operators.dedupe import first_per_key
 from skyledger.operators.reuse import materialize_measuring
 from skyledger.operators.together import run_together
 from skyledger.schemas import DIM_AIRCRAFT, DIM_AIRLINES, DIM_AIRPORTS, STG_FLIGHTS, TableSpec
 from skyledger.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # What a member known only from a schedule shows until someone curates it.
 AIRPORT_PLACEHOLDERS = {"airport_name": "Unknown Airport", "city": "Unknown City", "country": "Unknown Country"}
 AIRCRAFT_PLACEHOLDERS = {
@@ -49,7 +53,7 @@ def aircraft_candidates(staging: DataFrame) -> DataFrame:
     """One placeholder member per transponder code in staging, first seen at the time of the load."""
     codes = staging.select(F.lower("aircraft_icao24").alias("icao24")).dropna().distinct()
     placeholders = {name: F.lit(text) for name, text in AIRCRAFT_PLACEHOLDERS.items()}
-    return codes.withColumns({**placeholders, "first_seen": F.localtimestamp()})
+    return codes.withColumns({**placeholders, "first_seen": load_time()})
 
 
 @dataclass(frozen=True)
@@ -85,6 +89,7 @@ def build_dimensions(
     def extend(dimension: StagedDimension) -> tuple[str, MemberCounts]:
         candidates, measured = materialize_measuring(dimension.candidates(source), members=F.count("*"))
         inserted = warehouse.table(dimension.spec).insert_missing(candidates, [dimension.code])
+        log.info("%s: %d candidates, %d of them new", dimension.spec.name, measured["members"], inserted)
         return dimension.spec.name, MemberCounts(measured["members"], inserted)
 
     return dict(run_together(warehouse.spark, *(partial(extend, dimension) for dimension in dimensions)))

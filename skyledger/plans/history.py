@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.feeds.flights import FLIGHT_IDENTITY, FLIGHT_PATHS, flight_violations, normalize_codes, typed_flight
 from skyledger.functions.convert import fault
+from skyledger.functions.times import load_time
 from skyledger.operators.reuse import cached
 from skyledger.plans.staging import LoadReport
 from skyledger.schemas import STG_FLIGHTS
@@ -59,6 +60,6 @@ def import_flight_history(warehouse: Warehouse, records: DataFrame, load: str |
     with cached(records):
         rejected = warehouse.quarantine(IMPORT_JOB, records, load)
         flights = records.where(F.col("reason").isNull()).select(*typed_flight(F.col("flight"))).distinct()
-        stamped = flights.withColumn("ingestion_date", F.localtimestamp())
+        stamped = flights.withColumn("ingestion_date", load_time())
         staged = warehouse.table(STG_FLIGHTS).insert_missing(stamped, FLIGHT_IDENTITY, load)
     return LoadReport(staged, rejected)

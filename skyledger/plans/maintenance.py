@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.schemas import DIM_AIRCRAFT, FACT_FLIGHTS, LIVE_FLIGHTS
+from skyledger.schemas import DIM_AIRCRAFT, DIM_WEATHER, FACT_FLIGHTS, LIVE_FLIGHTS
 from skyledger.sources.warehouse import Warehouse
 
 
@@ -39,6 +39,13 @@ def compact_snapshot_archive(warehouse: Warehouse) -> int:
     return warehouse.table(LIVE_FLIGHTS).rewrite(without_repeated_documents)
 
 
+def compact_weather(warehouse: Warehouse) -> int:
+    """Merge the weather stream's many small loads into files by time, of which each later load opens only a few."""
+    order = "observation_time", "weather_key"
+    weather = warehouse.table(DIM_WEATHER)
+    return weather.rewrite(lambda reports: reports.repartitionByRange(*order).sortWithinPartitions(*order))
+
+
 def with_last_sightings(aircraft: DataFrame, facts: DataFrame, archive: DataFrame) -> DataFrame:
     """Move ``last_seen`` forward to each aircraft's latest position fact or archived state."""
     positions = facts.where(F.col("snapshot_time").isNotNull())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.feeds.states import screen_snapshots, snapshot_documents, state_rows
 from skyledger.operators.lookup import by_code, join_unique, lookup
-from skyledger.operators.reuse import cached
+from skyledger.operators.reuse import cached, materialized
 from skyledger.operators.together import run_together
 from skyledger.plans.dates import add_snapshot_dates
 from skyledger.plans.dimensions import add_aircraft, first_sightings
@@ -89,5 +89,5 @@ def missed_states(archive: DataFrame, facts: DataFrame) -> DataFrame:
 
 def backfill_positions(warehouse: Warehouse) -> int:
     """Reload from the archive the snapshots that the position consumer missed; return the facts added."""
-    with cached(missed_states(warehouse.read(LIVE_FLIGHTS), warehouse.read(FACT_FLIGHTS))) as states:
+    with materialized(missed_states(warehouse.read(LIVE_FLIGHTS), warehouse.read(FACT_FLIGHTS))) as states:
         return append_positions(warehouse, states, new_load_name("backfill"))

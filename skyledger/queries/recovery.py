@@ -19,7 +19,7 @@ from skyledger.sources.dataset import read_table
 from skyledger.sources.topic import STATE_TOPIC
 from skyledger.streaming.consumer import drain
 from skyledger.streaming.loaders import start_position_facts
-from skyledger.streaming.replay import Recording, arrivals
+from skyledger.streaming.replay import instalments
 
 _PLANNED_FAILURE = "planned failure of a recovery drill"
 
@@ -71,11 +71,12 @@ def restart_position_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = scratch_warehouse(spark, data_dir)
     topic = warehouse.topic(STATE_TOPIC)
-    fatal_steps = ("members", "facts")
-    recording = Recording(read_table(spark, data_dir, STATE_MESSAGES), "msg_id", topic)
-    for batch in arrivals(recording, count=len(fatal_steps)):
-        with _surviving_planned_failure():
-            drain(start_position_facts(warehouse, topic.stream(), on_step=_fail_after(fatal_steps[batch])))
+    batches = instalments(read_table(spark, data_dir, STATE_MESSAGES), "msg_id", count=3)
+    for batch, fatal_step in zip(batches, (None, "members", "facts"), strict=True):
+        topic.publish(batch)
+        if fatal_step:
+            with _surviving_planned_failure():
+                drain(start_position_facts(warehouse, topic.stream(), on_step=_fail_after(fatal_step)))
         drain(start_position_facts(warehouse, topic.stream()))
 
     totals = warehouse.read(FACT_FLIGHTS).groupBy("aircraft_key").agg(

@@ -82,7 +82,8 @@ flights AS (
     FROM current_facts LEFT JOIN dim_airports p ON airport_key = departure_airport_key
     LEFT JOIN dim_airlines l USING (airline_key)
     WHERE flight_status IS DISTINCT FROM 'cancelled')
-SELECT CASE WHEN c ISNULL THEN 'total' WHEN p ISNULL THEN 'country' WHEN l ISNULL THEN 'airport' ELSE 'airline' END AS level,
+SELECT CASE WHEN c ISNULL THEN 'total' WHEN p ISNULL THEN 'country' WHEN l ISNULL THEN 'airport'
+        ELSE 'airline' END AS level,
     coalesce(c, 'all') AS country, coalesce(p, 'all') AS airport, coalesce(l, 'all') AS airline, count(*) AS flights,
     sum(kg)::DECIMAL(20, 2) AS co2_kg
 FROM flights GROUP BY ROLLUP (c, p, l) HAVING count(*) > 0"""

@@ -12,7 +12,7 @@ from skyledger.feeds.envelope import HTTP_OK, length_or_zero
 from skyledger.feeds.routing import Feeds
 from skyledger.feeds.states import MEASURES, decode_snapshots
 from skyledger.feeds.weather import REPORT_PATHS, decode_reports
-from skyledger.functions.times import wall_clock
+from skyledger.functions.times import SECOND, wall_clock
 from skyledger.plans.positions import ARCHIVE_JOB, POSITIONS_JOB, with_aircraft_and_date
 from skyledger.plans.staging import PAGE_OUTCOMES
 from skyledger.plans.weather import WEATHER_JOB, clean_weather
@@ -47,7 +47,7 @@ from skyledger.sources.topic import STATE_TOPIC, WEATHER_TOPIC
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import loaders, producers
 from skyledger.streaming.consumer import drain, start_consumer
-from skyledger.streaming.replay import Recording, arrivals
+from skyledger.streaming.replay import Recording, arrivals, instalments
 from skyledger.streaming.service import FeedService
 
 _CONSUMED_STATES = TableSpec(
@@ -193,23 +193,25 @@ SELECT msg_id, airport_icao, observation_time, {METRIC_WEATHER_SQL} FROM first_r
 def stream_state_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve one state topic to the archive and the fact table; return what each stored per message.
 
-    The position consumer is down while the second half arrives, and catches up after the archive has moved on.
+    The archive runs throughout. The position consumer is down while the second half arrives, and then catches up.
     """
     warehouse = scratch_warehouse(spark, data_dir)
     topic = warehouse.topic(STATE_TOPIC)
 
-    def archive() -> StreamingQuery:
-        return loaders.start_snapshot_archive(warehouse, topic.subscribe(warehouse.progress(ARCHIVE_JOB)))
-
-    def positions() -> StreamingQuery:
-        return loaders.start_position_facts(warehouse, topic.subscribe(warehouse.progress(POSITIONS_JOB)))
-
-    halves = arrivals(Recording(read_table(spark, data_dir, STATE_MESSAGES), "msg_id", topic))
-    next(halves)
-    drain(archive(), positions())
-    next(halves)
-    drain(archive())
-    drain(positions())
+    def catch_up_on_positions() -> None:
+        drain(loaders.start_position_facts(warehouse, topic.subscribe(warehouse.progress(POSITIONS_JOB))))
+
+    first_half, second_half = instalments(read_table(spark, data_dir, STATE_MESSAGES), "msg_id")
+    topic.publish(first_half)
+    archive = loaders.start_snapshot_archive(warehouse, topic.subscribe(warehouse.progress(ARCHIVE_JOB)), SECOND / 4)
+    try:
+        catch_up_on_positions()
+        topic.publish(second_half)
+        archive.processAllAvailable()
+        catch_up_on_positions()
+        archive.processAllAvailable()
+    finally:
+        archive.stop()
 
     archived_states = F.array_size("states.on_ground").cast("bigint").alias("archived_states")
     archived = warehouse.read(LIVE_FLIGHTS).select("msg_id", "snapshot_time", archived_states)

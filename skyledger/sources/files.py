@@ -77,7 +77,7 @@ class SharedPath:
 
     @contextmanager
     def draft(self) -> Iterator[SharedPath]:
-        """A new folder below this one, to fill and then move into place. If it is not moved, it is removed."""
+        """A new, hidden folder below this one. Unless it has been moved elsewhere, it is removed after the block."""
         folder = self / f"_draft-{uuid.uuid4().hex}"
         try:
             yield folder
@@ -97,8 +97,8 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def scratch_folder(spark: SparkSession, label: str) -> SharedPath:
-    """A new folder in the shared space that ``spark.checkpoint.dir`` names.
+def checkpoint_root(spark: SparkSession) -> SharedPath:
+    """The shared folder that ``spark.checkpoint.dir`` names.
 
     Only a local session may leave the setting out: on a cluster, files in one machine's temporary folder
     are invisible to the other machines and are lost with it.
@@ -110,4 +110,9 @@ def scratch_folder(spark: SparkSession, label: str) -> SharedPath:
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
         root = context.getCheckpointDir()
-    return SharedPath(spark, root).temporary_child(f"skyledger-{label}")
+    return SharedPath(spark, root)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> SharedPath:
+    """A new folder that all executors can reach and that lasts until the application ends."""
+    return checkpoint_root(spark).temporary_child(f"skyledger-{label}")

@@ -12,6 +12,7 @@ once. A full rewrite starts the next ``v`` folder and leaves the previous one to
 
 from __future__ import annotations
 
+import json
 import logging
 import re
 import threading
@@ -31,6 +32,7 @@ log = logging.getLogger(__name__)
 _DIGITS = 8
 _FIRST_VERSION = f"v{0:0{_DIGITS}d}"
 _HIGHEST_KEY_FILE = "_highest_key"
+_MERGED_LOADS_FILE = "_merged_loads.json"
 _writer_locks: dict[str, threading.Lock] = {}
 
 
@@ -68,8 +70,11 @@ class Table:
 
     def loads(self) -> dict[str, int]:
         """Name and number of every finished load, oldest first."""
-        entries = (name.removeprefix("load=").partition("-") for name in self.data_folder().names("load="))
-        return {name: int(number) for number, _, name in entries}
+        data = self.data_folder()
+        names = data.names()
+        loads = json.loads((data / _MERGED_LOADS_FILE).read_text()) if _MERGED_LOADS_FILE in names else {}
+        entries = (name.removeprefix("load=").partition("-") for name in names if name.startswith("load="))
+        return loads | {name: int(number) for number, _, name in entries}
 
     def read(self) -> DataFrame:
         """All rows as of now, with the ``load_no`` and ``load_name`` that stored them."""
@@ -139,9 +144,8 @@ class Table:
             version = self.folder / f"v{int(self._version()[1:]) + 1:0{_DIGITS}d}"
             entry = _next_load_folder(earlier, new_load_name("rewrite"))
             if count := self._write(change(self.read()), draft / entry):
-                # Empty folders keep the names of earlier loads, so that their replays are still skipped.
-                for name, number in earlier.items():
-                    (draft / _load_folder(number, name)).make_folder()
+                # The names of earlier loads are kept, so that their replays are still skipped.
+                (draft / _MERGED_LOADS_FILE).write_text(json.dumps(earlier))
                 self._publish(draft, version, earlier, count)
             return count
 
@@ -196,11 +200,7 @@ class Table:
 def _next_load_folder(earlier: dict[str, int], name: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9_.-]+", name):
         raise ValueError(f"a load name may hold only letters, digits, '_', '.' and '-': {name!r}")
-    return _load_folder(max(earlier.values(), default=0) + 1, name)
-
-
-def _load_folder(number: int, name: str) -> str:
-    return f"load={number:0{_DIGITS}d}-{name}"
+    return f"load={max(earlier.values(), default=0) + 1:0{_DIGITS}d}-{name}"
 
 
 def _split_load_column(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from typing import Literal, Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.times import utc_wall_clock
 from skyledger.schemas import ENVELOPE, TableSpec
 from skyledger.sources.files import SharedPath
 from skyledger.sources.table import Table
@@ -106,7 +107,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
     return records.select(
         F.coalesce(header("msg_id"), F.shiftleft("offset", 16) + F.col("partition")).alias("msg_id"),
-        F.coalesce(header("received_at"), F.col("timestamp").cast("timestamp_ntz")).alias("received_at"),
+        F.coalesce(header("received_at"), utc_wall_clock(F.col("timestamp"))).alias("received_at"),
         F.lit(200).alias("status_code"),
         F.col("value").cast("string"),
     )

@@ -15,12 +15,14 @@ from skyledger.sources.table import Table
 class UpsertTable:
     """Each load appends the new state of the keys it changes, and reading keeps the last state of every key.
 
-    A load therefore costs in proportion to its own size. ``compact`` drops the superseded states.
+    A load therefore writes in proportion to its own size. Superseded states are dropped every ``compact_every``
+    loads, which bounds what a reader has to go through.
     """
 
-    def __init__(self, table: Table, keys: Sequence[str]) -> None:
+    def __init__(self, table: Table, keys: Sequence[str], compact_every: int = 100) -> None:
         self.table = table
         self.keys = list(keys)
+        self.compact_every = compact_every
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The current row of every key.
@@ -39,7 +41,10 @@ class UpsertTable:
 
     def put(self, rows: DataFrame, load: str) -> int:
         """Insert or overwrite ``rows``, which hold each key once. A repeated ``load`` changes nothing."""
-        return self.table.append(rows, load)
+        stored = self.table.append(rows, load)
+        if stored and self.table.loads()[load] % self.compact_every == 0:
+            self.compact()
+        return stored
 
     def merge(self, changes: DataFrame, combine: Sequence[Column], load: str, time_column: str | None = None) -> int:
         """Fold ``changes`` into the stored rows with the aggregates ``combine``, one per column besides the keys."""

@@ -19,7 +19,7 @@ from skyledger.functions.times import HOUR, floor_time
 from skyledger.functions.units import is_late
 from skyledger.operators.dedupe import first_per_key
 from skyledger.operators.lookup import in_span_of
-from skyledger.operators.reuse import cached
+from skyledger.operators.reuse import cached, materialized
 from skyledger.operators.together import run_together
 from skyledger.plans.schedules import with_airport_key
 from skyledger.schemas import DIM_WEATHER, STG_FLIGHTS, TableSpec
@@ -170,7 +170,7 @@ def start_airport_board(
                 lambda: hourly_departures(rows.where(F.col("id").isNotNull()), load),
                 lambda: hourly_weather(rows.where(F.col("id").isNull()), load),
             )
-            with cached(departures.unionByName(conditions, allowMissingColumns=True)) as changes:
+            with materialized(departures.unionByName(conditions, allowMissingColumns=True)) as changes:
                 board.merge(changes, combine, load, time_column="hour_start")
 
     fetches = staging.select("id", *COUNTED_DEPARTURES.columns).dropna(subset=[*FLIGHT_IDENTITY, "departure_delay"])

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.sources.warehouse import Warehouse
@@ -13,6 +15,9 @@ from skyledger.sources.warehouse import Warehouse
 # Handles one micro-batch under a load name, which is the same if the batch is replayed after a failure.
 BatchHandler = Callable[[DataFrame, str], object]
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_settings_lock = threading.Lock()
+
 
 def start_consumer(
     warehouse: Warehouse,
@@ -20,11 +25,12 @@ def start_consumer(
     stream: DataFrame,
     handle: BatchHandler,
     every: timedelta | None = None,
-    output_mode: str = "append",
+    aggregated: bool = False,
 ) -> StreamingQuery:
     """Start or resume the job ``name``. It runs at the interval ``every`` or, without one, until it has caught up.
 
     Tables skip a load name that they already hold, so Spark's at-least-once batches are stored exactly once.
+    For an ``aggregated`` stream, a batch holds the groups that have changed.
     """
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
@@ -33,14 +39,28 @@ def start_consumer(
         handle(batch, f"{name}-{query_id[:8]}-{batch_id}")
 
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.queryName(f"{name} at {warehouse.folder.uri}")
-        .outputMode(output_mode)
         .option("checkpointLocation", (warehouse.progress(name) / "checkpoint").uri)
         .foreachBatch(handle_batch)
         .trigger(**trigger)
-        .start()
     )
+    if not aggregated:
+        return writer.start()
+    with _one_state_store_per_core(stream.sparkSession):
+        return writer.outputMode("update").start()
+
+
+@contextmanager
+def _one_state_store_per_core(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, and commits a store per shuffle partition in every batch."""
+    with _settings_lock:
+        partitions = int(spark.conf.get(_PARTITIONS_SETTING))
+        spark.conf.set(_PARTITIONS_SETTING, min(partitions, spark.sparkContext.defaultParallelism))
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS_SETTING, partitions)
 
 
 def drain(*queries: StreamingQuery) -> None:

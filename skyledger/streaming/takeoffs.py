@@ -17,7 +17,7 @@ from skyledger.analytics.tracks import MAX_POSITION_GAP, track_order
 from skyledger.functions.times import follows_within
 from skyledger.operators.dedupe import first_per_key
 from skyledger.operators.lookup import join_unique
-from skyledger.operators.reuse import cached
+from skyledger.operators.reuse import materialized
 from skyledger.schemas import TableSpec
 from skyledger.sources.upsert import UpsertTable
 from skyledger.sources.warehouse import Warehouse
@@ -85,7 +85,7 @@ def start_ground_events(
     events, memory = _event_table(warehouse), UpsertTable(warehouse.table(LAST_FIXES), ["aircraft_key"])
 
     def detect(batch: DataFrame, load: str) -> None:
-        with cached(_continued_tracks(batch, memory.read_matching(batch))) as tracks:
+        with materialized(_continued_tracks(batch, memory.read_matching(batch))) as tracks:
             events.put(_events(tracks, max_gap), load)
             memory.put(_last_fixes(tracks), load)
 

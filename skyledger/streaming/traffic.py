@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.feeds.states import MEASURES, screen_snapshots, state_rows
 from skyledger.functions.geo import CORRIDOR, BoundingBox
-from skyledger.functions.times import epoch_micros, floor_time, interval
+from skyledger.functions.times import floor_time, interval, utc_instant
 from skyledger.schemas import FACT_FLIGHTS, TableSpec
 from skyledger.sources.upsert import UpsertTable
 from skyledger.sources.warehouse import Warehouse
@@ -39,7 +39,7 @@ def start_latest_states(warehouse: Warehouse, messages: DataFrame, every: timede
     states = state_rows(screen_snapshots(messages, require_code=True))
     newest = states.groupBy(F.lower("icao24").alias("icao24")).agg(F.max(state).alias("state"))
     updates = newest.select("icao24", "state.*")
-    return start_consumer(warehouse, LATEST_STATES.name, updates, latest_states(warehouse).put, every, "update")
+    return start_consumer(warehouse, LATEST_STATES.name, updates, latest_states(warehouse).put, every, aggregated=True)
 
 
 def corridor_traffic(warehouse: Warehouse) -> UpsertTable:
@@ -77,9 +77,10 @@ def start_corridor_traffic(
     )
     seen = visits.select(floor_time(F.col("snapshot_time"), width).alias("window_start"), F.inline(counted))
     # Watermarks do not accept zoneless timestamps.
-    seen = seen.withColumn("closes", F.timestamp_micros(epoch_micros(F.col("window_start") + interval(width))))
+    seen = seen.withColumn("closes", utc_instant(F.col("window_start") + interval(width)))
     if max_lateness is not None:
         seen = seen.withWatermark("closes", f"{max_lateness.total_seconds()} seconds")
     counts = (F.count_if(F.col("kind") == kind).alias(kind) for kind in ("aircraft", "airborne", "snapshots"))
     updates = seen.dropDuplicates().groupBy("window_start", "closes").agg(*counts)
-    return start_consumer(warehouse, CORRIDOR_TRAFFIC.name, updates, corridor_traffic(warehouse).put, every, "update")
+    windows = corridor_traffic(warehouse)
+    return start_consumer(warehouse, CORRIDOR_TRAFFIC.name, updates, windows.put, every, aggregated=True)

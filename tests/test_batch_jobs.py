@@ -106,6 +106,8 @@ def test_reports_resolve_to_the_lowest_stored_key_or_a_new_one(spark, warehouse)
     fill(warehouse, DIM_WEATHER, stored, stored, first_key=50)
     feed = messages(spark, report(), report("EGLL"), report("EGLL", temperature=9), report(None), report(None))
     assert [weather.load_weather(warehouse, feed, "same").stored for _ in range(2)] == [3, 0]
+    assert maintenance.compact_weather(warehouse) == 5
+    assert weather.load_weather(warehouse, feed, "same").stored == 0
 
     resolved = values(warehouse.read(weather.WEATHER_OUTCOMES), "msg_id", "outcome", "weather_key")
     _, outcomes, keys = zip(*resolved, strict=True)

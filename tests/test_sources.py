@@ -106,13 +106,13 @@ def test_a_clone_reads_its_source_in_place_and_never_changes_it(spark, tmp_path)
 
 
 def test_upserts_touch_only_their_keys_and_survive_compaction(spark, warehouse):
-    totals = UpsertTable(warehouse.table(TableSpec("totals", {"name": "string", "n": "bigint"})), ["name"])
+    totals = UpsertTable(warehouse.table(TableSpec("totals", {"name": "string", "n": "bigint"})), ["name"], 2)
 
     def merge(load, *rows):
         return totals.merge(frame(spark, "name string, n bigint", rows), [F.sum("n").alias("n")], load)
 
     assert [merge("one", ("a", 1), ("a", 2), ("b", 5)), merge("two", ("a", 4))] == [2, 1]
-    assert totals.compact() == 2
+    assert totals.table.read().count() == 2
     assert [merge("two", ("a", 4)), merge("three", ("b", 1))] == [0, 1]
     assert values(totals.read()) == [("a", 7), ("b", 6)]
 

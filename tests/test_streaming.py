@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
 from datetime import timedelta
 from itertools import pairwise
+from operator import itemgetter
 
+import duckdb
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,6 +15,8 @@ from skyledger.feeds.routing import Feeds
 from skyledger.plans.positions import POSITIONS_JOB
 from skyledger.plans.weather import WEATHER_OUTCOMES
 from skyledger.quality.constraints import orphaned_rows
+from skyledger.queries import live
+from skyledger.queries.catalog import equivalent_sql
 from skyledger.schemas import (
     DIM_AIRCRAFT,
     DIM_AIRPORTS,
@@ -30,6 +35,8 @@ from skyledger.streaming.consumer import drain
 from skyledger.streaming.replay import instalments
 from skyledger.streaming.service import FeedService
 from tests.builders import at, envelopes, flight, message, messages, page, report, snapshot, state, table, values
+from tests.comparison import assert_same_table
+from tests.odd_tables import odd_rows
 
 
 def deliver(warehouse, spec, start, *rows, **options):
@@ -203,3 +210,24 @@ def test_the_board_does_not_care_which_stream_is_ahead(spark, warehouse, order):
         topics[which].publish(batches[which])
         drain(airports.start_airport_board(warehouse, *(topic.stream() for topic in topics), members))
     assert values(airports.airport_board(warehouse)) == [(1, at(0), 2, 7.5, 1, 300.0, None)]
+
+
+@pytest.mark.parametrize(
+    ("spec", "start", "read", "query"),
+    [
+        (LIVE_FLIGHTS, sessions.start_aircraft_sessions, sessions.aircraft_sessions, live.stream_aircraft_sessions),
+        (FACT_FLIGHTS, takeoffs.start_ground_events, takeoffs.ground_events, live.stream_takeoffs_landings),
+        (STG_FLIGHTS, airports.start_delay_alerts, airports.delay_alerts, live.stream_delay_alerts),
+    ],
+    ids=["sessions", "takeoffs", "alerts"],
+)
+def test_batch_borders_do_not_change_a_live_view(spark, warehouse, spec, start, read, query):
+    rows = [{spec.key or "place": key, **row} for key, row in enumerate(odd_rows(seed=4)[spec.name])]
+    random.Random(4).shuffle(rows)
+    if order := {"fact_flights": "snapshot_time", "stg_flights": "id"}.get(spec.name):
+        rows = sorted((row for row in rows if order in row), key=itemgetter(order))
+    size = len(rows) // 5 + 1
+    for first in range(0, len(rows), size):
+        deliver(warehouse, spec, start, *rows[first : first + size])
+    database = duckdb.connect().register(spec.name, table(spark, spec, rows).toArrow())
+    assert_same_table(read(warehouse).toArrow(), database.sql(equivalent_sql(query)).to_arrow_table())
