@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import logging
 import os
+import signal
+import sys
+import threading
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from contextlib import suppress
 from datetime import date, datetime, timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.feeds.routing import Feeds
 from skyledger.feeds.weather import POLLED_STATIONS
@@ -37,6 +39,7 @@ from skyledger.schemas import DIM_AIRPORTS, DIM_WEATHER, FEED_TABLES, FLIGHT_RES
 from skyledger.session import build_session
 from skyledger.sources.databases import Database, DocumentFiles, MongoDatabase
 from skyledger.sources.dataset import read_table, stream_table
+from skyledger.sources.files import SharedPath
 from skyledger.sources.topic import STATE_TOPIC, WEATHER_TOPIC, KafkaTopic
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.producers import WEATHER_INTERVAL
@@ -49,7 +52,7 @@ _JOBS: list[tuple[Job, Sequence[Option]]] = []
 
 
 class JobFailedError(RuntimeError):
-    """A job ran to its end and found that its data is not acceptable."""
+    """A job found that its input is missing or not acceptable."""
 
 
 def _job(*options: Option) -> Callable[[Job], Job]:
@@ -83,6 +86,15 @@ def _responses(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return warehouse.spark.read.schema(FLIGHT_RESPONSES.ddl()).parquet(args.responses)
 
 
+def _wait_for_stop_signal(spark: SparkSession) -> None:
+    """Return on Ctrl-C or SIGTERM, and raise if a stream fails before that."""
+    stopping = threading.Event()
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: stopping.set())
+    while not stopping.is_set():
+        spark.streams.awaitAnyTermination(timeout=1)
+
+
 @_job(_option("--take-over", "folder with one <table>.parquet per table to start from"))
 def create(warehouse: Warehouse, args: Namespace) -> object:
     """Create the tables that are absent and load the calendar."""
@@ -200,12 +212,14 @@ def seed_calendar(warehouse: Warehouse, args: Namespace) -> object:
 def run(warehouse: Warehouse, args: Namespace) -> object:
     """Stream all three feeds into the warehouse: until caught up or, with --every, until interrupted."""
     spark = warehouse.spark
+    if not SharedPath(spark, args.landing).exists():
+        raise JobFailedError(f"there is no folder {args.landing}")
     feeds = Feeds(*(stream_table(spark, args.landing, spec) for spec in FEED_TABLES))
     topics = [KafkaTopic(spark, args.kafka, spec.name) for spec in (STATE_TOPIC, WEATHER_TOPIC) if args.kafka]
     service = FeedService(warehouse, feeds, args.airport, args.stations, args.positions_from, *topics)
     if args.every:
-        with service.running(args.every, args.weather_every), suppress(KeyboardInterrupt):
-            spark.streams.awaitAnyTermination()
+        with service.running(args.every, args.weather_every):
+            _wait_for_stop_signal(spark)
     else:
         service.catch_up()
     return service.build() if args.build else "stopped"
@@ -278,6 +292,13 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _run_job(args: Namespace) -> object:
+    warehouse = Warehouse(build_session(), args.warehouse)
+    if args.job is not create and not warehouse.folder.exists():
+        raise JobFailedError(f"there is no warehouse at {args.warehouse}; 'create' makes one")
+    return args.job(warehouse, args)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
@@ -295,8 +316,8 @@ def main(argv: Sequence[str] | None = None) -> int:
             result.show()
     else:
         try:
-            print(args.job(Warehouse(build_session(), args.warehouse), args))
+            print(_run_job(args))
         except JobFailedError as error:
-            print(f"{args.command} failed: {error}")
+            print(f"{args.command} failed: {error}", file=sys.stderr)
             return 1
     return 0

@@ -12,6 +12,8 @@ def test_run_picks_up_the_files_that_landed_since_the_last_time(spark, warehouse
         messages(spark, body, first_id=msg_id).write.mode("append").parquet(f"{tmp_path}/landing/{feed}.parquet")
 
     command = ["run", warehouse.folder.uri, f"{tmp_path}/landing", "--airport", "any"]
+    main(["create", warehouse.folder.uri])
+    assert main(command) == 1
     land("flight_responses", 1, page(flight(destination="LHR")))
     land("state_messages", 1, snapshot(state()))
     assert main(command) == 0
@@ -27,6 +29,7 @@ def test_run_picks_up_the_files_that_landed_since_the_last_time(spark, warehouse
 def test_batch_commands_pass_on_their_options(spark, warehouse, tmp_path, capsys):
     location, responses = warehouse.folder.uri, str(tmp_path / "responses")
     messages(spark, page(flight(destination="LHR"), flight("2"))).write.parquet(responses)
+    assert [main([command, location]) for command in ("check", "create", "check")] == [1, 0, 0]
     main(["stage-flights", location, responses, "--airport", "LHR", "--load", "monday"])
     assert "stored=1, rejected=0" in capsys.readouterr().out
     main(["build-dimensions", location])
