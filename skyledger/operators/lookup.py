@@ -1,4 +1,4 @@
-"""Dimension lookups, and pruning of a large table to the time span that a load touches."""
+"""Joins to dimensions and other sides that hold each key once."""
 
 from __future__ import annotations
 
@@ -38,14 +38,3 @@ def by_code(members: DataFrame, code: str, key: str, *attributes: str) -> DataFr
     Parquet cannot enforce unique codes, and a repeated one must not multiply the rows that look it up.
     """
     return members.groupBy(code).agg(F.min(key).alias(key), *(F.min_by(name, key).alias(name) for name in attributes))
-
-
-def time_span(rows: DataFrame, column: str) -> tuple[Column, Column]:
-    """The earliest and latest time in ``column`` as literals, which are null if there is none."""
-    bounds = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    return F.lit(bounds[0]).cast("timestamp_ntz"), F.lit(bounds[1]).cast("timestamp_ntz")
-
-
-def in_span_of(rows: DataFrame, column: str) -> Column:
-    """A filter for the time span of ``rows``. Its bounds are literals, so Parquet skips what lies outside."""
-    return F.col(column).between(*time_span(rows, column))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from skyledger.feeds.weather import METRIC_MEASURES, REPORT_IDENTITY, metric_value, overflows, screen_reports
 from skyledger.operators.dedupe import first_per_key
 from skyledger.operators.keys import with_row_numbers
-from skyledger.operators.lookup import in_span_of, join_unique
+from skyledger.operators.lookup import join_unique
+from skyledger.operators.pruning import at_times_of
 from skyledger.operators.reuse import cached
 from skyledger.plans.staging import LoadReport
 from skyledger.schemas import DIM_WEATHER, STG_WEATHER, TableSpec
@@ -61,13 +62,13 @@ def load_weather(warehouse: Warehouse, messages: DataFrame, load: str | None = N
     """Insert the reports that ``dim_weather`` has not seen, and record every accepted message's outcome.
 
     The dimension itself is the memory of what was seen, so a report is recognised however late it comes.
-    Only the part of it in the time span of the load is read.
+    Only the part of it around the load's own times is read.
     """
     load, dimension = load or new_load_name(), warehouse.table(DIM_WEATHER)
     with cached(screen_reports(messages)) as screened:
         rejected = warehouse.quarantine(WEATHER_JOB, screened, load)
         reports = screened.where(F.col("reason").isNull())
-        in_span = in_span_of(reports, "observation_time")
+        in_span = at_times_of(reports, "observation_time")
         stored = dimension.insert_missing(first_reports(reports), REPORT_IDENTITY, load, among=in_span)
         candidates = dimension.read().where(in_span | F.col("observation_time").isNull())
         warehouse.table(WEATHER_OUTCOMES).append(report_outcomes(reports, candidates, load), load)

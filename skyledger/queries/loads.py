@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +11,10 @@ from skyledger.feeds.envelope import HTTP_OK
 from skyledger.feeds.states import screen_snapshots, state_rows, states_inside
 from skyledger.operators.lookup import lookup
 from skyledger.operators.reuse import materialize
+from skyledger.operators.together import run_together
 from skyledger.plans import dates, dimensions, positions, provision, schedules, staging, triage, weather
 from skyledger.plans.export import export_warehouse
-from skyledger.quality.audits import fact_column_profile, row_counts
+from skyledger.quality.audits import fact_column_profile
 from skyledger.queries.common import (
     CALENDAR_SQL,
     LOAD_CUTS,
@@ -40,6 +41,7 @@ from skyledger.schemas import (
     STG_WEATHER,
     WAREHOUSE_TABLES,
     WEATHER_MESSAGES,
+    TableSpec,
 )
 from skyledger.sources.databases import Database, DocumentFiles, embedded_database
 from skyledger.sources.dataset import read_table
@@ -190,9 +192,13 @@ def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     contents = {spec.name: read_table(spark, data_dir, spec) for spec in PRIMARY_TABLES}
     provision.create_warehouse(spark, location, contents)
     warehouse = provision.create_warehouse(spark, location, contents)
-    widths = F.create_map(*(F.lit(value) for spec in WAREHOUSE_TABLES for value in (spec.name, len(spec.columns))))
-    counts = row_counts({spec.name: warehouse.read(spec) for spec in WAREHOUSE_TABLES})
-    return counts.select("table_name", widths[F.col("table_name")].alias("column_count"), "row_count")
+
+    def measure(spec: TableSpec) -> DataFrame:
+        stored = spark.read.parquet(warehouse.table(spec).data_folder().uri)
+        width = F.lit(len(spec.columns.keys() & stored.columns))
+        return stored.agg(F.lit(spec.name), width, F.count("*")).toDF("table_name", "column_count", "row_count")
+
+    return reduce(DataFrame.union, run_together(spark, *(partial(measure, spec) for spec in WAREHOUSE_TABLES)))
 
 
 CREATE_WAREHOUSE_SQL = f"""WITH {CALENDAR_SQL}

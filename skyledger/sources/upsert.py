@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.dedupe import first_per_key
-from skyledger.operators.lookup import in_span_of
+from skyledger.operators.pruning import at_times_of
 from skyledger.sources.table import Table
 
 
@@ -36,7 +36,7 @@ class UpsertTable:
         """The current rows of the keys in ``rows``. ``time_column`` names a key that limits the files read."""
         stored = self.table.read()
         if time_column:
-            stored = stored.where(in_span_of(rows, time_column))
+            stored = stored.where(at_times_of(rows, time_column))
         return self._current(stored.join(rows.select(*self.keys).distinct(), self.keys, "left_semi"))
 
     def put(self, rows: DataFrame, load: str) -> int:

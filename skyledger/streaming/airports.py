@@ -18,7 +18,7 @@ from skyledger.functions.codes import iata_code
 from skyledger.functions.times import HOUR, floor_time
 from skyledger.functions.units import is_late
 from skyledger.operators.dedupe import first_per_key
-from skyledger.operators.lookup import in_span_of
+from skyledger.operators.pruning import at_times_of
 from skyledger.operators.reuse import cached, materialized
 from skyledger.operators.together import run_together
 from skyledger.plans.schedules import with_airport_key
@@ -64,7 +64,7 @@ BOARD = TableSpec(
 
 def _uncounted_flights(counted: Table, fetches: DataFrame, load: str) -> DataFrame:
     """The first fetch of each flight that no earlier batch brought. A replayed batch gets the same rows again."""
-    among = in_span_of(fetches, "scheduled_departure") if counted.loads() else None
+    among = at_times_of(fetches, "scheduled_departure") if counted.loads() else None
     counted.insert_missing(first_per_key(fetches, FLIGHT_IDENTITY, ["id"]), FLIGHT_IDENTITY, load, among)
     return counted.read_loaded(load)
 
@@ -151,7 +151,7 @@ def start_airport_board(
 
     def hourly_weather(reports: DataFrame, load: str) -> DataFrame:
         counted = warehouse.table(COUNTED_REPORTS)
-        among = in_span_of(reports, "observation_time") if counted.loads() else None
+        among = at_times_of(reports, "observation_time") if counted.loads() else None
         counted.insert_missing(reports.select(*REPORT_IDENTITY).distinct(), REPORT_IDENTITY, load, among)
         # A repeated time is counted once, but its readings still bear on the minimum and maximum.
         new_times = counted.read_loaded(load).select(*REPORT_IDENTITY, F.lit(1).alias("reports"))

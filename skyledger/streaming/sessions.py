@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.times import interval, time_bucket
-from skyledger.operators.lookup import time_span
+from skyledger.operators.pruning import overlaps, time_spans
 from skyledger.schemas import TableSpec
 from skyledger.sources.upsert import UpsertTable
 from skyledger.sources.warehouse import Warehouse
@@ -76,11 +76,10 @@ def start_aircraft_sessions(
     sessions, seen = _session_table(warehouse), warehouse.table(SIGHTINGS)
 
     def extend(batch: DataFrame, load: str) -> None:
-        first, last = time_span(batch, "snapshot_time")
-        in_span = F.col("snapshot_time").between(first, last)
-        seen.insert_missing(batch.distinct(), list(SIGHTINGS.columns), load, among=in_span)
-        in_reach = (F.col("last_seen") >= first - interval(gap)) & (F.col("first_seen") <= last + interval(gap))
-        stored = sessions.read(in_reach).where(F.col("sightings") > 0)
+        spans = time_spans(batch, "snapshot_time", margin=gap)
+        nearby = overlaps(spans, "snapshot_time", "snapshot_time")
+        seen.insert_missing(batch.distinct(), list(SIGHTINGS.columns), load, among=nearby)
+        stored = sessions.read(overlaps(spans, "first_seen", "last_seen")).where(F.col("sightings") > 0)
         sessions.put(_extend_sessions(stored, _short_spans(seen.read_loaded(load), gap), gap), load)
 
     states = documents.select("snapshot_time", F.explode("states.icao24").alias("icao24")).dropna()

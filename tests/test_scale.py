@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from skyledger.analytics import enrichment, flights, tracks, views
 from skyledger.feeds.flights import screen_pages, staging_rows
+from skyledger.operators.pruning import at_times_of
 from skyledger.plans.layout import SCHEDULE_LOOKUPS, LookupLayout
 from skyledger.plans.positions import position_facts
 from skyledger.queries import checks, enrichments, operations, reports
@@ -65,6 +66,14 @@ def test_the_copied_side_of_the_grid_join_is_never_broadcast(spark, data_dir, pl
     assert "Broadcast" not in plan(operations.close_aircraft_pairs(spark, data_dir))
 
 
+def test_a_late_report_does_not_draw_in_the_weeks_between(spark, data_dir, plan):
+    times = [datetime(2026, 12, 2, 6), datetime(2026, 12, 27, 6), datetime(2026, 12, 28, 6), None]
+    load = table(spark, DIM_WEATHER, [{"observation_time": time} for time in times])
+    stored = plan(read_table(spark, data_dir, DIM_WEATHER).where(at_times_of(load, "observation_time")))
+    pushed = re.search("PushedFilters: (.*)", stored)[1]
+    assert re.findall(r"2026-12-(\d\d)T06:00", pushed) == ["02", "02", "27", "28"]
+
+
 def test_hot_flights_get_the_same_history_in_slices(spark):
     draw = random.Random(1)
     fetches = [
