@@ -35,7 +35,15 @@ from skyledger.plans import (
 )
 from skyledger.quality import constraints
 from skyledger.queries.catalog import all_queries
-from skyledger.schemas import DIM_AIRPORTS, DIM_WEATHER, FEED_TABLES, FLIGHT_RESPONSES, PRIMARY_TABLES, STG_FLIGHTS
+from skyledger.schemas import (
+    DIM_AIRPORTS,
+    DIM_WEATHER,
+    FEED_TABLES,
+    FLIGHT_RESPONSES,
+    LIVE_FLIGHTS,
+    PRIMARY_TABLES,
+    STG_FLIGHTS,
+)
 from skyledger.session import build_session
 from skyledger.sources.databases import Database, DocumentFiles, MongoDatabase
 from skyledger.sources.dataset import read_table, stream_table
@@ -95,11 +103,20 @@ def _wait_for_stop_signal(spark: SparkSession) -> None:
         spark.streams.awaitAnyTermination(timeout=1)
 
 
-@_job(_option("--take-over", "folder with one <table>.parquet per table to start from"))
+def _database(url: str) -> Database:
+    login = {name: os.environ.get(f"SKYLEDGER_DB_{name.upper()}") for name in ("user", "password")}
+    return Database(url, {name: value for name, value in login.items() if value})
+
+
+@_job(_option("--take-over", "tables to start from: a folder with one <table>.parquet each, or a JDBC URL"))
 def create(warehouse: Warehouse, args: Namespace) -> object:
     """Create the tables that are absent and load the calendar."""
-    spark, source = warehouse.spark, args.take_over
-    contents = {spec.name: read_table(spark, source, spec) for spec in PRIMARY_TABLES} if source else {}
+    spark, source, contents = warehouse.spark, args.take_over or "", {}
+    if source.startswith("jdbc:"):
+        relational = (spec for spec in PRIMARY_TABLES if spec is not LIVE_FLIGHTS)
+        contents = {spec.name: _database(source).read(spark, spec.name, spec.key) for spec in relational}
+    elif source:
+        contents = {spec.name: read_table(spark, source, spec) for spec in PRIMARY_TABLES}
     return provision.create_warehouse(spark, warehouse.folder.uri, contents).folder.uri
 
 
@@ -265,13 +282,11 @@ def predict(warehouse: Warehouse, args: Namespace) -> object:
 )
 def deliver(warehouse: Warehouse, args: Namespace) -> object:
     """Export the star schema to a relational database and the archive to a document store."""
-    login = {name: os.environ.get(f"SKYLEDGER_DB_{name.upper()}") for name in ("user", "password")}
-    database = Database(args.jdbc_url, {name: value for name, value in login.items() if value})
     if args.mongo_database:
         documents = MongoDatabase(args.documents, args.mongo_database)
     else:
         documents = DocumentFiles(args.documents)
-    return export.export_warehouse(warehouse, database, documents, args.append)
+    return export.export_warehouse(warehouse, _database(args.jdbc_url), documents, args.append)
 
 
 def _parser() -> ArgumentParser:

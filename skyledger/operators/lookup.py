@@ -14,13 +14,16 @@ def join_unique(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str =
     There is no broadcast hint because sides grow. Spark broadcasts one while its size is under the threshold, and
     beyond that shuffles both and splits the partitions of hot keys.
     """
-    return rows.join(_with_own_shuffle(side, on), list(on), how)
+    return _forget_partitioning(rows.join(_forget_partitioning(side, on), list(on), how), on)
 
 
-def _with_own_shuffle(side: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # Spark splits a skewed join only if both its inputs come straight from a shuffle. A side that was just grouped
-    # by the join keys would reuse that partitioning instead, unless an expression hides that the keys are the same.
-    return side.withColumns({key: F.least(key, key) for key in keys})
+def _forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep Spark from reusing a partitioning by ``keys``, through an expression that leaves their values as they are.
+
+    Spark splits a skewed join only if both inputs come straight from a shuffle and nothing after it relies on its
+    partitioning. Otherwise the hot key stays in one task, for the join and for all that follows.
+    """
+    return rows.withColumns({key: F.least(key, key) for key in keys})
 
 
 def lookup(rows: DataFrame, value: Column, members: DataFrame, on: str, take: Mapping[str, str]) -> DataFrame:
@@ -29,7 +32,7 @@ def lookup(rows: DataFrame, value: Column, members: DataFrame, on: str, take: Ma
     ``members`` must be unique in ``on``. The join scales like ``join_unique``.
     """
     side = members.selectExpr(f"`{on}` AS _member", *(f"`{source}` AS `{name}`" for name, source in take.items()))
-    return rows.join(_with_own_shuffle(side, ["_member"]), value == F.col("_member"), "left").drop("_member")
+    return rows.join(_forget_partitioning(side, ["_member"]), value == F.col("_member"), "left").drop("_member")
 
 
 def by_code(members: DataFrame, code: str, key: str, *attributes: str) -> DataFrame:

@@ -78,10 +78,15 @@ def load_positions(
     return LoadReport(stored, rejected)
 
 
-def missed_states(archive: DataFrame, facts: DataFrame) -> DataFrame:
-    """The coded states of archived snapshots that have no fact. Identical documents count once."""
+def missed_snapshots(archive: DataFrame, facts: DataFrame) -> DataFrame:
+    """The ``snapshot_time`` values of the archive that no fact has."""
     loaded = facts.select("snapshot_time").dropna().distinct()
-    documents = join_unique(archive.select(*LIVE_FLIGHTS.columns), loaded, ["snapshot_time"], "left_anti").distinct()
+    return archive.select("snapshot_time").distinct().join(loaded, "snapshot_time", "left_anti")
+
+
+def archived_states(archive: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The coded states that the archive holds for some ``snapshots``. Identical documents count once."""
+    documents = join_unique(archive.select(*LIVE_FLIGHTS.columns), snapshots, ["snapshot_time"], "left_semi").distinct()
     states = documents.select("snapshot_time", F.posexplode("states").alias("state_index", "state"))
     flat = states.select(F.lit(None).cast("bigint").alias("msg_id"), "snapshot_time", "state_index", "state.*")
     return flat.where(F.col("icao24").isNotNull()).withColumnRenamed("baro_altitude", "altitude")
@@ -89,5 +94,10 @@ def missed_states(archive: DataFrame, facts: DataFrame) -> DataFrame:
 
 def backfill_positions(warehouse: Warehouse) -> int:
     """Reload from the archive the snapshots that the position consumer missed; return the facts added."""
-    with materialized(missed_states(warehouse.read(LIVE_FLIGHTS), warehouse.read(FACT_FLIGHTS))) as states:
+    archive = warehouse.read(LIVE_FLIGHTS)
+    # Once the missed times are written, Spark sees how few they are and picks them out without shuffling the archive.
+    with (
+        materialized(missed_snapshots(archive, warehouse.read(FACT_FLIGHTS))) as missed,
+        materialized(archived_states(archive, missed)) as states,
+    ):
         return append_positions(warehouse, states, new_load_name("backfill"))

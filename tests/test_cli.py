@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from skyledger import Warehouse
 from skyledger.cli import main
-from skyledger.schemas import DIM_WEATHER, FACT_FLIGHTS, LIVE_FLIGHTS, STG_FLIGHTS, STG_WEATHER
+from skyledger.schemas import DIM_DATE, DIM_WEATHER, FACT_FLIGHTS, LIVE_FLIGHTS, STG_FLIGHTS, STG_WEATHER
+from skyledger.sources.databases import embedded_database
 from tests.builders import flight, messages, page, report, snapshot, state, table, values
 
 
@@ -39,6 +41,29 @@ def test_batch_commands_pass_on_their_options(spark, warehouse, tmp_path, capsys
     assert values(warehouse.read(FACT_FLIGHTS), "estimated_co2_kg") == [30]
 
 
+def test_a_warehouse_is_built_delivered_and_taken_over_again(spark, warehouse, tmp_path):
+    location, responses, copy = warehouse.folder.uri, str(tmp_path / "responses"), str(tmp_path / "copy")
+    messages(spark, page(flight()) | snapshot(state()) | report()).write.parquet(responses)
+    url = embedded_database(spark, str(tmp_path / "database")).url
+    commands = [
+        ["create"],
+        ["load-flights", responses],
+        ["load-states", responses],
+        ["load-weather", responses],
+        ["update-star"],
+        ["build-complete-facts"],
+        ["complete-weather"],
+        ["seed-calendar", "--end", "2031-01-01", "--holidays", "france"],
+        ["deliver", url, str(tmp_path / "documents")],
+    ]
+    assert [main([name, location, *options]) for name, *options in commands] == [0] * len(commands)
+    assert [warehouse.read(spec).count() for spec in (FACT_FLIGHTS, DIM_WEATHER, DIM_DATE)] == [3, 1, 1827]
+
+    assert main(["create", copy, "--take-over", url]) == 0
+    for spec in (FACT_FLIGHTS, DIM_WEATHER, DIM_DATE):
+        assert values(Warehouse(spark, copy).read(spec), *spec.columns) == values(warehouse.read(spec), *spec.columns)
+
+
 def test_bad_data_gives_a_failing_exit_status(spark, warehouse):
     warehouse.table(DIM_WEATHER).append(table(spark, DIM_WEATHER, [{"airport_key": 9, "temperature": 1e9}]))
     assert [main([command, warehouse.folder.uri]) for command in ("check", "clean-weather")] == [1, 1]

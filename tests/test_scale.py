@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from skyledger.analytics import enrichment, flights, tracks, views
 from skyledger.feeds.flights import screen_pages, staging_rows
+from skyledger.operators.dedupe import first_per_key
+from skyledger.operators.lookup import join_unique
 from skyledger.operators.pruning import at_times_of
 from skyledger.plans.layout import SCHEDULE_LOOKUPS, LookupLayout
 from skyledger.plans.positions import position_facts
@@ -140,16 +142,34 @@ def test_lookups_can_skip_most_files(spark, tmp_path, plan):
     assert re.search("PartitionFilters: .*observation_date", week) and "EqualTo(airport_icao,LFPG)" in week
 
 
-def test_a_hot_key_is_split_when_its_dimension_is_too_large_to_broadcast(spark, plan):
+@pytest.fixture
+def without_broadcasts(spark):
+    """A session in which small tables are joined like huge ones."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     session.conf.set("spark.sql.shuffle.partitions", 64)
-    states = session.range(60_000).selectExpr(
+    return session
+
+
+def hot_states(session):
+    return session.range(60_000).selectExpr(
         "xxhash64(id) AS msg_id", "IF(id % 3 = 0, '0', string(id % 999)) AS icao24", "localtimestamp() AS snapshot_time"
     )
-    aircraft = session.range(999).selectExpr("id AS aircraft_key", "string(id) AS icao24")
-    facts = position_facts(states, aircraft, table(session, DIM_DATE, []))
+
+
+def test_a_hot_key_is_split_when_its_dimension_is_too_large_to_broadcast(without_broadcasts, plan):
+    aircraft = without_broadcasts.range(999).selectExpr("id AS aircraft_key", "string(id) AS icao24")
+    facts = position_facts(hot_states(without_broadcasts), aircraft, table(without_broadcasts, DIM_DATE, []))
     assert len(facts.collect()) == 60_000
     assert "skew=true" in plan(facts)
+
+
+def test_a_window_after_a_join_does_not_inherit_its_hot_partition(without_broadcasts, plan):
+    states = hot_states(without_broadcasts)
+    joined = join_unique(states, states.groupBy("icao24").count(), ["icao24"], "left")
+    first = first_per_key(joined, ["icao24", "msg_id"], ["count"])
+    assert len(first.collect()) == 60_000
+    assert "skew=true" in plan(first)
