@@ -14,10 +14,10 @@ from math import pi
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.analytics.enrichment import AIRPORT_RADIUS_KM
 from skyledger.analytics.tracks import MAX_POSITION_GAP, MAX_SPEED_KMH, airborne_runs, implied_speed_kmh, track_order
 from skyledger.analytics.views import track_points
 from skyledger.functions.geo import bearing, cross_track_km, great_circle_km, row_point
+from skyledger.functions.times import follows_within
 from skyledger.operators.graph import connected_components
 from skyledger.operators.lookup import lookup
 from skyledger.operators.reuse import materialize
@@ -33,9 +33,11 @@ _PARTS = 3
 class PathRules:
     """Thresholds for what counts as a whole flight, a usual path, a detour and a hold."""
 
-    # A leg is a whole flight if it has this many positions and both its ends are this low, near an airport.
+    # A leg is a whole flight if it has this many positions and, at both ends, the aircraft was this close to an
+    # airport: on the ground or, failing a position there, this low.
     min_positions: int = 4
-    max_end_altitude_m: float = 4000.0
+    airport_radius_km: float = 10.0
+    max_end_altitude_m: float = 1000.0
     # Flights less than a cell apart share a path, which is usual with this many flights and this share of its route.
     cell_km: float = 10.0
     min_flights: int = 2
@@ -51,13 +53,26 @@ DEFAULT_RULES = PathRules()
 
 
 def _plausible_points(facts: DataFrame) -> DataFrame:
-    """Track points with their ``heading``, without the bad fixes that would look like detours."""
-    timed_point = "snapshot_time", "latitude", "longitude"
-    before, here = F.col("previous"), F.struct(*timed_point)
-    points = track_order().with_previous(track_points(facts), *timed_point)
-    reachable = points.where(before.isNull() | (implied_speed_kmh(before, here) <= MAX_SPEED_KMH))
-    heading = F.when(great_circle_km(before, here) > 1, bearing(before, here))
-    return reachable.select("aircraft_key", *timed_point, "altitude", "on_ground", heading.alias("heading"))
+    """Track points without the bad fixes that would look like detours.
+
+    Each has its ``heading``, and as ``ground_before`` and ``ground_after`` a neighbour that was on the ground.
+    """
+    fix = "snapshot_time", "latitude", "longitude", "on_ground"
+    before, here, after = F.col("previous"), F.struct(*fix), F.col("next")
+
+    def connected(a: Column, b: Column) -> Column:
+        in_time = follows_within(a["snapshot_time"], b["snapshot_time"], MAX_POSITION_GAP)
+        return in_time & (implied_speed_kmh(a, b) <= MAX_SPEED_KMH)
+
+    points = track_order().with_next(track_order().with_previous(track_points(facts), *fix), *fix)
+    return points.where(before.isNull() | (implied_speed_kmh(before, here) <= MAX_SPEED_KMH)).select(
+        "aircraft_key",
+        *fix,
+        "altitude",
+        F.when(great_circle_km(before, here) > 1, bearing(before, here)).alias("heading"),
+        F.when(before["on_ground"] & connected(before, here), before).alias("ground_before"),
+        F.when(after["on_ground"] & connected(here, after), after).alias("ground_after"),
+    )
 
 
 def _whole_flights(points: DataFrame, airports: DataFrame, rules: PathRules) -> DataFrame:
@@ -71,14 +86,14 @@ def _whole_flights(points: DataFrame, airports: DataFrame, rules: PathRules) ->
         "turned_degrees": turn,
         "jumps": lambda a, b: (implied_speed_kmh(a, b) > MAX_SPEED_KMH).cast("int"),
     }
-    low_ends = F.greatest("first.altitude", "last.altitude", F.lit(0.0)) <= rules.max_end_altitude_m
-    legs = airborne_runs(points, MAX_POSITION_GAP, steps, ["altitude", "heading"])
-    legs = legs.where((F.col("rows") >= rules.min_positions) & (F.col("jumps") == 0) & low_ends)
+    legs = airborne_runs(points, MAX_POSITION_GAP, steps, ["altitude", "heading", "ground_before", "ground_after"])
+    legs = legs.where((F.col("rows") >= rules.min_positions) & (F.col("jumps") == 0))
 
     sites = airports.select("airport_key", "iata_code", row_point().alias("site"))
-    for end, side in (("first", "departure"), ("last", "arrival")):
-        at_end = legs.withColumns({name: F.col(f"{end}.{name}") for name in ("latitude", "longitude")})
-        located = with_nearest_airport(at_end, airports, AIRPORT_RADIUS_KM)
+    for side, end, ground in (("departure", "first", "ground_before"), ("arrival", "last", "ground_after")):
+        low_end = F.when(F.col(f"{end}.altitude") <= rules.max_end_altitude_m, F.col(end))
+        place = {name: F.coalesce(f"{end}.{ground}.{name}", low_end[name]) for name in ("latitude", "longitude")}
+        located = with_nearest_airport(legs.withColumns(place), airports, rules.airport_radius_km)
         names = {f"{side}_iata": "iata_code", side: "site"}
         legs = lookup(located, F.col("nearest.airport_key"), sites, "airport_key", names)
     return legs.where(F.col("departure_iata") != F.col("arrival_iata")).select(

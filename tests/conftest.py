@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from skyledger import Warehouse, build_session
+from tests.odd_tables import odd_rows, write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -35,6 +36,13 @@ def sample_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def data_dirs(spark: SparkSession, sample_data: Path, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+    """Two full sets of tables: the 'sample' ones and the hostile, 'odd' ones."""
+    odd = write_tables(tmp_path_factory.mktemp("odd"), odd_rows(seed=1))
+    return {"sample": str(sample_data / "sf0.01"), "odd": odd}
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     """An empty warehouse."""

@@ -19,18 +19,20 @@ from skyledger.schemas import DIM_AIRPORTS, DIM_WEATHER, FACT_FLIGHTS, STG_FLIGH
 from tests.builders import START, at, frame, table, values
 from tests.comparison import connect, exact_pagerank
 
+on_odd_tables_too = pytest.mark.parametrize("data_dir", ["sample", "odd"], indirect=True)
 
-@pytest.fixture(scope="module")
-def data_dir(sample_data):
-    return str(sample_data / "sf0.01")
 
+@pytest.fixture
+def data_dir(request, data_dirs):
+    return data_dirs[getattr(request, "param", "sample")]
 
-@pytest.fixture(scope="module")
+
+@pytest.fixture
 def staging(data_dir):
     return connect(data_dir).sql(f"WITH {CURRENT_FLIGHTS_SQL} SELECT * FROM coded_flights").df()
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def flights(data_dir):
     return connect(data_dir).sql(f"WITH {CURRENT_FLIGHTS_SQL} SELECT * FROM current_flights").df()
 
@@ -48,6 +50,7 @@ def error_ratio(scored, training, outcome):
     return (scored[outcome] - scored.predicted_delay_min).abs().mean() / baseline_error
 
 
+@on_odd_tables_too
 def test_airport_ranks_match_the_linear_system(spark, data_dir, flights):
     flown = flights[(flights.status != "cancelled") & (flights.departure_iata != flights.arrival_iata)]
     edges = [(*route, count) for route, count in flown.groupby(["departure_iata", "arrival_iata"]).size().items()]
@@ -56,6 +59,7 @@ def test_airport_ranks_match_the_linear_system(spark, data_dir, flights):
     assert sum(scores.values()) == pytest.approx(1)
 
 
+@on_odd_tables_too
 def test_percentiles_are_within_their_rank_error(spark, data_dir, flights):
     delays_at = flights.dropna(subset="arrival_delay").groupby("arrival_iata").arrival_delay.apply(sorted)
     found = values(reports.approx_delay_percentiles(spark, data_dir))
@@ -66,7 +70,8 @@ def test_percentiles_are_within_their_rank_error(spark, data_dir, flights):
             assert estimate in delays_at[airport][first - 1 : last]
 
 
-def test_fleet_sizes_of_the_sample(spark, data_dir, staging):
+@on_odd_tables_too
+def test_fleet_sizes_are_close_to_the_true_counts(spark, data_dir, staging):
     visits = staging[staging.aircraft_icao24.str.len() > 0].dropna(subset=["flight_date", "arrival_iata"])
     fleets = {}
     for airport, day, code in zip(visits.arrival_iata, visits.flight_date.dt.date, visits.aircraft_icao24, strict=True):
@@ -108,6 +113,16 @@ def test_streamed_arrival_delays_beat_the_median(spark, data_dir, staging):
     assert error_ratio(scored, departed[~later], "arrival_delay") < 0.5
 
 
+@pytest.mark.parametrize("data_dir", ["odd"], indirect=True)
+def test_odd_flights_get_a_prediction_too(spark, data_dir, flights, staging):
+    later = flights[flights.scheduled_departure >= predictions.CUTOFF]
+    assert with_predictions(later, predictions.predict_late_arrival(spark, data_dir)).prediction_probability.max() <= 1
+    streamed = staging[staging.ingestion_date >= predictions.CUTOFF].dropna(subset="departure_delay")
+    scored = with_predictions(streamed, predictions.stream_delay_scoring(spark, data_dir))
+    inputs = [name for name in staging.columns if name != "id"]
+    assert scored.groupby(inputs, dropna=False).predicted_delay_min.nunique().max() == 1
+
+
 def test_forecasts_beat_repeating_last_week(spark, data_dir, flights):
     flown = flights[flights.status != "cancelled"]
     counts = flown.groupby([flown.arrival_iata, flown.scheduled_arrival.dt.date]).size().to_dict()
@@ -167,15 +182,17 @@ def test_paths_are_learnt_and_odd_flights_flagged(spark):
         angles = [turn * math.pi / 3 for turn in range(1, 7)]
         circle = [(0.1 * math.sin(angle), 3.1 - 0.1 * math.cos(angle)) for angle in angles]
         points[16:16] = circle * circuits + [(40.0, 40.0)] * bad_fix
+        fixes = [(*points[0], True), *((*point, False) for point in points), (*points[-1], True)]
         return [
-            {"aircraft_key": aircraft, "snapshot_time": at(150 + 3 * step), "on_ground": False}
+            {"aircraft_key": aircraft, "snapshot_time": at(150 + 3 * step), "on_ground": on_ground}
             | {"latitude": y, "longitude": x}
-            for step, (y, x) in enumerate(points)
+            for step, (y, x, on_ground) in enumerate(fixes)
         ]
 
     direct = [track(1, 0.0), track(2, 0.03), track(3, -0.03, bad_fix=True), track(4, 0.0, circuits=2)]
     northern, detour = [track(5, 0.5), track(6, 0.53)], [track(7, -1.5)]
-    facts = table(spark, FACT_FLIGHTS, sum([*direct, *northern, *detour], []))
+    never_landed = track(8, 0.0)[:-1]
+    facts = table(spark, FACT_FLIGHTS, sum([*direct, *northern, *detour, never_landed], []))
     sites = [{"iata_code": code, "latitude": 0.0, "longitude": x} for code, x in [("AAA", 0.0), ("BBB", 4.0)]]
     found = cluster_paths(facts, table(spark, DIM_AIRPORTS, sites))
     assert values(found, "aircraft_key", "path_no", "is_usual_path", "is_detour", "is_holding") == [

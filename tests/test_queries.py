@@ -1,14 +1,18 @@
-"""Every query against its equivalent SQL, on the sample tables and on hostile ones."""
+"""Every query against its equivalent SQL, on the sample tables, on hostile ones and on empty ones."""
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from skyledger.queries import loads, steps, streams
 from skyledger.queries.catalog import all_queries, equivalent_sql
+from skyledger.schemas import PRIMARY_TABLES
 from tests.comparison import assert_same_table, connect
-from tests.odd_tables import odd_rows, write_tables
+from tests.odd_tables import write_tables
 
 QUERIES = {name: query for name, query in all_queries().items() if equivalent_sql(query)}
 
@@ -27,12 +31,6 @@ FREE_COLUMNS = {
 }
 
 
-@pytest.fixture(scope="module")
-def data_dirs(spark, sample_data, tmp_path_factory):
-    odd = write_tables(tmp_path_factory.mktemp("odd"), odd_rows(seed=1))
-    return {"sample": str(sample_data / "sf0.01"), "odd": odd}
-
-
 @pytest.fixture(scope="module")
 def results(request, spark, data_dirs):
     """The selected queries, run a few at a time because each mostly waits for small Spark jobs."""
@@ -53,3 +51,40 @@ def test_query_matches_its_sql(name, data, results, data_dirs):
     actual = results[name, data].result()
     assert expected.num_rows > 0
     assert_same_table(actual.drop_columns(FREE_COLUMNS.get(name, [])), expected)
+
+
+def test_every_query_copes_with_empty_tables(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {})
+
+    def run(query):
+        actual = query(spark, data_dir).toArrow()
+        if sql := equivalent_sql(query):
+            expected = connect(data_dir).sql(sql).to_arrow_table()
+            assert_same_table(actual.select(expected.column_names), expected)
+
+    with ThreadPoolExecutor(4) as threads:
+        list(threads.map(run, all_queries().values()))
+
+
+def test_documents_hold_the_archived_states(spark, data_dirs):
+    documents = steps.build_snapshot_document(spark, data_dirs["odd"]).collect()
+    found = [
+        (document.msg_id, index, document.snapshot_time, document.flights_count, *state.values())
+        for document in documents
+        for index, state in enumerate(json.loads(document.states))
+    ]
+    assert sorted(found) == sorted(connect(data_dirs["odd"]).sql(streams.STREAM_SNAPSHOT_ARCHIVE_SQL).fetchall())
+
+
+def test_an_export_delivers_every_row(spark, data_dirs):
+    database = connect(data_dirs["odd"])
+    stored = {spec.name: database.sql(f"SELECT count(*) FROM {spec.name}").fetchall()[0][0] for spec in PRIMARY_TABLES}
+    deliveries = loads.export_warehouse_to_database(spark, data_dirs["odd"]).collect()
+    assert {row.table_name: row.delivered_rows for row in deliveries} == stored | {"stg_weather": 0}
+
+
+def test_every_year_has_its_seasons_and_nine_holidays(spark, data_dirs):
+    days = loads.fill_seasons_and_holidays(spark, data_dirs["odd"]).collect()
+    seasons = ["Winter"] * 2 + ["Spring"] * 3 + ["Summer"] * 3 + ["Autumn"] * 3 + ["Winter"]
+    assert all(day.season == seasons[day.full_date.month - 1] for day in days)
+    assert Counter(day.full_date.year for day in days if day.is_holiday) == dict.fromkeys(range(2026, 2031), 9)
