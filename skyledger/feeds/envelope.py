@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from skyledger.operators.reuse import with_column_once
 HTTP_OK = 200
 HTTP_TOO_MANY_REQUESTS = 429
 
+_JSON_SPACE = " \t\r\n"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
 
@@ -22,7 +26,8 @@ def decode(messages: DataFrame, fields: str, rate_limited: bool = False) -> Data
     """
     succeeded = F.col("status_code").eqNullSafe(HTTP_OK)
     # Spark's parsers stop after the first JSON value. Inside this wrapper, anything after it is an error.
-    wrapped = F.when(succeeded, F.concat(F.lit('{"bodies":['), "value", F.lit('],"complete":true}')))
+    wrapped = F.concat(F.lit('{"bodies":['), "value", F.lit('],"complete":true}'))
+    wrapped = F.when(succeeded & _could_be_object(F.col("value")), wrapped)
     wrapper = f"bodies: array<struct<{fields}>>, complete: boolean"
 
     def only_body(parsed: Column) -> Column:
@@ -44,6 +49,13 @@ def decode(messages: DataFrame, fields: str, rate_limited: bool = False) -> Data
     return decoded.withColumn("reason", reason)
 
 
+def _could_be_object(text: Column) -> Column:
+    """Rules out most error pages and cut-off bodies by their ends, as a parser's failure costs dozens of successes."""
+    opens = [text.startswith(character) for character in "{" + _JSON_SPACE]
+    closes = [text.endswith(character) for character in "}" + _JSON_SPACE]
+    return reduce(or_, opens) & reduce(or_, closes)
+
+
 def length_or_zero(items: Column) -> Column:
     """The length of an array, where null counts as empty."""
     return F.coalesce(F.array_size(items), F.lit(0))
