@@ -26,6 +26,7 @@ from skyledger.plans import (
     dimensions,
     export,
     history,
+    layout,
     maintenance,
     positions,
     provision,
@@ -254,6 +255,13 @@ def maintain(warehouse: Warehouse, _: Namespace) -> object:
     }
 
 
+@_job(_option("location", "new folder for the copies"))
+def arrange(warehouse: Warehouse, args: Namespace) -> object:
+    """Write copies of facts and weather from which lookups by date, airline, aircraft or airport read little."""
+    layout.LookupLayout(warehouse.spark, args.location).write(warehouse.read(FACT_FLIGHTS), warehouse.read(DIM_WEATHER))
+    return args.location
+
+
 @_job()
 def check(warehouse: Warehouse, _: Namespace) -> object:
     """Fail if a primary key is repeated or a foreign key points to nothing."""
@@ -278,7 +286,7 @@ def predict(warehouse: Warehouse, args: Namespace) -> object:
     _option("jdbc_url", "the database; SKYLEDGER_DB_USER and SKYLEDGER_DB_PASSWORD give the login"),
     _option("documents", "a folder for JSON lines or, with --mongo-database, a MongoDB URI"),
     _option("--mongo-database", "name of the MongoDB database"),
-    _option("--append", "add to tables that exist instead of failing", action="store_true"),
+    _option("--append", "fill empty tables that exist instead of failing", action="store_true"),
 )
 def deliver(warehouse: Warehouse, args: Namespace) -> object:
     """Export the star schema to a relational database and the archive to a document store."""
@@ -286,7 +294,10 @@ def deliver(warehouse: Warehouse, args: Namespace) -> object:
         documents = MongoDatabase(args.documents, args.mongo_database)
     else:
         documents = DocumentFiles(args.documents)
-    return export.export_warehouse(warehouse, _database(args.jdbc_url), documents, args.append)
+    deliveries = export.export_warehouse(warehouse, _database(args.jdbc_url), documents, args.append)
+    if any(one.delivered_rows != one.warehouse_rows for one in deliveries):
+        raise JobFailedError(deliveries)
+    return deliveries
 
 
 def _parser() -> ArgumentParser:

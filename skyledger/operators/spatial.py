@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import GLOBE, cartesian_km, great_circle_km, row_point
+from skyledger.operators.reuse import with_column_once
 
 _SAFETY_MARGIN = 1 + 1e-9
 
@@ -62,18 +63,23 @@ def with_nearest_airport(rows: DataFrame, airports: DataFrame, radius_km: float)
     Each cell carries the list of airport sites that reach it, which geography keeps short. The minimum is
     taken within the row, so the rows themselves are never regrouped. Equal distances take the lowest key.
     """
-    grid = Grid.on_earth(radius_km, radii_per_cell=2)
+    grid = Grid.on_earth(radius_km, radii_per_cell=1.5)
+    vector = dict(zip(("_x", "_y", "_z"), cartesian_km(row_point()), strict=True))
     located = airports.where(GLOBE.contains(row_point()))
     sites = located.groupBy("latitude", "longitude").agg(F.min("airport_key").alias("airport_key"))
-    site_list = F.collect_list(F.struct(*sites.columns)).alias("_sites")
-    by_cell = grid.reachable_cells(sites).groupBy(*grid.cell).agg(site_list)
-
-    def measure(site: Column) -> Column:
-        distance = great_circle_km(row_point(), site)
-        # Comparing whole micrometres keeps floating-point noise from breaking a tie.
-        rank = F.rint(distance * 1e9).alias("rank")
-        return F.struct(rank, site["airport_key"].alias("airport_key"), distance.alias("distance_km"))
-
-    in_reach = F.filter(F.transform("_sites", measure), lambda site: site["distance_km"] <= radius_km)
-    candidates = grid.own_cell(rows).join(by_cell, grid.cell, "left")
-    return candidates.withColumn("nearest", F.array_min(in_reach)).drop(*grid.cell, "_sites")
+    site_list = F.sort_array(F.collect_list(F.struct("airport_key", "latitude", "longitude", *vector)))
+    by_cell = grid.reachable_cells(sites.withColumns(vector)).groupBy(*grid.cell).agg(site_list.alias("_sites"))
+
+    def chord_micrometres(site: Column) -> Column:
+        """Orders like the arc but needs no trigonometry. Whole numbers keep floating-point noise out of ties."""
+        x, y, z = (site[axis] - F.col(axis) for axis in vector)
+        return F.rint(F.sqrt(x**2 + y**2 + z**2) * 1e9)
+
+    candidates = grid.own_cell(rows.withColumns(vector)).join(by_cell, grid.cell, "left")
+    measured = with_column_once(candidates, "_chords", F.transform("_sites", chord_micrometres))
+    closest = F.get("_sites", F.array_position("_chords", F.array_min("_chords")).cast("int") - 1)
+    chosen = with_column_once(measured, "nearest", closest).drop(*grid.cell, *vector, "_sites", "_chords")
+
+    distance = great_circle_km(row_point(), F.col("nearest"))
+    in_reach = F.when(distance <= radius_km, F.struct("nearest.airport_key", distance.alias("distance_km")))
+    return chosen.withColumn("nearest", in_reach)

@@ -10,6 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from skyledger.sources.files import is_local
 from skyledger.sources.warehouse import Warehouse
 
 # Handles one micro-batch under a load name, which is the same if the batch is replayed after a failure.
@@ -42,13 +43,15 @@ def start_consumer(
     writer = (
         stream.writeStream.queryName(f"{name} at {warehouse.folder.uri}")
         .option("checkpointLocation", (warehouse.progress(name) / "checkpoint").uri)
+        .outputMode("update" if aggregated else "append")
         .foreachBatch(handle_batch)
         .trigger(**trigger)
     )
-    if not aggregated:
+    # A cluster may still be growing when a stream starts, so there its own number of partitions stands.
+    if not aggregated or not is_local(stream.sparkSession):
         return writer.start()
     with _one_state_store_per_core(stream.sparkSession):
-        return writer.outputMode("update").start()
+        return writer.start()
 
 
 @contextmanager

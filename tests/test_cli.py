@@ -54,6 +54,7 @@ def test_a_warehouse_is_built_delivered_and_taken_over_again(spark, warehouse, t
         ["build-complete-facts"],
         ["complete-weather"],
         ["seed-calendar", "--end", "2031-01-01", "--holidays", "france"],
+        ["arrange", str(tmp_path / "lookups")],
         ["deliver", url, str(tmp_path / "documents")],
     ]
     assert [main([name, location, *options]) for name, *options in commands] == [0] * len(commands)
