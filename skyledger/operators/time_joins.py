@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import MICROSECOND, epoch_micros, interval, time_bucket
+from skyledger.operators.lookup import join_unique
 from skyledger.operators.timeline import SLICE_WIDTH, Timeline
 
 
@@ -45,7 +46,7 @@ def as_of_join(
 
     for name, (key, at) in probes.items():
         side = answers.select(F.col("key").alias(key), F.col("time").alias(at), F.col("_found").alias(name))
-        rows = rows.join(side, [key, at], "left")
+        rows = join_unique(rows, side, [key, at], "left")
     return rows
 
 
@@ -91,5 +92,5 @@ def count_following(
         up_to_latest = F.sum("count").over(window.rangeBetween(Window.unboundedPreceding, latest // MICROSECOND))
         too_early = F.sum("count").over(window.rangeBetween(Window.unboundedPreceding, earliest // MICROSECOND - 1))
         answers = merged.withColumn(name, up_to_latest - F.coalesce(too_early, F.lit(0))).where("count = 0")
-        result = result.join(answers.select(*on, name), on, "left")
+        result = join_unique(result, answers.select(*on, name), on, "left")
     return result.fillna(0, list(scopes))

@@ -9,7 +9,7 @@ from skyledger.schemas import TableSpec
 
 def table_path(data_dir: str, spec: TableSpec) -> str:
     """Where ``data_dir`` keeps a table, as one Parquet file or a folder of them."""
-    return f"{data_dir.rstrip('/')}/{spec.name}.parquet"
+    return f"{data_dir}/{spec.name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
@@ -20,5 +20,5 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
 def stream_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Read a table as a stream that picks up the files added to it. The table need not exist yet."""
     # As a pattern, the path may be a single file or absent, neither of which a file stream accepts otherwise.
-    pattern = f"{data_dir.rstrip('/')}/{{{spec.name}.parquet}}"
+    pattern = f"{data_dir}/{{{spec.name}.parquet}}"
     return spark.readStream.schema(spec.ddl(with_lineage=False)).parquet(pattern)
