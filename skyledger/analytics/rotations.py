@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.analytics.views import operated_flights
 from skyledger.functions.codes import transponder_code
-from skyledger.functions.times import DAY, follows_within, minutes_between
+from skyledger.functions.times import follows_within, minutes_between
 from skyledger.functions.units import is_late
 from skyledger.operators.dedupe import first_per_key
 from skyledger.operators.reuse import materialize
@@ -20,7 +20,7 @@ KNOCK_ON_REACH = timedelta(hours=3)
 
 
 def _rotation_order() -> Timeline:
-    return Timeline.by_time(["icao24"], "scheduled_departure", DAY)
+    return Timeline.by_time(["icao24"], "scheduled_departure")
 
 
 def rotations(staging: DataFrame, *previous: str) -> DataFrame:

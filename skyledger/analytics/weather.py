@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.analytics.enrichment import with_station, with_weather
 from skyledger.analytics.views import distinct_reports, latest_fetches
 from skyledger.feeds.weather import REPORT_IDENTITY
-from skyledger.functions.times import DAY, follows_within, interval, minutes_between, time_bucket
+from skyledger.functions.times import follows_within, interval, minutes_between, time_bucket
 from skyledger.functions.units import KMH_PER_KNOT, METRES_PER_KM, is_late
 from skyledger.operators.reuse import materialize
 from skyledger.operators.time_joins import as_of_join
@@ -20,6 +20,7 @@ from skyledger.operators.timeline import Timeline
 
 MAX_REPORT_GAP = timedelta(minutes=60)
 LOW_VISIBILITY_M = 1000
+_SLOTS_PER_SLICE = 1000
 
 # Bands and the value that each stays below, in metres and knots.
 VISIBILITY_BANDS = {"poor": LOW_VISIBILITY_M, "fair": 5000, "good": inf}
@@ -48,7 +49,8 @@ def report_gaps(weather: DataFrame, longer_than: timedelta = MAX_REPORT_GAP) ->
     slots = weather.dropna(subset=list(REPORT_IDENTITY)).groupBy("airport_icao", time_bucket(time, longer_than))
     slots = slots.agg(F.min(time).alias("first"), F.max(time).alias("last")).select("airport_icao", "first", "last")
     start, end = F.col("previous.last"), F.col("first")
-    pairs = Timeline.by_time(["airport_icao"], "first", 1000 * longer_than).with_previous(slots, "last")
+    timeline = Timeline.by_time(["airport_icao"], "first", width=_SLOTS_PER_SLICE * longer_than)
+    pairs = timeline.with_previous(slots, "last")
     return pairs.where(end - start > interval(longer_than)).select(
         "airport_icao", start.alias("gap_start"), end.alias("gap_end"), minutes_between(start, end).alias("gap_minutes")
     )
@@ -64,7 +66,7 @@ def fog_episodes(
         return (before["foggy"] == report["foggy"]) & in_time
 
     reports = distinct_reports(weather).withColumn("foggy", F.col("visibility") < below_m)
-    timeline = Timeline.by_time(["airport_icao"], "observation_time", DAY)
+    timeline = Timeline.by_time(["airport_icao"], "observation_time")
     runs = timeline.runs(reports.where(F.col("foggy").isNotNull()), ["foggy"], continues, totals={"visibility": F.min})
     return runs.where("first.foggy").select(
         "airport_icao",

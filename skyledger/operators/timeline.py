@@ -19,7 +19,8 @@ from skyledger.functions.times import time_bucket
 Aggregate = Callable[[str], Column]
 PairFunction = Callable[[Column, Column], Column]
 
-SLICE_WIDTH = timedelta(hours=3)
+# A month of data spreads a hot key over some 700 slices, and a year over 8,800.
+SLICE_WIDTH = timedelta(hours=1)
 
 
 @dataclass(frozen=True)

@@ -8,9 +8,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from skyledger.queries import loads, steps, streams
+from skyledger.queries import loads, recovery, steps, streams
 from skyledger.queries.catalog import all_queries, equivalent_sql
-from skyledger.schemas import PRIMARY_TABLES
+from skyledger.schemas import DIM_WEATHER, FACT_FLIGHTS, PRIMARY_TABLES, STG_FLIGHTS
 from tests.comparison import assert_same_table, connect
 from tests.odd_tables import write_tables
 
@@ -30,6 +30,23 @@ FREE_COLUMNS = {
     "stream_position_facts": "flight_key",
 }
 
+# The table whose keys the new ones must exceed, and the column that they must rise with.
+APPENDS_TO = {
+    "stage_flights": (STG_FLIGHTS, "msg_id"),
+    "assign_surrogate_keys": (STG_FLIGHTS, "msg_id"),
+    "build_schedule_facts": (FACT_FLIGHTS, None),
+    "stream_position_facts": (FACT_FLIGHTS, "msg_id"),
+    "stream_weather_observations": (DIM_WEATHER, None),
+}
+
+
+def assert_keys_are_new(rows, spec, rising_with, data_dir):
+    keys = rows[spec.key].to_pylist()
+    assert len(set(keys)) == len(keys)
+    assert min(keys) > connect(data_dir).sql(f"SELECT max({spec.key}) FROM {spec.name}").fetchall()[0][0]
+    if rising_with:
+        assert rows.sort_by(spec.key)[rising_with].to_pylist() == sorted(rows[rising_with].to_pylist())
+
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dirs):
@@ -51,6 +68,8 @@ def test_query_matches_its_sql(name, data, results, data_dirs):
     actual = results[name, data].result()
     assert expected.num_rows > 0
     assert_same_table(actual.drop_columns(FREE_COLUMNS.get(name, [])), expected)
+    if name in APPENDS_TO:
+        assert_keys_are_new(actual, *APPENDS_TO[name], data_dirs[data])
 
 
 def test_every_query_copes_with_empty_tables(spark, tmp_path):
@@ -66,6 +85,12 @@ def test_every_query_copes_with_empty_tables(spark, tmp_path):
         list(threads.map(run, all_queries().values()))
 
 
+def test_a_retried_load_has_the_higher_keys(spark, data_dirs):
+    facts = recovery.rerun_schedule_facts(spark, data_dirs["odd"]).toArrow().sort_by("flight_key")
+    assert len(facts["flight_key"].unique()) == facts.num_rows
+    assert facts["load_name"].to_pylist() == sorted(facts["load_name"].to_pylist())
+
+
 def test_documents_hold_the_archived_states(spark, data_dirs):
     documents = steps.build_snapshot_document(spark, data_dirs["odd"]).collect()
     found = [

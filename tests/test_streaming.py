@@ -96,6 +96,16 @@ def test_a_replayed_weather_batch_keeps_its_outcomes(warehouse, crash_once_at):
     assert outcomes == ["inserted", "inserted", "ignored", "inserted", "ignored"]
 
 
+def test_a_screened_message_is_passed_on_or_rejected_but_never_both(warehouse):
+    # The second body is deliberately cut off.
+    sent = [message(n, body) for n, body in enumerate([report(), '{"station": ', report(), report("TOOLONG")], 1)]
+    for batch in (sent[:2], sent[2:]):
+        deliver(warehouse, WEATHER_MESSAGES, loaders.start_weather_screening, *batch)
+    assert values(warehouse.read(loaders.SCREENED_REPORTS), "msg_id") == [1, 3]
+    rejects = warehouse.rejects(loaders.SCREENING_JOB).read()
+    assert values(rejects, "msg_id", "reason") == [(2, "malformed"), (4, "station")]
+
+
 def test_the_start_position_is_fixed_by_the_first_start(spark, warehouse):
     topic = warehouse.topic(STATE_TOPIC)
     for msg_id, start in enumerate(["latest", "latest", "earliest"]):
