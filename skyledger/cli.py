@@ -39,6 +39,7 @@ from skyledger.queries.catalog import all_queries
 from skyledger.schemas import (
     DIM_AIRPORTS,
     DIM_WEATHER,
+    FACT_FLIGHTS,
     FEED_TABLES,
     FLIGHT_RESPONSES,
     LIVE_FLIGHTS,
