@@ -63,12 +63,11 @@ def violation(text: Column, sql_type: str, required: bool = False) -> Column:
     return rule.when(text.isNull(), "not_null") if required else rule
 
 
-def fault(violations: Mapping[str, Column]) -> Column:
-    """The first of a record's violations by column, as in 'bad_type:latitude'. Null if there is none."""
-    named = (F.when(rule.isNotNull(), F.concat(rule, F.lit(f":{name}"))) for name, rule in violations.items())
-    return F.coalesce(*named)
+def first_fault(records: Column, violations: Callable[[Column], Mapping[str, Column]]) -> Column:
+    """The first violation in an array of records with its column, as in 'bad_type:latitude'. Null if all fit."""
 
+    def fault(record: Column) -> Column:
+        rules = violations(record).items()
+        return F.coalesce(*(F.when(rule.isNotNull(), F.concat(rule, F.lit(f":{name}"))) for name, rule in rules))
 
-def first_fault(records: Column, violations: Callable[[Column], Mapping[str, Column]]) -> Column:
-    """The ``fault`` of the first faulty record in an array. Null if all of them fit."""
-    return F.get(F.array_compact(F.transform(records, lambda record: fault(violations(record)))), 0)
+    return F.get(F.array_compact(F.transform(records, fault)), 0)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.feeds.flights import FLIGHT_IDENTITY, FLIGHT_PATHS, flight_violations, normalize_codes, typed_flight
-from skyledger.functions.convert import fault
+from skyledger.functions.convert import first_fault
 from skyledger.functions.times import load_time
-from skyledger.operators.reuse import cached
+from skyledger.operators.reuse import materialized, with_column_once
 from skyledger.plans.staging import LoadReport
 from skyledger.schemas import STG_FLIGHTS
 from skyledger.sources.table import new_load_name
@@ -24,7 +24,7 @@ _CSV_OPTIONS = {"header": "true", "escape": '"', "enforceSchema": "false", "colu
 def read_flight_csv(
     spark: SparkSession, path: str, headers: Mapping[str, str] | None = None, options: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Read CSV files as ``flight`` records of text, with the ``reason`` and ``value`` of those that cannot be staged.
+    """Read CSV files as staging columns, with the ``reason`` and the text (``value``) of lines that cannot be staged.
 
     ``headers`` maps staging columns to the files' names for them where these differ. Columns that the files lack
     are null, and further ones are ignored. Times must be ISO 8601.
@@ -45,9 +45,10 @@ def read_flight_csv(
     flight, broken = F.col("flight"), F.col("_broken_line")
     # Asking for the whole line also makes Spark parse every column, and so notice lines of the wrong length.
     records = lines.select(normalize_codes(F.struct(*fields)).alias("flight"), broken, F.struct("*").alias("line"))
-    reason = F.when(broken.isNotNull(), "malformed").otherwise(fault(flight_violations(flight)))
+    # Checked as a page of one flight: inlined, the checks make a generated method too long for the JVM to compile.
+    reason = F.when(broken.isNotNull(), "malformed").otherwise(first_fault(F.array(flight), flight_violations))
     as_read = F.when(F.col("reason").isNotNull(), F.coalesce(broken, F.to_json("line")))
-    return records.withColumn("reason", reason).select("flight", "reason", as_read.alias("value"))
+    return with_column_once(records, "reason", reason).select(*typed_flight(flight), "reason", as_read.alias("value"))
 
 
 def import_flight_history(warehouse: Warehouse, records: DataFrame, load: str | None = None) -> LoadReport:
@@ -57,9 +58,10 @@ def import_flight_history(warehouse: Warehouse, records: DataFrame, load: str |
     are skipped: imported rows get the highest ids and would otherwise pass for a flight's latest state.
     """
     load = load or new_load_name("import")
-    with cached(records):
-        rejected = warehouse.quarantine(IMPORT_JOB, records, load)
-        flights = records.where(F.col("reason").isNull()).select(*typed_flight(F.col("flight"))).distinct()
+    # A download can be far larger than a cache, so its parsed lines are kept as Parquet for the two writes.
+    with materialized(records) as parsed:
+        rejected = warehouse.quarantine(IMPORT_JOB, parsed, load)
+        flights = parsed.where(F.col("reason").isNull()).select(*FLIGHT_PATHS).distinct()
         stamped = flights.withColumn("ingestion_date", load_time())
         staged = warehouse.table(STG_FLIGHTS).insert_missing(stamped, FLIGHT_IDENTITY, load)
     return LoadReport(staged, rejected)

@@ -37,7 +37,7 @@ def complete_schedule_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 COMPLETE_SCHEDULE_FACTS_SQL = """
 SELECT id AS staging_id, aircraft_key, coalesce(flight_date, scheduled_departure::DATE) AS flight_date, date_key,
     arrival_delay AS arrival_delay_min,
-    if(actual_arrival >= actual_departure, date_sub('minute', actual_departure, actual_arrival), NULL)::INT
+    try_cast(if(actual_arrival >= actual_departure, date_sub('minute', actual_departure, actual_arrival), NULL) AS INT)
         AS flight_duration_min
 FROM stg_flights
 LEFT JOIN dim_aircraft ON icao24 = lower(aircraft_icao24)

@@ -103,6 +103,7 @@ class _Generator(random.Random):
     def live_flights(self) -> dict:
         positions = [self.position() for _ in range(self.randrange(6))]
         states = [{**one, "icao24": self.choice(AIRCRAFT), "baro_altitude": one["altitude"]} for one in positions]
+        states = [self.maybe(one) for one in states]
         return {"snapshot_time": self.moment(DAYS[1:3], hours=20), "flights_count": len(states), "states": states}
 
     def sent_time(self) -> str | None:
