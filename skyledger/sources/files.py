@@ -35,6 +35,10 @@ class SharedPath:
     def _system(self) -> JavaObject:
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The full URI, with the scheme and the working folder that the session would assume."""
+        return self._system.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
         return self._system.exists(self._path)
