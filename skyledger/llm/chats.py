@@ -37,7 +37,8 @@ class Template:
     def defuse(self, text: Column) -> Column:
         """Break up the markers within logged text by a zero-width space, so that it cannot forge a turn."""
         for marker in filter(None, (self.opening.strip(), self.closing.strip())):
-            text = F.regexp_replace(text, f"{re.escape(marker[0])}(?={re.escape(marker[1:])})", "$0\N{ZERO WIDTH SPACE}")
+            first_character = f"{re.escape(marker[0])}(?={re.escape(marker[1:])})"
+            text = F.regexp_replace(text, first_character, "$0\N{ZERO WIDTH SPACE}")
         return text
 
 
@@ -72,7 +73,8 @@ def format_chats(
     rows = _normalize(turns).withColumn("part", _range_of_turn(turns_per_part))
     # Joined by part rather than by conversation, the texts are shuffled once, and a long log spreads over many tasks.
     kept = join_unique(rows.select(keys).distinct(), maximal_conversations(turns), ["conv_id"])
-    parts = rows.join(kept, keys).groupBy(*keys, "n_turns", "n_copies").agg(F.sort_array(F.collect_set(turn)).alias("all"))
+    in_order = F.sort_array(F.collect_set(turn))
+    parts = rows.join(kept, keys).groupBy(*keys, "n_turns", "n_copies").agg(in_order.alias("all"))
     text = F.array_join(F.transform("all", lambda each: F.concat(each["header"], each["body"])), "")
     return parts.withColumns({"text": text, "trained_spans": _trained_spans(F.col("all"))}).drop("all")
 

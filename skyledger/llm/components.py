@@ -29,7 +29,8 @@ def connected_components(links: DataFrame, task_links: int = 250_000) -> DataFra
         merges.append(store(join_unique(hooks, leaders, ["hook"]).select("node", "component")))
         between = across_components(links, merges[-1])
         ends = "a_component", "b_component"
-        links, count = store_counting(between.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct())
+        contracted = between.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+        links, count = store_counting(contracted.distinct())
 
     labels = store(links.coalesce(1).mapInArrow(_label_in_memory, "node bigint, component bigint"))
     for merge in reversed(merges):

@@ -181,7 +181,7 @@ def _tile(batches: Iterable[pa.RecordBatch], min_match: int) -> Iterator[pa.Reco
             {
                 "document": batch["document"],
                 "item_id": batch["item_id"],
-                "coverage": [sum(tile.length for tile in own) / len(item) for own, item in zip(tiles, items, strict=True)],
+                "coverage": np.divide([sum(tile.length for tile in own) for own in tiles], list(map(len, items))),
                 "tiles": pa.array(tiles, pa.list_(tile_type)),
             }
         )

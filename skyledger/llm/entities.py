@@ -76,7 +76,7 @@ def _split(text: Column, names: Column) -> Column:
         single = _part(mention, F.when(mention.isNotNull(), F.coalesce(kind, F.lit("secret"))))
         entities = F.when(_is_person(mention), _name_parts(mention)).otherwise(F.array(F.coalesce(known, single)))
         first_lead = F.concat_ws("", lead, _titles(mention))
-        return F.transform(entities, lambda part, at: part.withField("lead", F.when(at == 0, first_lead).otherwise(" ")))
+        return F.transform(entities, lambda part, at: part.withField("lead", F.when(at > 0, " ").otherwise(first_lead)))
 
     return F.flatten(F.zip_with(F.split(text, pattern), F.regexp_extract_all(text, pattern, 0), parts))
 

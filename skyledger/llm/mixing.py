@@ -60,7 +60,8 @@ def plan_mix(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     keyed = docs.drop("source_size", "target").withColumn("size", _size())
     keyed = keyed.withColumns({group: F.struct("source"), range_number: F.shiftright(key, 64 - ranges.bit_length())})
     summed = with_prefix_sums(keyed, group, range_number, [key, "doc_id", "size"], {before: "size"})
-    planned = join_unique(summed, targets.select(F.struct("source").alias(group), "source_size", "target"), [group], "left")
+    budgets = targets.select(F.struct("source").alias(group), "source_size", "target")
+    planned = join_unique(summed, budgets, [group], "left")
 
     # The small margin keeps a target such as 29.999999999999996 from losing a token.
     budget = F.floor(F.col("target") + 1e-6)

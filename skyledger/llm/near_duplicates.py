@@ -57,7 +57,8 @@ def group_near_duplicates(
 
     entries = store(forest.plant(originals))
     accompanied = texts.join(entries.select("doc_id").distinct(), "doc_id", "semi")
-    sets = store(accompanied.mapInArrow(partial(_full_sets, width=shingle_words), "doc_id bigint, shingles array<bigint>"))
+    shingle = partial(_full_sets, width=shingle_words)
+    sets = store(accompanied.mapInArrow(shingle, "doc_id bigint, shingles array<bigint>"))
     links = _spanning_links(forest, entries, sets, percent).union(copies.select("a", "doc_id"))
 
     labelled = with_component(sketches, "doc_id", connected_components(links), "component_id")
@@ -77,7 +78,8 @@ def _spanning_links(forest: Forest, entries: DataFrame, sets: DataFrame, percent
     candidates = store(forest.candidates(entries))
     both_ways = candidates.selectExpr("stack(2, a, b, b, a) AS (doc_id, other)", "a", "b", "affinity")
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("affinity"), "other"))
-    likeliest = store(both_ways.withColumn("rank", rank).where(F.col("rank") <= _FIRST_WAVE).select("a", "b").distinct())
+    best = both_ways.withColumn("rank", rank).where(F.col("rank") <= _FIRST_WAVE)
+    likeliest = store(best.select("a", "b").distinct())
     labels = connected_components(confirm(likeliest, sets, percent))
 
     untested = across_components(candidates.join(likeliest, ["a", "b"], "anti"), labels)

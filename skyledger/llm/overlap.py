@@ -26,13 +26,9 @@ def possible_bridges(sets: DataFrame, percent: int) -> DataFrame:
     shingle on. So only a set's rarest shingles are joined, never the boilerplate that made it look like many others.
     The members of the component that holds a shingle most often are not compared with each other.
     """
-    entries = sets.select(
-        "doc_id",
-        "component",
-        F.size("shingles").cast("long").alias("size"),
-        F.hash("shingles").alias("version"),
-        "shingles",
-    ).withColumn("shingle", F.explode("shingles")).drop("shingles")
+    # The version keeps apart the sets of rows that share an id.
+    sized = sets.selectExpr("*", "bigint(size(shingles)) AS size", "hash(shingles) AS version")
+    entries = sized.select("doc_id", "component", "size", "version", F.explode("shingles").alias("shingle"))
     counts = entries.groupBy("shingle").count().where("count > 1")
     common_first = Window.partitionBy("doc_id", "version").orderBy(F.desc("count"), "shingle")
     rarest = store(
@@ -44,12 +40,9 @@ def possible_bridges(sets: DataFrame, percent: int) -> DataFrame:
 
     # ``reach`` is the size of the largest set that could be similar enough with this as the first shared shingle.
     holders = rarest.groupBy("shingle", "component").agg(F.count("*").alias("count"), F.min("size").alias("size"))
-    contested = (
-        holders.groupBy("shingle")
-        .agg(F.expr("max((count, component)).component AS main"), F.expr("min(size) AS smallest"), F.expr("count(*) AS n"))
-        .where("n > 1")
-    )
-    usable = store(join_unique(rarest, contested, ["shingle"]).where("reach >= smallest"))
+    main = F.max(F.struct("count", "component"))["component"].alias("main")
+    contested = holders.groupBy("shingle").agg(main, F.min("size").alias("smallest"), F.count("*").alias("holders"))
+    usable = store(join_unique(rarest, contested.where("holders > 1"), ["shingle"]).where("reach >= smallest"))
     fits = "x.shingle = y.shingle AND x.reach >= y.size AND y.reach >= x.size"
     once = "(y.component = y.main OR x.component < y.component)"
     return (

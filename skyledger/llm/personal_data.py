@@ -6,6 +6,8 @@ every mention of an entity, anywhere in the corpus, gets the same one, and no tw
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,10 +59,8 @@ def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
     Listed given names are exchanged among themselves. All other entities draw a value, and draw again if it is a real
     entity of the corpus or another's surrogate. Of several that draw one value at once, the first in order keeps it.
     """
-    swaps = mentions.sparkSession.range(1).select(
-        F.lit("given_name").alias("kind"),
-        F.explode(F.str_to_map(F.lit(",".join(map(":".join, swapped_given_names(key)))))).alias("original", "surrogate"),
-    )
+    listed = F.from_json(F.lit(json.dumps(swapped_given_names(key))), "map<string, string>")
+    swaps = mentions.sparkSession.tvf.explode(listed).select(F.lit("given_name"), "*").toDF(*_ENTITY, "surrogate")
     # A name that is borne by both genders has none.
     gender = F.when(F.min("gender") == F.max("gender"), F.min("gender")).alias("gender")
     pending, n_pending = store_counting(mentions.groupBy(_ENTITY).agg(gender).join(swaps, _ENTITY, "anti"))

@@ -132,14 +132,16 @@ def fit_label_model(measured: DataFrame, rules: Sequence[Rule] = RULES, max_iter
     model = _maximize(rules, [])
     beliefs = [model.posterior(votes) for votes, _ in counts]
     for _ in range(max_iterations):
-        model = _maximize(rules, [(votes, count, belief) for (votes, count), belief in zip(counts, beliefs, strict=True)])
+        model = _maximize(rules, [(*counted, belief) for counted, belief in zip(counts, beliefs, strict=True)])
         previous, beliefs = beliefs, [model.posterior(votes) for votes, _ in counts]
         if all(abs(new - old) < 1e-6 for new, old in zip(beliefs, previous, strict=True)):
             break
     return model
 
 
-def judge_quality(measured: DataFrame, model: LabelModel, threshold: float = 0.5, base: str = BASE_FAILURE) -> DataFrame:
+def judge_quality(
+    measured: DataFrame, model: LabelModel, threshold: float = 0.5, base: str = BASE_FAILURE
+) -> DataFrame:
     """Add the ``quality`` probability, ``base_failed`` if the condition ``base`` holds, and whether a row is ``kept``.
 
     A row is kept if it passes the base and its probability is ``threshold`` or more. Null and empty texts fail the
@@ -194,4 +196,5 @@ def _repeat_words(words: Column) -> Column:
     suspects = let(packed, lambda ordered: like_a_neighbour(ordered, lambda value: F.shiftright(value, 32)))
     runs = F.sort_array(F.transform(suspects, spelled))
     repeated = let(runs, lambda ordered: like_a_neighbour(ordered, lambda value: value["run"]))
-    return F.size(F.array_distinct(F.flatten(F.transform(repeated, lambda run: F.sequence(run["start"], run["start"] + 2)))))
+    covered = F.transform(repeated, lambda run: F.sequence(run["start"], run["start"] + 2))
+    return F.size(F.array_distinct(F.flatten(covered)))

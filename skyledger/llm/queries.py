@@ -101,7 +101,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its basic counts, the probability that it is good, and whether it is kept."""
     measured = store(measure_texts(read(spark, data_dir, "documents").select("doc_id", "text")).drop("text"))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    return judge_quality(measured, fit_label_model(measured)).select("doc_id", *counts, "base_failed", "kept", "quality")
+    judged = judge_quality(measured, fit_label_model(measured))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "quality")
 
 
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

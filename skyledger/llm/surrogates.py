@@ -5,17 +5,28 @@ from __future__ import annotations
 import hashlib
 import hmac
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from skyledger.llm.columns import let
 from skyledger.llm.entities import SECRET_PREFIX, choose
-from skyledger.llm.names import SCRIPTS
+from skyledger.llm.names import SCRIPTS, Script
 
 NAMES = ("given_name", "family_name")
 # Kinds whose spaces and punctuation are a matter of taste.
 _GROUPED = ("card", "ssn", "phone", "iban")
+# For each kind that is replaced character by character: a start that stays, the middle, and an end that stays.
+_MASKS = {
+    "email": r"()(.*)(\.[^.]+)",
+    "ipv6": "()(.*)()",
+    "card": r"(\d\d)(.*)()",
+    "ssn": "()(.*)()",
+    "phone": r"(\+\d\d|)(.*)()",
+    "iban": "([A-Z]{2})(.*)()",
+    "secret": f"({SECRET_PREFIX}?)(.*)()",
+}
 _ALPHANUMERIC = r"[\p{L}\p{N}]"
 _PUNCTUATION = r"[^\p{L}\p{N}]"
 # After so many collisions, a form that is running out of values is widened.
@@ -52,12 +63,12 @@ def spelled_like(kind: Column, surface: Column, surrogate: Column) -> Column:
     )
 
 
-def swapped_given_names(key: str) -> list[tuple[str, str]]:
+def swapped_given_names(key: str) -> dict[str, str]:
     """Each listed given name with its surrogate: the next of its script and gender, in an order that ``key`` sets."""
-    swaps = []
+    swaps = {}
     for pool in (names.split() for script in SCRIPTS.values() for names in (script.female, script.male)):
         pool.sort(key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
-        swaps += zip(pool, pool[1:] + pool[:1], strict=True)
+        swaps.update(zip(pool, pool[1:] + pool[:1], strict=True))
     return swaps
 
 
@@ -76,29 +87,24 @@ def draw(kind: Column, original: Column, gender: Column, seed: Column, attempt:
     a country code, a card's network, a key's prefix. Check digits of cards and accounts are made valid.
     """
     widening = attempt // _ATTEMPTS_PER_WIDTH
+    value = F.concat(F.repeat(F.left(original, F.when(kind == "email", 1).otherwise(0)), widening), original)
+    mask = choose(kind, _MASKS)
+    start, middle, end = (F.get(F.regexp_extract_all(value, mask, group), 0) for group in (1, 2, 3))
 
-    def masked(kept_start: str = "", kept_end: str = "", value: Column = original) -> Column:
-        start, middle, end = (F.regexp_extract(value, f"^({kept_start})(.*?)({kept_end})$", at) for at in (1, 2, 3))
-        return F.concat(start, _same_shape(middle, seed), end)
-
-    return choose(
-        kind,
-        {
-            "email": masked(kept_end=r"\.[^.]+", value=F.concat(F.repeat(F.left(original, F.lit(1)), widening), original)),
+    def finished(masked: Column) -> Column:
+        special = {
             "ipv4": _ipv4(original, seed, same_widths=not widening),
-            "ipv6": masked(),
-            "card": let(masked(r"\d\d"), _with_luhn_digit),
-            "ssn": masked(),
-            "phone": masked(r"(?:\+\d\d)?"),
-            "iban": let(masked("[A-Z]{2}"), _with_iban_digits),
-            "secret": masked(f"{SECRET_PREFIX}?"),
+            "card": _with_luhn_digit(masked),
+            "iban": _with_iban_digits(masked),
             "given_name": _name(original, gender, seed, "given_endings", 1 + attempt // 2),
             "family_name": _name(original, gender, seed, "family_endings", 2 + attempt // 2),
-        },
-    )
+        }
+        return F.coalesce(choose(kind, special), masked)
+
+    return let(F.concat(start, _same_shape(middle, seed), end), finished)
 
 
-def _map_characters(text: Column, change) -> Column:
+def _map_characters(text: Column, change: Callable[..., Column]) -> Column:
     return F.array_join(F.transform(F.split(text, ""), change), "")
 
 
@@ -110,9 +116,9 @@ def _pick(alphabet: str, seed: Column, at: Column | int) -> Column:
     return F.substring(F.lit(alphabet), _below(len(alphabet), seed, at) + 1, 1)
 
 
-def _by_script(text: Column, build) -> Column:
+def _by_script(text: Column, build: Callable[[Script], Column]) -> Column:
     """``build(script)`` for the script in which ``text`` begins. Latin stands in for those not listed."""
-    others = (F.when(text.rlike(rf"^\p{{Is{name}}}"), build(script)) for name, script in SCRIPTS.items() if name != "Latin")
+    others = (F.when(text.rlike(rf"^\p{{Is{name}}}"), build(SCRIPTS[name])) for name in SCRIPTS if name != "Latin")
     return F.coalesce(*others, build(SCRIPTS["Latin"]))
 
 
@@ -144,10 +150,11 @@ def _ipv4(original: Column, seed: Column, same_widths: bool) -> Column:
 
 
 def _with_luhn_digit(number: Column) -> Column:
+    def weighted(digit: Column, at: Column) -> Column:
+        return F.when(at % 2 == 0, F.translate(digit, "123456789", "246813579")).otherwise(digit)
+
     body = F.left(number, F.length(number) - 1)
-    doubled = _map_characters(
-        F.reverse(body), lambda digit, at: F.when(at % 2 == 0, F.translate(digit, "123456789", "246813579")).otherwise(digit)
-    )
+    doubled = _map_characters(F.reverse(body), weighted)
     total = F.aggregate(F.split(doubled, ""), F.lit(0), lambda so_far, digit: so_far + digit.cast("int"))
     return F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))
 
@@ -160,7 +167,7 @@ def _with_iban_digits(iban: Column) -> Column:
 
 
 def _name(original: Column, gender: Column, seed: Column, endings: str, syllables: int) -> Column:
-    def build(script) -> Column:
+    def build(script: Script) -> Column:
         alphabets = [script.consonants.upper(), *[script.vowels, script.consonants] * syllables]
         letters = (_pick(alphabet, seed, at) for at, alphabet in enumerate(alphabets))
         return F.concat(*letters, choose(F.coalesce(gender, F.lit("unknown")), getattr(script, endings)))

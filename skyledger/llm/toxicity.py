@@ -13,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import distinct, piece_bounds, pieces
@@ -24,6 +24,7 @@ _FEATURE_BITS = 20
 _FEATURES = 1 << _FEATURE_BITS
 _FOLDS = 4
 _EPOCHS = 6
+_LOTS = 512
 # Imagined documents with every n-gram, in both classes alike. They keep rare n-grams from looking decisive.
 _SMOOTHING = 100.0
 # Added to a document's squared length, so that a short text does not magnify what little evidence it has.
@@ -67,6 +68,8 @@ def train_toxicity(
     Other labels and null ids are ignored, a null text is empty, and equal texts with equal labels count once. Other
     columns are never read. Without examples every text scores 0.5.
     """
+    if min(orders) < 2:
+        raise ValueError("an n-gram has at least two characters")
     valid = labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)").selectExpr("doc_id", "int(toxic) AS toxic")
     sample = valid.distinct().orderBy(F.xxhash64("doc_id"), "toxic").limit(max_examples)
     texts = docs.select("doc_id", text_or_empty().alias("text"))
@@ -120,8 +123,8 @@ def _features(texts: pa.Array, orders: Sequence[int]) -> list[np.ndarray]:
     keys, hashes = [], chars
     for order in range(2, max(orders) + 1):
         hashes = (hashes[:-1] ^ (hashes[:-1] >> 15)) * np.uint32(0x9E3779B1) + chars[order - 1 :]
-        starts = np.flatnonzero(word[: len(hashes)] == word[order - 2 :][: len(hashes)])
         if order in orders:
+            starts = np.flatnonzero(word[: len(hashes)] == word[order - 2 :][: len(hashes)])
             keys.append(row_bits[starts] | (hashes[starts] * np.uint32(0x85EBCA6B) >> 32 - _FEATURE_BITS))
     keys = distinct(np.concatenate(keys))
     bounds = np.searchsorted(keys, np.arange(1, len(texts)) << _FEATURE_BITS)
@@ -140,7 +143,9 @@ def _count_features(examples: DataFrame, orders: Sequence[int]) -> np.ndarray:
     return counts.reshape(_FOLDS, 2, _FEATURES)
 
 
-def _count_in_task(batches: Iterable[pa.RecordBatch], orders: Sequence[int], cells: list[str]) -> Iterator[pa.RecordBatch]:
+def _count_in_task(
+    batches: Iterable[pa.RecordBatch], orders: Sequence[int], cells: list[str]
+) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((len(cells), _FEATURES), np.int32)
     for batch in pieces(batches, "text"):
         own_cells = 2 * batch["fold"].to_numpy() + batch["toxic"].to_numpy()
@@ -151,11 +156,14 @@ def _count_in_task(batches: Iterable[pa.RecordBatch], orders: Sequence[int], cel
 
 
 def _within_budget(examples: DataFrame, max_chars: int) -> DataFrame:
-    """Whole examples in the order of a hashed ``key``, up to ``max_chars`` in all. Their number is already bounded."""
+    """Whole examples with a hashed ``key``, taken in random lots for as long as one fits into ``max_chars``."""
     keyed = examples.withColumn("key", F.xxhash64("text", "toxic"))
-    sizes = keyed.select("key", F.length("text").alias("size")).where(F.col("size") <= max_chars)
-    so_far = F.sum("size").over(Window.orderBy("key"))
-    return keyed.join(F.broadcast(sizes.withColumn("so_far", so_far).where(F.col("so_far") <= max_chars)), "key", "semi")
+    lot, taken = F.pmod("key", F.lit(_LOTS)), []
+    for number, size in sorted(keyed.groupBy(lot).agg(F.sum(F.length("text"))).collect()):
+        if size <= max_chars:
+            taken.append(number)
+            max_chars -= size
+    return keyed.where(lot.isin(taken))
 
 
 def _log_count_ratios(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:

@@ -123,7 +123,9 @@ def archived_pages(spans: DataFrame) -> DataFrame:
     )
 
 
-def _write_files(batches: Iterable[pa.RecordBatch], folder: str, date: str, max_file_bytes: int) -> Iterator[pa.RecordBatch]:
+def _write_files(
+    batches: Iterable[pa.RecordBatch], folder: str, date: str, max_file_bytes: int
+) -> Iterator[pa.RecordBatch]:
     system, base = FileSystem.from_uri(folder)
     task = TaskContext.get()
     pages = (page for batch in pieces(batches, "payload") for page in batch.to_pylist())
@@ -179,7 +181,9 @@ def _sha1(content: bytes) -> str:
     return base64.b32encode(hashlib.sha1(content).digest()).decode()
 
 
-def _read_files(batches: Iterable[pa.RecordBatch], with_payload: bool, max_record_bytes: int) -> Iterator[pa.RecordBatch]:
+def _read_files(
+    batches: Iterable[pa.RecordBatch], with_payload: bool, max_record_bytes: int
+) -> Iterator[pa.RecordBatch]:
     for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
         system, location = FileSystem.from_uri(path)
         with system.open_input_file(location) as file:

@@ -149,7 +149,8 @@ def _read_record(source: _Bytes, offset: int, max_record_bytes: int) -> Generato
     block = source.read(start, length)
     _check_digest(fields.get("warc-block-digest"), block)
     # In other records the payload digest is that of content which is stored elsewhere, or only in part.
-    whole = fields["warc-type"] in ("response", "resource") and not fields.keys() & {"warc-truncated", "warc-segment-number"}
+    in_part = fields.keys() & {"warc-truncated", "warc-segment-number"}
+    whole = fields["warc-type"] in ("response", "resource") and not in_part
     if whole and "warc-block-digest" not in fields:
         _check_digest(fields.get("warc-payload-digest"), payload_of(fields, block))
     end = start + length + len(END_OF_HEADERS)

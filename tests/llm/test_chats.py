@@ -41,7 +41,8 @@ def test_a_long_conversation_goes_on_in_further_parts(spark):
     rows = [(conv_id, turn, "user", str(turn)) for conv_id, length in [(1, 2500), (2, 2499)] for turn in range(length)]
     parts = format_chats(log(spark, rows)).orderBy("part").collect()
     assert [(row.conv_id, row.part, row.n_turns) for row in parts] == [(1, part, 2500) for part in range(3)]
-    assert "".join(row.text for row in parts) == "".join(f"<|im_start|>user\n{turn}<|im_end|>\n" for turn in range(2500))
+    expected = (f"<|im_start|>user\n{turn}<|im_end|>\n" for turn in range(2500))
+    assert "".join(row.text for row in parts) == "".join(expected)
 
 
 def test_odd_rows(spark):

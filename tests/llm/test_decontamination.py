@@ -53,7 +53,8 @@ def test_no_filter_loses_a_leak_even_with_stock_phrases(spark):
         for d, doc in enumerate(docs)
         for i, item in enumerate(items)
     }
-    leaks = find_leaks(documents(spark, enumerate(map(" ".join, docs))), benchmark(spark, enumerate(map(" ".join, items))))
+    tables = documents(spark, enumerate(map(" ".join, docs))), benchmark(spark, enumerate(map(" ".join, items)))
+    leaks = find_leaks(*tables)
     found = {(row.doc_id, row.item_id): row.coverage for row in leaks.collect()}
     assert found == {pair: share for pair, share in coverage.items() if share >= 0.5} != {}
 
@@ -98,7 +99,8 @@ def test_empty_tables(spark):
 
 def test_the_sample_corpus(spark, sample_data):
     def plain(table: str) -> dict[int, str]:
-        return {row[0]: " ".join(re.findall(r"\w+", row.text.lower())) for row in read(spark, data_dir, table).collect()}
+        rows = read(spark, data_dir, table).collect()
+        return {row[0]: " ".join(re.findall(r"\w+", row.text.lower())) for row in rows}
 
     data_dir = str(sample_data / "sf0.01")
     items = plain("benchmark").values()

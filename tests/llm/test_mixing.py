@@ -48,7 +48,8 @@ def test_the_sample_corpus_is_cut_as_a_single_pass_would_cut_it(spark, sample_da
 
 
 def test_odd_rows(spark):
-    rows = [(1, "a", "x y"), (1, "a", "x y"), (None, "a", " x\n\ty "), (2, "B", None), (3, "B", ""), (4, "c", prose(1, 50_000))]
+    rows = [(1, "a", "x y"), (1, "a", "x y"), (None, "a", " x\n\ty ")]
+    rows += [(2, "B", None), (3, "B", ""), (4, "c", prose(1, 50_000))]
     plan = plan_usual_mix(with_clashing_columns(sized(spark, [*rows, (5, None, "z")])))
     planned = plan.collect()
     assert {row.source: row.target for row in planned} == {"B": 0, "a": 12, "c": 1.5 * 50_007 - 14, None: 2}

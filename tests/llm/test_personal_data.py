@@ -56,14 +56,16 @@ def test_surrogates_keep_their_form_and_depend_on_the_key(spark):
 
 
 def test_all_spellings_of_an_entity_get_one_surrogate(spark):
-    texts = ["zed@post.example", "ZED@POST.EXAMPLE", "+1 (212) 555-0147", "212.555.0147", "4111-1111-1111-1111", "4" + "1" * 15]
+    texts = ["zed@post.example", "ZED@POST.EXAMPLE", "+1 (212) 555-0147", "212.555.0147"]
+    texts += ["4111-1111-1111-1111", "4111111111111111"]
     mail, loud_mail, phone, dotted_phone, card, plain_card = replaced(spark, texts)
     assert (loud_mail, plain_card) == (mail.upper(), card.replace("-", ""))
     assert dotted_phone == ".".join(re.findall(r"\d+", phone)[1:])
 
 
 def test_names_keep_gender_script_and_coreference(spark):
-    texts = ["Anna Quillfeather met Dr. Peter Zumwald. Then Quillfeather left.", "Mrs Quillfeather", "Ms. Zelda Zumwald"]
+    texts = ["Anna Quillfeather met Dr. Peter Zumwald. Then Quillfeather left."]
+    texts += ["Mrs Quillfeather", "Ms. Zelda Zumwald"]
     story, formal, unlisted, russian, greek = replaced(spark, [*texts, "Ольга Выдумкина", "Νίκος Φανταστικός"])
     her, family, him, his_family = re.fullmatch(r"(\w+) (\w+) met Dr\. (\w+) (\w+)\. Then \2 left\.", story).groups()
     assert her in SCRIPTS["Latin"].female.split() and him in SCRIPTS["Latin"].male.split()
@@ -81,7 +83,8 @@ def test_a_crowded_form_still_gives_distinct_surrogates_that_are_not_real(spark)
 
 
 def test_odd_rows_and_clean_texts(spark):
-    clean = [None, "", "Version 1.2.3.4.5 of 2026-12-01 has 300.1.1.1 items. The Public License, Anna said.", "key = short"]
+    clean = [None, "", "Version 1.2.3.4.5 of 2026-12-01 has 300.1.1.1 items.", "The Public License, Anna said."]
+    clean += ["key = short"]
     long = f"{prose(1, 200_000)} token = 'madeup0123456789abcdef' " + "zed@post.example " * 3000
     rows = [*((None, text) for text in clean), (1, long), (1, long)]
     result = replace_personal_data(with_clashing_columns(documents(spark, rows)), "key").orderBy("doc_id").collect()

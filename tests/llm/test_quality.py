@@ -32,7 +32,8 @@ def counted_by_hand(text: str | None) -> tuple:
 
 
 def sentences(seed: int) -> str:
-    return "\n".join(f"The {prose(100 * seed + line, 4)} of the {prose(-100 * seed - line - 10**6, 5)}." for line in range(9))
+    seeds = range(100 * seed, 100 * seed + 9)
+    return "\n".join(f"The {prose(line, 4)} of the {prose(line + 10**6, 5)}." for line in seeds)
 
 
 def test_counts_on_random_and_odd_texts(spark):
@@ -52,7 +53,8 @@ def test_accuracies_are_recovered_without_labels(spark):
         return 0 if chance.random() < 0.3 else truth if chance.random() < accuracy else -truth
 
     truths = chance.choices([1, -1], [7, 3], k=20_000)
-    votes = spark.createDataFrame([(1, *(vote(t, a) for a in accuracies.values())) for t in truths], ["n_words", *accuracies])
+    rows = [(1, *(vote(truth, accuracy) for accuracy in accuracies.values())) for truth in truths]
+    votes = spark.createDataFrame(rows, ["n_words", *accuracies])
     model = fit_label_model(votes, [Rule(name, f"{name} < 0", f"{name} > 0") for name in accuracies])
     assert model.accuracies() == pytest.approx(accuracies, abs=0.02)
     assert model.good_share == pytest.approx(0.7, abs=0.02)
@@ -71,7 +73,8 @@ def test_odd_rows(spark):
     rows = [(1, sentences(1)), (1, sentences(1)), (None, junk), (2, None), (3, "")]
     measured = measure_texts(with_clashing_columns(documents(spark, rows)))
     judged = judge_quality(measured, fit_label_model(measured)).collect()
-    assert [(row.base_failed, row.kept) for row in judged] == [*[(False, True)] * 2, (False, False), *[(True, False)] * 2]
+    assert [row.base_failed for row in judged] == [False, False, False, True, True]
+    assert [row.kept for row in judged] == [True, True, False, False, False]
     assert_clashing_columns_kept(judged)
     nothing = measure_texts(documents(spark, []))
     assert judge_quality(nothing, fit_label_model(nothing)).count() == 0

@@ -17,19 +17,23 @@ def labels(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     texts = [(n, prose(n, 30) + (" you zwackwurzel" if n % 4 == 0 else "")) for n in range(400)]
-    odd_texts, odd_labels = [(400, None), (401, ""), (None, "x"), texts[0]], [(400, 0), (401, 0), (None, 1), (1, None), (0, 1)]
+    odd_texts = [(400, None), (401, ""), (None, "x"), texts[0]]
+    odd_labels = [(400, 0), (401, 0), (None, 1), (1, None), (0, 1)]
     docs = with_clashing_columns(documents(spark, texts + odd_texts))
-    return train_toxicity(docs, labels(spark, [(n, int(n % 4 == 0)) for n in range(400)] + odd_labels), max_examples=300)
+    given = labels(spark, [(n, int(n % 4 == 0)) for n in range(400)] + odd_labels)
+    return train_toxicity(docs, given, max_examples=300)
 
 
 def test_unseen_forms_of_an_insult_are_caught_wherever_they_stand(spark, model):
-    texts = [f"ZWACKWURZELS! {prose(500, 30)}", f"{prose(501, 30)} " * 20_000 + "zwackwurzel", prose(502, 30), prose(503, 3000)]
-    assert [row.predicted for row in score_toxicity(documents(spark, enumerate(texts)), model).collect()] == [1, 1, 0, 0]
+    texts = [f"ZWACKWURZELS! {prose(500, 30)}", f"{prose(501, 30)} " * 20_000 + "zwackwurzel"]
+    docs = documents(spark, enumerate([*texts, prose(502, 30), prose(503, 3000)]))
+    assert [row.predicted for row in score_toxicity(docs, model).collect()] == [1, 1, 0, 0]
 
 
 def test_odd_rows(spark, model):
     rows = [(1, None), (None, ""), (2, "İx 😀"), (2, "İx 😀")]
-    scored = score_toxicity(with_clashing_columns(documents(spark, rows)).withColumn("score", F.lit("old")), model).collect()
+    docs = with_clashing_columns(documents(spark, rows)).withColumn("score", F.lit("old"))
+    scored = score_toxicity(docs, model).collect()
     assert scored[0].score == scored[1].score < 0.5 and 0 <= scored[2].score == scored[3].score <= 1
     assert_clashing_columns_kept(scored)
     assert score_toxicity(documents(spark, []), model).count() == 0

@@ -24,7 +24,8 @@ def replayed(entries: list[tuple], host: str, path: str, time: datetime) -> tupl
     matches = []
     for (pattern, name), action in state.items():
         domain, *segments = pattern.split("/")
-        if action != "remove" and f".{host}".endswith(f".{domain}") and path.split("/")[1:][: len(segments)] == segments:
+        covered = f".{host}".endswith(f".{domain}") and path.split("/")[1:][: len(segments)] == segments
+        if covered and action != "remove":
             matches.append(((-domain.count("."), -len(segments), action != "block", name), (pattern, name, action)))
     return min(matches)[1] if matches else (None, None, None)
 
@@ -42,7 +43,8 @@ def test_every_capture_is_judged_by_the_lists_of_its_time(spark):
 
     entries = [entry() for _ in range(200)]
     asked = [(chance.choice(hosts), chance.choice(paths), moment()) for _ in range(600)]
-    captures = frame(spark, CAPTURES, [(n, f"https://{host}{path}?q=/en", time) for n, (host, path, time) in enumerate(asked)])
+    rows = [(n, f"https://{host}{path}?q=/en", time) for n, (host, path, time) in enumerate(asked)]
+    captures = frame(spark, CAPTURES, rows)
     screened = screen_captures(captures, validity_intervals(frame(spark, ENTRIES, entries)))
     expected = [(n, *replayed(entries, *capture)) for n, capture in enumerate(asked)]
     assert values(screened, "page_id", "pattern", "list_name", "action") == expected
@@ -50,7 +52,8 @@ def test_every_capture_is_judged_by_the_lists_of_its_time(spark):
 
 def test_an_entry_holds_until_the_next_one_or_its_expiry(spark):
     history = [("block", None, None), ("remove", at(5), None), ("block", at(9000), at(9500)), ("allow", at(9900), None)]
-    intervals = validity_intervals(frame(spark, ENTRIES, [("L", "HTTP://A.test./en/", *change) for change in history * 2]))
+    entries = frame(spark, ENTRIES, [("L", "HTTP://A.test./en/", *change) for change in history * 2])
+    intervals = validity_intervals(entries)
     assert values(intervals, "valid_from", "valid_to", "action", "pattern") == [
         (None, at(5), "block", "a.test/en"),
         (at(9000), at(9500), "block", "a.test/en"),
@@ -59,8 +62,9 @@ def test_an_entry_holds_until_the_next_one_or_its_expiry(spark):
 
 
 def test_odd_rows(spark):
-    entries = [(None, "a.test", "BLOCK", None, None), ("L", "b.test", "block", at(0), at(9)), ("L", None, "block", None, None)]
-    intervals = validity_intervals(with_clashing_columns(frame(spark, ENTRIES, [*entries, ("L", "c.test", None, None, None)])))
+    entries = [(None, "a.test", "BLOCK", None, None), ("L", "b.test", "block", at(0), at(9))]
+    entries += [("L", None, "block", None, None), ("L", "c.test", None, None, None)]
+    intervals = validity_intervals(with_clashing_columns(frame(spark, ENTRIES, entries)))
     blocked = ["HTTP://user:pw@A.TEST.:8080/#x", "a.test", "http://" + "x." * 20_000 + "a.test" + "/y" * 20_000]
     passed = [None, "", "http://a.test@c.test/", "http://c.test/a.test", "http://a.test.c.test"]
     rows = [(1, url, at(1)) for url in blocked * 2] + [(1, "a.test", None)]

@@ -21,6 +21,7 @@ from tests.builders import frame, values
 from tests.llm.corpora import prose, with_clashing_columns
 
 DATE = datetime(2026, 12, 1, tzinfo=UTC)
+FALSE_STARTS = [b"\x1f\x8b\x08", b"WARC/1.0\r\n"]
 BLOCKS = [prose(number, 5 + 7 * number).encode() + b"\r\n\r\nWARC/1.1\r\n\x1f\x8b\x08" for number in range(6)]
 
 
@@ -44,7 +45,7 @@ def pages(spark, rows):
 
 @pytest.mark.parametrize("pack", [gzip.compress, bytes], ids=["gzip", "plain"])
 @settings(deadline=None, max_examples=400, derandomize=True)
-@given(st.floats(0, 1), st.integers(0, 400), st.binary(max_size=20) | st.sampled_from([b"\x1f\x8b\x08", b"WARC/1.0\r\n"]))
+@given(st.floats(0, 1), st.integers(0, 400), st.binary(max_size=20) | st.sampled_from(FALSE_STARTS))
 def test_every_untouched_record_is_recovered_and_every_byte_accounted_for(pack, place, n_lost, junk):
     units = [pack(record(block)) for block in BLOCKS]
     sound = b"".join(units)
@@ -53,14 +54,15 @@ def test_every_untouched_record_is_recovered_and_every_byte_accounted_for(pack,
     spans = spans_of(file)
 
     bounds = pairwise(accumulate(map(len, units), initial=0))
-    untouched = {block for block, (start, end) in zip(BLOCKS, bounds, strict=True) if end <= cut or start >= cut + n_lost}
+    untouched = {BLOCKS[number] for number, (start, end) in enumerate(bounds) if end <= cut or start >= cut + n_lost}
     assert untouched <= {span.block for span in spans if span.fields} <= set(BLOCKS)
     in_file = [span for span in spans if span.member_offset is None]
     assert [*(span.offset for span in in_file), len(file)] == [0, *(span.offset + span.length for span in in_file)]
 
 
 def test_a_gap_names_its_bytes_and_its_fault():
-    first, second, third = (gzip.compress(record(block)) for block in (BLOCKS[0], random.Random(1).randbytes(3 << 20), b""))
+    blocks = BLOCKS[0], random.Random(1).randbytes(3 << 20), b""
+    first, second, third = (gzip.compress(record(block)) for block in blocks)
     wrong_checksum = second[:-8] + bytes(4) + second[-4:]
     assert [(span.length, span.fault) for span in spans_of(first + wrong_checksum + third + first[:30])] == [
         *[(len(first), None), (len(second), "corrupt_member")],
@@ -78,7 +80,7 @@ def test_a_file_that_was_compressed_as_a_whole():
 
 def test_odd_pages_survive_the_round_trip(spark, tmp_path):
     folder, long = str(tmp_path / "my archives"), prose(1, 500_000)
-    rows = [(1, None, None), (2, "http://a.test/é\r\nWARC-Type: forged", ""), (3, "u", long), (4, "u", long), (4, "u", long)]
+    rows = [(1, None, None), (2, "http://a.test/é\r\nWARC-Type: forged", ""), (3, "u", long), *[(4, "u", long)] * 2]
     write_archives(with_clashing_columns(pages(spark, [*rows, (None, "u", "")])), folder, DATE, max_file_bytes=1000)
     spans = read_archives(spark, folder)
     empty, full = (0, sha1(b"")), (len(long.encode()), sha1(long.encode()))
