@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import distinct, pieces, ranges, run_starts
+from skyledger.llm.bloom import broadcast_filter, passes
 from skyledger.llm.columns import DOCUMENT_KEY_TYPE, document_key, join_by_document
 from skyledger.llm.hashing import PrefixHashes, scramble, token_hashes
 from skyledger.llm.storage import store, store_counting
@@ -28,9 +29,6 @@ from skyledger.operators.lookup import join_unique
 _ASCII_SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _OTHER_SEPARATOR = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 _UNSPACED_LETTER = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
-_MAX_FILTER_WORDS = 1 << 22
-# Where a seed holds the numbers of the three bits that it sets in its word of the filter.
-_FILTER_SHIFTS = (40, 46, 52)
 _STOCK_PHRASE_ITEMS = 16
 
 
@@ -51,7 +49,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = 0.5,
     items = store(items.withColumn("item", F.monotonically_increasing_id()))
     item_seeds, n_seeds = store_counting(_item_seeds(items, min_coverage, min_match))
 
-    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds, n_seeds))
+    bloom = broadcast_filter(item_seeds.select("seed"), n_seeds)
     screen = partial(_screen, bloom=bloom, min_match=min_match)
     texts = docs.select(document_key().alias("document"), "text")
     suspects = store(texts.mapInArrow(screen, f"document {DOCUMENT_KEY_TYPE}, text string, seeds array<bigint>"))
@@ -123,16 +121,6 @@ def _item_seeds(items: DataFrame, min_coverage: float, min_match: int) -> DataFr
     return counted.withColumn("stock", stock).withColumn("granted", granted).where("NOT stock").drop("stock", "count")
 
 
-def _bloom_filter(seeds: DataFrame, n_seeds: int) -> np.ndarray:
-    """A filter of about one 64-bit word per seed. Beyond its largest size it only lets more seeds through."""
-    words = np.zeros(min(1 << n_seeds.bit_length(), _MAX_FILTER_WORDS), np.int64)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in _FILTER_SHIFTS)
-    filled = seeds.groupBy(F.expr(f"int(seed & {len(words) - 1}) AS word")).agg(F.expr(f"bit_or({bits}) AS bits"))
-    table = filled.toArrow()
-    words[table["word"].to_numpy()] = table["bits"].to_numpy()
-    return words
-
-
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     texts = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATOR, " ")
     return token_hashes(pc.replace_substring_regex(texts, _UNSPACED_LETTER, r" \0 "), _ASCII_SEPARATORS)
@@ -162,8 +150,7 @@ def _screen(batches: Iterable[pa.RecordBatch], bloom: Broadcast, min_match: int)
     """The documents with seeds that pass the filter, and those seeds."""
     for batch in pieces(batches, "text"):
         seeds, counts = _seeds(batch["text"], min_match)
-        words = bloom.value[seeds & (len(bloom.value) - 1)]
-        passed = np.logical_and.reduce([words >> (seeds >> shift & 63) & 1 == 1 for shift in _FILTER_SHIFTS])
+        passed = passes(bloom, seeds)
         rows = np.repeat(np.arange(len(batch)), counts)[passed]
         if len(rows):
             heads = run_starts(rows)
