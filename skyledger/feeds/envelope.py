@@ -22,16 +22,20 @@ def decode(messages: DataFrame, fields: str, rate_limited: bool = False) -> Data
 
     The reason is 'http_error', 'malformed' or, for a feed that is ``rate_limited``, 'rate_limited'. A field
     that is missing or sits behind the wrong shape is null, which is no fault. Declare leaves as strings, so
-    that a value of the wrong type can be told from a missing one.
+    that a value of the wrong type can be told from a missing one. Of a repeated key, the last value counts.
     """
+    # The variant parser takes no options, and without this setting it refuses the repeated keys that from_json takes.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     succeeded = F.col("status_code").eqNullSafe(HTTP_OK)
-    # Spark's parsers stop after the first JSON value. Inside this wrapper, anything after it is an error.
-    wrapped = F.concat(F.lit('{"bodies":['), "value", F.lit('],"complete":true}'))
+    # Spark's parsers stop after the first JSON value. Inside this wrapper, anything after it is an error. A body
+    # cannot close the wrapper itself, as it would have to contain its own hash.
+    seal = F.xxhash64("value")
+    wrapped = F.concat(F.lit('{"bodies":['), "value", F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
     wrapped = F.when(succeeded & _could_be_object(F.col("value")), wrapped)
-    wrapper = f"bodies: array<struct<{fields}>>, complete: boolean"
+    wrapper = f"bodies: array<struct<{fields}>>, seal: bigint"
 
     def only_body(parsed: Column) -> Column:
-        return F.when(parsed["complete"] & (F.array_size(parsed["bodies"]) == 1), F.get(parsed["bodies"], 0))
+        return F.when((parsed["seal"] == seal) & (F.array_size(parsed["bodies"]) == 1), F.get(parsed["bodies"], 0))
 
     # from_json is the faster parser, but drops a whole array over one element of the wrong shape. The few bodies
     # that it complains about get a second reading as a variant, which nulls just that element.

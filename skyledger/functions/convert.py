@@ -11,11 +11,20 @@ from skyledger.schemas import declared_width
 
 # ISO 8601 in extended format; the group is the wall clock without the offset.
 _ISO_TIME = r"\A(\d{4}-\d\d-\d\d(?:[T ]\d\d(?::\d\d(?::\d\d(?:\.\d+)?)?)?)?)(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
+_DECIMAL = r"\A[+-]?(?:\d++(?:\.\d++)?|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
 def to_wall_clock(text: Column) -> Column:
-    """ISO 8601 text as a zoneless timestamp. An offset or ``Z`` is dropped, not applied."""
-    return F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
+    """An ISO 8601 calendar date and time as a zoneless timestamp. An offset or ``Z`` is dropped, not applied."""
+    usual = (F.substring(text, 5, 1) == "-") & ~text.contains(",")
+    extended = F.when(usual, text).otherwise(_in_extended_format(text))
+    return F.regexp_extract(extended, _ISO_TIME, 1).try_cast("timestamp_ntz")
+
+
+def _in_extended_format(text: Column) -> Column:
+    """'20270101T100000,5Z' as '2027-01-01T10:00:00.5Z'."""
+    dashed = F.regexp_replace(text, r"\A(\d{4})(\d\d)(\d\d)(?=T|\z)", "$1-$2-$3")
+    return F.translate(F.regexp_replace(dashed, r"(?<=T\d\d|T\d{4})(?=\d\d)", ":"), ",", ".")
 
 
 def to_day(text: Column) -> Column:
@@ -24,8 +33,8 @@ def to_day(text: Column) -> Column:
 
 
 def to_number(text: Column) -> Column:
-    """Decimal text as a double. The last character must be a digit: a cast also takes 'NaN' and '1d'."""
-    return F.when(F.substring(text, -1, 1).between("0", "9"), text.try_cast("double"))
+    """Decimal text as a double. A cast alone would also take 'NaN', '1d' and '0x1p3'."""
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
 def to_integer(text: Column) -> Column:

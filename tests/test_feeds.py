@@ -18,6 +18,15 @@ def test_only_one_well_formed_json_object_is_a_body(spark):
     assert [reason for _, reason in values(decoded, "msg_id", "reason")] == ["malformed"] * 12 + [None] * 5
 
 
+def test_a_body_cannot_hide_trailing_text_and_the_last_of_a_repeated_key_counts(spark):
+    # The first two bodies are deliberately corrupted.
+    bodies = ['{"station":"LFPG"}],"complete":true}', '{"station":"LFPG"}],"seal":0}']
+    bodies += ['{"station":"LFPG","x":1,"x":2,"temperature":5}']
+    bodies += ['{"station":"LFPG","station":"EGLL"}', '{"station":"LFPG","station":"EGLL","temperature":5}']
+    decoded = values(weather.decode_reports(messages(spark, *bodies)), "msg_id", "reason", "airport_icao")
+    assert [row[1:] for row in decoded] == [*[("malformed", None)] * 2, (None, "LFPG"), *[(None, "EGLL")] * 2]
+
+
 def test_outcomes_follow_status_before_body(spark):
     body = page(flight()) | snapshot(state(), state())
     feed = envelopes(spark, message(1, body), message(2, body, 429), message(3, body, None), message(4, {}))

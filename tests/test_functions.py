@@ -35,6 +35,7 @@ TEN = datetime(2026, 3, 1, 10)
         (codes.transponder_code, "string", {"AB01": "ab01", "": None}),
         (codes.clean_callsign, "string", {"QX1  ": "QX1", "\tQ X \n": "Q X", "   ": "", "": None, None: None}),
         (convert.to_number, "string", {"-1.5": -1.5, "1e3": 1000.0, "n/a": None, "NaN": None, "1d": None, "": None}),
+        (convert.to_number, "string", {"0x1p3": None, " 12": None, ".5": 0.5, "+2.5E-1": 0.25, "1e": None}),
         (convert.to_integer, "string", {"12.0": 12, "12.5": None, "2147483647": 2**31 - 1, "2147483648": None}),
         (convert.to_flag, "string", {"true": True, "false": False, "yes": None, "1": None}),
         (convert.to_day, "string", {"2026-03-01": date(2026, 3, 1), "2026-02-30": None, "2026": None}),
@@ -58,6 +59,13 @@ def test_times_keep_their_wall_clock(apply):
         "2026-03-01T10:00:00+02:00": TEN,
         "2026-03-01T10:00:00-0530": TEN,
         "2026-03-01T10:00Z": TEN,
+        "20260301T100000Z": TEN,
+        "20260301T1000+0530": TEN,
+        "2026-03-01T10:00:00,5Z": TEN + timedelta(seconds=0.5),
+        "20260301T100000,25": TEN + timedelta(seconds=0.25),
+        "20260230T100000Z": None,
+        "20260301T100": None,
+        "1772359200": None,
         "2026-03-01 10:00:00.25": TEN + timedelta(milliseconds=250),
         "2026-03-29T02:30:00Z": datetime(2026, 3, 29, 2, 30),
         "2026-03-01T25:00:00Z": None,
