@@ -11,7 +11,6 @@ from skyledger.analytics.views import operated_flights
 from skyledger.functions.codes import transponder_code
 from skyledger.functions.times import follows_within, minutes_between
 from skyledger.functions.units import is_late
-from skyledger.operators.dedupe import first_per_key
 from skyledger.operators.reuse import materialize
 from skyledger.operators.timeline import Timeline
 
@@ -27,7 +26,7 @@ def rotations(staging: DataFrame, *previous: str) -> DataFrame:
     """Each aircraft's operated flights, one per departure time, with the ``previous`` flight's given columns."""
     flights = operated_flights(staging).withColumn("icao24", transponder_code("aircraft_icao24"))
     assigned = flights.where(F.col("icao24").isNotNull())
-    without_codeshares = first_per_key(assigned, ["icao24", "scheduled_departure"], [F.desc("id")])
+    without_codeshares = _rotation_order().without_ties(assigned, F.desc("id"))
     return _rotation_order().with_previous(without_codeshares, *previous)
 
 

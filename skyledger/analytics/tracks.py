@@ -8,22 +8,17 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.analytics.views import track_points
+from skyledger.analytics.views import track_order, track_points
 from skyledger.functions.geo import great_circle_km, row_point
 from skyledger.functions.times import HOUR, MICROSECOND, follows_within, micros_between
 from skyledger.functions.units import CO2_KG_PER_KM
 from skyledger.operators.spatial import Grid
-from skyledger.operators.timeline import PairFunction, Timeline
+from skyledger.operators.timeline import PairFunction
 
 MAX_POSITION_GAP = timedelta(minutes=15)
 MAX_SPEED_KMH = 1500.0
 
 
-def track_order() -> Timeline:
-    """Each aircraft's positions by time."""
-    return Timeline.by_time(["aircraft_key"], "snapshot_time")
-
-
 def implied_speed_kmh(a: Column, b: Column) -> Column:
     """The speed needed to get from one timed position to a later one."""
     return great_circle_km(a, b) / (micros_between(a["snapshot_time"], b["snapshot_time"]) / (HOUR // MICROSECOND))

@@ -10,6 +10,7 @@ from skyledger.feeds.weather import REPORT_IDENTITY
 from skyledger.functions.codes import iata_code
 from skyledger.functions.geo import GLOBE, row_point
 from skyledger.operators.dedupe import first_per_key
+from skyledger.operators.timeline import Timeline
 
 
 def is_cancelled(status: str = "status") -> Column:
@@ -53,10 +54,15 @@ def located_positions(facts: DataFrame) -> DataFrame:
     return facts.where(F.col("snapshot_time").isNotNull() & GLOBE.contains(row_point()))
 
 
+def track_order() -> Timeline:
+    """Each aircraft's positions by time."""
+    return Timeline.by_time(["aircraft_key"], "snapshot_time")
+
+
 def track_points(facts: DataFrame) -> DataFrame:
     """The first located position of every aircraft and instant."""
     positions = located_positions(facts).where(F.col("aircraft_key").isNotNull())
-    return first_per_key(positions, ["aircraft_key", "snapshot_time"], ["flight_key"])
+    return track_order().without_ties(positions, "flight_key")
 
 
 def distinct_reports(weather: DataFrame) -> DataFrame:

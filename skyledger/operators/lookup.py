@@ -17,6 +17,16 @@ def join_unique(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str =
     return _forget_partitioning(rows.join(_forget_partitioning(side, on), list(on), how), on)
 
 
+def without_stored_keys(rows: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose values of ``on`` no ``stored`` row has. A null never matches.
+
+    Rows with a null go around the join, where they would all meet in one task.
+    """
+    complete = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in on))
+    unseen = join_unique(rows.where(complete), stored.select(*on).distinct(), on, "left_anti")
+    return unseen.unionByName(rows.where(~complete))
+
+
 def _forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep Spark from reusing a partitioning by ``keys``, through an expression that leaves their values as they are.
 

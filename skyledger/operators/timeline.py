@@ -39,6 +39,13 @@ class Timeline:
         """A timeline ordered by one timestamp column and cut into spans of ``width``."""
         return cls(keys, [time], time_bucket(F.col(time), width))
 
+    def without_ties(self, rows: DataFrame, prefer: Column | str) -> DataFrame:
+        """Of a key's rows that tie in the order, keep the first by ``prefer``. What follows reuses this shuffle."""
+        place = F.struct(*self.order)
+        window = Window.partitionBy(*self.keys, "_slice").orderBy(*self.order, prefer)
+        marked = self._sliced(rows).withColumn("_tied", place.eqNullSafe(F.lag(place).over(window)))
+        return marked.where("NOT _tied").drop("_tied")
+
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add ``previous``, a struct of the preceding row's ``columns``; null for a key's first row."""
         return self._with_neighbour(rows, "previous", columns, offset=1)
@@ -74,7 +81,7 @@ class Timeline:
         """
         totals, steps = dict(totals or {}), steps or {}
         row = F.struct(*self.order, *columns)
-        pieces = rows.select(*self.keys, *totals, self.slice.alias("_slice"), row.alias("first"), row.alias("last"))
+        pieces = self._sliced(rows).select(*self.keys, *totals, "_slice", row.alias("first"), row.alias("last"))
         pieces = pieces.withColumns({"rows": F.lit(1), **dict.fromkeys(steps, F.lit(0))})
         totals |= {"first": F.min, "last": F.max, "rows": F.sum, **dict.fromkeys(steps, F.sum)}
 
@@ -96,19 +103,22 @@ class Timeline:
         pieces = pieces.withColumn("_enclosed_in", F.when(enclosed, F.col("_slice")))
         return fuse(pieces, "_enclosed_in", across_slices=True).drop("_enclosed_in", "_run")
 
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        return rows if "_slice" in rows.columns else rows.withColumn("_slice", self.slice)
+
     def _window(self, part: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, part).orderBy(*self.order)
 
     def _with_neighbour(self, rows: DataFrame, name: str, columns: Sequence[str], offset: int) -> DataFrame:
         neighbour = F.lag(F.struct(*columns), offset)
         in_slice = self._window("_slice")
-        rows = rows.withColumn("_slice", self.slice).withColumns(
-            {name: neighbour.over(in_slice), "_opposite": F.lag("_slice", -offset).over(in_slice)}
-        )
-        # Rows with both neighbours in their slice stay spread by slice; those at its ends meet under null.
-        rows = rows.withColumn("_enclosed_in", F.when(F.col(name).isNotNull(), F.col("_opposite")))
-        across_cut = neighbour.over(self._window("_enclosed_in"))
-        return rows.withColumn(name, F.coalesce(name, across_cut)).drop("_slice", "_opposite", "_enclosed_in")
+        opposite = F.lag("_slice", -offset).over(in_slice)
+        rows = self._sliced(rows).withColumns({name: neighbour.over(in_slice), "_opposite": opposite})
+        # Only the rows at the ends of their slices are shuffled again, to meet those of the other slices.
+        enclosed = F.col(name).isNotNull() & F.col("_opposite").isNotNull()
+        across_cut = neighbour.over(Window.partitionBy(*self.keys).orderBy(*self.order))
+        ends = rows.where(~enclosed).withColumn(name, F.coalesce(name, across_cut))
+        return rows.where(enclosed).union(ends).drop("_slice", "_opposite")
 
     def _running(self, rows: DataFrame, name: str, value: Column, total: Aggregate, add: PairFunction) -> DataFrame:
         slice_keys = [*self.keys, "_slice"]

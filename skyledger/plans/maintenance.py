@@ -41,9 +41,7 @@ def compact_snapshot_archive(warehouse: Warehouse) -> int:
 
 def compact_weather(warehouse: Warehouse) -> int:
     """Merge the weather stream's many small loads into files by time, of which each later load opens only a few."""
-    order = "observation_time", "weather_key"
-    weather = warehouse.table(DIM_WEATHER)
-    return weather.rewrite(lambda reports: reports.repartitionByRange(*order).sortWithinPartitions(*order))
+    return warehouse.table(DIM_WEATHER).rewrite(lambda reports: reports, DIM_WEATHER.ranged_by)
 
 
 def with_last_sightings(aircraft: DataFrame, facts: DataFrame, archive: DataFrame) -> DataFrame:

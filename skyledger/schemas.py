@@ -21,12 +21,14 @@ class TableSpec:
 
     ``varchar(n)`` columns are stored as plain strings, and loads check their width. ``key`` names the
     surrogate key. ``lineage`` columns say where a row came from and are not part of the published table.
+    Merged files are sorted by ``ranged_by``, so that a filter on those columns can skip most of them.
     """
 
     name: str
     columns: Mapping[str, str]
     key: str | None = None
     lineage: Mapping[str, str] = field(default_factory=dict)
+    ranged_by: tuple[str, ...] = ()
 
     @property
     def stored_types(self) -> dict[str, str]:
@@ -164,6 +166,7 @@ DIM_WEATHER = TableSpec(
         "airport_icao": "varchar(4)",
     },
     key="weather_key",
+    ranged_by=("observation_time", "weather_key"),
     lineage={"msg_id": "bigint"},
 )
 
@@ -244,6 +247,19 @@ LIVE_FLIGHTS = TableSpec(
     lineage={"msg_id": "bigint", "copies_removed": "bigint"},
 )
 
+# Downloaded data sets: CSV files of past flights with a row per line, and whole tracks with a position per minute.
+HISTORY_LINES = TableSpec(
+    "history_lines", {"line_id": "bigint", "file_name": "string", "value": "string"}, key="line_id"
+)
+TRACK_POSITIONS = TableSpec(
+    "track_positions",
+    FACT_FLIGHTS.pick(
+        "flight_key", "aircraft_key", "snapshot_time", "latitude", "longitude", "altitude", "velocity", "on_ground"
+    ),
+    key="flight_key",
+)
+DOWNLOADS = (HISTORY_LINES, TRACK_POSITIONS)
+
 DIMENSIONS = (DIM_AIRPORTS, DIM_AIRLINES, DIM_AIRCRAFT, DIM_WEATHER, DIM_DATE)
 # All but the cleaned weather table, which is rebuilt from its dimension.
 PRIMARY_TABLES = (STG_FLIGHTS, *DIMENSIONS, FACT_FLIGHTS, LIVE_FLIGHTS)

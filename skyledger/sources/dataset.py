@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.schemas import TableSpec
 
+BATCH_BYTES_SETTING = "spark.skyledger.stream.maxBatchBytes"
+
 
 def table_path(data_dir: str, spec: TableSpec) -> str:
     """Where ``data_dir`` keeps a table, as one Parquet file or a folder of them."""
@@ -20,5 +22,14 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
 def stream_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Read a table as a stream that picks up the files added to it. The table need not exist yet."""
     # As a pattern, the path may be a single file or absent, neither of which a file stream accepts otherwise.
-    pattern = f"{data_dir}/{{{spec.name}.parquet}}"
-    return spark.readStream.schema(spec.ddl(with_lineage=False)).parquet(pattern)
+    return stream_files(spark, f"{data_dir}/{{{spec.name}.parquet}}", spec.ddl(with_lineage=False))
+
+
+def stream_files(spark: SparkSession, pattern: str, schema: str) -> DataFrame:
+    """Stream Parquet files, oldest first. A backlog is worked off in bounded batches, each saving its progress."""
+    options = {
+        "maxBytesPerTrigger": spark.conf.get(BATCH_BYTES_SETTING, str(8 << 30)),
+        # By default a file is ignored if it is a week older than the newest one, as a backfill is.
+        "maxFileAge": "36500d",
+    }
+    return spark.readStream.schema(schema).options(**options).parquet(pattern)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -57,6 +58,16 @@ class SharedPath:
         entries = listing.split(f"{self._system.makeQualified(self._path)}/")[1:]
         return sorted(entry[:-1] for entry in entries if entry.startswith(prefix))
 
+    def size(self) -> int:
+        """The bytes in all files at or below this path."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def date_in_order(self, prefix: str) -> None:
+        """Give the files named with ``prefix`` modification times in the order of their names. Streams go by those."""
+        names, now = self.names(prefix), time.time_ns() // 1_000_000
+        for millis, name in enumerate(names, now - len(names) + 1):
+            self._system.setTimes((self / name)._path, millis, -1)
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path)

@@ -1,13 +1,16 @@
-"""A warehouse table: a Parquet data set with one partition folder per load.
+"""A warehouse table: Parquet files in one folder per load.
 
 ::
 
     fact_flights/v00000000/load=00000001-first/part-*.parquet
                           /load=00000002-second/part-*.parquet
+                /v00000001/rewritten/part-*.parquet
+                          /load=00000003-third/part-*.parquet
 
 A load is written to a hidden folder and renamed into place, so readers see all of it or none, and a load
 whose name is already there is skipped. That is what makes retried jobs and replayed micro-batches count
-once. A full rewrite starts the next ``v`` folder and leaves the previous one to the readers still using it.
+once. Rewriting rows starts the next ``v`` folder and leaves the previous one to the readers still using it.
+Small loads are merged that way as they pile up, so that a read opens few folders however old the table is.
 """
 
 from __future__ import annotations
@@ -18,21 +21,32 @@ import re
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from skyledger.operators.keys import with_new_keys
+from skyledger.operators.lookup import by_code, join_unique, without_stored_keys
+from skyledger.operators.reuse import materialized
 from skyledger.schemas import TableSpec
+from skyledger.sources.dataset import stream_files
 from skyledger.sources.files import SharedPath
 
 log = logging.getLogger(__name__)
 
+Change = Callable[[DataFrame], DataFrame]
+
+# Spark lists up to this many folders without starting a job for it.
+MAX_SMALL_FOLDERS = 32
+_SMALL_BYTES = 1 << 30
 _DIGITS = 8
-_FIRST_VERSION = f"v{0:0{_DIGITS}d}"
+_LOAD_COLUMNS = "load_no int, load_name string"
+_REWRITTEN = "rewritten"
 _HIGHEST_KEY_FILE = "_highest_key"
-_MERGED_LOADS_FILE = "_merged_loads.json"
+_CARRIED_FILE = "_carried_over.json"
 _writer_locks: dict[str, threading.Lock] = {}
 
 
@@ -45,6 +59,24 @@ def new_load_name(label: str = "load") -> str:
     return f"{label}-{uuid.uuid4().hex[:12]}"
 
 
+def batch_load_name(stream: str, batch: int) -> str:
+    """The name of one of a stream's loads. Only the last of them can be replayed, so a table may forget the others."""
+    return f"{stream}.batch{batch}"
+
+
+@dataclass(frozen=True)
+class _State:
+    """What one look at a table found. ``parts`` are the folders with its rows, relative to its own, newest last."""
+
+    version: int
+    loads: dict[str, int]
+    parts: list[str]
+
+    @property
+    def next_number(self) -> int:
+        return max(self.loads.values(), default=0) + 1
+
+
 class Table:
     """The table ``spec`` in ``folder``.
 
@@ -60,149 +92,248 @@ class Table:
 
     def create(self) -> None:
         """Create the table, empty but with its schema, unless it exists."""
-        with self._writing() as earlier:
-            if not self._base and not earlier:
-                self._add(self._empty(), "create", earlier, keep_empty=True)
-
-    def data_folder(self) -> SharedPath:
-        """The folder with the current loads, which any Parquet reader can open."""
-        return self.folder / self._version()
+        with self._writing() as state:
+            if not self._base and not state.loads:
+                self._add(self._read_parts([]), "create", state, keep_empty=True)
+
+    def data_folders(self) -> list[str]:
+        """The folders with the current rows, which any Parquet reader can open."""
+        return [(self.folder / part).uri for part in self._state().parts]
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that can be removed once no running job reads them and every stream has passed them."""
+        state, superseded = self._state(), []
+        for version in self.folder.names("v")[:-1]:
+            parts = [f"{version}/{name}" for name in (self.folder / version).names() if not name.startswith("_")]
+            unused = [part for part in parts if part not in state.parts]
+            superseded += [version] if unused == parts else unused
+        return [(self.folder / name).uri for name in superseded if name < _version_folder(state.version)]
 
     def loads(self) -> dict[str, int]:
-        """Name and number of every finished load, oldest first."""
-        data = self.data_folder()
-        names = data.names()
-        loads = json.loads((data / _MERGED_LOADS_FILE).read_text()) if _MERGED_LOADS_FILE in names else {}
-        entries = (name.removeprefix("load=").partition("-") for name in names if name.startswith("load="))
-        return loads | {name: int(number) for number, _, name in entries}
+        """Name and number of the finished loads, oldest first. Of a stream's, only the recent ones are certain."""
+        return self._state().loads
 
     def read(self) -> DataFrame:
         """All rows as of now, with the ``load_no`` and ``load_name`` that stored them."""
-        if not self._base or self._version() != _FIRST_VERSION:
-            return self.read_loaded()
-        base = self.spark.read.schema(self.spec.ddl()).parquet(self._base)
-        base = base.selectExpr("*", "0 AS load_no", "'base' AS load_name")
-        return base.unionByName(self.read_loaded()) if self.loads() else base
+        return self._read(self._state())
 
     def read_loaded(self, load: str | None = None) -> DataFrame:
         """The rows of one load, or of all loads, without those of ``base``."""
-        data = self.data_folder()
-        if data.exists():
-            rows = self.spark.read.schema(f"{self.spec.ddl()}, load string").parquet(data.uri)
-        else:
-            rows = self._empty().selectExpr("*", "CAST(NULL AS string) AS load")
-        rows = _split_load_column(rows)
-        return rows if load is None else rows.where(F.col("load_name") == load)
+        state = self._state()
+        if load is None:
+            return self._read_parts(state.parts)
+        if load not in state.loads:
+            return self._read_parts([])
+        own = [part for part in state.parts if part.endswith(f"/{_load_folder(state.loads[load], load)}")]
+        return self._read_parts(own or state.parts).where(F.col("load_no") == state.loads[load])
 
     def read_stream(self) -> DataFrame:
-        """The loads as a stream. A micro-batch holds whole loads, in their order."""
-        data = self.data_folder()
-        reader = self.spark.readStream.schema(f"{self.spec.ddl()}, load string").option("basePath", data.uri)
-        return _split_load_column(reader.parquet(data.uri))
+        """The rows of every load as a stream, once each and in order. What a rewrite makes of them is not in it."""
+        return stream_files(self.spark, f"{self.folder.uri}/v*/load=*", f"{self.spec.ddl()}, {_LOAD_COLUMNS}")
 
     def highest_key(self) -> int:
         """The highest surrogate key given so far, or 0. Each load records it, so only ``base`` is scanned."""
-        data = self.data_folder()
-        if folders := data.names("load="):
-            return int((data / folders[-1] / _HIGHEST_KEY_FILE).read_text())
-        if not self._base:
-            return 0
-        return max(self.read().agg(F.max(self.spec.key)).first()[0] or 0, 0)
+        return self._highest_key(self._state())
 
     def append(
-        self, rows: DataFrame, load: str | None = None, key_order: Sequence[str] = (), keep_empty: bool = False
+        self,
+        rows: DataFrame,
+        load: str | None = None,
+        key_order: Sequence[str] = (),
+        keep_empty: bool = False,
+        complete: Change | None = None,
     ) -> int:
         """Store ``rows`` as the load named ``load`` and return how many were added.
 
-        Rows without the key column get keys above all stored ones, rising with ``key_order`` if it is given.
-        A load that has been stored before changes nothing. Nor does an empty one, unless ``keep_empty`` is set.
+        Rows without the key column get keys above all stored ones. With ``key_order``, keys rise, files are ranged
+        and streams deliver them in that order. ``complete`` adds columns afterwards, so that sorting does not compute
+        them twice. A load that has been stored before changes nothing. Nor does an empty one, unless ``keep_empty``.
         """
-        with self._writing() as earlier:
-            return self._add(rows, load or new_load_name(), earlier, key_order, keep_empty)
+        with self._writing() as state:
+            return self._add(rows, load, state, key_order, keep_empty, complete)
+
+    def extend(self, new_rows: Change, load: str | None = None, key_order: Sequence[str] = ()) -> int:
+        """``append`` what ``new_rows`` returns for the stored rows, letting no other load slip in between."""
+        with self._writing() as state:
+            return 0 if load in state.loads else self._add(new_rows(self._read(state)), load, state, key_order)
 
     def insert_missing(
-        self, candidates: DataFrame, on: Sequence[str], load: str | None = None, among: Column | None = None
+        self,
+        candidates: DataFrame,
+        on: Sequence[str],
+        load: str | None = None,
+        among: Column | None = None,
+        key_order: Sequence[str] = (),
     ) -> int:
         """Append the ``candidates`` whose values of ``on`` are not stored yet; the first write wins.
 
         Candidates must be unique in ``on``. A null never matches, as in a SQL unique constraint. ``among``
         narrows the scan to the stored rows that could match, such as those of a time span.
         """
-        with self._writing() as earlier:
-            if self._base or earlier:
-                stored = self.read() if among is None else self.read().where(among)
-                candidates = candidates.join(stored.select(*on).distinct(), list(on), "left_anti")
-            return self._add(candidates, load or new_load_name(), earlier)
+
+        def missing(stored: DataFrame) -> DataFrame:
+            return without_stored_keys(candidates, stored if among is None else stored.where(among), on)
+
+        return self.extend(missing, load, key_order)
+
+    @contextmanager
+    def resolved(self, candidates: DataFrame, code: str) -> Iterator[DataFrame]:
+        """``insert_missing`` on the non-null ``code``, giving each candidate's code and key for the length of a block.
+
+        The table is scanned once, and only its rows with a candidate's code go any further.
+        """
+        key = self.spec.key
+        with ExitStack() as stack:
+            with self._writing() as state:
+                known = by_code(self._read(state).join(candidates.select(code), code, "left_semi"), code, key)
+                matched = stack.enter_context(materialized(candidates.join(known, code, "left")))
+                load = _unnamed(state)
+                self._add(matched.where(F.col(key).isNull()).drop(key), load, state)
+                added = self.read_loaded(load)
+            yield matched.select(code, key).dropna().union(added.select(code, key))
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table and return their number. No rows leave the table as it is."""
         return self.rewrite(lambda _: rows)
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> int:
-        """``replace`` the table with ``change`` applied to its rows, letting no load slip in between."""
-        with self._writing() as earlier, self.folder.draft() as draft:
-            version = self.folder / f"v{int(self._version()[1:]) + 1:0{_DIGITS}d}"
-            entry = _next_load_folder(earlier, new_load_name("rewrite"))
-            if count := self._write(change(self.read()), draft / entry):
-                # The names of earlier loads are kept, so that their replays are still skipped.
-                (draft / _MERGED_LOADS_FILE).write_text(json.dumps(earlier))
-                self._publish(draft, version, earlier, count)
+    def rewrite(self, change: Change, order: Sequence[str] = ()) -> int:
+        """``replace`` the table with ``change`` of its rows, in files ranged by ``order``. No load slips in between."""
+        with self._writing() as state, self.folder.draft() as draft:
+            if count := self._write(change(self._read(state)), _REWRITTEN, state, draft / _REWRITTEN, order):
+                self._start_version(draft, state, state.loads | {_REWRITTEN: state.next_number}, kept_parts=[])
             return count
 
-    def _version(self) -> str:
-        return max(self.folder.names("v"), default=_FIRST_VERSION)
+    def _state(self) -> _State:
+        version = max(self.folder.names("v"), default=_version_folder(0))
+        names = (self.folder / version).names()
+        carried = {"loads": {}, "parts": []}
+        if _CARRIED_FILE in names:
+            carried = json.loads((self.folder / version / _CARRIED_FILE).read_text())
+        folders = [name for name in names if name.startswith("load=")]
+        entries = (name.removeprefix("load=").partition("-") for name in folders)
+        loads = carried["loads"] | {name: int(number) for number, _, name in entries}
+        return _State(int(version[1:]), loads, carried["parts"] + [f"{version}/{name}" for name in folders])
+
+    def _read(self, state: _State) -> DataFrame:
+        if not self._base or _REWRITTEN in state.loads:
+            return self._read_parts(state.parts)
+        base = self.spark.read.schema(self.spec.ddl()).parquet(self._base)
+        base = base.selectExpr("*", "0 AS load_no", "'base' AS load_name")
+        return base.union(self._read_parts(state.parts)) if state.parts else base
 
-    def _empty(self) -> DataFrame:
-        return self.spec.conform(self.spark.range(0).select()).limit(0)
+    def _read_parts(self, parts: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.spec.ddl()}, {_LOAD_COLUMNS}")
+        rows = reader.parquet(*((self.folder / part).uri for part in parts))
+        return rows if parts else rows.limit(0)
+
+    def _highest_key(self, state: _State) -> int:
+        if state.parts:
+            return int((self.folder / state.parts[-1] / _HIGHEST_KEY_FILE).read_text())
+        if not self._base:
+            return 0
+        return max(self._read(state).agg(F.max(self.spec.key)).first()[0] or 0, 0)
 
     @contextmanager
-    def _writing(self) -> Iterator[dict[str, int]]:
-        """Wait for this application's other writers, and give the loads that the write builds on."""
+    def _writing(self) -> Iterator[_State]:
+        """Wait for this application's other writers, and give the state that the write builds on."""
         with _writer_locks.setdefault(self.folder.uri, threading.Lock()):
-            yield self.loads()
+            state = self._state()
+            yield self._state() if self._merge_small_parts(state) else state
+
+    def _merge_small_parts(self, state: _State) -> bool:
+        """Once there are too many small folders, merge them, except those larger than all smaller ones together.
+
+        That leaves few, and a row is written again only when it ends up in a folder of twice the size.
+        """
+        if len(state.parts) < MAX_SMALL_FOLDERS:
+            return False
+        sized = sorted(((self.folder / part).size(), part) for part in state.parts)
+        sizes = [size for size, _ in sized if size < _SMALL_BYTES]
+        if len(sizes) < MAX_SMALL_FOLDERS:
+            return False
+        running = zip(sizes, accumulate(sizes), strict=True)
+        count = max(n for n, (size, total) in enumerate(running, 1) if 2 * size <= total)
+        merged = [part for _, part in sized[:count]]
+        with self.folder.draft() as draft:
+            _ranged(self._read_parts(merged), self.spec.ranged_by).write.parquet((draft / _REWRITTEN).uri)
+            if self.spec.key:
+                (draft / _REWRITTEN / _HIGHEST_KEY_FILE).write_text(str(self._highest_key(state)))
+            self._start_version(draft, state, state.loads, [part for part in state.parts if part not in merged])
+        return True
+
+    def _start_version(self, draft: SharedPath, state: _State, loads: dict[str, int], kept_parts: list[str]) -> None:
+        """Publish ``draft``. The names of loads that could be retried are carried over, so that they count once."""
+        version = _version_folder(state.version + 1)
+        last = {re.sub(r"\.batch\d+$", ".batch", name): name for name in sorted(loads, key=loads.get)}
+        remembered = {name: loads[name] for name in sorted(last.values(), key=loads.get)}
+        carried = {"loads": remembered, "parts": [*kept_parts, f"{version}/{_REWRITTEN}"]}
+        (draft / _CARRIED_FILE).write_text(json.dumps(carried))
+        self._publish(draft, self.folder / version, state)
 
     def _add(
         self,
         rows: DataFrame,
-        load: str,
-        earlier: dict[str, int],
-        key_order: Sequence[str] = (),
+        load: str | None,
+        state: _State,
+        order: Sequence[str] = (),
         keep_empty: bool = False,
+        complete: Change | None = None,
     ) -> int:
-        if load in earlier:
+        load = load or _unnamed(state)
+        if load == _REWRITTEN or not re.fullmatch(r"[A-Za-z0-9_.-]+", load):
+            raise ValueError(f"a load name has letters, digits, '_', '.' and '-', and is not {_REWRITTEN!r}: {load!r}")
+        if load in state.loads:
             log.info("%s: load %s is already stored", self.spec.name, load)
             return 0
-        entry = _next_load_folder(earlier, load)
         with self.folder.draft() as draft:
-            count = self._write(rows, draft, key_order)
+            count = self._write(rows, load, state, draft, order, complete)
             if count or keep_empty:
-                self._publish(draft, self.data_folder() / entry, earlier, count)
+                version = self.folder / _version_folder(state.version)
+                self._publish(draft, version / _load_folder(state.next_number, load), state)
         return count
 
-    def _write(self, rows: DataFrame, target: SharedPath, key_order: Sequence[str] = ()) -> int:
+    def _write(
+        self,
+        rows: DataFrame,
+        load: str,
+        state: _State,
+        target: SharedPath,
+        order: Sequence[str] = (),
+        complete: Change | None = None,
+    ) -> int:
         key, written = self.spec.key, Observation()
-        highest = self.highest_key() if key else 0
+        highest = self._highest_key(state) if key else 0
+        rows = _ranged(rows, order)
         if key and key not in rows.columns:
-            rows = with_new_keys(rows, key, after=highest, order_by=key_order)
+            rows = with_new_keys(rows, key, after=highest)
+        rows = self.spec.conform(complete(rows) if complete else rows)
+        rows = rows.selectExpr("*", f"{state.next_number} AS load_no", f"'{load}' AS load_name")
         metrics = F.count("*").alias("rows"), F.max(key or F.lit(0)).alias("highest")
-        self.spec.conform(rows).observe(written, *metrics).write.parquet(target.uri)
+        rows.observe(written, *metrics).write.parquet(target.uri)
+        if order:
+            target.date_in_order("part-")
         if key:
             (target / _HIGHEST_KEY_FILE).write_text(str(max(highest, written.get["highest"] or 0)))
+        log.info("%s: load %s has %d rows", self.spec.name, load, written.get["rows"])
         return written.get["rows"]
 
-    def _publish(self, draft: SharedPath, target: SharedPath, earlier: dict[str, int], count: int) -> None:
-        if self.loads() != earlier:
+    def _publish(self, draft: SharedPath, target: SharedPath, state: _State) -> None:
+        if self._state() != state:
             raise ConcurrentWriteError(f"{self.folder.uri} was changed while {target.uri} was being written")
         draft.move_to(target)
-        log.info("%s: stored %d rows in %s", self.spec.name, count, target.uri)
 
 
-def _next_load_folder(earlier: dict[str, int], name: str) -> str:
-    if not re.fullmatch(r"[A-Za-z0-9_.-]+", name):
-        raise ValueError(f"a load name may hold only letters, digits, '_', '.' and '-': {name!r}")
-    return f"load={max(earlier.values(), default=0) + 1:0{_DIGITS}d}-{name}"
+def _ranged(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows
+
+
+def _unnamed(state: _State) -> str:
+    return batch_load_name("unnamed", state.next_number)
+
+
+def _version_folder(version: int) -> str:
+    return f"v{version:0{_DIGITS}d}"
 
 
-def _split_load_column(rows: DataFrame) -> DataFrame:
-    number, name = f"CAST(left(load, {_DIGITS}) AS int)", f"substring(load, {_DIGITS + 2})"
-    return rows.selectExpr("* EXCEPT (load)", f"{number} AS load_no", f"{name} AS load_name")
+def _load_folder(number: int, name: str) -> str:
+    return f"load={number:0{_DIGITS}d}-{name}"

@@ -35,16 +35,16 @@ class FolderTopic:
     def __init__(self, spec: TableSpec, folder: SharedPath) -> None:
         self._table = Table(TableSpec(spec.name, spec.columns), folder)
 
-    def publish(self, messages: DataFrame, load: str | None = None) -> None:
-        """Append ``messages``."""
-        self._table.append(messages, load)
+    def publish(self, messages: DataFrame, load: str | None = None, order: str | None = None) -> None:
+        """Append ``messages``. If they fill several batches, they come by ``order``: by default their first column."""
+        self._table.append(messages, load, [order or next(iter(self._table.spec.columns))])
 
     def read(self) -> DataFrame:
         """Every message published so far."""
         return self._table.read().select(*self._table.spec.columns)
 
     def stream(self, after: int = 0) -> DataFrame:
-        """The messages as a stream. The files of the first ``after`` publications are not opened."""
+        """The messages as a stream. The rows of the first ``after`` publications are not read."""
         self._table.create()
         return self._table.read_stream().where(F.col("load_no") > after).select(*self._table.spec.columns)
 
@@ -71,6 +71,7 @@ class KafkaTopic:
     spark: SparkSession
     servers: str
     name: str
+    max_batch_messages: int = 1_000_000
 
     def publish(self, messages: DataFrame, load: str | None = None) -> None:
         """Append ``messages``."""
@@ -84,6 +85,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": start,
             "includeHeaders": "true",
+            "maxOffsetsPerTrigger": self.max_batch_messages,
             "minPartitions": self.spark.sparkContext.defaultParallelism,
         }
         return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())

@@ -54,7 +54,7 @@ class UpsertTable:
 
     def compact(self) -> int:
         """Rewrite the table with one row per key and return their number."""
-        return self.table.rewrite(self._current)
+        return self.table.rewrite(self._current, self.table.spec.ranged_by)
 
     def _current(self, states: DataFrame) -> DataFrame:
         return first_per_key(states, self.keys, [F.desc("load_no")]).select(*self.table.spec.columns)

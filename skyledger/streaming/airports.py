@@ -31,6 +31,7 @@ from skyledger.streaming.consumer import start_consumer
 COUNTED_ARRIVALS = TableSpec(
     "delay_alert_flights",
     {**STG_FLIGHTS.pick(*FLIGHT_IDENTITY, "scheduled_arrival", "arrival_delay"), "airport": "string"},
+    ranged_by=("scheduled_departure",),
 )
 ARRIVAL_WINDOWS = TableSpec(
     "delay_alerts",
@@ -42,11 +43,16 @@ ARRIVAL_WINDOWS = TableSpec(
         "max_delay_min": "int",
         "is_alert": "boolean",
     },
+    ranged_by=("window_start",),
 )
 COUNTED_DEPARTURES = TableSpec(
-    "airport_board_flights", STG_FLIGHTS.pick(*FLIGHT_IDENTITY, "departure_iata", "departure_delay")
+    "airport_board_flights",
+    STG_FLIGHTS.pick(*FLIGHT_IDENTITY, "departure_iata", "departure_delay"),
+    ranged_by=("scheduled_departure",),
+)
+COUNTED_REPORTS = TableSpec(
+    "airport_board_reports", DIM_WEATHER.pick(*REPORT_IDENTITY), ranged_by=("observation_time",)
 )
-COUNTED_REPORTS = TableSpec("airport_board_reports", DIM_WEATHER.pick(*REPORT_IDENTITY))
 BOARD = TableSpec(
     "airport_board",
     {
@@ -59,6 +65,7 @@ BOARD = TableSpec(
         "min_visibility_m": "double",
         "max_wind_knots": "double",
     },
+    ranged_by=("hour_start",),
 )
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import timedelta
 
@@ -11,12 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.sources.files import is_local
+from skyledger.sources.table import batch_load_name
 from skyledger.sources.warehouse import Warehouse
 
 # Handles one micro-batch under a load name, which is the same if the batch is replayed after a failure.
 BatchHandler = Callable[[DataFrame, str], object]
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+# State that must be kept for ever lives on the executors' disks, and a batch saves only what it changed.
+_STATE_OFF_THE_HEAP = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state."
+    "RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _settings_lock = threading.Lock()
 
 
@@ -37,7 +44,7 @@ def start_consumer(
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         # Batch ids start again at 0 if the progress folder is ever reset; the query id then changes as well.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{name}-{query_id[:8]}-{batch_id}")
+        handle(batch, batch_load_name(f"{name}-{query_id[:8]}", batch_id))
 
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
     writer = (
@@ -47,23 +54,38 @@ def start_consumer(
         .foreachBatch(handle_batch)
         .trigger(**trigger)
     )
-    # A cluster may still be growing when a stream starts, so there its own number of partitions stands.
-    if not aggregated or not is_local(stream.sparkSession):
+    if not aggregated:
         return writer.start()
-    with _one_state_store_per_core(stream.sparkSession):
+    with _settings(stream.sparkSession, _state_settings(stream.sparkSession)):
         return writer.start()
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """A stream commits a store per shuffle partition in every batch, so a local one has no more than cores.
+
+    A cluster may still be growing when a stream starts, so there its own number of partitions stands.
+    """
+    if not is_local(spark):
+        return _STATE_OFF_THE_HEAP
+    stores = min(int(spark.conf.get(_PARTITIONS_SETTING)), spark.sparkContext.defaultParallelism)
+    return _STATE_OFF_THE_HEAP | {_PARTITIONS_SETTING: str(stores)}
+
+
 @contextmanager
-def _one_state_store_per_core(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, and commits a store per shuffle partition in every batch."""
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change the session for the length of a block. A stream copies the settings as it starts."""
     with _settings_lock:
-        partitions = int(spark.conf.get(_PARTITIONS_SETTING))
-        spark.conf.set(_PARTITIONS_SETTING, min(partitions, spark.sparkContext.defaultParallelism))
+        before = {name: spark.conf.get(name, None) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         try:
             yield
         finally:
-            spark.conf.set(_PARTITIONS_SETTING, partitions)
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def drain(*queries: StreamingQuery) -> None:

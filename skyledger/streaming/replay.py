@@ -41,7 +41,8 @@ def arrivals(*recordings: Recording, count: int = 2) -> Iterator[int]:
     spark = recordings[0].rows.sparkSession
     parts = run_together(spark, *(partial(instalments, one.rows, one.order, count) for one in recordings))
     for number, due in enumerate(zip(*parts, strict=True)):
-        run_together(spark, *(partial(one.topic.publish, rows) for one, rows in zip(recordings, due, strict=True)))
+        publications = zip(recordings, due, strict=True)
+        run_together(spark, *(partial(one.topic.publish, rows, order=one.order) for one, rows in publications))
         yield number
 
 

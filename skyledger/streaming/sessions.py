@@ -21,10 +21,13 @@ from skyledger.streaming.consumer import start_consumer
 
 SESSION_GAP = timedelta(minutes=30)
 
-SIGHTINGS = TableSpec("aircraft_sightings", {"icao24": "string", "snapshot_time": "timestamp_ntz"})
+SIGHTINGS = TableSpec(
+    "aircraft_sightings", {"icao24": "string", "snapshot_time": "timestamp_ntz"}, ranged_by=("snapshot_time",)
+)
 SESSIONS = TableSpec(
     "aircraft_sessions",
     {"icao24": "string", "first_seen": "timestamp_ntz", "last_seen": "timestamp_ntz", "sightings": "bigint"},
+    ranged_by=("last_seen",),
 )
 
 

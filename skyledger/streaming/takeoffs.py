@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.analytics.tracks import MAX_POSITION_GAP, track_order
+from skyledger.analytics.tracks import MAX_POSITION_GAP
+from skyledger.analytics.views import track_order
 from skyledger.functions.times import follows_within
 from skyledger.operators.dedupe import first_per_key
 from skyledger.operators.lookup import join_unique
 from skyledger.operators.reuse import materialized
-from skyledger.schemas import TableSpec
+from skyledger.schemas import FACT_FLIGHTS, TableSpec
 from skyledger.sources.upsert import UpsertTable
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.consumer import start_consumer
@@ -36,6 +37,10 @@ GROUND_EVENTS = TableSpec(
 _FIX = ("snapshot_time", "flight_key", "on_ground")
 _FIX_TYPE = "struct<snapshot_time: timestamp_ntz, flight_key: bigint, on_ground: boolean>"
 LAST_FIXES = TableSpec("ground_event_state", {"aircraft_key": "bigint", "last": _FIX_TYPE, "previous": _FIX_TYPE})
+# The positions that came after a later one of their aircraft, whose time is ``known_until``.
+LATE_POSITIONS = TableSpec(
+    "ground_event_rejects", {**FACT_FLIGHTS.pick("aircraft_key", *_FIX), "known_until": "timestamp_ntz"}
+)
 
 
 def _event_table(warehouse: Warehouse) -> UpsertTable:
@@ -47,11 +52,16 @@ def ground_events(warehouse: Warehouse) -> DataFrame:
     return _event_table(warehouse).read().where(F.col("event_type").isNotNull())
 
 
-def _continued_tracks(batch: DataFrame, known: DataFrame) -> DataFrame:
-    """The ``known`` fixes and those of the batch (``is_fresh``), each with its ``previous`` one."""
+def _with_lateness(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """Add ``known_until``, the time of the aircraft's last ``known`` fix, and whether a position ``is_late``."""
     reached = known.select("aircraft_key", F.col("last.snapshot_time").alias("known_until"))
-    in_order = F.col("known_until").isNull() | (F.col("snapshot_time") >= F.col("known_until"))
-    fresh = join_unique(batch, reached, ["aircraft_key"], "left").where(in_order).withColumn("is_fresh", F.lit(True))
+    is_late = F.coalesce(F.col("snapshot_time") < F.col("known_until"), F.lit(False))
+    return join_unique(batch, reached, ["aircraft_key"], "left").withColumn("is_late", is_late)
+
+
+def _continued_tracks(positions: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``known`` fixes and the new ``positions`` (``is_fresh``), each with its ``previous`` one."""
+    fresh = positions.withColumn("is_fresh", F.lit(True))
     remembered = known.select("aircraft_key", F.inline(F.array_compact(F.array("previous", "last"))))
     fixes = fresh.unionByName(remembered, allowMissingColumns=True)
     return track_order().with_previous(first_per_key(fixes, ["aircraft_key", "snapshot_time"], ["flight_key"]), *_FIX)
@@ -80,13 +90,19 @@ def start_ground_events(
 ) -> StreamingQuery:
     """Record every change of ``on_ground`` within ``max_gap`` in a stream of facts that arrive in time order.
 
-    A position older than its aircraft's last one from an earlier batch is out of order and raises no event.
+    A position older than its aircraft's last one from an earlier batch raises no event and goes to ``LATE_POSITIONS``.
     """
     events, memory = _event_table(warehouse), UpsertTable(warehouse.table(LAST_FIXES), ["aircraft_key"])
 
     def detect(batch: DataFrame, load: str) -> None:
-        with materialized(_continued_tracks(batch, memory.read_matching(batch))) as tracks:
-            events.put(_events(tracks, max_gap), load)
-            memory.put(_last_fixes(tracks), load)
+        # The memory is written last. A batch that is replayed after that would look late against itself.
+        if load in memory.table.loads():
+            return
+        with materialized(memory.read_matching(batch)) as known:
+            positions = _with_lateness(batch, known)
+            warehouse.table(LATE_POSITIONS).append(positions.where("is_late"), load)
+            with materialized(_continued_tracks(positions.where("NOT is_late"), known)) as tracks:
+                events.put(_events(tracks, max_gap), load)
+                memory.put(_last_fixes(tracks), load)
 
     return start_consumer(warehouse, GROUND_EVENTS.name, facts.select("aircraft_key", *_FIX).dropna(), detect, every)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 
 import duckdb
@@ -12,7 +13,8 @@ from skyledger import Warehouse
 from skyledger.operators.together import run_together
 from skyledger.schemas import DIM_AIRLINES, ENVELOPE, TableSpec
 from skyledger.sources import files
-from skyledger.sources.table import ConcurrentWriteError
+from skyledger.sources import table as tables
+from skyledger.sources.table import ConcurrentWriteError, batch_load_name
 from skyledger.sources.topic import from_kafka_records, to_kafka_records
 from skyledger.sources.upsert import UpsertTable
 from tests.builders import frame, messages, table, values
@@ -43,7 +45,7 @@ def test_a_load_counts_once_and_later_keys_are_higher(spark, warehouse):
 def test_a_table_is_plain_parquet(spark, warehouse):
     stored = warehouse.table(NOTES)
     stored.append(notes(spark, "a"), "first")
-    assert duckdb.sql(f"SELECT text FROM '{stored.data_folder().uri}/*/*.parquet'").fetchall() == [("a",)]
+    assert duckdb.sql(f"SELECT text FROM '{stored.data_folders()[0]}/*.parquet'").fetchall() == [("a",)]
 
 
 def test_a_failed_load_leaves_nothing_and_can_be_retried(spark, warehouse):
@@ -88,6 +90,32 @@ def test_a_rewrite_keeps_load_names_used_keys_and_running_readers(spark, warehou
     assert values(before, "text") == ["a", "b"]
 
 
+def test_folders_and_load_names_stay_few_over_many_batches(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_SMALL_FOLDERS", 6)
+    stored = warehouse.table(NOTES)
+    stored.append(spark.range(50_000).selectExpr("md5(string(id)) AS text"), "bulk")
+    (bulk_folder,) = stored.data_folders()
+    for batch in range(30):
+        assert stored.append(notes(spark, f"{batch:02d}"), batch_load_name("stream", batch)) == 1
+        assert stored.append(notes(spark, "again"), batch_load_name("stream", batch)) == 0
+        assert len(stored.data_folders()) <= 6 and len(stored.loads()) <= 8
+    assert bulk_folder in stored.data_folders()
+
+    for folder in stored.superseded_folders():
+        shutil.rmtree(folder)
+    assert stored.append(notes(spark, "again"), "bulk") == 0
+    assert stored.read_loaded("bulk").count() == 50_000
+    streamed = values(stored.read().where("load_no > 1"), "key", "text", "load_no")
+    assert [row[1:] for row in streamed] == [(f"{batch:02d}", batch + 2) for batch in range(30)]
+
+
+def test_one_load_is_read_from_its_own_folder(spark, warehouse):
+    stored = warehouse.table(NOTES)
+    for load in ("one", "two"):
+        stored.append(notes(spark, load), load)
+    assert all("-two/" in file for file in stored.read_loaded("two").inputFiles())
+
+
 def test_a_load_name_cannot_leave_its_table(spark, warehouse):
     with pytest.raises(ValueError, match="load name"):
         warehouse.table(NOTES).append(notes(spark, "a"), "../elsewhere")

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import os
 import random
+import time
 from datetime import timedelta
 from itertools import pairwise
 from operator import itemgetter
+from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from skyledger import Warehouse
 from skyledger.feeds.routing import Feeds
 from skyledger.plans.positions import POSITIONS_JOB
 from skyledger.plans.weather import WEATHER_OUTCOMES
@@ -28,13 +33,27 @@ from skyledger.schemas import (
     STG_FLIGHTS,
     WEATHER_MESSAGES,
 )
+from skyledger.sources.dataset import BATCH_BYTES_SETTING, stream_table
 from skyledger.sources.table import Table
 from skyledger.sources.topic import STATE_TOPIC
 from skyledger.streaming import airports, loaders, producers, sessions, takeoffs, traffic
-from skyledger.streaming.consumer import drain
+from skyledger.streaming.consumer import drain, start_consumer
 from skyledger.streaming.replay import instalments
 from skyledger.streaming.service import FeedService
-from tests.builders import at, envelopes, flight, message, messages, page, report, snapshot, state, table, values
+from tests.builders import (
+    arrow_table,
+    at,
+    envelopes,
+    flight,
+    message,
+    messages,
+    page,
+    report,
+    snapshot,
+    state,
+    table,
+    values,
+)
 from tests.comparison import assert_same_table
 from tests.odd_tables import odd_rows
 
@@ -137,6 +156,71 @@ def test_the_service_runs_at_intervals_until_it_is_left(spark, warehouse):
     assert [warehouse.read(spec).count() for spec in (STG_FLIGHTS, LIVE_FLIGHTS, FACT_FLIGHTS, DIM_WEATHER)] == [1] * 4
 
 
+def test_a_month_old_file_that_lands_late_is_loaded(spark, warehouse, tmp_path):
+    landing = tmp_path / f"{STATE_MESSAGES.name}.parquet"
+    landing.mkdir()
+    for msg_id, age in [(1, timedelta(0)), (2, timedelta(days=30))]:
+        file = landing / f"{msg_id}.parquet"
+        pq.write_table(arrow_table(STATE_MESSAGES.ddl(), [message(msg_id, snapshot(state()))]), file)
+        os.utime(file, (time.time() - age.total_seconds(),) * 2)
+        drain(loaders.start_snapshot_archive(warehouse, stream_table(spark, str(tmp_path), STATE_MESSAGES)))
+    assert values(warehouse.read(LIVE_FLIGHTS), "msg_id") == [1, 2]
+
+
+def test_a_stream_of_a_table_has_each_row_once_across_a_rewrite(spark, warehouse):
+    staging, seen = warehouse.table(STG_FLIGHTS), []
+
+    def stage(number):
+        staging.append(table(spark, STG_FLIGHTS, [{"id": number}]))
+
+    def follow(every=None):
+        stream = staging.read_stream()
+        return start_consumer(warehouse, "reader", stream, lambda batch, _: seen.extend(values(batch, "id")), every)
+
+    stage(1)
+    running = follow(timedelta(milliseconds=100))
+    running.processAllAvailable()
+    staging.rewrite(lambda rows: rows)
+    stage(2)
+    running.processAllAvailable()
+    running.stop()
+    assert seen == [1, 2]
+    stage(3)
+    staging.rewrite(lambda rows: rows)
+    drain(follow())
+    assert seen == [1, 2, 3]
+
+
+def test_a_backlog_drains_in_bounded_batches_and_the_first_report_still_wins(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES_SETTING, 1)
+    session.conf.set("spark.sql.shuffle.partitions", 4)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    warehouse = Warehouse(session, str(tmp_path))
+    ids = random.Random(1).sample(range(40), 40)
+    sent = [message(n, report(time=f"2026-12-01T{(n + 5) // 10:02d}:00Z")) for n in ids]
+    deliver(warehouse, WEATHER_MESSAGES, loaders.start_weather_observations, *sent)
+    assert len(warehouse.table(WEATHER_OUTCOMES).loads()) == 4
+    assert values(warehouse.read(WEATHER_OUTCOMES), "msg_id") == list(range(40))
+    assert values(warehouse.read(DIM_WEATHER), "msg_id") == [0, 5, 15, 25, 35]
+
+
+def test_a_position_out_of_order_is_kept_among_the_rejects(warehouse):
+    for key, minute in [(1, 10), (2, 5), (3, 12)]:
+        position = {"flight_key": key, "aircraft_key": 1, "snapshot_time": at(minute), "on_ground": key == 1}
+        deliver(warehouse, FACT_FLIGHTS, takeoffs.start_ground_events, position)
+    assert values(warehouse.read(takeoffs.LATE_POSITIONS), "flight_key", "known_until") == [(2, at(10))]
+    assert values(takeoffs.ground_events(warehouse), "flight_key", "event_type") == [(3, "takeoff")]
+
+
+def test_corridor_traffic_keeps_its_state_off_the_heap_and_counts_late_documents(warehouse):
+    for code, minute in [("a", 0), ("a", 100_000), ("b", 1)]:
+        document = {"snapshot_time": at(minute), "states": [{"icao24": code, "latitude": 47.0, "longitude": 4.0}]}
+        deliver(warehouse, LIVE_FLIGHTS, traffic.start_corridor_traffic, document)
+    assert values(traffic.corridor_traffic(warehouse).read(), "window_start", "aircraft")[0] == (at(0), 2)
+    assert list(Path(warehouse.progress(traffic.CORRIDOR_TRAFFIC.name).uri).rglob("*.changelog"))
+
+
 def test_instalments_are_whole_and_in_order(spark):
     parts = [values(part, "n") for part in instalments(spark.range(90).selectExpr("greatest(id, 40) AS n"), "n", 4)]
     assert sum(parts, []) == [max(n, 40) for n in range(90)]
