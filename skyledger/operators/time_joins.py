@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,22 +77,29 @@ def count_following(
     """Count the ``events`` from ``earliest`` to ``latest`` after each row, inclusive.
 
     ``scopes`` maps each result column to the keys that row and event must share. Both frames have these and
-    ``time``; a null in them matches nothing. A count is the difference of two running totals.
+    ``time``; a null in them matches nothing. A count is the difference of two running totals, and all scopes
+    share one shuffle by the keys that they have in common.
     """
     at, width = F.col(time), max(SLICE_WIDTH, latest - earliest)
     # An event goes to the one or two slices whose rows can see it.
     seen_from = _slices(at - interval(latest), at - interval(earliest), width)
 
-    result = rows
-    for name, keys in scopes.items():
-        on = [*keys, time]
-        counted = events.dropna(subset=on).groupBy(*on).count().withColumn("_slice", F.explode(seen_from))
-        asked = rows.select(*on).dropna().distinct().withColumns({"count": F.lit(0), "_slice": time_bucket(at, width)})
-        merged = asked.unionByName(counted).withColumn("_micros", epoch_micros(at))
+    every_key = list(dict.fromkeys(key for keys in scopes.values() for key in keys))
+    common = [key for key in every_key if all(key in keys for keys in scopes.values())]
+    on, required = [*every_key, time], [*common, time]
+    counted = events.dropna(subset=required).groupBy(*on).count().withColumn("_slice", F.explode(seen_from))
+    asked = rows.select(*on).dropna(subset=required).distinct()
+    merged = asked.withColumns({"count": F.lit(0), "_slice": time_bucket(at, width)}).unionByName(counted)
+    merged = merged.withColumn("_micros", epoch_micros(at)).repartition("_slice", *common)
 
+    def count_within(keys: Sequence[str]) -> Column:
         window = Window.partitionBy("_slice", *keys).orderBy("_micros")
         up_to_latest = F.sum("count").over(window.rangeBetween(Window.unboundedPreceding, latest // MICROSECOND))
         too_early = F.sum("count").over(window.rangeBetween(Window.unboundedPreceding, earliest // MICROSECOND - 1))
-        answers = merged.withColumn(name, up_to_latest - F.coalesce(too_early, F.lit(0))).where("count = 0")
-        result = join_unique(result, answers.select(*on, name), on, "left")
-    return result.fillna(0, list(scopes))
+        keyed = reduce(and_, (F.col(key).isNotNull() for key in keys), F.lit(True))
+        return F.when(keyed, up_to_latest - F.coalesce(too_early, F.lit(0)))
+
+    answers = merged.withColumns({name: count_within(keys) for name, keys in scopes.items()}).where("count = 0")
+    probe = F.struct(*on).alias("_probe")
+    answered = join_unique(rows.select("*", probe), answers.select(probe, *scopes), ["_probe"], "left")
+    return answered.drop("_probe").fillna(0, list(scopes))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from skyledger.operators.lookup import by_code, join_unique, lookup
 from skyledger.operators.reuse import cached, materialized
 from skyledger.operators.together import run_together
 from skyledger.plans.dates import add_snapshot_dates
-from skyledger.plans.dimensions import add_aircraft, first_sightings
+from skyledger.plans.dimensions import first_sightings
 from skyledger.plans.staging import LoadReport
 from skyledger.schemas import DIM_AIRCRAFT, DIM_DATE, FACT_FLIGHTS, LIVE_FLIGHTS
 from skyledger.sources.table import new_load_name
@@ -35,8 +37,8 @@ def archive_snapshots(warehouse: Warehouse, messages: DataFrame, load: str | Non
 
 
 def position_facts(states: DataFrame, aircraft: DataFrame, dates: DataFrame) -> DataFrame:
-    """Add the keys of each state's aircraft and date."""
-    aircraft, dates = by_code(aircraft, "icao24", "aircraft_key"), by_code(dates, "full_date", "date_key")
+    """Add the keys of each state's aircraft and date. ``aircraft`` holds each code once."""
+    dates = by_code(dates, "full_date", "date_key")
     keyed = lookup(states, F.lower("icao24"), aircraft, "icao24", {"aircraft_key": "aircraft_key"})
     return lookup(keyed, F.col("snapshot_time").cast("date"), dates, "full_date", {"date_key": "date_key"})
 
@@ -53,15 +55,17 @@ def append_positions(warehouse: Warehouse, states: DataFrame, load: str, on_step
     The order makes a crash harmless: members without facts are found again by the retry, and the facts of a
     load appear together or not at all.
     """
-    run_together(
-        warehouse.spark,
-        lambda: add_aircraft(warehouse, first_sightings(states)),
-        lambda: add_snapshot_dates(warehouse, states),
-    )
-    if on_step:
-        on_step("members")
-    facts = position_facts(states, warehouse.read(DIM_AIRCRAFT), warehouse.read(DIM_DATE))
-    stored = warehouse.table(FACT_FLIGHTS).append(facts, load, ["msg_id", "snapshot_time", "state_index"])
+    with ExitStack() as stack:
+        aircraft, _ = run_together(
+            warehouse.spark,
+            lambda: stack.enter_context(warehouse.table(DIM_AIRCRAFT).resolved(first_sightings(states), "icao24")),
+            lambda: add_snapshot_dates(warehouse, states),
+        )
+        if on_step:
+            on_step("members")
+        with_members = partial(position_facts, aircraft=aircraft, dates=warehouse.read(DIM_DATE))
+        order = "msg_id", "snapshot_time", "state_index"
+        stored = warehouse.table(FACT_FLIGHTS).append(states, load, order, complete=with_members)
     if on_step:
         on_step("facts")
     return stored

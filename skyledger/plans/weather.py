@@ -22,6 +22,8 @@ from skyledger.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 WEATHER_JOB = "weather_observations"
+# Each file covers a short time, which later loads can skip. The id spreads the reports that have no time.
+_FILE_ORDER = ("observation_time", "msg_id")
 
 # One row per accepted message: 'inserted' or 'ignored', and the key of the row that stands for it.
 WEATHER_OUTCOMES = TableSpec(
@@ -69,8 +71,9 @@ def load_weather(warehouse: Warehouse, messages: DataFrame, load: str | None = N
         rejected = warehouse.quarantine(WEATHER_JOB, screened, load)
         reports = screened.where(F.col("reason").isNull())
         in_span = at_times_of(reports, "observation_time")
-        stored = dimension.insert_missing(first_reports(reports), REPORT_IDENTITY, load, among=in_span)
-        candidates = dimension.read().where(in_span | F.col("observation_time").isNull())
+        stored = dimension.insert_missing(first_reports(reports), REPORT_IDENTITY, load, in_span, _FILE_ORDER)
+        timeless = dimension.read_loaded(load).where(F.col("observation_time").isNull())
+        candidates = dimension.read().where(in_span).union(timeless)
         warehouse.table(WEATHER_OUTCOMES).append(report_outcomes(reports, candidates, load), load)
     return LoadReport(stored, rejected)
 

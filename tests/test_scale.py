@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+import statistics
 from datetime import datetime
+from itertools import pairwise
 from pathlib import Path
 
 import duckdb
@@ -12,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger import Warehouse
 from skyledger.analytics import enrichment, flights, tracks, views
 from skyledger.feeds.flights import screen_pages, staging_rows
 from skyledger.operators.dedupe import first_per_key
@@ -19,11 +22,12 @@ from skyledger.operators.lookup import join_unique
 from skyledger.operators.pruning import at_times_of
 from skyledger.plans.layout import SCHEDULE_LOOKUPS, LookupLayout
 from skyledger.plans.positions import position_facts
+from skyledger.plans.weather import load_weather
 from skyledger.queries import checks, enrichments, operations, reports
 from skyledger.queries.catalog import all_queries
 from skyledger.schemas import DIM_AIRPORTS, DIM_DATE, DIM_WEATHER, FACT_FLIGHTS, FLIGHT_RESPONSES, STG_FLIGHTS
 from skyledger.sources.dataset import read_table
-from tests.builders import at, table
+from tests.builders import at, messages, report, table
 from tests.comparison import assert_same_table
 
 ANALYSES = [
@@ -167,6 +171,38 @@ def test_a_hot_key_is_split_when_its_dimension_is_too_large_to_broadcast(without
     assert "skew=true" in plan(facts)
 
 
+def test_weather_files_are_even_and_ranged_by_time_with_a_third_of_the_keys_null(without_broadcasts, tmp_path):
+    without_broadcasts.conf.set("spark.sql.shuffle.partitions", 16)
+    without_broadcasts.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    warehouse = Warehouse(without_broadcasts, str(tmp_path))
+    bodies = [report(None, None) if n % 3 == 0 else report(time=at(n * 7 % 3001).isoformat()) for n in range(3000)]
+    load_weather(warehouse, messages(without_broadcasts, report()))
+    load_weather(warehouse, messages(without_broadcasts, *bodies, first_id=2))
+
+    paths = sorted(Path(warehouse.table(DIM_WEATHER).data_folders()[-1]).glob("*.parquet"))
+    files = [pq.ParquetFile(path).read(["observation_time"])[0] for path in paths]
+    assert max(map(len, files)) <= 3 * statistics.median(map(len, files))
+    spans = [(min(times), max(times)) for file in files if (times := file.drop_null().to_pylist())]
+    assert len(spans) > 8 and all(earlier[1] <= later[0] for earlier, later in pairwise(spans))
+
+
+@pytest.mark.parametrize(
+    ("query", "shuffles"),
+    [
+        (operations.segment_flight_legs, 2),
+        (operations.implausible_position_jumps, 2),
+        (operations.aircraft_turnarounds, 3),
+        (operations.onward_connections, 5),
+    ],
+)
+def test_ordered_analyses_shuffle_no_more_than_they_must(without_broadcasts, data_dir, capsys, query, shuffles):
+    rows = query(without_broadcasts, data_dir)
+    rows.collect()
+    rows.explain()
+    final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"- Exchange ", final_plan)) == shuffles
+
+
 def test_a_window_after_a_join_does_not_inherit_its_hot_partition(without_broadcasts, plan):
     states = hot_states(without_broadcasts)
     joined = join_unique(states, states.groupBy("icao24").count(), ["icao24"], "left")
