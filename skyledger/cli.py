@@ -34,7 +34,7 @@ from skyledger.plans import (
     staging,
     weather,
 )
-from skyledger.quality import constraints
+from skyledger.quality import constraints, guard
 from skyledger.queries.catalog import all_queries
 from skyledger.schemas import (
     DIM_AIRPORTS,
@@ -45,6 +45,7 @@ from skyledger.schemas import (
     LIVE_FLIGHTS,
     PRIMARY_TABLES,
     STG_FLIGHTS,
+    WAREHOUSE_TABLES,
 )
 from skyledger.session import build_session
 from skyledger.sources.databases import Database, DocumentFiles, MongoDatabase
@@ -256,6 +257,26 @@ def maintain(warehouse: Warehouse, _: Namespace) -> object:
     }
 
 
+@_job()
+def superseded(warehouse: Warehouse, _: Namespace) -> object:
+    """List the folders of the main tables that rewrites have replaced. No command removes stored data."""
+    return "\n".join(folder for spec in WAREHOUSE_TABLES for folder in warehouse.table(spec).superseded_folders())
+
+
+@_job(
+    _option("table", "table to append to", choices=[spec.name for spec in WAREHOUSE_TABLES]),
+    _option("rows", "Parquet files with some or all of its columns"),
+    _LOAD,
+)
+def append(warehouse: Warehouse, args: Namespace) -> object:
+    """Append your own rows to a table, unless one of them repeats a key or points to no dimension member."""
+    spec = next(spec for spec in WAREHOUSE_TABLES if spec.name == args.table)
+    report = guard.append_checked(warehouse, spec, warehouse.spark.read.parquet(args.rows), args.load)
+    if report.repeated_rows or report.orphan_rows:
+        raise JobFailedError(f"{report}; the rows are in {guard.offences(warehouse, spec).data_folders()[-1]}")
+    return report
+
+
 @_job(_option("location", "new folder for the copies"))
 def arrange(warehouse: Warehouse, args: Namespace) -> object:
     """Write copies of facts and weather from which lookups by date, airline, aircraft or airport read little."""

@@ -1,15 +1,20 @@
-"""Bulk import of a downloaded data set of past flights into staging."""
+"""Bulk import of a downloaded data set of past flights into staging.
+
+Both readers give records: the staging columns, a ``position`` that rises with the order of files and lines, and the
+``reason`` and the text (``value``) of each line that cannot be staged.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.feeds.flights import FLIGHT_IDENTITY, FLIGHT_PATHS, flight_violations, normalize_codes, typed_flight
 from skyledger.functions.convert import first_fault
 from skyledger.functions.times import load_time
+from skyledger.operators.lookup import join_unique
 from skyledger.operators.reuse import materialized, with_column_once
 from skyledger.plans.staging import LoadReport
 from skyledger.schemas import STG_FLIGHTS
@@ -18,13 +23,34 @@ from skyledger.sources.warehouse import Warehouse
 
 IMPORT_JOB = "history_import"
 
+# The header of the weekly download, with the staging column of each field.
+WEEKLY_FIELDS = {
+    "FL_DATE": "flight_date",
+    "CARRIER": "airline_iata",
+    "CARRIER_NAME": "airline_name",
+    "FL_NUM": "flight_number",
+    "HEX": "aircraft_icao24",
+    "ORIGIN": "departure_iata",
+    "DEST": "arrival_iata",
+    "SCHED_DEP": "scheduled_departure",
+    "ACTUAL_DEP": "actual_departure",
+    "DEP_DELAY": "departure_delay",
+    "SCHED_ARR": "scheduled_arrival",
+    "ACTUAL_ARR": "actual_arrival",
+    "ARR_DELAY": "arrival_delay",
+    "STATUS": "status",
+    "REMARK": None,
+}
+# The only form in which that download writes each type.
+_WEEKLY_FORMS = {"date": r"\d{4}-\d\d-\d\d", "timestamp_ntz": r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", "int": r"-?\d+(\.0)?"}
+_CSV_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _CSV_OPTIONS = {"header": "true", "escape": '"', "enforceSchema": "false", "columnNameOfCorruptRecord": "_broken_line"}
 
 
 def read_flight_csv(
     spark: SparkSession, path: str, headers: Mapping[str, str] | None = None, options: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Read CSV files as staging columns, with the ``reason`` and the text (``value``) of lines that cannot be staged.
+    """The records of any CSV files, taken in the order of their paths.
 
     ``headers`` maps staging columns to the files' names for them where these differ. Columns that the files lack
     are null, and further ones are ignored. Times must be ISO 8601.
@@ -42,26 +68,76 @@ def read_flight_csv(
         for name, source in sources.items()
     ]
     lines = spark.read.options(**options).schema(schema.add("_broken_line", "string")).csv(path)
-    flight, broken = F.col("flight"), F.col("_broken_line")
+    broken = F.col("_broken_line")
+    # A task reads each piece of a file from front to back, but gets the pieces in any order.
+    position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
     # Asking for the whole line also makes Spark parse every column, and so notice lines of the wrong length.
-    records = lines.select(normalize_codes(F.struct(*fields)).alias("flight"), broken, F.struct("*").alias("line"))
+    line = F.struct("*").alias("line")
+    parsed = lines.select(position.alias("position"), F.struct(*fields).alias("flight"), broken, line)
+    return _records(parsed, broken.isNotNull(), flight_violations, F.coalesce(broken, F.to_json("line")))
+
+
+def parse_weekly_lines(lines: DataFrame) -> DataFrame:
+    """The records of the weekly download, held as a row per line (``line_id``, ``value``). ``msg_id`` is the line's id.
+
+    Header lines are skipped wherever they stand. Quoting must be strict, unlike in Spark's CSV reader, which would
+    take a cut line's open quote for text.
+    """
+    value = F.coalesce("value", F.lit(""))
+    header = ",".join(WEEKLY_FIELDS)
+    rows = lines.where(~value.isin(header, f"\N{BYTE ORDER MARK}{header}"))
+    quoted = F.regexp_extract_all(F.concat(value, F.lit(",")), F.lit(rf"\G({_CSV_FIELD}),"))
+    rows = with_column_once(rows, "fields", quoted)
+    whole = (F.size("fields") == len(WEEKLY_FIELDS)) & (F.array_join("fields", ",") == value)
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
+
+    def violations(flight: Column) -> dict[str, Column]:
+        rules = flight_violations(flight)
+        for name, rule in rules.items():
+            if form := _WEEKLY_FORMS.get(STG_FLIGHTS.columns[name]):
+                rules[name] = rule.when(~flight[name].rlike(rf"\A{form}\z"), "bad_type")
+        return rules
+
+    flight = F.struct(*(F.get("texts", place).alias(name) for place, name in enumerate(WEEKLY_FIELDS.values()) if name))
+    rows = with_column_once(rows, "texts", F.transform("fields", unquoted))
+    parsed = rows.withColumns({"position": F.col("line_id"), "flight": flight})
+    return _records(parsed, ~whole, violations, F.col("value")).withColumn("msg_id", F.col("position"))
+
+
+def _records(
+    lines: DataFrame, malformed: Column, violations: Callable[[Column], Mapping[str, Column]], text: Column
+) -> DataFrame:
+    flight = F.col("flight")
     # Checked as a page of one flight: inlined, the checks make a generated method too long for the JVM to compile.
-    reason = F.when(broken.isNotNull(), "malformed").otherwise(first_fault(F.array(flight), flight_violations))
-    as_read = F.when(F.col("reason").isNotNull(), F.coalesce(broken, F.to_json("line")))
-    return with_column_once(records, "reason", reason).select(*typed_flight(flight), "reason", as_read.alias("value"))
+    reason = F.when(malformed, "malformed").otherwise(first_fault(F.array(flight), violations))
+    checked = with_column_once(lines.withColumn("flight", normalize_codes(flight)), "reason", reason)
+    as_read = F.when(F.col("reason").isNotNull(), text)
+    return checked.select("position", *typed_flight(flight), "reason", as_read.alias("value"))
 
 
 def import_flight_history(warehouse: Warehouse, records: DataFrame, load: str | None = None) -> LoadReport:
-    """Stage the ``records`` of ``read_flight_csv``, stamped with the time of the import.
+    """Stage ``records``, stamped with the time of the import. Ids keep their order, so a flight's last line is current.
 
-    Faulty lines go to the rejects table one by one. Repeated lines count once, and flights that staging already holds
-    are skipped: imported rows get the highest ids and would otherwise pass for a flight's latest state.
+    Faulty lines go to the rejects table one by one, and of repeated lines the last counts. Flights that staging already
+    holds are skipped: imported rows get the highest ids and would otherwise pass for a flight's latest state. A row
+    without a number or a scheduled departure is skipped if staging holds one that is equal in all columns.
     """
     load = load or new_load_name("import")
+    identified = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in FLIGHT_IDENTITY))
+    identity = F.struct(*FLIGHT_IDENTITY, F.when(~identified, F.struct(*FLIGHT_PATHS)).alias("content"))
+
     # A download can be far larger than a cache, so its parsed lines are kept as Parquet for the two writes.
     with materialized(records) as parsed:
         rejected = warehouse.quarantine(IMPORT_JOB, parsed, load)
-        flights = parsed.where(F.col("reason").isNull()).select(*FLIGHT_PATHS).distinct()
-        stamped = flights.withColumn("ingestion_date", load_time())
-        staged = warehouse.table(STG_FLIGHTS).insert_missing(stamped, FLIGHT_IDENTITY, load)
+        last = (F.max(name).alias(name) for name in ("position", "msg_id") if name in parsed.columns)
+        flights = parsed.where(F.col("reason").isNull()).groupBy(*FLIGHT_PATHS).agg(*last)
+        flights = flights.withColumns({"identity": identity, "ingestion_date": load_time()})
+
+        def unstaged(stored: DataFrame) -> DataFrame:
+            return join_unique(flights, stored.select(identity.alias("identity")).distinct(), ["identity"], "left_anti")
+
+        staged = warehouse.table(STG_FLIGHTS).extend(unstaged, load, key_order=["position"])
     return LoadReport(staged, rejected)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skyledger.quality import audits, constraints
+from skyledger.quality import audits, constraints, guard
 from skyledger.queries.common import (
     CALENDAR_SQL,
     CODED_FLIGHTS_SQL,
@@ -20,6 +23,7 @@ from skyledger.schemas import (
     DIM_AIRLINES,
     DIM_AIRPORTS,
     DIM_WEATHER,
+    DIMENSIONS,
     FACT_FLIGHTS,
     FLIGHT_RESPONSES,
     LIVE_FLIGHTS,
@@ -27,6 +31,7 @@ from skyledger.schemas import (
     STATE_MESSAGES,
     STG_FLIGHTS,
     WEATHER_MESSAGES,
+    TableSpec,
 )
 from skyledger.sources.dataset import read_table
 
@@ -78,6 +83,53 @@ CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL ".join(
 )
 
 
+def enforce_keys_on_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer five loads, sound and faulty, to a warehouse with dimensions but no facts, and report what it takes."""
+    warehouse, reports = scratch_warehouse(spark, data_dir, *DIMENSIONS), []
+    facts, weather, staging = read_tables(spark, data_dir, FACT_FLIGHTS, DIM_WEATHER, STG_FLIGHTS)
+
+    def offer(load: str, spec: TableSpec, rows: DataFrame) -> None:
+        counts = *astuple(guard.append_checked(warehouse, spec, rows, load)), warehouse.read(spec).count()
+        reports.append(F.struct(F.lit(load), *(F.lit(count).cast("bigint") for count in counts)))
+
+    offer("facts", FACT_FLIGHTS, facts)
+    offer("mended", FACT_FLIGHTS, facts.join(guard.offences(warehouse, FACT_FLIGHTS).read(), "flight_key", "left_anti"))
+    offer("replay", FACT_FLIGHTS, facts)
+    offer("weather", DIM_WEATHER, weather.drop("weather_key"))
+    codes = staging.select(F.lower("aircraft_icao24").alias("icao24")).dropna()
+    offer("aircraft", DIM_AIRCRAFT, codes.join(warehouse.read(DIM_AIRCRAFT), "icao24", "left_anti"))
+    columns = "load_name", "offered_rows", "repeated_rows", "orphan_rows", "written_rows", "table_rows"
+    return spark.tvf.inline(F.array(*reports)).toDF(*columns)
+
+
+ENFORCE_KEYS_ON_WRITE_SQL = """WITH facts AS (
+    SELECT count(*) AS n, count(*) FILTER (
+        departure_airport_key NOTNULL AND departure_airport_key NOT IN (SELECT airport_key FROM dim_airports)
+        OR arrival_airport_key NOTNULL AND arrival_airport_key NOT IN (SELECT airport_key FROM dim_airports)
+        OR departure_weather_key NOTNULL AND departure_weather_key NOT IN (SELECT weather_key FROM dim_weather)
+        OR arrival_weather_key NOTNULL AND arrival_weather_key NOT IN (SELECT weather_key FROM dim_weather)
+        OR airline_key NOTNULL AND airline_key NOT IN (SELECT airline_key FROM dim_airlines)
+        OR aircraft_key NOTNULL AND aircraft_key NOT IN (SELECT aircraft_key FROM dim_aircraft)
+        OR date_key NOTNULL AND date_key NOT IN (SELECT date_key FROM dim_date)) AS orphans
+    FROM fact_flights),
+weather AS (
+    SELECT count(*) AS n, count(*) FILTER (airport_icao NOTNULL AND observation_time NOTNULL) AS repeats,
+        count(*) FILTER (airport_key NOTNULL AND airport_key NOT IN (SELECT airport_key FROM dim_airports)) AS orphans,
+        if(repeats + orphans = 0, n, 0) AS written
+    FROM dim_weather),
+aircraft AS (
+    SELECT count(*) AS n, count(*) FILTER (uses > 1) AS repeats, if(repeats = 0, n, 0) AS written
+    FROM (SELECT count(*) OVER (PARTITION BY lower(aircraft_icao24)) AS uses FROM stg_flights
+          WHERE aircraft_icao24 NOTNULL AND lower(aircraft_icao24) NOT IN (SELECT icao24 FROM dim_aircraft)))
+SELECT 'facts' AS load_name, n AS offered_rows, 0 AS repeated_rows, orphans AS orphan_rows,
+    if(orphans = 0, n, 0) AS written_rows, written_rows AS table_rows FROM facts
+UNION ALL SELECT 'mended', n - orphans, if(orphans = 0, n, 0), 0, if(orphans = 0, 0, n - orphans), n - orphans
+    FROM facts
+UNION ALL SELECT 'replay', n, n - orphans, orphans, 0, n - orphans FROM facts
+UNION ALL SELECT 'weather', n, repeats, orphans, written, n + written FROM weather
+UNION ALL SELECT 'aircraft', n, repeats, 0, written, written + (SELECT count(*) FROM dim_aircraft) FROM aircraft"""
+
+
 def check_column_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw feed value that the warehouse's types, widths, ranges or not-null rule would refuse."""
     return constraints.domain_violations(read_feeds(spark, data_dir))

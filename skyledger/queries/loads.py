@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.feeds.envelope import HTTP_OK
+from skyledger.feeds.flights import FLIGHT_PATHS
 from skyledger.feeds.states import screen_snapshots, state_rows, states_inside
 from skyledger.operators.lookup import lookup
 from skyledger.operators.reuse import materialize
 from skyledger.operators.together import run_together
-from skyledger.plans import dates, dimensions, positions, provision, schedules, staging, triage, weather
+from skyledger.plans import dates, dimensions, history, positions, provision, schedules, staging, triage, weather
 from skyledger.plans.export import export_warehouse
 from skyledger.quality.audits import fact_column_profile
 from skyledger.queries.common import (
@@ -35,6 +36,7 @@ from skyledger.schemas import (
     DIM_WEATHER,
     FACT_FLIGHTS,
     FLIGHT_RESPONSES,
+    HISTORY_LINES,
     PRIMARY_TABLES,
     STATE_MESSAGES,
     STG_FLIGHTS,
@@ -194,7 +196,7 @@ def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = provision.create_warehouse(spark, location, contents)
 
     def measure(spec: TableSpec) -> DataFrame:
-        stored = spark.read.parquet(warehouse.table(spec).data_folder().uri)
+        stored = spark.read.parquet(*warehouse.table(spec).data_folders())
         width = F.lit(len(spec.columns.keys() & stored.columns))
         return stored.agg(F.lit(spec.name), width, F.count("*")).toDF("table_name", "column_count", "row_count")
 
@@ -381,6 +383,38 @@ SELECT grain, column_name, total_rows, filled_rows
 FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE (grain, total_rows)) INTO NAME column_name VALUE filled_rows)"""
 
 
+def import_historical_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging rows that the downloaded lines add, each with the line that it came from."""
+    warehouse = scratch_warehouse(spark, data_dir, STG_FLIGHTS)
+    history.import_flight_history(warehouse, history.parse_weekly_lines(read_table(spark, data_dir, HISTORY_LINES)))
+    return warehouse.table(STG_FLIGHTS).read_loaded().select("id", F.col("msg_id").alias("line_id"), *FLIGHT_PATHS)
+
+
+_SAME_FLIGHT_ROW_SQL = " AND ".join(f"s.{name} IS NOT DISTINCT FROM n.{name}" for name in FLIGHT_PATHS)
+IMPORT_HISTORICAL_FLIGHTS_SQL = rf"""WITH lines AS (
+    SELECT line_id, [nullif(if(x[1] = '"', replace(x[2:-2], '""', '"'), x), '')
+        FOR x IN regexp_extract_all(value || ',', '("(?:[^"]|"")*"|[^",]*),', 1)] AS f
+    FROM history_lines WHERE regexp_full_match(value || ',', '(("([^"]|"")*"|[^",]*),){{15}}')),
+sound AS MATERIALIZED (
+    SELECT * FROM lines WHERE true NOT IN (SELECT coalesce(unnest(
+        [length(f[2]) > 5, length(f[3]) > 100, length(f[4]) > 20, length(f[5]) > 10, length(f[6]) > 5,
+            length(f[7]) > 5, length(f[14]) > 30, f[1] IS DISTINCT FROM strftime(try_cast(f[1] AS DATE), '%Y-%m-%d')]
+        || [t IS DISTINCT FROM strftime(try_cast(t AS TIMESTAMP), '%Y-%m-%d %H:%M:%S')
+            FOR t IN [f[8], f[9], f[11], f[12]]]
+        || [d NOTNULL AND (NOT regexp_full_match(d, '-?\d+(\.0)?') OR try_cast(d AS INT) ISNULL)
+            FOR d IN [f[10], f[13]]]), false))),
+flights AS (
+    SELECT max(line_id) AS line_id, f[1]::DATE AS flight_date, f[4] AS flight_number, f[3] AS airline_name,
+        upper(f[2]) AS airline_iata, f[5] AS aircraft_icao24,
+        upper(f[6]) AS departure_iata, upper(f[7]) AS arrival_iata,
+        f[8]::TIMESTAMP AS scheduled_departure, f[9]::TIMESTAMP AS actual_departure,
+        f[11]::TIMESTAMP AS scheduled_arrival, f[12]::TIMESTAMP AS actual_arrival,
+        f[10]::INT AS departure_delay, f[13]::INT AS arrival_delay, f[14] AS status
+    FROM sound GROUP BY ALL)
+SELECT * FROM flights n ANTI JOIN stg_flights USING (flight_number, scheduled_departure)
+WHERE NOT EXISTS (SELECT 1 FROM stg_flights s WHERE {_SAME_FLIGHT_ROW_SQL})"""
+
+
 def export_warehouse_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the tables over JDBC and the archive as document files; return the rows sent and found.
 

@@ -12,7 +12,8 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from skyledger.schemas import FEED_TABLES, PRIMARY_TABLES
+from skyledger.plans.history import WEEKLY_FIELDS
+from skyledger.schemas import DOWNLOADS, FEED_TABLES, PRIMARY_TABLES
 from tests.builders import arrow_table, flight, message, page, report, snapshot, state
 
 DAYS = [datetime(2026, 12, day) for day in (9, 10, 14, 21, 22)]
@@ -134,6 +135,19 @@ class _Generator(random.Random):
         temperature = self.choice([None, -2.675, 8, 999.99])
         return report(self.choice([*STATIONS, " LFPG"]), self.sent_time(), temperature=temperature, **odd)
 
+    def history_line(self, flight: dict) -> str | None:
+        def field(value: object) -> str:
+            text = "" if value is None else str(value)
+            return self.choice([text, '"' + text.replace('"', '""') + '"'])
+
+        # Deliberately corrupted values and lines.
+        odd = [{"departure_delay": delay} for delay in ("7.0", "7.5", "+7", " 7", "1e1", 2**31)]
+        odd += [{"flight_date": "2026-02-30"}, {"actual_arrival": "2026-12-01T10:00:00"}, {"status": "s" * 31}]
+        values = flight | self.choice([{}] * 30 + [{"airline_name": 'The "Q", Ltd\\'}] * 3 + odd)
+        line, header = ",".join(field(values.get(name)) for name in WEEKLY_FIELDS.values()), ",".join(WEEKLY_FIELDS)
+        broken = [None, "", line[:-9], line + line, f'"{line}', header, f"\N{BYTE ORDER MARK}{header}"]
+        return self.choice([line] * 60 + broken)
+
     def envelope(self, msg_id: int, body: dict) -> dict:
         # Deliberately corrupted bodies.
         broken = [None, "", "[]", "{}", "gateway timeout", json.dumps(body)[:-2], json.dumps(body) + " x"]
@@ -162,12 +176,16 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
         draw.shuffle(rows[name])
     for spec in FEED_TABLES:
         rows[spec.name] = [draw.envelope(3 * number - 30, getattr(draw, spec.name)()) for number in range(90)]
+    past = [draw.stg_flights() for _ in range(150)] + rows["stg_flights"][:60]
+    lines = map(draw.history_line, draw.choices(past, k=500))
+    rows["history_lines"] = [{"file_name": "week.csv", "value": line} for line in lines]
+    rows["track_positions"] = rows["fact_flights"][:200]
     return rows
 
 
 def write_tables(folder: Path, rows: dict[str, list[dict]]) -> str:
     """Write every table, empty unless ``rows`` has it, and return the folder."""
-    for spec in (*FEED_TABLES, *PRIMARY_TABLES):
+    for spec in (*FEED_TABLES, *PRIMARY_TABLES, *DOWNLOADS):
         keyed = [{spec.key: key, **row} if spec.key else row for key, row in enumerate(rows.get(spec.name, []), 1)]
         pq.write_table(arrow_table(spec.ddl(with_lineage=False), keyed), folder / f"{spec.name}.parquet")
     return str(folder)

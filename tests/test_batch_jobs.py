@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import json
+import random
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import pairwise
 
 import pytest
 
+from skyledger import Warehouse
+from skyledger.analytics.views import latest_fetches
 from skyledger.plans import completion, dates, dimensions, maintenance, positions, schedules, weather
 from skyledger.plans.current_flights import current_flights_table, merge_current_flights
 from skyledger.plans.dimensions import MemberCounts
@@ -18,6 +21,7 @@ from skyledger.plans.provision import create_warehouse
 from skyledger.plans.staging import STAGING_JOB, LoadReport, stage_flights
 from skyledger.plans.weather import CleaningReport
 from skyledger.quality.constraints import orphaned_rows, repeated_primary_keys
+from skyledger.quality.guard import WriteReport, append_checked, offences
 from skyledger.schemas import (
     DIM_AIRCRAFT,
     DIM_AIRLINES,
@@ -149,7 +153,7 @@ def test_the_calendar_adds_only_missing_days(spark, warehouse):
 def test_a_new_warehouse_has_every_table_with_its_schema(spark, tmp_path):
     warehouse = create_warehouse(spark, str(tmp_path))
     for spec in WAREHOUSE_TABLES:
-        inferred = spark.read.parquet(warehouse.table(spec).data_folder().uri).drop("load")
+        inferred = spark.read.parquet(*warehouse.table(spec).data_folders()).drop("load_no", "load_name")
         assert inferred.dtypes == spark.createDataFrame([], spec.ddl()).dtypes
     assert values(warehouse.read(DIM_DATE).groupBy("is_weekend").count()) == [(False, 1304), (True, 522)]
     with pytest.raises(ValueError, match="already holds rows"):
@@ -207,6 +211,45 @@ def test_history_import(spark, warehouse, tmp_path):
         read_flight_csv(spark, str(path))
 
 
+def test_an_import_keeps_the_order_of_files_and_lines_and_can_be_repeated(spark, tmp_path):
+    session, draw = spark.newSession(), random.Random(1)
+    session.conf.set("spark.sql.files.maxPartitionBytes", 3000)
+    warehouse = Warehouse(session, str(tmp_path / "warehouse"))
+    fetches = [(draw.choice(["", *map(str, range(60))]), draw.choice(["due", "active", "landed"])) for _ in range(900)]
+    for week, (start, end) in enumerate([(0, 100), (100, 700), (700, 900)]):
+        lines = [f"{number},2026-12-01T08:00,{status}" for number, status in fetches[start:end]]
+        (tmp_path / f"week{week}.csv").write_text("\n".join(["flight_number,scheduled_departure,status", *lines]))
+    records = read_flight_csv(session, f"{tmp_path}/*.csv")
+
+    assert import_flight_history(warehouse, records).stored == len(set(fetches))
+    current = values(latest_fetches(warehouse.read(STG_FLIGHTS)), "flight_number", "status")
+    assert dict(current) == {number: status for number, status in fetches if number}
+    assert import_flight_history(warehouse, records).stored == 0
+
+
+def test_a_load_that_breaks_a_key_writes_nothing_and_its_rows_are_named(spark, warehouse):
+    def offer(load, *rows):
+        return append_checked(warehouse, DIM_WEATHER, table(spark, DIM_WEATHER, rows), load)
+
+    def row(key, station=None, airport=None):
+        return {"weather_key": key, "airport_icao": station, "observation_time": at(0), "airport_key": airport}
+
+    fill(warehouse, DIM_AIRPORTS, {"iata_code": "CDG"})
+    fill(warehouse, DIM_WEATHER, row(1, "LFPG"), row(2, "LFPG", airport=404))
+    sound = row(10, "lfpg", airport=1), row(11), row(12)
+    faulty = row(1), row(3, "LFPG", airport=404), row(4, "EGLL"), row(5, "EGLL")
+    assert offer("first", *sound, *faulty) == WriteReport(7, repeated_rows=4, orphan_rows=1, written_rows=0)
+    assert values(warehouse.read(DIM_WEATHER), "weather_key") == [1, 2]
+    named = values(offences(warehouse, DIM_WEATHER).read(), "weather_key", "rule", "offered_in", "key")
+    assert named[0] == (1, "primary_key", "first", '{"weather_key":1}')
+    assert named[1] == (3, "foreign_key", "first", '{"airport_key":404}')
+    assert [found[:2] for found in named[2:]] == [(key, "natural_key") for key in (3, 4, 5)]
+
+    assert [offer("first", *sound).written_rows for _ in range(2)] == [3, 0]
+    assert values(warehouse.read(DIM_WEATHER), "weather_key") == [1, 2, 10, 11, 12]
+    assert append_checked(warehouse, LIVE_FLIGHTS, table(spark, LIVE_FLIGHTS, [{}, {}])).written_rows == 2
+
+
 def test_an_export_reads_back_exactly(spark, warehouse, tmp_path):
     received_at = datetime(2026, 3, 29, 2, 30, 0, 250000)
     snapshots = envelopes(spark, message(1, snapshot(state(), ["ab0002"]), received_at=received_at))

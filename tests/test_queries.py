@@ -21,6 +21,7 @@ FREE_COLUMNS = {
     "stage_flights": "id",
     "assign_surrogate_keys": "id",
     "clean_weather": "id",
+    "import_historical_flights": "id",
     "build_dimensions": "member_key",
     "resolve_aircraft_keys": "aircraft_key",
     "resolve_weather_keys": "weather_key",
@@ -34,6 +35,7 @@ FREE_COLUMNS = {
 APPENDS_TO = {
     "stage_flights": (STG_FLIGHTS, "msg_id"),
     "assign_surrogate_keys": (STG_FLIGHTS, "msg_id"),
+    "import_historical_flights": (STG_FLIGHTS, "line_id"),
     "build_schedule_facts": (FACT_FLIGHTS, None),
     "stream_position_facts": (FACT_FLIGHTS, "msg_id"),
     "stream_weather_observations": (DIM_WEATHER, None),
