@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.analytics.views import operated_flights
 from skyledger.operators.reuse import materialize
 
-_OUTAGE_SHARE = 0.2
-
 
 def daily_arrivals(staging: DataFrame) -> DataFrame:
     """Operated flights per arrival ``airport`` and scheduled ``day``."""
@@ -21,47 +19,51 @@ def daily_arrivals(staging: DataFrame) -> DataFrame:
     return flights.dropna().groupBy("airport", "day").agg(F.count("*").alias("arrivals"))
 
 
-def _covered_days(counts: DataFrame) -> DataFrame:
-    """The network's ``total`` per day. A day far below the usual is an outage of the feed, not an observation."""
-    days, total = counts.groupBy("day").agg(F.sum("arrivals").cast("double").alias("total")), F.col("total")
-    # Weighting by traffic keeps any number of stray days from lowering the usual total.
-    usual = days.agg(F.sum(total * total) / F.sum(total)).scalar()
-    return materialize(days.where(total >= usual * _OUTAGE_SHARE).withColumn("weekday", F.weekday("day")))
+def _network_by_weekday(past: DataFrame) -> DataFrame:
+    """Per weekday, the weight of all its flights, and as ``usual_total`` the size of the median flight's day.
+
+    An outage of the feed or a stray date makes a day with few flights, which therefore hardly moves that median.
+    """
+    days = past.groupBy("weekday", "day").agg(F.sum("arrivals").alias("total"), F.sum("weight").alias("weight"))
+    weekday = Window.partitionBy("weekday")
+    upper_half = 2 * F.sum("weight").over(weekday.orderBy("total")) >= F.sum("weight").over(weekday)
+    return (
+        days.withColumn("upper_total", F.when(upper_half, F.col("total")))
+        .groupBy("weekday")
+        .agg(F.sum("weight").alias("network_weight"), F.min("upper_total").alias("usual_total"))
+    )
 
 
 def forecast_arrivals(
-    staging: DataFrame, start: date, days: int = 7, history_days: int = 56, prior_flights: float = 200.0
+    staging: DataFrame, start: date, days: int = 7, memory_days: float = 56.0, prior_flights: float = 200.0
 ) -> DataFrame:
     """Predict ``days`` days from ``start`` for every airport seen before, next to the arrivals staged for them.
 
-    A forecast is the airport's mean for that weekday over the last ``history_days``. A few weeks say little about
-    one airport's weekly pattern, so it is shrunk towards that of the whole network, which counts as
-    ``prior_flights`` flights of evidence. Nothing from ``start`` on is used.
+    A forecast is the network's usual total for that weekday times the airport's share of it. Every flight before
+    ``start`` counts, with a weight that is a half at ``memory_days`` and then falls with the square of its age. A few
+    weeks say little about one airport's weekly pattern, so it is shrunk towards that of the whole network, which counts
+    as ``prior_flights`` flights of evidence.
     """
     counts, day = materialize(daily_arrivals(staging)), F.col("day")
-    past = counts.where(day < F.lit(start))
-    covered = _covered_days(past.where(day >= F.date_sub(F.lit(start), history_days)))
-    network = covered.groupBy("weekday").agg(
-        F.sum("total").alias("network_flights"), F.count("*").alias("observed_days")
-    )
-    evidence = past.join(covered, "day", "left").withColumn("flights", F.when(F.col("total") > 0, F.col("arrivals")))
-    own = evidence.groupBy("airport", "weekday").agg(F.sum("flights").alias("own_flights"))
-    totals = own.groupBy("airport").agg(F.sum("own_flights").alias("flights"))
+    weight = F.col("arrivals") / (1 + (F.datediff(F.lit(start), day) / memory_days) ** 2)
+    past = counts.where(day < F.lit(start)).withColumns({"weekday": F.weekday(day), "weight": weight})
+    network = materialize(_network_by_weekday(past))
+    own = past.groupBy("airport", "weekday").agg(F.sum("weight").alias("own_weight"))
+    totals = own.groupBy("airport").agg(F.sum("own_weight").alias("weight"))
     airports = totals.select(
         "airport",
-        F.try_divide("flights", network.agg(F.sum("network_flights")).scalar()).alias("share"),
-        F.try_divide("flights", network.agg(F.sum("observed_days")).scalar()).alias("daily_mean"),
+        (F.col("weight") / network.agg(F.sum("network_weight")).scalar()).alias("share"),
         F.explode(F.sequence(F.lit(start), F.date_add(F.lit(start), days - 1))).alias("day"),
     )
     wanted = airports.withColumn("weekday", F.weekday(day)).join(network, "weekday", "left")
     wanted = wanted.join(own, ["airport", "weekday"], "left").join(counts, ["airport", "day"], "left")
 
-    expected = F.col("share") * F.col("network_flights")
-    own_pattern = (F.coalesce("own_flights", F.lit(0)) + prior_flights) / (expected + prior_flights)
-    predicted = F.coalesce(F.try_divide(expected * own_pattern, "observed_days"), "daily_mean", F.lit(0.0))
+    expected = F.col("share") * F.zeroifnull("network_weight")
+    own_pattern = (F.zeroifnull("own_weight") + prior_flights) / (expected + prior_flights)
+    total = F.coalesce("usual_total", network.agg(F.avg("usual_total")).scalar())
     return wanted.select(
         "airport",
         day.alias("forecast_date"),
-        F.coalesce("arrivals", F.lit(0)).alias("actual_arrivals"),
-        predicted.alias("predicted_arrivals"),
+        F.zeroifnull("arrivals").alias("actual_arrivals"),
+        (total * F.col("share") * own_pattern).alias("predicted_arrivals"),
     )

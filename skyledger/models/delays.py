@@ -6,6 +6,7 @@ whatever the number of airlines and airports, and a code that training never saw
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -32,6 +33,7 @@ from skyledger.models.features import (
 )
 from skyledger.operators.reuse import materialize
 from skyledger.schemas import FACT_FLIGHTS, TableSpec
+from skyledger.sources.files import SharedPath
 from skyledger.sources.table import new_load_name
 from skyledger.sources.warehouse import Warehouse
 
@@ -159,6 +161,15 @@ def _newest_version(warehouse: Warehouse, model: DelayModel) -> int:
     return max((int(name[1:]) for name in warehouse.model_folder(model.name).names("v")), default=0)
 
 
+def saved_quality(warehouse: Warehouse, model: DelayModel, version: int | None = None) -> dict[str, object]:
+    """The ``cutoff`` and held-out figures that ``train_and_predict`` saved with a version: by default the newest."""
+    return json.loads(_quality_file(warehouse, model, version or _newest_version(warehouse, model)).read_text())
+
+
+def _quality_file(warehouse: Warehouse, model: DelayModel, version: int) -> SharedPath:
+    return warehouse.model_folder(model.name) / f"v{version}" / "quality.json"
+
+
 def score(warehouse: Warehouse, model: DelayModel, flights: DataFrame, version: int | None = None) -> DataFrame:
     """Add the prediction columns to batch or streaming ``flights``, using a saved version: by default the newest."""
     version = version or _newest_version(warehouse, model)
@@ -190,16 +201,18 @@ def train_and_predict(
     weather: DataFrame,
     cutoff: datetime,
 ) -> PredictionRun:
-    """Train on the flights scheduled before ``cutoff``, and store a prediction for every later one."""
+    """Train on the flights before ``cutoff``, store a prediction for every later one, and save their quality."""
     columns = "id", "airline_iata", "departure_iata", "arrival_iata", "scheduled_departure", "scheduled_arrival"
     current = materialize(latest_fetches(staging).select(*columns, "departure_delay", "arrival_delay"))
     sides = [side for side in SIDES if set(weather_features(side)) & set(model.features)]
     flights = materialize(with_schedule_features(with_weather_features(current, airports, weather, sides)))
     is_past = F.col("scheduled_departure") < wall_clock(cutoff)
 
-    scored = score(warehouse, model, flights.where(~is_past), train(warehouse, model, flights.where(is_past)))
+    version = train(warehouse, model, flights.where(is_past))
+    scored = score(warehouse, model, flights.where(~is_past), version)
     table, load = warehouse.table(PREDICTIONS), new_load_name(model.name)
     table.append(scored, load)
     quality = model.evaluate(scored, flights.where(is_past), model.outcome)
+    _quality_file(warehouse, model, version).write_text(json.dumps({"cutoff": cutoff.isoformat(), **quality}))
     log.info("%s on flights from %s on: %s", model.name, cutoff, quality)
     return PredictionRun(table.read_loaded(load), quality)

@@ -14,12 +14,12 @@ from math import pi
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.analytics.tracks import MAX_POSITION_GAP, MAX_SPEED_KMH, airborne_runs, implied_speed_kmh, track_order
-from skyledger.analytics.views import track_points
+from skyledger.analytics.tracks import MAX_POSITION_GAP, MAX_SPEED_KMH, airborne_runs, implied_speed_kmh
+from skyledger.analytics.views import track_order, track_points
 from skyledger.functions.geo import bearing, cross_track_km, great_circle_km, row_point
 from skyledger.functions.times import follows_within
 from skyledger.operators.graph import connected_components
-from skyledger.operators.lookup import lookup
+from skyledger.operators.lookup import join_unique, lookup
 from skyledger.operators.reuse import materialize
 from skyledger.operators.spatial import with_nearest_airport
 from skyledger.operators.time_joins import as_of_join
@@ -52,8 +52,8 @@ class PathRules:
 DEFAULT_RULES = PathRules()
 
 
-def _plausible_points(facts: DataFrame) -> DataFrame:
-    """Track points without the bad fixes that would look like detours.
+def _marked_points(facts: DataFrame) -> DataFrame:
+    """Track points, of which the bad fixes that would look like detours are not ``plausible``.
 
     Each has its ``heading``, and as ``ground_before`` and ``ground_after`` a neighbour that was on the ground.
     """
@@ -65,18 +65,27 @@ def _plausible_points(facts: DataFrame) -> DataFrame:
         return in_time & (implied_speed_kmh(a, b) <= MAX_SPEED_KMH)
 
     points = track_order().with_next(track_order().with_previous(track_points(facts), *fix), *fix)
-    return points.where(before.isNull() | (implied_speed_kmh(before, here) <= MAX_SPEED_KMH)).select(
+    return points.select(
         "aircraft_key",
         *fix,
         "altitude",
+        (before.isNull() | (implied_speed_kmh(before, here) <= MAX_SPEED_KMH)).alias("plausible"),
         F.when(great_circle_km(before, here) > 1, bearing(before, here)).alias("heading"),
         F.when(before["on_ground"] & connected(before, here), before).alias("ground_before"),
         F.when(after["on_ground"] & connected(here, after), after).alias("ground_after"),
     )
 
 
-def _whole_flights(points: DataFrame, airports: DataFrame, rules: PathRules) -> DataFrame:
-    """The legs that were followed from one airport to another, with their length and total turning."""
+def _points_of_legs(points: DataFrame, legs: DataFrame) -> DataFrame:
+    """The plausible airborne points, each with the time at which its leg ``started``."""
+    starts = legs.selectExpr("aircraft_key AS key", "started AS time")
+    airborne = points.where("plausible AND NOT on_ground")
+    matched = as_of_join(airborne, starts, {"leg": ("aircraft_key", "snapshot_time")}, prefer=F.col("time"))
+    return matched.withColumn("started", F.col("leg.time")).drop("leg")
+
+
+def _routed_legs(legs: DataFrame, points: DataFrame, airports: DataFrame, rules: PathRules) -> DataFrame:
+    """Every leg with its length, total turning and airports, and the ``unplaced_reason`` if it is no whole flight."""
 
     def turn(a: Column, b: Column) -> Column:
         return F.coalesce(F.degrees(F.abs(F.pmod(b["heading"] - a["heading"] + pi, F.lit(2 * pi)) - pi)), F.lit(0.0))
@@ -86,8 +95,9 @@ def _whole_flights(points: DataFrame, airports: DataFrame, rules: PathRules) ->
         "turned_degrees": turn,
         "jumps": lambda a, b: (implied_speed_kmh(a, b) > MAX_SPEED_KMH).cast("int"),
     }
-    legs = airborne_runs(points, MAX_POSITION_GAP, steps, ["altitude", "heading", "ground_before", "ground_after"])
-    legs = legs.where((F.col("rows") >= rules.min_positions) & (F.col("jumps") == 0))
+    fields = "started", "latitude", "longitude", "altitude", "heading", "ground_before", "ground_after"
+    measured = track_order().runs(points, fields, lambda a, b: a["started"] == b["started"], steps=steps)
+    legs = legs.join(measured.withColumn("started", F.col("first.started")), _LEG, "left")
 
     sites = airports.select("airport_key", "iata_code", row_point().alias("site"))
     for side, end, ground in (("departure", "first", "ground_before"), ("arrival", "last", "ground_after")):
@@ -96,10 +106,17 @@ def _whole_flights(points: DataFrame, airports: DataFrame, rules: PathRules) ->
         located = with_nearest_airport(legs.withColumns(place), airports, rules.airport_radius_km)
         names = {f"{side}_iata": "iata_code", side: "site"}
         legs = lookup(located, F.col("nearest.airport_key"), sites, "airport_key", names)
-    return legs.where(F.col("departure_iata") != F.col("arrival_iata")).select(
-        "aircraft_key",
-        F.col("first.snapshot_time").alias("started"),
-        F.col("last.snapshot_time").alias("ended"),
+    reason = (
+        F.when(F.zeroifnull("rows") < rules.min_positions, "too_few_positions")
+        .when(F.col("jumps") > 0, "position_jumps")
+        .when(F.col("departure_iata").isNull(), "departure_not_seen")
+        .when(F.col("arrival_iata").isNull(), "arrival_not_seen")
+        .when(F.col("departure_iata") == F.col("arrival_iata"), "same_airport")
+    )
+    return legs.select(
+        *_LEG,
+        "ended",
+        reason.alias("unplaced_reason"),
         *_ROUTE,
         "departure",
         "arrival",
@@ -111,13 +128,10 @@ def _whole_flights(points: DataFrame, airports: DataFrame, rules: PathRules) ->
 
 def _with_shapes(flights: DataFrame, points: DataFrame, cell_km: float) -> DataFrame:
     """Add ``max_offset_km`` and the grid ``cell`` of each flight's shape."""
-    starts = flights.selectExpr("aircraft_key AS key", "started AS time", "ended", "departure", "arrival")
-    matched = as_of_join(points, starts, {"leg": ("aircraft_key", "snapshot_time")}, prefer=F.col("ended"))
-    here, origin, destination = row_point(), F.col("leg.departure"), F.col("leg.arrival")
+    here, origin, destination = row_point(), F.col("departure"), F.col("arrival")
     progress = great_circle_km(origin, here) / (great_circle_km(origin, here) + great_circle_km(here, destination))
-    offsets = matched.where(F.col("snapshot_time") <= F.col("leg.ended")).select(
-        "aircraft_key",
-        F.col("leg.time").alias("started"),
+    offsets = join_unique(points, flights.select(*_LEG, "departure", "arrival"), _LEG).select(
+        *_LEG,
         F.least(F.floor(progress * _PARTS), F.lit(_PARTS - 1)).alias("part"),
         cross_track_km(here, origin, destination).alias("offset"),
     )
@@ -150,13 +164,17 @@ def _paths_of_cells(flights: DataFrame, rules: PathRules) -> DataFrame:
 
 
 def cluster_paths(facts: DataFrame, airports: DataFrame, rules: PathRules = DEFAULT_RULES) -> DataFrame:
-    """One row per flight tracked from airport to airport, with its path and whether it detoured or held.
+    """One row per flown leg, with its path and whether it detoured or held, or else its ``unplaced_reason``.
 
     Flights are measured against the typical length of their route's usual paths or, if it has none yet,
-    against the direct line.
+    against the direct line. A flight that detoured did not keep to a usual path, whichever it was nearest to.
     """
-    points = materialize(_plausible_points(facts))
-    flights = materialize(_with_shapes(materialize(_whole_flights(points, airports, rules)), points, rules.cell_km))
+    points = materialize(_marked_points(facts))
+    runs = airborne_runs(points, MAX_POSITION_GAP, {})
+    legs = materialize(runs.selectExpr("aircraft_key", "first.snapshot_time AS started", "last.snapshot_time AS ended"))
+    points = materialize(_points_of_legs(points, legs))
+    legs = materialize(_routed_legs(legs, points, airports, rules))
+    flights = materialize(_with_shapes(legs.where("unplaced_reason IS NULL"), points, rules.cell_km))
     clustered = flights.join(_paths_of_cells(flights, rules), [*_ROUTE, "cell"])
 
     flown = F.col("flown_km")
@@ -165,16 +183,19 @@ def cluster_paths(facts: DataFrame, airports: DataFrame, rules: PathRules = DEFA
     usual_km = F.col("direct_km") * F.coalesce("stretch", F.lit(1.0))
     holding = F.col("turned_degrees") >= rules.holding_degrees
     longer = (flown > usual_km * rules.detour_factor) & (flown > usual_km + rules.detour_km)
-    return clustered.join(usual, _ROUTE, "left").select(
+    detour = longer & ~holding
+    placed = clustered.join(usual, _ROUTE, "left").select(
         *_LEG,
         "ended",
         *_ROUTE,
         "path_no",
         "path_flights",
-        "is_usual_path",
+        (F.col("is_usual_path") & ~detour).alias("is_usual_path"),
         flown,
         usual_km.alias("usual_km"),
         "max_offset_km",
-        (longer & ~holding).alias("is_detour"),
+        detour.alias("is_detour"),
         holding.alias("is_holding"),
     )
+    unplaced = legs.where("unplaced_reason IS NOT NULL").select(*_LEG, "ended", *_ROUTE, "flown_km", "unplaced_reason")
+    return placed.unionByName(unplaced, allowMissingColumns=True)

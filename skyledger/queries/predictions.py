@@ -10,7 +10,7 @@ from skyledger.models import delays
 from skyledger.models.arrivals import forecast_arrivals
 from skyledger.models.paths import cluster_paths
 from skyledger.queries.common import read_tables, scratch_warehouse, split_by_ingestion
-from skyledger.schemas import DIM_AIRPORTS, DIM_WEATHER, FACT_FLIGHTS, STG_FLIGHTS
+from skyledger.schemas import DIM_AIRPORTS, DIM_WEATHER, FACT_FLIGHTS, STG_FLIGHTS, TRACK_POSITIONS
 from skyledger.sources.dataset import read_table
 from skyledger.streaming.replay import Recording, replay
 from skyledger.streaming.scoring import start_delay_scoring, train_arrival_model
@@ -50,5 +50,6 @@ def forecast_airport_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_flight_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every tracked flight's path between its airports, and whether it detoured or held."""
-    return cluster_paths(*read_tables(spark, data_dir, FACT_FLIGHTS, DIM_AIRPORTS))
+    """Every leg in the facts and the downloaded tracks, with its path and whether it detoured or held."""
+    facts, tracks, airports = read_tables(spark, data_dir, FACT_FLIGHTS, TRACK_POSITIONS, DIM_AIRPORTS)
+    return cluster_paths(facts.select(*tracks.columns).union(tracks), airports)

@@ -13,7 +13,7 @@ from skyledger.models import delays
 from skyledger.models.arrivals import forecast_arrivals
 from skyledger.models.features import with_schedule_features, with_weather_features
 from skyledger.models.paths import cluster_paths
-from skyledger.queries import predictions, reports, routes
+from skyledger.queries import operations, predictions, reports, routes
 from skyledger.queries.common import CURRENT_FLIGHTS_SQL
 from skyledger.schemas import DIM_AIRPORTS, DIM_WEATHER, FACT_FLIGHTS, STG_FLIGHTS
 from tests.builders import START, at, frame, table, values
@@ -147,6 +147,18 @@ def test_forecasts_ignore_outages_and_the_days_they_predict(spark):
     assert values(found, "predicted_arrivals") == pytest.approx(range(10, 17))
 
 
+def test_an_airport_with_only_old_history_still_gets_a_forecast(spark):
+    flights = [
+        {"flight_number": f"{airport}{n}", "arrival_iata": airport}
+        | dict.fromkeys(["scheduled_departure", "scheduled_arrival"], START + timedelta(first_day + n))
+        for airport, first_day in [("OLD", 0), ("NEW", 400)]
+        for n in range(14)
+    ]
+    found = forecast_arrivals(table(spark, STG_FLIGHTS, flights), START.date() + timedelta(500), days=1)
+    forecast = dict(values(found, "airport", "predicted_arrivals"))
+    assert 0 < forecast["OLD"] < forecast["NEW"] <= 1
+
+
 def test_features_know_nothing_from_the_last_hour_and_are_never_null(spark):
     departures = [{"departure_iata": "cdg", "scheduled_departure": at(minutes)} for minutes in (59, 60)]
     flights = table(spark, STG_FLIGHTS, [*departures, {}])
@@ -168,6 +180,7 @@ def test_without_history_no_delay_is_predicted(spark, warehouse, model, column):
     assert values(run.predictions, column) == [0]
     assert run.predictions.first().prediction_timestamp is not None
     assert set(run.quality.values()) == {None}
+    assert delays.saved_quality(warehouse, model) == {"cutoff": START.isoformat(), **run.quality}
 
 
 def test_ties_count_half_in_the_area_under_the_curve(spark):
@@ -200,4 +213,32 @@ def test_paths_are_learnt_and_odd_flights_flagged(spark):
         (4, 1, True, False, True),
         *[(aircraft, 2, True, False, False) for aircraft in (5, 6)],
         (7, 3, False, True, False),
+        (8, None, None, None, None),
     ]
+    assert values(found, "unplaced_reason") == [None] * 7 + ["arrival_not_seen"]
+
+
+def test_every_sample_leg_is_returned_and_placed_on_its_staged_route(spark, data_dir):
+    database = connect(data_dir).register("legs", predictions.cluster_flight_paths(spark, data_dir).toArrow())
+    listed = "SELECT aircraft_key, started, ended FROM ({}) ORDER BY ALL"
+    every_leg = database.sql(listed.format(operations.SEGMENT_FLIGHT_LEGS_SQL)).fetchall()
+    assert database.sql(listed.format("FROM legs")).fetchall() == every_leg
+
+    usual, detours, holds, contradictions = database.sql("""
+        SELECT avg(is_usual_path::INT), avg(is_detour::INT), avg(is_holding::INT),
+            count(*) FILTER (is_usual_path AND is_detour OR (path_no ISNULL) = (unplaced_reason ISNULL))
+        FROM legs""").fetchone()
+    assert usual > 0.6 and 0 < detours < 0.15 and 0 < holds < 0.15 and contradictions == 0
+
+    # Airports are compared by their coordinates, which some share and which are all that a track can show.
+    matched, right = database.sql("""
+        WITH sites AS (SELECT iata_code, [latitude, longitude] AS site FROM dim_airports)
+        SELECT count(*), count(*) FILTER (is_right) FROM (
+            SELECT bool_or(d.site = staged_d.site AND a.site = staged_a.site) AS is_right
+            FROM legs JOIN dim_aircraft USING (aircraft_key)
+            JOIN stg_flights s ON lower(aircraft_icao24) = icao24 AND abs(epoch(actual_departure - started)) < 900
+            JOIN sites d ON d.iata_code = legs.departure_iata JOIN sites a ON a.iata_code = legs.arrival_iata
+            JOIN sites staged_d ON staged_d.iata_code = upper(s.departure_iata)
+            JOIN sites staged_a ON staged_a.iata_code = upper(s.arrival_iata)
+            WHERE unplaced_reason ISNULL GROUP BY aircraft_key, started)""").fetchone()
+    assert matched > 20 and right >= 0.95 * matched
