@@ -70,8 +70,7 @@ def train_toxicity(
     """
     if min(orders) < 2:
         raise ValueError("an n-gram has at least two characters")
-    valid = labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)").selectExpr("doc_id", "int(toxic) AS toxic")
-    sample = valid.distinct().orderBy(F.xxhash64("doc_id"), "toxic").limit(max_examples)
+    sample = _sample_labels(labels, max_examples)
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     examples = store(texts.join(F.broadcast(sample), "doc_id").select("text", "toxic").distinct())
     examples = examples.withColumn("fold", F.pmod(F.hash("text"), F.lit(_FOLDS)))
@@ -109,6 +108,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def _sample_labels(labels: DataFrame, size: int) -> DataFrame:
+    """The ``size`` valid labels with the lowest hashes. Only about twice as many are let through to be ranked."""
+    valid = labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)").selectExpr("doc_id", "int(toxic) AS toxic")
+    valid, draw = valid.distinct(), F.xxhash64("doc_id") / 2.0**64 + 0.5
+    return valid.where(draw * valid.count() <= 2 * size).orderBy(draw, "doc_id", "toxic").limit(size)
+
+
 def _features(texts: pa.Array, orders: Sequence[int]) -> list[np.ndarray]:
     """The distinct hashed n-grams of each text's words, in lower case and with a space on either side."""
     texts = pc.utf8_lower(texts.fill_null(""))
