@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.hashing import scramble
+from skyledger.llm.storage import store
 from skyledger.operators.lookup import join_unique
 
 _LABEL = np.dtype("<u2")
@@ -105,7 +106,8 @@ class Forest:
         company = F.sum("root_size").over(Window.partitionBy("doc_id"))
         member = F.struct("company", F.col("doc_id").alias("other"), F.col("path").alias("other_path"))
         centres = crowded.withColumn("company", company).groupBy("root").agg(F.max(member).alias("centre"))
-        return join_unique(crowded, centres, ["root"]).select("doc_id", "path", "centre.other", "centre.other_path")
+        paired = join_unique(crowded, store(centres), ["root"])
+        return paired.select("doc_id", "path", "centre.other", "centre.other_path")
 
     def _is_sparse(self, size: str) -> Column:
         return F.col(size) <= self.neighbours + 1

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import distinct, pieces, ranges
+from skyledger.llm.bloom import broadcast_filter, passes
 from skyledger.llm.components import across_components, connected_components, with_component
 from skyledger.llm.forest import Forest, minhash_signatures
 from skyledger.llm.hashing import PrefixHashes, scramble, token_hashes
@@ -56,7 +57,7 @@ def group_near_duplicates(
     copies = join_unique(linkable, originals.selectExpr("digest", "doc_id AS a"), ["digest"]).where("a != doc_id")
 
     entries = store(forest.plant(originals))
-    accompanied = texts.join(entries.select("doc_id").distinct(), "doc_id", "semi")
+    accompanied = _texts_of(entries.select("doc_id").distinct(), texts)
     shingle = partial(_full_sets, width=shingle_words)
     sets = store(accompanied.mapInArrow(shingle, "doc_id bigint, shingles array<bigint>"))
     links = _spanning_links(forest, entries, sets, percent).union(copies.select("a", "doc_id"))
@@ -73,6 +74,19 @@ def drop_near_duplicates(
     return docs.join(dropped.select("doc_id"), "doc_id", "anti")
 
 
+def _texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``texts`` with the given ``ids``. A Bloom filter keeps most of the others from being shuffled."""
+    ids, count = store_counting(ids)
+    bloom = broadcast_filter(ids.select(F.xxhash64("doc_id")), count)
+
+    def screen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(passes(bloom, batch["hash"].to_numpy())).drop_columns("hash")
+
+    likely = texts.withColumn("hash", F.xxhash64("doc_id")).mapInArrow(screen, texts.schema)
+    return likely.join(ids, "doc_id", "semi")
+
+
 def _spanning_links(forest: Forest, entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect the same documents as all similar pairs within the regions of ``entries``."""
     candidates = store(forest.candidates(entries))
