@@ -94,7 +94,7 @@ def load_new_staging(warehouse: Warehouse) -> StarReport:
     """Add members and facts for the staging loads that no earlier call has handled.
 
     The name of the fact load records the last staging load that it covers, so progress is saved in the same
-    step as the facts. Staging is pruned by partition: late rows with low ids or old times are not missed.
+    step as the facts. Staging is pruned by load: late rows with low ids or old times are not missed.
     """
     staging, facts = warehouse.table(STG_FLIGHTS), warehouse.table(FACT_FLIGHTS)
     increments = [name for name in facts.loads() if name.startswith(_INCREMENT_PREFIX)]
