@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.chats import format_chats
@@ -13,6 +13,7 @@ from skyledger.llm.decontamination import find_leaks, flag_contamination
 from skyledger.llm.mixing import plan_mix, source_targets
 from skyledger.llm.near_duplicates import group_near_duplicates
 from skyledger.llm.personal_data import replace_personal_data
+from skyledger.llm.prefix_sums import with_prefix_sums
 from skyledger.llm.quality import fit_label_model, judge_quality, measure_texts
 from skyledger.llm.repeats import remove_repeats
 from skyledger.llm.storage import store
@@ -75,9 +76,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_usual_mix(docs: DataFrame) -> DataFrame:
     """A mix of 150% of all words and at most two epochs, in which the sources in order weigh 5, 2, 1, 5 and so on."""
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    weight = F.lit(_CYCLE_OF_WEIGHTS)[place % len(_CYCLE_OF_WEIGHTS)]
-    weights = docs.select("source").distinct().withColumn("weight", weight)
+    order = F.col("source").asc_nulls_last()
+    sources = docs.select("source").distinct().repartitionByRange(order)
+    sources = store(sources.withColumns({"one": F.lit(1), "range_number": F.spark_partition_id()}))
+    placed = with_prefix_sums(sources, "one", "range_number", [order], {"place": "one"})
+    weights = placed.withColumn("weight", F.lit(_CYCLE_OF_WEIGHTS)[F.col("place") % len(_CYCLE_OF_WEIGHTS)])
     return plan_mix(docs, source_targets(docs, weights, total_share=1.5, max_epochs=2))
 
 
