@@ -70,13 +70,16 @@ def position_jumps(facts: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH) -> Da
     return moves.where(F.col("speed_kmh") > max_speed_kmh)
 
 
-def close_pairs(facts: DataFrame, within_km: float = 10.0, within_altitude_m: float = 300.0) -> DataFrame:
+def close_pairs(
+    facts: DataFrame, within_km: float = 10.0, within_altitude_m: float = 300.0, radii_per_cell: float = 6.0
+) -> DataFrame:
     """The pairs of airborne aircraft that are closer than both limits in the same snapshot.
 
-    Only aircraft in the same cell of space and altitude are compared, never all those of a snapshot.
+    Only aircraft in the same cell of space and altitude are compared, never all those of a snapshot. The denser the
+    airspace, the fewer ``radii_per_cell`` pay: narrow cells compare fewer pairs, but copy an aircraft more often.
     """
     airborne = track_points(facts).where(~F.col("on_ground") & F.col("altitude").isNotNull())
-    grid = Grid.on_earth(within_km, 6, (F.col("altitude"), within_altitude_m))
+    grid = Grid.on_earth(within_km, radii_per_cell, (F.col("altitude"), within_altitude_m))
     aircraft, place = F.struct("aircraft_key", "latitude", "longitude", "altitude"), ["snapshot_time", *grid.cell]
     left = grid.own_cell(airborne).select(*place, aircraft.alias("a"))
     # Spark's size estimate overlooks the copies, so without the hint it could broadcast this side.

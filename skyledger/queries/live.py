@@ -44,7 +44,7 @@ def stream_takeoffs_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The takeoffs and landings in the stream of position facts."""
     warehouse = scratch_warehouse(spark, data_dir)
     positions = read_table(spark, data_dir, FACT_FLIGHTS).dropna(subset="snapshot_time")
-    recording = Recording(positions, "snapshot_time", warehouse.topic(FACT_FLIGHTS))
+    recording = Recording(positions, "snapshot_time", warehouse.topic(takeoffs.POSITIONS))
     replay(recording, lambda facts: takeoffs.start_ground_events(warehouse, facts))
     return takeoffs.ground_events(warehouse)
 

@@ -37,10 +37,9 @@ GROUND_EVENTS = TableSpec(
 _FIX = ("snapshot_time", "flight_key", "on_ground")
 _FIX_TYPE = "struct<snapshot_time: timestamp_ntz, flight_key: bigint, on_ground: boolean>"
 LAST_FIXES = TableSpec("ground_event_state", {"aircraft_key": "bigint", "last": _FIX_TYPE, "previous": _FIX_TYPE})
+POSITIONS = TableSpec("positions", FACT_FLIGHTS.pick("aircraft_key", *_FIX))
 # The positions that came after a later one of their aircraft, whose time is ``known_until``.
-LATE_POSITIONS = TableSpec(
-    "ground_event_rejects", {**FACT_FLIGHTS.pick("aircraft_key", *_FIX), "known_until": "timestamp_ntz"}
-)
+LATE_POSITIONS = TableSpec("ground_event_rejects", {**POSITIONS.columns, "known_until": "timestamp_ntz"})
 
 
 def _event_table(warehouse: Warehouse) -> UpsertTable:
@@ -105,4 +104,4 @@ def start_ground_events(
                 events.put(_events(tracks, max_gap), load)
                 memory.put(_last_fixes(tracks), load)
 
-    return start_consumer(warehouse, GROUND_EVENTS.name, facts.select("aircraft_key", *_FIX).dropna(), detect, every)
+    return start_consumer(warehouse, GROUND_EVENTS.name, facts.select(*POSITIONS.columns).dropna(), detect, every)
