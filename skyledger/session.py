@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The streams together run more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # A file stream lists all its folders for every batch. A task for each would take far longer than the listing.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Java's own case mapping folds codes just as well, and saves the seconds that ICU takes to load.
     "spark.sql.icu.caseMappings.enabled": "false",
 }

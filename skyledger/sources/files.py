@@ -123,7 +123,7 @@ def checkpoint_root(spark: SparkSession) -> SharedPath:
     if not root:
         if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
+        context.setCheckpointDir(SharedPath(spark, tempfile.gettempdir()).temporary_child("skyledger").uri)
         root = context.getCheckpointDir()
     return SharedPath(spark, root)
 
