@@ -39,6 +39,16 @@ def test_batch_commands_pass_on_their_options(spark, warehouse, tmp_path, capsys
         main(["build-facts", location, "--distance-km", "200"])
     main(["maintain", location])
     assert values(warehouse.read(FACT_FLIGHTS), "estimated_co2_kg") == [30]
+    main(["superseded", location])
+    assert f"{location}/fact_flights/v00000000" in capsys.readouterr().out.splitlines()
+
+
+def test_appending_an_orphan_fails_and_writes_nothing(spark, warehouse, tmp_path):
+    main(["create", warehouse.folder.uri])
+    for date_key, status in [(19990101, 1), (20270101, 0)]:
+        spark.sql(f"SELECT {date_key} AS date_key").write.parquet(f"{tmp_path}/{date_key}")
+        assert main(["append", warehouse.folder.uri, "fact_flights", f"{tmp_path}/{date_key}"]) == status
+    assert values(warehouse.read(FACT_FLIGHTS), "flight_key", "date_key") == [(1, 20270101)]
 
 
 def test_a_warehouse_is_built_delivered_and_taken_over_again(spark, warehouse, tmp_path):

@@ -221,13 +221,15 @@ def test_paths_are_learnt_and_odd_flights_flagged(spark):
 def test_every_sample_leg_is_returned_and_placed_on_its_staged_route(spark, data_dir):
     database = connect(data_dir).register("legs", predictions.cluster_flight_paths(spark, data_dir).toArrow())
     listed = "SELECT aircraft_key, started, ended FROM ({}) ORDER BY ALL"
-    every_leg = database.sql(listed.format(operations.SEGMENT_FLIGHT_LEGS_SQL)).fetchall()
+    both_tables = "(FROM fact_flights UNION ALL BY NAME FROM track_positions)"
+    segmented = operations.SEGMENT_FLIGHT_LEGS_SQL.replace("fact_flights", both_tables)
+    every_leg = database.sql(listed.format(segmented)).fetchall()
     assert database.sql(listed.format("FROM legs")).fetchall() == every_leg
 
     usual, detours, holds, contradictions = database.sql("""
         SELECT avg(is_usual_path::INT), avg(is_detour::INT), avg(is_holding::INT),
             count(*) FILTER (is_usual_path AND is_detour OR (path_no ISNULL) = (unplaced_reason ISNULL))
-        FROM legs""").fetchone()
+        FROM legs""").fetchall()[0]
     assert usual > 0.6 and 0 < detours < 0.15 and 0 < holds < 0.15 and contradictions == 0
 
     # Airports are compared by their coordinates, which some share and which are all that a track can show.
@@ -240,5 +242,5 @@ def test_every_sample_leg_is_returned_and_placed_on_its_staged_route(spark, data
             JOIN sites d ON d.iata_code = legs.departure_iata JOIN sites a ON a.iata_code = legs.arrival_iata
             JOIN sites staged_d ON staged_d.iata_code = upper(s.departure_iata)
             JOIN sites staged_a ON staged_a.iata_code = upper(s.arrival_iata)
-            WHERE unplaced_reason ISNULL GROUP BY aircraft_key, started)""").fetchone()
+            WHERE unplaced_reason ISNULL GROUP BY aircraft_key, started)""").fetchall()[0]
     assert matched > 20 and right >= 0.95 * matched
