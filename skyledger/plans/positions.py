@@ -31,8 +31,11 @@ def archive_snapshots(warehouse: Warehouse, messages: DataFrame, load: str | Non
     """Append one cleaned document per non-empty snapshot to ``live_flights``."""
     load = load or new_load_name()
     with cached(screen_snapshots(messages, require_code=False)) as snapshots:
-        rejected = warehouse.quarantine(ARCHIVE_JOB, snapshots, load)
-        stored = warehouse.table(LIVE_FLIGHTS).append(snapshot_documents(snapshots), load)
+        stored, rejected = run_together(
+            warehouse.spark,
+            lambda: warehouse.table(LIVE_FLIGHTS).append(snapshot_documents(snapshots), load),
+            lambda: warehouse.quarantine(ARCHIVE_JOB, snapshots, load),
+        )
     return LoadReport(stored, rejected)
 
 
@@ -77,8 +80,11 @@ def load_positions(
     """Append the states of ``messages`` as position facts. A message with a faulty state is rejected whole."""
     load = load or new_load_name()
     with cached(screen_snapshots(messages, require_code=True)) as snapshots:
-        rejected = warehouse.quarantine(POSITIONS_JOB, snapshots, load)
-        stored = append_positions(warehouse, state_rows(snapshots), load, on_step)
+        stored, rejected = run_together(
+            warehouse.spark,
+            lambda: append_positions(warehouse, state_rows(snapshots), load, on_step),
+            lambda: warehouse.quarantine(POSITIONS_JOB, snapshots, load),
+        )
     return LoadReport(stored, rejected)
 
 

@@ -40,12 +40,12 @@ def stage_flights(
     """
     load = load or new_load_name()
     with cached(screen_pages(responses, arrival_airport)) as pages:
-        rejected = warehouse.quarantine(STAGING_JOB, pages, load)
         outcome = F.when(F.col("reason").isNull(), "staged").otherwise("rejected")
         outcomes = pages.where(F.col("received") > 0).withColumn("outcome", outcome)
-        staged, _ = run_together(
+        staged, _, rejected = run_together(
             warehouse.spark,
             lambda: warehouse.table(STG_FLIGHTS).append(staging_rows(pages), load, ["msg_id", "flight_index"]),
             lambda: warehouse.table(PAGE_OUTCOMES).append(outcomes, load),
+            lambda: warehouse.quarantine(STAGING_JOB, pages, load),
         )
     return LoadReport(staged, rejected)

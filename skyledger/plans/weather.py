@@ -14,6 +14,7 @@ from skyledger.operators.keys import with_row_numbers
 from skyledger.operators.lookup import join_unique
 from skyledger.operators.pruning import at_times_of
 from skyledger.operators.reuse import cached
+from skyledger.operators.together import run_together
 from skyledger.plans.staging import LoadReport
 from skyledger.schemas import DIM_WEATHER, STG_WEATHER, TableSpec
 from skyledger.sources.table import new_load_name
@@ -66,18 +67,25 @@ def load_weather(warehouse: Warehouse, messages: DataFrame, load: str | None = N
     The dimension itself is the memory of what was seen, so a report is recognised however late it comes.
     Only the part of it around the load's own times is read.
     """
-    load, dimension = load or new_load_name(), warehouse.table(DIM_WEATHER)
+    load = load or new_load_name()
     with cached(screen_reports(messages)) as screened:
-        rejected = warehouse.quarantine(WEATHER_JOB, screened, load)
-        reports = screened.where(F.col("reason").isNull())
-        in_span = at_times_of(reports, "observation_time")
-        stored = dimension.insert_missing(first_reports(reports), REPORT_IDENTITY, load, in_span, _FILE_ORDER)
-        timeless = dimension.read_loaded(load).where(F.col("observation_time").isNull())
-        candidates = dimension.read().where(in_span).union(timeless)
-        warehouse.table(WEATHER_OUTCOMES).append(report_outcomes(reports, candidates, load), load)
+        stored, rejected = run_together(
+            warehouse.spark,
+            lambda: _insert_reports(warehouse, screened.where(F.col("reason").isNull()), load),
+            lambda: warehouse.quarantine(WEATHER_JOB, screened, load),
+        )
     return LoadReport(stored, rejected)
 
 
+def _insert_reports(warehouse: Warehouse, reports: DataFrame, load: str) -> int:
+    dimension, in_span = warehouse.table(DIM_WEATHER), at_times_of(reports, "observation_time")
+    stored = dimension.insert_missing(first_reports(reports), REPORT_IDENTITY, load, in_span, _FILE_ORDER)
+    timeless = dimension.read_loaded(load).where(F.col("observation_time").isNull())
+    candidates = dimension.read().where(in_span).union(timeless)
+    warehouse.table(WEATHER_OUTCOMES).append(report_outcomes(reports, candidates, load), load)
+    return stored
+
+
 @dataclass(frozen=True)
 class CleaningReport:
     """The rows a refresh read and wrote. If any is ``overflowing``, none was written."""

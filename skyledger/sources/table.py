@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from skyledger.operators.keys import with_new_keys
-from skyledger.operators.lookup import by_code, join_unique, without_stored_keys
+from skyledger.operators.lookup import by_code, without_stored_keys
 from skyledger.operators.reuse import materialized
 from skyledger.schemas import TableSpec
 from skyledger.sources.dataset import stream_files
