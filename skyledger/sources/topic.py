@@ -43,6 +43,10 @@ class FolderTopic:
         """Every message published so far."""
         return self._table.read().select(*self._table.spec.columns)
 
+    def superseded_folders(self) -> list[str]:
+        """Old publications, which can be removed once every consumer has passed them. A new one then misses them."""
+        return self._table.superseded_folders()
+
     def stream(self, after: int = 0) -> DataFrame:
         """The messages as a stream. The rows of the first ``after`` publications are not read."""
         self._table.create()
