@@ -62,7 +62,8 @@ def format_chats(
 
     A span runs, in characters from 0, over the content and the closing marker of a turn of ``trained_role``. A row
     holds ``turns_per_part`` turn numbers, and a longer conversation goes on in further rows. Joined in the order of
-    ``part``, those are the whole conversation, to which ``n_turns`` and ``n_copies`` refer.
+    ``part``, those are the whole conversation, to which ``n_turns`` and ``n_copies`` refer. Nulls, ties, repeated rows
+    and other columns are treated as the module's description says.
     """
     header = F.concat(F.lit(template.opening), template.defuse(F.col("role")), F.lit(template.separator))
     body = F.concat(template.defuse(F.col("text")), F.lit(template.closing))

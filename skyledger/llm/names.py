@@ -16,7 +16,7 @@ class Script(NamedTuple):
     family_endings: dict[str, str]
 
 
-# Common given names, without those that are also everyday words or places. The keys are Unicode script names.
+# Common given names, and the letters and endings of made-up ones. The keys are Unicode script names.
 SCRIPTS = {
     "Latin": Script(
         female="Aisha Alice Amanda Amélie Anna Barbara Camille Carmen Catherine Chloé Claudia Elena Elizabeth Emily "

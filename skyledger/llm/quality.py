@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -180,7 +180,7 @@ def _repeat_words(words: Column) -> Column:
     def run_at(start: Column) -> list[Column]:
         return [words[start + step] for step in range(3)]
 
-    def like_a_neighbour(ordered: Column, content) -> Column:
+    def like_a_neighbour(ordered: Column, content: Callable[[Column], Column]) -> Column:
         return F.filter(
             ordered,
             lambda own, at: (content(own) == content(F.get(ordered, at - 1)))

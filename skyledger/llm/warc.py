@@ -86,7 +86,8 @@ def read_archives(
 
     A record has its header ``fields`` by lower-case name, its ``payload`` if asked for, and that payload's size and
     base32 SHA-1 as measured. A gap has only its ``fault``, so ``fault IS NOT NULL`` selects the quarantine log. A
-    record that claims more than ``max_record_bytes`` is a gap, too. Empty files and folders give no rows.
+    record that claims more than ``max_record_bytes`` is a gap, too. Only files named *.warc or *.warc.gz are read, and
+    empty files and folders give no rows.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
     read = partial(_read_files, with_payload=with_payload, max_record_bytes=max_record_bytes)
