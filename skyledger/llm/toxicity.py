@@ -2,6 +2,9 @@
 
 The method is that of Wang and Manning (2012). N-grams are taken within words, so that inflected and misspelt forms
 share features, and hashed into a fixed number of columns, so that the model's size does not depend on the data.
+
+A document is the vector of its scaled counts, brought to about unit length. Its score thus follows the share of
+toxic evidence in it. Mere presence would not do: a clean text that is long enough holds nearly every n-gram.
 """
 
 from __future__ import annotations
@@ -9,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import distinct, piece_bounds, pieces
+from skyledger.llm.arrays import piece_bounds, pieces
 from skyledger.llm.columns import text_or_empty
 from skyledger.llm.storage import store
 
@@ -26,13 +30,22 @@ _FOLDS = 4
 _EPOCHS = 6
 _LOTS = 512
 # Imagined documents with every n-gram, in both classes alike. They keep rare n-grams from looking decisive.
-_SMOOTHING = 100.0
+_SMOOTHING = 30.0
+# An n-gram is no evidence unless its counts lie this many standard deviations from those of a neutral one.
+_MIN_DEVIATIONS = 2.0
 # Added to a document's squared length, so that a short text does not magnify what little evidence it has.
 _LENGTH_FLOOR = 25.0
 # The scale of one more feature, the naive Bayes evidence as a whole. It gives weight to n-grams the SVM never saw.
 _SHARED_SCALE = 0.1
 
 
+class Bag(NamedTuple):
+    """The distinct hashed n-grams of a text, and how often each occurs."""
+
+    features: np.ndarray
+    counts: np.ndarray
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A trained classifier of 8 MB, which can be pickled. Its margins are log-odds."""
@@ -42,14 +55,15 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
-    def margins(self, documents: Iterable[np.ndarray]) -> np.ndarray:
-        """The margin of each document, given its features."""
-        return np.array([_scaled(self.ratios, own) @ self.weights[own] for own in documents], float) + self.bias
+    def margins(self, bags: Iterable[Bag]) -> np.ndarray:
+        """The margin of each document, given its n-grams."""
+        return np.array([_scaled(self.ratios, bag) @ self.weights[bag.features] for bag in bags], float) + self.bias
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """For each text, the probability that it is toxic."""
-        documents = (own for start, end in piece_bounds(texts) for own in _features(texts[start:end], self.orders))
-        return _sigmoid(self.margins(documents))
+        telling = self.ratios != 0
+        bags = (bag for start, end in piece_bounds(texts) for bag in _bags(texts[start:end], self.orders, telling))
+        return _sigmoid(self.margins(bags))
 
 
 def train_toxicity(
@@ -74,22 +88,22 @@ def train_toxicity(
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     examples = store(texts.join(F.broadcast(sample), "doc_id").select("text", "toxic").distinct())
     examples = examples.withColumn("fold", F.pmod(F.hash("text"), F.lit(_FOLDS)))
-    counts = _count_features(examples, orders)
+    ratios, ratios_without = _fold_ratios(_count_features(examples, orders))
+    telling = np.any([ratios, *ratios_without], axis=0)
 
     fitting = _within_budget(examples, max_svm_chars).toArrow().sort_by([("key", "ascending")])
-    features = [own for batch in pieces(fitting.to_batches(), "text") for own in _features(batch["text"], orders)]
+    bags = [bag for batch in pieces(fitting.to_batches(), "text") for bag in _bags(batch["text"], orders, telling)]
     toxic, fold = fitting["toxic"].to_numpy(), fitting["fold"].to_numpy()
 
-    def fit(rows: np.ndarray, class_counts: np.ndarray) -> ToxicityModel:
-        ratios = _log_count_ratios(*class_counts)
-        return ToxicityModel(tuple(orders), ratios, *_fit_svm([features[row] for row in rows], toxic[rows], ratios))
+    def fit(rows: np.ndarray, scales: np.ndarray) -> ToxicityModel:
+        return ToxicityModel(tuple(orders), scales, *_fit_svm([bags[row] for row in rows], toxic[rows], scales))
 
-    totals, held_out = counts.sum(axis=0, dtype=np.int32), np.zeros(len(toxic))
+    held_out = np.zeros(len(toxic))
     for number in range(_FOLDS):
-        others = fit(np.flatnonzero(fold != number), totals - counts[number])
-        held_out[fold == number] = others.margins(features[row] for row in np.flatnonzero(fold == number))
+        others = fit(np.flatnonzero(fold != number), ratios_without[number])
+        held_out[fold == number] = others.margins(bags[row] for row in np.flatnonzero(fold == number))
     slope, intercept = _calibrate(held_out, toxic)
-    model = fit(np.arange(len(toxic)), totals)
+    model = fit(np.arange(len(toxic)), ratios)
     return ToxicityModel(model.orders, model.ratios, model.weights * slope, model.bias * slope + intercept)
 
 
@@ -115,8 +129,11 @@ def _sample_labels(labels: DataFrame, size: int) -> DataFrame:
     return valid.where(draw * valid.count() <= 2 * size).orderBy(draw, "doc_id", "toxic").limit(size)
 
 
-def _features(texts: pa.Array, orders: Sequence[int]) -> list[np.ndarray]:
-    """The distinct hashed n-grams of each text's words, in lower case and with a space on either side."""
+def _bags(texts: pa.Array, orders: Sequence[int], telling: np.ndarray | None = None) -> list[Bag]:
+    """The hashed n-grams of each text's words, in lower case and with a space on either side.
+
+    ``telling`` marks the features with a ratio other than 0. The others add nothing to a score and are left out.
+    """
     texts = pc.utf8_lower(texts.fill_null(""))
     chars = np.frombuffer(" ".join(["", *texts.to_pylist(), ""]).encode("utf-32-le"), np.uint32)
     alphabet = np.flatnonzero(np.bincount(chars))
@@ -131,14 +148,16 @@ def _features(texts: pa.Array, orders: Sequence[int]) -> list[np.ndarray]:
         hashes = (hashes[:-1] ^ (hashes[:-1] >> 15)) * np.uint32(0x9E3779B1) + chars[order - 1 :]
         if order in orders:
             starts = np.flatnonzero(word[: len(hashes)] == word[order - 2 :][: len(hashes)])
-            keys.append(row_bits[starts] | (hashes[starts] * np.uint32(0x85EBCA6B) >> 32 - _FEATURE_BITS))
-    keys = distinct(np.concatenate(keys))
+            features = hashes[starts] * np.uint32(0x85EBCA6B) >> 32 - _FEATURE_BITS
+            wanted = slice(None) if telling is None else telling[features]
+            keys.append(row_bits[starts[wanted]] | features[wanted])
+    keys, counts = np.unique(np.concatenate(keys), return_counts=True)
     bounds = np.searchsorted(keys, np.arange(1, len(texts)) << _FEATURE_BITS)
-    return np.split((keys & _FEATURES - 1).astype(np.int32), bounds)
+    return list(map(Bag, *(np.split(values.astype(np.int32), bounds) for values in (keys & _FEATURES - 1, counts))))
 
 
 def _count_features(examples: DataFrame, orders: Sequence[int]) -> np.ndarray:
-    """The number of examples with each feature, by fold and class."""
+    """Each feature's count by fold and class. Repeats in one example count by their logarithm, lest it dominate."""
     cells = [f"count_{fold}_{label}" for fold in range(_FOLDS) for label in (0, 1)]
     schema = ", ".join(f"{name} int" for name in ("feature", *cells))
     per_task = examples.mapInArrow(partial(_count_in_task, orders=orders, cells=cells), schema)
@@ -155,8 +174,8 @@ def _count_in_task(
     counts = np.zeros((len(cells), _FEATURES), np.int32)
     for batch in pieces(batches, "text"):
         own_cells = 2 * batch["fold"].to_numpy() + batch["toxic"].to_numpy()
-        for cell, features in zip(own_cells, _features(batch["text"], orders), strict=True):
-            counts[cell][features] += 1
+        for cell, bag in zip(own_cells, _bags(batch["text"], orders), strict=True):
+            counts[cell][bag.features] += 1 + np.log2(bag.counts).astype(np.int32)
     seen = np.flatnonzero(counts.any(axis=0)).astype(np.int32)
     yield pa.record_batch([seen, *(own[seen] for own in counts)], names=["feature", *cells])
 
@@ -172,27 +191,38 @@ def _within_budget(examples: DataFrame, max_chars: int) -> DataFrame:
     return keyed.where(lot.isin(taken))
 
 
+def _fold_ratios(counts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The log-count ratios of all examples, and for each fold those of the examples outside it."""
+    totals = counts.sum(axis=0, dtype=np.int32)
+    return _log_count_ratios(*totals), [_log_count_ratios(*(totals - own)) for own in counts]
+
+
 def _log_count_ratios(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """How much likelier each feature is among those of toxic texts than among those of clean ones."""
-    share = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
-    return np.log((toxic / share + _SMOOTHING) / (clean / (1 - share) + _SMOOTHING)).astype(np.float32)
+    """How much likelier each feature is among those of toxic texts than among those of clean ones.
+
+    A ratio is shrunk by the share of it that chance would explain, which makes most of them exactly 0.
+    """
+    share, seen = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2), toxic + clean
+    squared_deviations = (toxic - share * seen) ** 2 / (share * (1 - share) * seen + 0.5)
+    trust = 1 - _MIN_DEVIATIONS**2 / np.maximum(squared_deviations, _MIN_DEVIATIONS**2)
+    return (trust * np.log((toxic / share + _SMOOTHING) / (clean / (1 - share) + _SMOOTHING))).astype(np.float32)
 
 
-def _scaled(ratios: np.ndarray, features: np.ndarray) -> np.ndarray:
-    values = ratios[features]
+def _scaled(ratios: np.ndarray, bag: Bag) -> np.ndarray:
+    values = ratios[bag.features] * bag.counts
     return values / np.sqrt(values @ values + _LENGTH_FLOOR)
 
 
-def _fit_svm(documents: Sequence[np.ndarray], toxic: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, float]:
+def _fit_svm(bags: Sequence[Bag], toxic: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, float]:
     """Weights and bias for the squared hinge loss, by dual coordinate descent (Hsieh and others, 2008)."""
-    weights, duals = np.zeros(_FEATURES, np.float32), np.zeros(len(documents))
+    weights, duals = np.zeros(_FEATURES, np.float32), np.zeros(len(bags))
     shared, bias = 0.0, 0.0
     direction = _SHARED_SCALE * np.maximum(ratios, 0)
     shuffler = np.random.default_rng(0)
     for _ in range(_EPOCHS):
-        for row in shuffler.permutation(len(documents)):
-            features, sign = documents[row].astype(np.intp), 2 * int(toxic[row]) - 1
-            values = _scaled(ratios, features)
+        for row in shuffler.permutation(len(bags)):
+            features, sign = bags[row].features.astype(np.intp), 2 * int(toxic[row]) - 1
+            values = _scaled(ratios, bags[row])
             evidence = float(values @ direction[features])
             slope = sign * (values @ weights[features] + shared * evidence + bias) - 1 + duals[row] / 2
             step = float(max(-slope / (values @ values + evidence**2 + 1.5), -duals[row]))

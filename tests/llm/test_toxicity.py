@@ -51,8 +51,17 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, sample_data):
     docs, truth = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
     scores = toxicity_scores(spark, data_dir).join(truth, "doc_id").orderBy("doc_id").collect()
     toxic, clean = ([row.predicted for row in scores if row.held_out and row.toxic == label] for label in (1, 0))
-    assert sum(toxic) > 0.65 * len(toxic) and sum(clean) < 0.02 * len(clean)
+    assert sum(toxic) > 0.8 * len(toxic) and sum(clean) < 0.02 * len(clean)
 
     tampered = labels(spark, [(row.doc_id, row.toxic ^ row.held_out) for row in scores])
     again = score_toxicity(docs.join(truth, "doc_id"), usual_toxicity_model(docs.repartition(3), tampered))
     assert [row.score for row in again.orderBy("doc_id").collect()] == pytest.approx([row.score for row in scores])
+
+
+def test_length_alone_does_not_make_a_text_toxic(spark, sample_data):
+    data_dir = str(sample_data / "sf0.1")
+    docs, truth = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    whole = F.array_join(F.collect_list("text"), " ").alias("text")
+    volumes = docs.join(truth, "doc_id").groupBy("lang", "toxic").agg(whole)
+    scored = score_toxicity(volumes, usual_toxicity_model(docs, truth))
+    assert set(map(tuple, scored.select("toxic", "predicted").collect())) == {(0, 0), (1, 1)}
