@@ -96,7 +96,7 @@ def _spanning_links(forest: Forest, entries: DataFrame, sets: DataFrame, percent
     likeliest = store(best.select("a", "b").distinct())
     labels = connected_components(confirm(likeliest, sets, percent))
 
-    untested = across_components(candidates.join(likeliest, ["a", "b"], "anti"), labels)
+    untested = store(across_components(candidates.join(likeliest, ["a", "b"], "anti"), labels).select("a", "b"))
     labels = connected_components(confirm(untested, sets, percent).union(labels))
 
     members = with_component(forest.crowded(entries).select("doc_id", "root"), "doc_id", labels)
@@ -104,7 +104,8 @@ def _spanning_links(forest: Forest, entries: DataFrame, sets: DataFrame, percent
     unsettled, count = store_counting(join_unique(members, mixed, ["root"]).select("doc_id", "component").distinct())
     if not count:
         return labels.toDF("a", "b")
-    return confirm(possible_bridges(sets.join(unsettled, "doc_id"), percent), sets, percent).union(labels)
+    bridges = store(possible_bridges(sets.join(unsettled, "doc_id"), percent))
+    return confirm(bridges, sets, percent).union(labels)
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:

@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.llm.salting import hot_keys, join_salted
 from skyledger.llm.storage import store
 from skyledger.operators.lookup import join_unique
 
 
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose ``shingles`` in ``sets`` have a Jaccard similarity of at least ``percent``."""
+    """The pairs ``a``, ``b`` whose ``shingles`` in ``sets`` have a Jaccard similarity of at least ``percent``.
+
+    The centre of a group is paired with all its members, so the joins are salted. ``pairs`` is read twice.
+    """
     pairs = pairs.select("a", "b")
-    for end in ("a", "b"):
-        pairs = join_unique(pairs, sets.selectExpr(f"doc_id AS {end}", f"shingles AS {end}_set"), [end])
+    hot = hot_keys(pairs.selectExpr("stack(2, a, b)"))
+    for end, other in (("a", "b"), ("b", "a")):
+        pairs = join_salted(pairs, sets.selectExpr(f"doc_id AS {end}", f"shingles AS {end}_set"), end, hot, other)
     shared = F.size(F.array_intersect("a_set", "b_set")).cast("long")
     together = F.size("a_set").cast("long") + F.size("b_set")
     return pairs.where((100 + percent) * shared >= percent * together).select("a", "b")
