@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.hashing import scramble
+from skyledger.llm.salting import ROWS_PER_PART, join_in_parts
 from skyledger.llm.storage import store
 from skyledger.operators.lookup import join_unique
 
@@ -102,11 +103,11 @@ class Forest:
 
         Among many edits of one text, that is the text itself: often the only one that a heavy edit still resembles.
         """
-        crowded = self.crowded(entries)
+        crowded = self.crowded(entries).withColumn("parts", F.ceil(F.col("root_size") / ROWS_PER_PART))
         company = F.sum("root_size").over(Window.partitionBy("doc_id"))
         member = F.struct("company", F.col("doc_id").alias("other"), F.col("path").alias("other_path"))
-        centres = crowded.withColumn("company", company).groupBy("root").agg(F.max(member).alias("centre"))
-        paired = join_unique(crowded, store(centres), ["root"])
+        centres = crowded.withColumn("company", company).groupBy("root", "parts").agg(F.max(member).alias("centre"))
+        paired = join_in_parts(crowded, store(centres), "root", "doc_id")
         return paired.select("doc_id", "path", "centre.other", "centre.other_path")
 
     def _is_sparse(self, size: str) -> Column:

@@ -12,24 +12,30 @@ from pyspark.sql import functions as F
 from skyledger.llm.storage import store
 from skyledger.operators.lookup import lookup
 
+ROWS_PER_PART = 128
 
-def hot_keys(keys: DataFrame, rows_per_part: int = 128) -> DataFrame:
+
+def hot_keys(keys: DataFrame, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
     """Each ``key`` of the frame's only column that fills more than one part, with its number of ``parts``."""
     parts = F.ceil(F.count("*") / rows_per_part).alias("parts")
     return store(keys.toDF("key").groupBy("key").agg(parts).where("parts > 1"))
 
 
 def join_salted(rows: DataFrame, side: DataFrame, on: str, hot: DataFrame, spread_by: Column | str) -> DataFrame:
-    """The inner join of ``rows`` and ``side`` on the column ``on``, whichever keys are listed as ``hot``.
+    """``join_in_parts`` with the parts that ``hot_keys`` found. Which keys are ``hot`` changes no result."""
 
-    The rows of a hot key are dealt into its parts by a hash of ``spread_by``, so alike in every attempt, and the
-    rows that ``side`` has for it are repeated once per part. Neither frame may have a column ``parts`` or ``salt``.
-    """
+    def with_parts(frame: DataFrame) -> DataFrame:
+        return lookup(frame, F.col(on), hot, "key", {"parts": "parts"}).fillna(1, "parts")
+
+    return join_in_parts(with_parts(rows), with_parts(side), on, spread_by)
 
-    def salted(frame: DataFrame, salt: Column) -> DataFrame:
-        return lookup(frame, F.col(on), hot, "key", {"parts": "parts"}).withColumn("salt", salt).drop("parts")
 
-    parts = F.coalesce("parts", F.lit(1))
-    dealt = salted(rows, F.pmod(F.xxhash64(spread_by), parts))
-    repeated = salted(side, F.explode(F.sequence(F.lit(0), parts - 1)))
-    return dealt.join(repeated, [on, "salt"]).drop("salt")
+def join_in_parts(rows: DataFrame, side: DataFrame, on: str, spread_by: Column | str) -> DataFrame:
+    """The inner join on the column ``on`` of two frames that agree on each key's number of ``parts``.
+
+    The ``rows`` of a key are dealt into its parts by a hash of ``spread_by``, so alike in every attempt, and the rows
+    that ``side`` has for it are repeated once per part. Columns named ``parts`` and ``salt`` are dropped.
+    """
+    dealt = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), "parts"))
+    repeated = side.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return dealt.join(repeated, [on, "salt"]).drop("parts", "salt")
