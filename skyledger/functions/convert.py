@@ -11,16 +11,29 @@ from skyledger.schemas import declared_width
 
 # ISO 8601 in extended format; the group is the wall clock without the offset.
 _ISO_TIME = r"\A(\d{4}-\d\d-\d\d(?:[T ]\d\d(?::\d\d(?::\d\d(?:\.\d+)?)?)?)?)(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
+# A date that counts from the start of its year; the groups are the day of the year, or the week and its weekday.
+_COUNTED_DATE = r"\A\d{4}-?(?:(\d{3})|W(\d\d)-?([1-7]))(?=T|\z)"
 _DECIMAL = r"\A[+-]?(?:\d++(?:\.\d++)?|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
 def to_wall_clock(text: Column) -> Column:
-    """An ISO 8601 calendar date and time as a zoneless timestamp. An offset or ``Z`` is dropped, not applied."""
-    usual = (F.substring(text, 5, 1) == "-") & ~text.contains(",")
-    extended = F.when(usual, text).otherwise(_in_extended_format(text))
+    """An ISO 8601 date and time as a zoneless timestamp. An offset or ``Z`` is dropped, not applied."""
+    usual = (F.substring(text, 8, 1) == "-") & ~text.contains(",")
+    extended = F.when(usual, text).otherwise(_in_extended_format(_with_calendar_date(text)))
     return F.regexp_extract(extended, _ISO_TIME, 1).try_cast("timestamp_ntz")
 
 
+def _with_calendar_date(text: Column) -> Column:
+    """'2027-001T10' and '2026-W53-5T10' as '2027-01-01T10'. A day that its year lacks is left as it is."""
+    new_year = F.substring(text, 1, 4).try_cast("date")
+    ordinal, week, weekday = (F.regexp_extract(text, _COUNTED_DATE, group).try_cast("int") for group in (1, 2, 3))
+    by_ordinal = F.date_add(new_year, ordinal - 1)
+    # The first week of a year is the one with 4 January.
+    by_week = F.date_add(F.trunc(F.date_add(new_year, 3), "week"), 7 * week + weekday - 8)
+    day = F.when(F.dayofyear(by_ordinal) == ordinal, by_ordinal).when(F.weekofyear(by_week) == week, by_week)
+    return F.coalesce(F.regexp_replace(text, _COUNTED_DATE, day.cast("string")), text)
+
+
 def _in_extended_format(text: Column) -> Column:
     """'20270101T100000,5Z' as '2027-01-01T10:00:00.5Z'."""
     dashed = F.regexp_replace(text, r"\A(\d{4})(\d\d)(\d\d)(?=T|\z)", "$1-$2-$3")

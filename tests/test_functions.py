@@ -75,6 +75,15 @@ def test_times_keep_their_wall_clock(apply):
     assert apply(convert.to_wall_clock, "string", list(expected)) == expected
 
 
+def test_week_dates_and_ordinal_dates(apply):
+    moments = [datetime(year, 12, 25, 10) + timedelta(days=days) for year in range(2019, 2030) for days in range(14)]
+    forms = "%G-W%V-%uT%H:%MZ", "%GW%V%uT%H%M%S+0100", "%Y-%jT%H:%M:%S,0", "%Y%jT%H"
+    expected = {moment.strftime(form): moment for moment in moments for form in forms}
+    expected |= dict.fromkeys(["2026-W53-5", "2027-001"], datetime(2027, 1, 1))
+    expected |= dict.fromkeys(["2027-W53-1", "2027-W00-1", "2027-W01-8", "2027-366T10", "2027-000", "year-001", ""])
+    assert apply(convert.to_wall_clock, "string", list(expected)) == expected
+
+
 def test_violations_name_the_broken_rule(apply):
     expected = {"éé": None, "abc": "too_long", None: "not_null"}
     found = apply(lambda text: convert.violation(text, "varchar(2)", required=True), "string", list(expected))
