@@ -5,12 +5,12 @@ Documents need a ``source`` and a ``size`` in tokens of any kind; ``columns.word
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.columns import unused_name
 from skyledger.llm.prefix_sums import with_prefix_sums
-from skyledger.llm.storage import store
+from skyledger.llm.storage import store, store_counting
 from skyledger.operators.lookup import join_unique
 
 _RANGES_PER_PARTITION = 2
@@ -53,22 +53,57 @@ def plan_mix(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     count like all others; ties are ordered by size. Sources without a target give nothing. Other columns are kept
     unless they have the name of a new one, and an empty table gives an empty result.
     """
-    group, range_number, before = (unused_name(docs, name) for name in ("group", "range_number", "before"))
+    return apply_cuts(docs, source_cuts(docs, targets, seed))
+
+
+def source_cuts(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
+    """The ``targets`` with the ``cut`` at which each is met. Only ``doc_id``, ``source`` and ``size`` are read.
+
+    After its ``whole_epochs``, a source is taken once more up to a ``place`` in its order, where some tokens are
+    ``left`` to take. Rows with the same id and size are ``twins`` and share a place.
+    """
+    keyed = sizes.withColumn("size", _size()).select(_group().alias("group"), _place(F.lit(seed)).alias("place"))
     # Hashes are uniform, so their leading bits make even ranges without sampling, the same in every attempt.
-    ranges = _RANGES_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = F.xxhash64(F.lit(seed), "doc_id", "size")
-    keyed = docs.drop("source_size", "target").withColumn("size", _size())
-    keyed = keyed.withColumns({group: F.struct("source"), range_number: F.shiftright(key, 64 - ranges.bit_length())})
-    summed = with_prefix_sums(keyed, group, range_number, [key, "doc_id", "size"], {before: "size"})
-    budgets = targets.select(F.struct("source").alias(group), "source_size", "target")
-    planned = join_unique(summed, budgets, [group], "left")
+    ranges = _RANGES_PER_PARTITION * int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    places = keyed.groupBy("group", "place").agg(F.count("*").alias("twins"), F.sum("place.size").alias("tokens"))
+    places = places.withColumn("range_number", F.shiftright("place.key", 64 - ranges.bit_length()))
+    summed = with_prefix_sums(places, "group", "range_number", ["place.key", "place"], {"before": "tokens"})
 
     # The small margin keeps a target such as 29.999999999999996 from losing a token.
     budget = F.floor(F.col("target") + 1e-6)
-    last_epoch = F.try_mod(budget, "source_size")
-    whole_epochs = F.round(F.try_divide(budget - last_epoch, "source_size")).cast("long")
-    taken = whole_epochs * F.col("size") + F.least(F.greatest(last_epoch - F.col(before), F.lit(0)), "size")
-    return planned.withColumn("taken", F.coalesce(taken, F.lit(0))).drop(group, range_number, before)
+    last_epoch = F.coalesce(F.try_mod(budget, "source_size"), F.lit(0))
+    whole_epochs = F.round(F.try_divide(budget - last_epoch, "source_size")).cast("long").alias("whole_epochs")
+    left = last_epoch - F.col("before")
+    cut = F.struct("place", "twins", left.alias("left"), whole_epochs, F.lit(seed).alias("seed"))
+    budgets = targets.select(_group().alias("group"), "source", "source_size", "target")
+    reached = join_unique(summed, budgets, ["group"]).where(left >= 0)
+    return reached.groupBy("source", "source_size", "target").agg(F.max(cut).alias("cut"))
+
+
+def apply_cuts(docs: DataFrame, cuts: DataFrame) -> DataFrame:
+    """``plan_mix``, given the ``source_cuts`` of the same documents.
+
+    A document only compares its place with the cut of its source, so its text stays where it is for as long as
+    Spark can broadcast a row per source. Twins at a cut are the exception: they meet, to be served one by one.
+    """
+    group, cut_name = (unused_name(docs, name) for name in ("group", "cut"))
+    cuts, n_tied = store_counting(cuts, "cut.twins > 1")
+    cuts = cuts.select(_group().alias(group), "source_size", "target", F.col("cut").alias(cut_name))
+    keyed = docs.drop("source_size", "target").withColumns({"size": _size(), group: _group()})
+    planned = join_unique(keyed, cuts, [group], "left")
+    size, cut = F.col("size"), F.col(cut_name)
+    place = _place(cut["seed"])
+    at_cut = place.eqNullSafe(cut["place"])
+
+    def with_taken(rows: DataFrame, earlier_twins: Column | int = 0) -> DataFrame:
+        rest = F.least(F.greatest(cut["left"] - earlier_twins * size, F.lit(0)), size)
+        taken = cut["whole_epochs"] * size + F.when(at_cut, rest).when(place < cut["place"], size).otherwise(0)
+        return rows.withColumn("taken", F.coalesce(taken, F.lit(0))).drop(group, cut_name)
+
+    if not n_tied:
+        return with_taken(planned)
+    earlier = F.row_number().over(Window.partitionBy(group).orderBy("size")) - 1
+    return with_taken(planned.where(~at_cut)).union(with_taken(planned.where(at_cut), earlier))
 
 
 def take_mix(plan: DataFrame) -> DataFrame:
@@ -86,3 +121,13 @@ def take_mix(plan: DataFrame) -> DataFrame:
 
 def _size() -> Column:
     return F.greatest(F.col("size").cast("long"), F.lit(0))
+
+
+def _group() -> Column:
+    """The source as a join key under which null matches null."""
+    return F.struct("source")
+
+
+def _place(seed: Column) -> Column:
+    """Where a document stands in the random order of its source."""
+    return F.struct(F.xxhash64(seed, "doc_id", "size").alias("key"), "doc_id", "size")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.chats import format_chats
 from skyledger.llm.columns import text_or_empty, word_count
 from skyledger.llm.decontamination import find_leaks, flag_contamination
-from skyledger.llm.mixing import plan_mix, source_targets
+from skyledger.llm.mixing import apply_cuts, plan_mix, source_cuts, source_targets
 from skyledger.llm.near_duplicates import group_near_duplicates
 from skyledger.llm.personal_data import replace_personal_data
 from skyledger.llm.prefix_sums import with_prefix_sums
@@ -69,19 +69,25 @@ def with_surrogates(docs: DataFrame) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the words that ``plan_usual_mix`` takes from it."""
+    """Per document, the words that a mix with the ``usual_targets`` takes from it."""
     sizes = store(read(spark, data_dir, "documents").select("doc_id", "source", word_count().alias("size")))
-    return plan_usual_mix(sizes).select("doc_id", "size", "source_size", "target", "taken", "source")
+    return plan_mix(sizes, usual_targets(sizes)).select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def plan_usual_mix(docs: DataFrame) -> DataFrame:
+    """``plan_mix`` with the ``usual_targets``, for wide rows: all planning is done on a stored copy of their sizes."""
+    sizes = store(docs.select("doc_id", "source", "size"))
+    return apply_cuts(docs, source_cuts(sizes, usual_targets(sizes)))
+
+
+def usual_targets(sizes: DataFrame) -> DataFrame:
     """A mix of 150% of all words and at most two epochs, in which the sources in order weigh 5, 2, 1, 5 and so on."""
     order = F.col("source").asc_nulls_last()
-    sources = docs.select("source").distinct().repartitionByRange(order)
+    sources = sizes.select("source").distinct().repartitionByRange(order)
     sources = store(sources.withColumns({"one": F.lit(1), "range_number": F.spark_partition_id()}))
     placed = with_prefix_sums(sources, "one", "range_number", [order], {"place": "one"})
     weights = placed.withColumn("weight", F.lit(_CYCLE_OF_WEIGHTS)[F.col("place") % len(_CYCLE_OF_WEIGHTS)])
-    return plan_mix(docs, source_targets(docs, weights, total_share=1.5, max_epochs=2))
+    return source_targets(sizes, weights, total_share=1.5, max_epochs=2)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

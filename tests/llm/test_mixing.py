@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.columns import word_count
 from skyledger.llm.mixing import plan_mix, source_targets, take_mix
-from skyledger.llm.queries import plan_usual_mix, source_mix
+from skyledger.llm.queries import plan_usual_mix, read, source_mix
 from tests.llm.corpora import assert_clashing_columns_kept, assert_native, prose, with_clashing_columns, words_of
 
 
@@ -75,3 +75,20 @@ def test_the_seed_picks_the_documents_and_partitioning_does_not(spark):
     first = chosen(spark, seed=1)
     assert chosen(other_session, seed=1) == first != chosen(spark, seed=2)
     assert sum(first.values()) == 225 and all(doc_id % 2 == 0 for doc_id in first)
+
+
+def test_twins_at_the_cut_are_served_one_by_one(spark):
+    rows = [(1, "a", "x y z")] * 5 + [(None, None, "x y z")] * 5 + [(n, "b", "x y z") for n in range(5)]
+    docs = with_clashing_columns(sized(spark, [*rows, (9, "unwanted", "x")])).withColumn("cut", F.lit("mine"))
+    budgets = [("a", 15, 7.0), (None, 15, 19.5), ("b", 15, 6.0)]
+    plan = plan_mix(docs, spark.createDataFrame(budgets, "source string, source_size long, target double")).collect()
+    taken = {row.source: sorted(other.taken for other in plan if other.source == row.source) for row in plan}
+    assert taken == {"a": [0, 0, 1, 3, 3], None: [3, 3, 3, 4, 6], "b": [0, 0, 0, 3, 3], "unwanted": [0]}
+    assert {row.cut for row in plan} == {"mine"}
+
+
+def test_texts_are_not_shuffled(spark, sample_data, capsys):
+    docs = read(spark, str(sample_data / "sf0.01"), "documents").withColumn("size", word_count())
+    take_mix(plan_usual_mix(docs)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == plan.count("text:string") == 1
