@@ -75,7 +75,11 @@ def drop_near_duplicates(
 
 
 def _texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``texts`` with the given ``ids``. A Bloom filter keeps most of the others from being shuffled."""
+    """The ``texts`` with the given ``ids``. A Bloom filter keeps most of the others from being shuffled.
+
+    The join shuffles even for a few ids, so that Python code after it runs in other tasks than the filter. A task
+    with both would start a second Python worker, which Spark keeps and reuses, with all the memory that it gathers.
+    """
     ids, count = store_counting(ids)
     bloom = broadcast_filter(ids.select(F.xxhash64("doc_id")), count)
 
@@ -84,7 +88,7 @@ def _texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
             yield batch.filter(passes(bloom, batch["hash"].to_numpy())).drop_columns("hash")
 
     likely = texts.withColumn("hash", F.xxhash64("doc_id")).mapInArrow(screen, texts.schema)
-    return likely.join(ids, "doc_id", "semi")
+    return likely.join(ids.hint("merge"), "doc_id", "semi")
 
 
 def _spanning_links(forest: Forest, entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import piece_bounds, pieces
+from skyledger.llm.arrays import piece_bounds
 from skyledger.llm.columns import text_or_empty
 from skyledger.llm.storage import store
 
@@ -29,6 +29,9 @@ _FEATURES = 1 << _FEATURE_BITS
 _FOLDS = 4
 _EPOCHS = 6
 _LOTS = 512
+# Listing n-grams takes up to 100 bytes per character, and a Python worker keeps much of the memory it once needed.
+_TEXT_BYTES_AT_ONCE = 1 << 18
+_FEATURES_AT_ONCE = 1 << 16
 # Imagined documents with every n-gram, in both classes alike. They keep rare n-grams from looking decisive.
 _SMOOTHING = 30.0
 # An n-gram is no evidence unless its counts lie this many standard deviations from those of a neutral one.
@@ -61,9 +64,7 @@ class ToxicityModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """For each text, the probability that it is toxic."""
-        telling = self.ratios != 0
-        bags = (bag for start, end in piece_bounds(texts) for bag in _bags(texts[start:end], self.orders, telling))
-        return _sigmoid(self.margins(bags))
+        return _sigmoid(self.margins(_bags(texts, self.orders, self.ratios != 0)))
 
 
 def train_toxicity(
@@ -92,7 +93,7 @@ def train_toxicity(
     telling = np.any([ratios, *ratios_without], axis=0)
 
     fitting = _within_budget(examples, max_svm_chars).toArrow().sort_by([("key", "ascending")])
-    bags = [bag for batch in pieces(fitting.to_batches(), "text") for bag in _bags(batch["text"], orders, telling)]
+    bags = [bag for batch in fitting.to_batches() for bag in _bags(batch["text"], orders, telling)]
     toxic, fold = fitting["toxic"].to_numpy(), fitting["fold"].to_numpy()
 
     def fit(rows: np.ndarray, scales: np.ndarray) -> ToxicityModel:
@@ -129,11 +130,16 @@ def _sample_labels(labels: DataFrame, size: int) -> DataFrame:
     return valid.where(draw * valid.count() <= 2 * size).orderBy(draw, "doc_id", "toxic").limit(size)
 
 
-def _bags(texts: pa.Array, orders: Sequence[int], telling: np.ndarray | None = None) -> list[Bag]:
+def _bags(texts: pa.Array, orders: Sequence[int], telling: np.ndarray | None = None) -> Iterator[Bag]:
     """The hashed n-grams of each text's words, in lower case and with a space on either side.
 
     ``telling`` marks the features with a ratio other than 0. The others add nothing to a score and are left out.
     """
+    for start, end in piece_bounds(texts, _TEXT_BYTES_AT_ONCE):
+        yield from _bags_at_once(texts[start:end], orders, telling)
+
+
+def _bags_at_once(texts: pa.Array, orders: Sequence[int], telling: np.ndarray | None) -> list[Bag]:
     texts = pc.utf8_lower(texts.fill_null(""))
     chars = np.frombuffer(" ".join(["", *texts.to_pylist(), ""]).encode("utf-32-le"), np.uint32)
     alphabet = np.flatnonzero(np.bincount(chars))
@@ -172,12 +178,14 @@ def _count_in_task(
     batches: Iterable[pa.RecordBatch], orders: Sequence[int], cells: list[str]
 ) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((len(cells), _FEATURES), np.int32)
-    for batch in pieces(batches, "text"):
+    for batch in batches:
         own_cells = 2 * batch["fold"].to_numpy() + batch["toxic"].to_numpy()
         for cell, bag in zip(own_cells, _bags(batch["text"], orders), strict=True):
             counts[cell][bag.features] += 1 + np.log2(bag.counts).astype(np.int32)
     seen = np.flatnonzero(counts.any(axis=0)).astype(np.int32)
-    yield pa.record_batch([seen, *(own[seen] for own in counts)], names=["feature", *cells])
+    for start in range(0, len(seen), _FEATURES_AT_ONCE):
+        features = seen[start : start + _FEATURES_AT_ONCE]
+        yield pa.record_batch([features, *(own[features] for own in counts)], names=["feature", *cells])
 
 
 def _within_budget(examples: DataFrame, max_chars: int) -> DataFrame:

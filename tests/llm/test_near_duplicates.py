@@ -8,11 +8,13 @@ from itertools import combinations
 
 import pytest
 
+from skyledger.llm import storage
 from skyledger.llm.components import connected_components
 from skyledger.llm.forest import Forest
 from skyledger.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from skyledger.llm.overlap import confirm, possible_bridges
 from skyledger.llm.queries import near_duplicate_groups, read
+from skyledger.operators.reuse import materialize_measuring
 from tests.llm.corpora import assert_clashing_columns_kept, documents, prose, with_clashing_columns
 
 
@@ -95,6 +97,28 @@ def test_components_of_a_graph_that_must_be_contracted(spark):
     assert dict(labels.collect()) == smallest_reachable({node for link in links for node in link}, links)
 
 
+def python_operators_by_stage(plan) -> list[int]:
+    own, earlier = int(plan.nodeName() == "MapInArrow"), []
+    for number in range(plan.children().size()):
+        last, *others = python_operators_by_stage(plan.children().apply(number))
+        own, earlier = own + last, earlier + others
+    return [0, own, *earlier] if "Exchange" in plan.nodeName() else [own, *earlier]
+
+
+def test_no_task_needs_a_second_python_worker(spark, monkeypatch):
+    workers = []
+
+    def counting_workers(rows, **metrics):
+        plan = rows._jdf.queryExecution().executedPlan()
+        workers.extend(python_operators_by_stage(plan.initialPlan() if "Adaptive" in plan.nodeName() else plan))
+        return materialize_measuring(rows, **metrics)
+
+    monkeypatch.setattr(storage, "materialize_measuring", counting_workers)
+    rows = [(1, prose(1, 60)), (2, prose(1, 61)), (3, prose(3, 60))]
+    assert set(map(tuple, group_near_duplicates(documents(spark, rows)).collect())) == brute_force(rows)
+    assert max(workers) == 1
+
+
 def test_the_sample_corpus(spark, sample_data):
     data_dir = str(sample_data / "sf0.01")
     rows = read(spark, data_dir, "documents").select("doc_id", "text").collect()

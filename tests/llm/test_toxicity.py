@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,6 +33,20 @@ def test_unseen_forms_of_an_insult_are_caught_wherever_they_stand(spark, model):
     assert [row.predicted for row in score_toxicity(docs, model).collect()] == [1, 1, 0, 0]
 
 
+def test_a_large_batch_is_scored_in_little_memory(model):
+    texts = [prose(n, 300) + " zwackwurzel" * (n % 2) for n in range(20)]
+    one_by_one = [model.probabilities(pa.array([text]))[0] for text in texts]
+    batch = pa.array(texts * 100)
+    tracemalloc.start()
+    try:
+        scores = model.probabilities(batch)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert scores.tolist() == pytest.approx(one_by_one * 100)
+    assert peak < 20e6
+
+
 def test_odd_rows(spark, model):
     rows = [(1, None), (None, ""), (2, "İx 😀"), (2, "İx 😀")]
     docs = with_clashing_columns(documents(spark, rows)).withColumn("score", F.lit("old"))
