@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.hashing import scramble
 from skyledger.llm.salting import ROWS_PER_PART, join_in_parts
 from skyledger.llm.storage import store
-from skyledger.operators.lookup import join_unique
+from skyledger.operators.lookup import join_unique, lookup
 
 _LABEL = np.dtype("<u2")
 _SHINGLES_AT_ONCE = 512
@@ -85,18 +85,29 @@ class Forest:
 
     def _leaves(self, entries: DataFrame) -> DataFrame:
         """Each entry's shallowest sparse region. One that is crowded at full depth is dealt into random leaves."""
-        depths = F.sequence(F.lit(self.min_depth + 1), F.lit(self.max_depth))
-        levels = self.crowded(entries).select("doc_id", "tree", "path", F.explode(depths).alias("depth"))
-        levels = levels.withColumn("region", _region(F.col("depth")))
-        sized = join_unique(levels, levels.groupBy("region").agg(F.count("*").alias("size")), ["region"])
-        share = F.pmod(F.xxhash64("tree", "doc_id"), F.ceil(F.col("size") / (self.neighbours + 1)))
-        divided = (
-            sized.where(self._is_sparse("size") | (F.col("depth") == self.max_depth))
-            .groupBy("doc_id", "tree", "path")
-            .agg(F.min_by(F.xxhash64("region", share), "depth").alias("leaf"))
-        )
+        crowded = self.crowded(entries)
+        deepest = _region(self.max_depth)
+        paths = self._divide(crowded).withColumn("deepest", deepest)
+        placed = lookup(crowded, deepest, paths, "deepest", {"region": "region", "members": "members"})
+        share = F.pmod(F.xxhash64("tree", "doc_id"), F.ceil(F.col("members") / (self.neighbours + 1)))
+        divided = placed.select("doc_id", "path", F.xxhash64("region", share).alias("leaf"))
         whole = entries.where(self._is_sparse("root_size")).select("doc_id", "path", F.col("root").alias("leaf"))
-        return whole.unionByName(divided.drop("tree"))
+        return whole.unionByName(divided)
+
+    def _divide(self, crowded: DataFrame) -> DataFrame:
+        """Per ``tree`` and ``path``: its number of ``members``, and its shallowest sparse ``region`` or its deepest.
+
+        The members of a path go the same way, so it is one row however many they are. At each depth that row is
+        looked up among the regions that are still crowded.
+        """
+        paths = store(crowded.groupBy("tree", "path").agg(F.count("*").alias("members")))
+        divided = paths.withColumn("region", _region(self.max_depth))
+        for depth in reversed(range(self.min_depth + 1, self.max_depth)):
+            sizes = paths.groupBy(_region(depth).alias("region")).agg(F.sum("members").alias("size"))
+            sized = lookup(divided, _region(depth), sizes.where(~self._is_sparse("size")), "region", {"crowd": "size"})
+            shallowest = F.when(F.isnull("crowd"), _region(depth)).otherwise(F.col("region"))
+            divided = sized.withColumn("region", shallowest).drop("crowd")
+        return divided
 
     def _with_centres(self, entries: DataFrame) -> DataFrame:
         """Pair the members of a crowded region with the one that shares most prefixes throughout the forest.

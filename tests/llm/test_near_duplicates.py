@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
@@ -119,6 +119,50 @@ def test_no_task_needs_a_second_python_worker(spark, monkeypatch):
     assert max(workers) == 1
 
 
+def near_copy_entries(spark, forest: Forest, n_copies: int):
+    """The entries of made-up signatures, each of which differs from a common one in about a fifth of its labels."""
+    chance = random.Random(4)
+    labels = [b"aa"] * 24 + [b"ab", b"ac", b"ad", b"ba", b"ca", b"da"]
+    rows = [(doc_id, b"".join(chance.choices(labels, k=forest.labels))) for doc_id in range(n_copies)]
+    return storage.store(forest.plant(spark.createDataFrame(rows, "doc_id long, signature binary")))
+
+
+def rows_joined_or_generated(plan) -> int:
+    if "Adaptive" in plan.nodeName():
+        return rows_joined_or_generated(plan.executedPlan())
+    if "QueryStage" in plan.nodeName():
+        return rows_joined_or_generated(plan.plan())
+    counts = "Join" in plan.nodeName() or plan.nodeName() == "Generate"
+    own = plan.metrics().apply("numOutputRows").value() if counts else 0
+    return own + sum(rows_joined_or_generated(plan.children().apply(at)) for at in range(plan.children().size()))
+
+
+def test_a_large_group_is_divided_by_path_not_by_member(spark):
+    forest = Forest(trees=2)
+    entries = near_copy_entries(spark, forest, 5000)
+    leaves = forest._leaves(entries)
+    assert len(leaves.collect()) == entries.count()
+    crowded = forest.crowded(entries).count()
+    assert crowded <= rows_joined_or_generated(leaves._jdf.queryExecution().executedPlan()) < 2 * crowded
+
+
+def test_a_leaf_is_the_shallowest_sparse_region(spark):
+    forest = Forest(trees=1)
+    entries = near_copy_entries(spark, forest, 600)
+    rows = forest._leaves(entries).collect()
+    assert sorted(row.doc_id for row in rows) == sorted(row.doc_id for row in entries.collect())
+    leaves, depths = defaultdict(set), set()
+    for row in rows:
+        leaves[row.leaf].add(row.doc_id)
+    for row in rows:
+        prefixes = {at: row.path[: 2 * at] for at in range(4, 9)}
+        regions = {at: {doc_id for doc_id, path, _ in rows if path.startswith(prefixes[at])} for at in prefixes}
+        depth = min((at for at, members in regions.items() if len(members) <= 8), default=None)
+        assert leaves[row.leaf] == regions[depth] if depth else leaves[row.leaf] < regions[8]
+        depths.add(depth)
+    assert depths == {4, 5, 6, 7, 8, None}
+
+
 def test_the_sample_corpus(spark, sample_data):
     data_dir = str(sample_data / "sf0.01")
     rows = read(spark, data_dir, "documents").select("doc_id", "text").collect()
